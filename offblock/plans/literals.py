@@ -1,0 +1,26 @@
+"""Small tables of values that the program already holds, such as feature names or tree nodes."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A local relation. Going through Arrow spares the Python workers that a list would start."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def one_row_per_name(summary: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each of ``names`` that ``summary`` lacks.
+
+    ``summary`` must be grouped by ``column`` over those names, which bounds its broadcast.
+    """
+    wanted = literal_table(summary.sparkSession, zip(names), f"{column} string")
+    return wanted.join(F.broadcast(summary), column, "left")
