@@ -1,19 +1,22 @@
 """Experiments around the delay tree: other classifiers, other samples and retraining over time."""
 
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.defaults import DEPTH, MAX_BINS, SEED
 from offblock.functions.flights import key_date
 from offblock.ml.categories import Vocabulary
-from offblock.ml.linear import LinearDesign, delay_probability, logistic_regression
-from offblock.ml.sampling import condense, in_sample, usable
+from offblock.ml.linear import fit_chance
+from offblock.ml.sampling import condense, in_sample, sole_label, usable
 from offblock.ml.training import fit
 from offblock.ml.tree import Tree
-from offblock.plans.checkpoints import materialize
+from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.concurrent import map_concurrently
 from offblock.plans.literals import literal_table, one_row_per_name
 from offblock.plans.ordered import OrderedGroups
@@ -25,33 +28,31 @@ _VERDICT = "n_test bigint, n_delayed bigint, caught bigint, false_alarms bigint,
 
 def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit four kinds of classifier on one balanced sample and judge them on the same test flights."""
-    vocabulary = Vocabulary.learn(train)
+    spark, vocabulary = train.sparkSession, Vocabulary.learn(train)
     examples = materialize(condense(usable(train).where(in_sample())))
-    held_out = materialize(condense(usable(test).where(vocabulary.knows())))
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-
+    held_out = materialize(vocabulary.encode(condense(usable(test).where(vocabulary.knows()))))
+    constant, encoded = sole_label(examples), vocabulary.encode(examples)
     shared = {"weightCol": "weight", "seed": SEED, "minWeightFractionPerNode": 0.01}
-    for_trees = vocabulary.encode(examples), vocabulary.encode(held_out)
-    for_linear = tuple(map(LinearDesign(vocabulary).encode, (examples, held_out)))
-    entrants = {
-        "decision_tree": (DecisionTreeClassifier(maxDepth=DEPTH, maxBins=MAX_BINS, **shared), *for_trees),
-        "random_forest": (RandomForestClassifier(numTrees=30, maxDepth=6, **shared), *for_trees),
-        "boosted_trees": (GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.2, **shared), *for_trees),
-        "logistic_regression": (logistic_regression(), *for_linear),
+    tree_learners = {
+        "decision_tree": DecisionTreeClassifier(maxDepth=DEPTH, maxBins=MAX_BINS, **shared),
+        "random_forest": RandomForestClassifier(numTrees=30, maxDepth=6, **shared),
+        "boosted_trees": GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.2, **shared),
     }
 
     def run(name: str) -> DataFrame:
-        estimator, to_learn, to_judge = entrants[name]
-        if lowest == highest:
-            scored, chance = to_judge, F.lit(highest or 0.0)
+        scored = held_out
+        if constant is not None:
+            chance = F.lit(constant)
+        elif name in tree_learners:
+            scored = _without_summary(tree_learners[name].fit(encoded), spark).transform(held_out)
+            chance = vector_to_array("probability")[1]
         else:
-            scored, chance = estimator.fit(to_learn).transform(to_judge), delay_probability()
+            chance = fit_chance(examples)
         return scored.select(F.lit(name).alias("model"), chance.alias("chance"), "label", "weight")
 
-    first, *others = map_concurrently(train.sparkSession, run, entrants)
-    for scored in others:
-        first = first.union(scored)
-    return one_row_per_name(ranking_quality(first), "model", list(entrants)).fillna(0, ["n_test", "n_delayed"])
+    names = [*tree_learners, "logistic_regression"]
+    quality = ranking_quality(reduce(DataFrame.union, map_concurrently(spark, run, names)))
+    return one_row_per_name(quality, "model", names).fillna(0, ["n_test", "n_delayed"])
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -112,6 +113,19 @@ def backtest(flights: DataFrame) -> DataFrame:
     return literal_table(spark, verdicts, f"test_month string, n_train bigint, {_VERDICT}")
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """The model as loaded from storage, which leaves its training summary behind.
+
+    The summary refers to the session, and Spark 4.1 cannot ship a session to tasks once it has
+    observed metrics.
+    """
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = scratch_folder(spark)
+    model.write().session(spark).save(path)
+    return type(model).read().session(spark).load(path)
+
+
 def _judge(tree: Tree, examples: DataFrame) -> Row:
     """The ``_VERDICT`` on a tree, from weighted examples."""
 

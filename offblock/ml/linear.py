@@ -1,73 +1,47 @@
 """Linear models for the chance and the length of a delay.
 
-Both learn from all flights, unsampled, so their outputs are on the scale of real frequencies and
-minutes. An unfamiliar code is treated like the rarest known one.
+Spark ML fits the coefficients, which are then restated as one expression over the flight columns.
+Scoring thus needs no encoding, and an unfamiliar code counts like the rarest known one.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
+from collections.abc import Callable
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.defaults import FEATURES
 from offblock.functions.flights import delay_label, has_features, is_known_delay
-from offblock.ml.categories import Vocabulary
-from offblock.ml.sampling import condense, usable
+from offblock.functions.literals import sql_literal
+from offblock.ml.categories import Slot, Vocabulary
+from offblock.ml.sampling import condense, sole_label, usable
 from offblock.plans.checkpoints import materialize
 
 # Each number enters as ramps that rise from 0 to 1 over these ranges. Several ramps let an effect
 # bend, as delays do over the day, and no value however absurd can dominate a fit or a prediction.
-_RAMPS = {
+_RANGES = {
     "crsdephour": [(0, 5), (5, 9), (9, 13), (13, 17), (17, 20), (20, 24)],
     "crsdeptime": [(0, 2400)],
     "crsarrtime": [(0, 2400)],
     "crselapsedtime": [(0, 1200)],
     "dist": [(0, 10_000)],
 }
-
-
-@dataclass(frozen=True)
-class LinearDesign:
-    """The inputs of a linear model: one-hot categories and ramps of the numbers."""
-
-    vocabulary: Vocabulary
-
-    def encode(self, flights: DataFrame) -> DataFrame:
-        """Add the vector ``features``."""
-        ramps = {
-            f"_{name}_from_{low}": F.expr(f"least(greatest((double({name}) - {low}) / {high - low}, 0), 1)")
-            for name, ranges in _RAMPS.items()
-            for low, high in ranges
-        }
-        return self.vocabulary.encode(flights.withColumns(ramps), list(ramps)).drop(*ramps)
-
-
-def logistic_regression() -> LogisticRegression:
-    """The estimator behind delay probabilities. Its light penalty steadies rare categories."""
-    return LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5)
-
-
-def delay_probability() -> Column:
-    """The chance of the delayed class, from a Spark ML classifier's output."""
-    return vector_to_array("probability")[1]
+_RAMPS = {
+    f"{name}_from_{low}": f"least(greatest((double({name}) - {low}) / {high - low}, 0), 1)"
+    for name, ranges in _RANGES.items()
+    for low, high in ranges
+}
 
 
 def predict_probability(history: DataFrame, flights: DataFrame) -> DataFrame:
-    """The flights that have all features, with their ``label`` and the ``probability`` of a delay."""
-    examples = materialize(condense(usable(history)))
-    targets = flights.where(has_features()).withColumn("label", delay_label())
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return targets.withColumn("probability", F.lit(highest or 0.0))
-    design = LinearDesign(Vocabulary.learn(examples, weight="weight"))
-    model = logistic_regression().fit(design.encode(examples))
-    scored = model.transform(design.encode(targets))
-    return scored.select(*targets.columns, delay_probability().alias("probability"))
+    """The flights that have all features, with their ``label`` and the ``probability`` of a delay.
+
+    The model learns from all of ``history``, unsampled, so it reflects real frequencies.
+    """
+    chance = fit_chance(materialize(condense(usable(history))))
+    return flights.where(has_features()).withColumns({"label": delay_label(), "probability": chance})
 
 
 def predict_minutes(history: DataFrame, flights: DataFrame) -> DataFrame:
@@ -78,11 +52,28 @@ def predict_minutes(history: DataFrame, flights: DataFrame) -> DataFrame:
         .groupBy(*FEATURES)
         .agg(F.avg("depdelay").alias("label"), F.count("*").alias("weight"))
     )
-    targets = flights.where(has_features())
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return targets.withColumn("predicted_minutes", F.lit(highest or 0.0))
-    design = LinearDesign(Vocabulary.learn(examples, weight="weight"))
-    model = LinearRegression(weightCol="weight", regParam=1.0).fit(design.encode(examples))
-    scored = model.transform(design.encode(targets))
-    return scored.select(*targets.columns, F.greatest("prediction", F.lit(0.0)).alias("predicted_minutes"))
+    ridge = LinearRegression(weightCol="weight", regParam=1.0)
+    minutes = _fit(ridge, examples, lambda score: F.greatest(score, F.lit(0.0)))
+    return flights.where(has_features()).withColumn("predicted_minutes", minutes)
+
+
+def fit_chance(examples: DataFrame) -> Column:
+    """The chance of a delay by logistic regression, whose light penalty steadies rare categories."""
+    logistic = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5)
+    return _fit(logistic, examples, lambda score: 1 / (1 + F.exp(-score)))
+
+
+def _fit(estimator: Estimator, examples: DataFrame, response: Callable[[Column], Column]) -> Column:
+    """Fit on weighted examples and return the ``response`` to a flight's linear score."""
+    if (constant := sole_label(examples)) is not None:
+        return F.lit(constant)
+    vocabulary, ramps = Vocabulary.learn(examples, weight="weight"), list(_RAMPS)
+    with_ramps = examples.selectExpr("*", *(f"{ramp} AS {name}" for name, ramp in _RAMPS.items()))
+    model = estimator.fit(vocabulary.encode(with_ramps, ramps))
+
+    coefficient = dict(zip(vocabulary.slots(ramps), map(sql_literal, model.coefficients.toArray()), strict=True))
+    terms = [sql_literal(model.intercept), *(f"{coefficient[Slot(name)]} * {_RAMPS[name]}" for name in ramps)]
+    for name, known in vocabulary.values.items():
+        if effects := " ".join(f"WHEN {sql_literal(v)} THEN {coefficient[Slot(name, v)]}" for v in known[:-1]):
+            terms.append(f"CASE string({name}) {effects} ELSE 0 END")
+    return response(F.expr(" + ".join(terms)))

@@ -75,3 +75,12 @@ def condense(labelled_flights: DataFrame, *also: Column | str) -> DataFrame:
     gives the same model. It is what makes the many passes of training affordable.
     """
     return labelled_flights.groupBy(*FEATURES, "label", *also).agg(F.count("*").alias("weight"))
+
+
+def sole_label(examples: DataFrame) -> float | None:
+    """What to predict if there is nothing to learn: the only label, or 0.0 without examples.
+
+    None if the labels vary. Spark ML treats several of the other cases as errors.
+    """
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    return (highest or 0.0) if lowest == highest else None
