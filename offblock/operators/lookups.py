@@ -34,12 +34,12 @@ def late_by_airport(scored: DataFrame, airport: str) -> DataFrame:
     return _late(scored, F.col("flight_id").contains(airport)).select(*_BRIEF)
 
 
-def late_by_route(scored: DataFrame, origin: str, dest: str) -> DataFrame:
-    """Late flights whose key contains ``origin``, any one separator and then ``dest``."""
+def late_by_route(scored: DataFrame, start: str, end: str) -> DataFrame:
+    """Late flights whose key contains the airport ``start``, any one separator and then ``end``."""
     key = F.col("flight_id")
-    on_route = key.like(f"%{_literally(origin)}_{_literally(dest)}%")
-    # The plain substring test spares most keys the pattern match.
-    return _late(scored, key.contains(origin) & on_route).select(*_WITH_SCHEDULE)
+    on_route = key.like(f"%{_literally(start)}_{_literally(end)}%")
+    # The plain substring tests spare most keys the pattern match.
+    return _late(scored, key.contains(start) & key.contains(end) & on_route).select(*_WITH_SCHEDULE)
 
 
 def late_by_carrier(scored: DataFrame, carrier: str) -> DataFrame:

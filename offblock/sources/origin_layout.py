@@ -24,6 +24,11 @@ def write_by_origin(scored: DataFrame, path: str) -> None:
         arranged.write.partitionBy("origin_bucket").parquet(staging.path)
 
 
+def is_arranged_by_origin(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds such a copy."""
+    return next(Location(spark, path).children(), "").startswith("origin_bucket=")
+
+
 def read_by_origin(spark: SparkSession, path: str, origin: str | None = None) -> DataFrame:
     """The flights that leave ``origin``, or the whole copy if none is given."""
     scored = spark.read.schema(revised(SCORED, origin_bucket=INT)).parquet(str(path))
