@@ -11,7 +11,7 @@ KEY_SEPARATOR = "_"
 # The columns of an on-time record that make up its key, in key order.
 ONTIME_KEY = ("carrier", "fl_date", "origin", "dest", "fl_num")
 
-_ISO_DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
+_ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
 def is_known_delay(name: str) -> Column:
@@ -41,12 +41,13 @@ def flight_key(*pieces: str) -> Column:
 
 def iso_day(text: Column) -> Column:
     """The date that ``text`` spells exactly as yyyy-MM-dd; null for anything else."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.when(text.rlike(rf"^{_ISO_DAY}\z"), text.try_cast("date"))
 
 
 def key_date(name: str = "flight_id") -> Column:
     """The flight date inside a key, or null if its second piece is not a real day."""
-    return iso_day(F.split_part(name, F.lit(KEY_SEPARATOR), F.lit(2)))
+    second_piece = rf"^[^{KEY_SEPARATOR}]*+{KEY_SEPARATOR}({_ISO_DAY})(?:{KEY_SEPARATOR}|\z)"
+    return F.regexp_extract(name, second_piece, 1).try_cast("date")
 
 
 def iso_weekday(day: Column | str) -> Column:

@@ -10,10 +10,11 @@ from offblock.defaults import ON_TIME_PERCENT, SEED
 from offblock.functions.flights import departure_hour
 from offblock.jobs.cleaning import counted_funnel
 from offblock.ml.model import ModelStore
-from offblock.ml.sampling import balanced_sample, labelled
+from offblock.ml.sampling import in_sample, labelled, log_class_counts
 from offblock.ml.training import DEFAULT_SETTINGS, Settings, tune
 from offblock.operators.cleaning import DEFAULT_SCOPE, SHORT_NAMES, Scope, to_flights
-from offblock.operators.prediction_reports import confusion_metrics, prediction_reports
+from offblock.operators.prediction_reports import confusion_metrics, prediction_counts, tally
+from offblock.plans.checkpoints import materialize
 from offblock.schemas import FLIGHT
 from offblock.sources.csv_records import csv_records
 from offblock.sources.files import read_flights, read_lines, read_ontime
@@ -32,10 +33,17 @@ def write_balanced_sample(
 
     The arrival delay is left out, because it would give the label away.
     """
+    counts, on_time, kept = Observation(), F.col("label") == 0, in_sample(on_time_percent, seed)
+    classes = {"on_time": on_time, "delayed": ~on_time, "on_time_kept": on_time & kept}
+    sample = (
+        labelled(read_flights(spark, flights))
+        .observe(counts, *(F.count_if(condition).alias(name) for name, condition in classes.items()))
+        .where(kept)
+        .drop("arrdelay", "label")
+    )
     table = Location(spark, output)
-    with balanced_sample(labelled(read_flights(spark, flights)), on_time_percent, seed) as sample:
-        sample = sample.drop("arrdelay", "label")
-        table.write_parquet(sample)
+    table.write_parquet(sample)
+    log_class_counts(**counts.get)
     return table.read_parquet(sample.schema)
 
 
@@ -50,8 +58,9 @@ def train_model(
     test_flights = read_flights(spark, test)
     tuned = tune(read_flights(spark, train), settings)
     scored = tuned.model.score(test_flights)
-    log.info("on the test flights: %s", confusion_metrics(judged(scored)).first().asDict())
-    ModelStore(spark, model).save(tuned.model, test_predictions=prediction_reports(scored))
+    tallies = materialize(tally(scored))
+    log.info("on the test flights: %s", confusion_metrics(judged(tallies)).first().asDict())
+    ModelStore(spark, model).save(tuned.model, test_predictions=prediction_counts(tallies))
     return scored
 
 

@@ -40,8 +40,8 @@ def category_counts(
 def category_indexes(flights: DataFrame) -> DataFrame:
     """Each feature's values numbered from 0 by falling frequency, ties in code point order."""
     counts = materialize(category_counts(flights).withColumn("rarity", -F.col("n")))
-    ranked = OrderedGroups.of(counts, ["feature"], ["rarity", "category"]).with_running_sums(place=F.lit(1))
-    return ranked.rows.selectExpr("feature", "category", "int(place - 1) AS category_index", "n")
+    ranked = OrderedGroups.of(counts, ["feature"], ["rarity", "category"]).with_sums(values=F.lit(1))
+    return ranked.rows.selectExpr("feature", "category", "int(values_so_far - 1) AS category_index", "n")
 
 
 def unseen_values(training: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,8 +13,8 @@ from offblock.defaults import DEPTH, MAX_BINS, SEED
 from offblock.functions.flights import key_date
 from offblock.ml.categories import Vocabulary
 from offblock.ml.linear import fit_chance
-from offblock.ml.sampling import condense, in_sample, sole_label, usable
-from offblock.ml.training import fit
+from offblock.ml.sampling import condense, in_sample, sole_label, usable, weight_where
+from offblock.ml.training import fit, training_vectors
 from offblock.ml.tree import Tree
 from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.concurrent import map_concurrently
@@ -31,7 +31,7 @@ def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
     spark, vocabulary = train.sparkSession, Vocabulary.learn(train)
     examples = materialize(condense(usable(train).where(in_sample())))
     held_out = materialize(vocabulary.encode(condense(usable(test).where(vocabulary.knows()))))
-    constant, encoded = sole_label(examples), vocabulary.encode(examples)
+    constant, vectors = sole_label(examples), training_vectors(examples, vocabulary)
     shared = {"weightCol": "weight", "seed": SEED, "minWeightFractionPerNode": 0.01}
     tree_learners = {
         "decision_tree": DecisionTreeClassifier(maxDepth=DEPTH, maxBins=MAX_BINS, **shared),
@@ -44,7 +44,7 @@ def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
         if constant is not None:
             chance = F.lit(constant)
         elif name in tree_learners:
-            scored = _without_summary(tree_learners[name].fit(encoded), spark).transform(held_out)
+            scored = _without_summary(tree_learners[name].fit(vectors), spark).transform(held_out)
             chance = vector_to_array("probability")[1]
         else:
             chance = fit_chance(examples)
@@ -63,7 +63,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         )
     )
     ordered = OrderedGroups.of(levels, ["model"], ["chance"])
-    ranked = ordered.with_running_sums(on_time_so_far=F.col("on_time")).rows
+    ranked = ordered.with_sums(on_time=F.col("on_time")).rows
     delayed, on_time, alarm = F.col("delayed"), F.col("on_time"), F.col("chance") > 0.5
     n_test, n_delayed = F.sum(delayed + on_time), F.sum(delayed)
     # A delayed flight outranks the on-time flights below its chance and half of those at it.
@@ -82,11 +82,11 @@ def sampling_sweep(train: DataFrame, test: DataFrame, percents: Sequence[int] =
     vocabulary = Vocabulary.learn(train)
     # The samples nest, so one table serves them all if each flight names the smallest it is in.
     smallest = F.coalesce(*(F.when(in_sample(percent), percent) for percent in sorted(percents)))
-    examples = materialize(vocabulary.encode(condense(usable(train), smallest.alias("kept_from"))))
+    vectors = training_vectors(condense(usable(train), smallest.alias("kept_from")), vocabulary, "kept_from")
     held_out = materialize(condense(usable(test).where(vocabulary.knows())))
 
     def trial(percent: int) -> tuple:
-        model = fit(examples.where(F.col("kept_from") <= percent), vocabulary, DEPTH)
+        model = fit(vectors.where(F.col("kept_from") <= percent), vocabulary, DEPTH)
         return (percent, *_judge(model.tree, held_out))
 
     spark = train.sparkSession
@@ -104,7 +104,7 @@ def backtest(flights: DataFrame) -> DataFrame:
     def replay(test_month: str) -> tuple:
         earlier = examples.where(month < test_month)
         vocabulary = Vocabulary.learn(earlier, weight="weight")
-        model = fit(vocabulary.encode(earlier.where("sampled")), vocabulary, DEPTH)
+        model = fit(training_vectors(earlier.where("sampled"), vocabulary), vocabulary, DEPTH)
         n_train = sum(size for name, size in sizes.items() if name < test_month)
         return (test_month, n_train, *_judge(model.tree, examples.where(month == test_month)))
 
@@ -128,10 +128,6 @@ def _without_summary(model: Model, spark: SparkSession) -> Model:
 
 def _judge(tree: Tree, examples: DataFrame) -> Row:
     """The ``_VERDICT`` on a tree, from weighted examples."""
-
-    def flights(condition: str) -> str:
-        return f"coalesce(sum(weight) FILTER (WHERE {condition}), 0)"
-
-    counts = map(flights, ["true", "label = 1", "alarm AND label = 1", "alarm AND label = 0"])
-    accuracy = f"try_divide({flights('alarm = (label = 1)')}, sum(weight))"
+    counts = map(weight_where, ["true", "label = 1", "alarm AND label = 1", "alarm AND label = 0"])
+    accuracy = f"try_divide({weight_where('alarm = (label = 1)')}, sum(weight))"
     return examples.withColumn("alarm", tree.prediction() == 1).selectExpr(*counts, accuracy).first()

@@ -34,6 +34,9 @@ _RAMPS = {
     for low, high in ranges
 }
 
+# Minutes. A longer delay is a recording error, and counts as this long so that it cannot wreck the fit.
+_LONGEST_DELAY = 48 * 60
+
 
 def predict_probability(history: DataFrame, flights: DataFrame) -> DataFrame:
     """The flights that have all features, with their ``label`` and the ``probability`` of a delay.
@@ -50,7 +53,7 @@ def predict_minutes(history: DataFrame, flights: DataFrame) -> DataFrame:
     examples = materialize(
         history.where(has_features() & is_known_delay("depdelay"))
         .groupBy(*FEATURES)
-        .agg(F.avg("depdelay").alias("label"), F.count("*").alias("weight"))
+        .agg(F.avg(F.least("depdelay", F.lit(_LONGEST_DELAY))).alias("label"), F.count("*").alias("weight"))
     )
     ridge = LinearRegression(weightCol="weight", regParam=1.0)
     minutes = _fit(ridge, examples, lambda score: F.greatest(score, F.lit(0.0)))

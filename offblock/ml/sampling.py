@@ -1,10 +1,8 @@
 """Labelling flights, balancing the two classes and condensing flights into training examples."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.defaults import FEATURES, ON_TIME_PERCENT, SEED
@@ -47,25 +45,11 @@ def in_sample(on_time_percent: int = ON_TIME_PERCENT, seed: int = SEED) -> Colum
     return (F.col("label") == 1) | (draw(FLIGHT.names, 100, seed, "sample") < on_time_percent)
 
 
-@contextmanager
-def balanced_sample(
-    labelled_flights: DataFrame, on_time_percent: int = ON_TIME_PERCENT, seed: int = SEED
-) -> Iterator[DataFrame]:
-    """Yield the sample to a block that computes it, then log the class counts before and after.
-
-    The counts ride along with the block's action and so cost no pass of their own.
-    """
-    kept, delayed = in_sample(on_time_percent, seed), F.col("label") == 1
-    classes = {
-        "on_time": ~delayed,
-        "delayed": delayed,
-        "on_time_kept": ~delayed & kept,
-        "delayed_kept": delayed & kept,
-    }
-    counts = Observation()
-    counted = labelled_flights.observe(counts, *(F.count_if(c).alias(name) for name, c in classes.items()))
-    yield counted.where(kept)
-    log.info("classes before and after sampling: %s", counts.get)
+def log_class_counts(on_time: int, delayed: int, on_time_kept: int) -> None:
+    log.info(
+        "before sampling: %d on time, %d delayed; after: %d on time, %d delayed",
+        *(on_time, delayed, on_time_kept, delayed),
+    )
 
 
 def condense(labelled_flights: DataFrame, *also: Column | str) -> DataFrame:
@@ -77,6 +61,11 @@ def condense(labelled_flights: DataFrame, *also: Column | str) -> DataFrame:
     return labelled_flights.groupBy(*FEATURES, "label", *also).agg(F.count("*").alias("weight"))
 
 
+def weight_where(condition: str) -> str:
+    """A SQL aggregate: how many flights stand behind the examples that meet ``condition``."""
+    return f"coalesce(sum(weight) FILTER (WHERE {condition}), 0)"
+
+
 def sole_label(examples: DataFrame) -> float | None:
     """What to predict if there is nothing to learn: the only label, or 0.0 without examples.
 

@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import defaults
 from offblock.functions.choices import draw
+from offblock.functions.flights import delay_label, has_features
 from offblock.ml.categories import Vocabulary
 from offblock.ml.model import DelayModel
-from offblock.ml.sampling import balanced_sample, condense, usable
+from offblock.ml.sampling import condense, in_sample, log_class_counts, usable, weight_where
 from offblock.ml.tree import ROOT, Node, Tree
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
@@ -24,6 +25,9 @@ from offblock.schemas import FLIGHT
 
 log = logging.getLogger(__name__)
 
+# Label metadata that spares Spark ML a pass to count the classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -75,20 +79,29 @@ def tune(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Tuned:
     The categories are learned before sampling, so that a rare code stays scorable. The same flights
     and settings always give the same model.
     """
-    vocabulary = Vocabulary.learn(flights)
-    fold = draw(FLIGHT.names, settings.folds, settings.seed, "fold").alias("fold")
-    with balanced_sample(usable(flights), settings.on_time_percent, settings.seed) as sample:
-        examples = materialize(vocabulary.encode(condense(sample, fold)))
-    trials = cross_validate(examples, vocabulary, settings.depths, settings.folds)
+    census = materialize(_census(flights, settings))
+    vocabulary = Vocabulary.learn(census, weight="weight")
+    sizes = ("label = 0", "label = 1", "label = 0 AND fold IS NOT NULL")
+    log_class_counts(*census.selectExpr(*map(weight_where, sizes)).first())
+
+    sample = census.where(F.col("fold").isNotNull())
+    vectors = training_vectors(sample, vocabulary, "fold")
+    trials = _cross_validate(sample, vectors, vocabulary, settings)
     best = max(trials, key=lambda trial: (trial.mean_accuracy or 0, -trial.max_depth))
     log.info("chose depth %d from %s", best.max_depth, {t.max_depth: t.mean_accuracy for t in trials})
-    return Tuned(fit(examples, vocabulary, best.max_depth), best.max_depth, trials)
+    return Tuned(fit(vectors, vocabulary, best.max_depth), best.max_depth, trials)
+
+
+def training_vectors(examples: DataFrame, vocabulary: Vocabulary, *also: str) -> DataFrame:
+    """Encode weighted examples once, for the several passes that each fit makes over them."""
+    label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+    return materialize(vocabulary.encode(examples).select("features", label, "weight", *also))
 
 
-def fit(examples: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
-    """Fit a Gini tree on weighted examples that ``vocabulary`` has encoded."""
+def fit(vectors: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
+    """Fit a Gini tree on some or all of the ``training_vectors`` made with ``vocabulary``."""
     importances = dict.fromkeys(defaults.FEATURES, 0.0)
-    first_labels = [row.label for row in examples.select("label").take(2)]
+    first_labels = [row.label for row in vectors.select("label").take(2)]
     if len(first_labels) < 2:
         # There is nothing to split, which Spark ML treats as an error.
         return DelayModel(vocabulary, Tree({ROOT: Node(node_class=max(first_labels, default=0.0))}), importances)
@@ -96,37 +109,12 @@ def fit(examples: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
     estimator = DecisionTreeClassifier(
         maxDepth=depth, maxBins=defaults.MAX_BINS, impurity="gini", weightCol="weight", seed=defaults.SEED
     )
-    fitted, slots = estimator.fit(examples), vocabulary.slots()
+    fitted, slots = estimator.fit(vectors), vocabulary.slots()
     for slot, share in zip(slots, fitted.featureImportances.toArray(), strict=True):
         importances[slot.feature] += float(share)
     return DelayModel(vocabulary, Tree.from_fitted(fitted, slots), importances)
 
 
-def cross_validate(
-    examples: DataFrame, vocabulary: Vocabulary, depths: Sequence[int], folds: int
-) -> list[DepthTrial]:
-    """Try each depth on encoded examples that carry a ``fold``.
-
-    Trees grow greedily, so a shallow tree is the top of a deeper one. One fit per fold therefore
-    serves all depths, where a grid search would need one per fold and depth.
-    """
-
-    def hold_out(fold: int) -> tuple[int, ...]:
-        held_out = F.col("fold") == fold
-        deepest = fit(examples.where(~held_out), vocabulary, max(depths)).tree
-        hits = (deepest.cut(depth).prediction() == F.col("label") for depth in depths)
-        totals = examples.where(held_out).agg(
-            F.sum("weight"), *(F.sum(F.when(hit, F.col("weight"))) for hit in hits)
-        )
-        return tuple(total or 0 for total in totals.first())
-
-    sizes, *correct = zip(*map_concurrently(examples.sparkSession, hold_out, range(folds)))
-    return [
-        DepthTrial(depth, list(sizes), [n / size if size else None for n, size in zip(per_fold, sizes)])
-        for depth, per_fold in zip(depths, correct)
-    ]
-
-
 def fit_weighted(
     flights: DataFrame, depth: int = defaults.DEPTH, on_time_percent: int = defaults.ON_TIME_PERCENT
 ) -> tuple[DelayModel, DataFrame]:
@@ -134,9 +122,46 @@ def fit_weighted(
 
     Returns the model and its nodes with the flights of each class that reach them.
     """
+    examples = materialize(condense(usable(flights)))
     vocabulary = Vocabulary.learn(flights)
-    examples = materialize(vocabulary.encode(condense(usable(flights))))
     # Whole-number weights add up exactly, so ties fall the same way under any partitioning.
     percent = F.when(F.col("label") == 1, 100).otherwise(on_time_percent)
-    model = fit(examples.withColumn("weight", F.col("weight") * percent), vocabulary, depth)
+    vectors = training_vectors(examples.withColumn("weight", F.col("weight") * percent), vocabulary)
+    model = fit(vectors, vocabulary, depth)
     return model, model.tree.traffic(examples, F.col("weight"))
+
+
+def _census(flights: DataFrame, settings: Settings) -> DataFrame:
+    """All that tuning needs to know of the flights, condensed in one scan.
+
+    Sampled flights have a ``fold``. The others matter only for their categories and their class,
+    so they lose their numbers and collapse into a few rows. Unusable flights have no label.
+    """
+    classed = flights.withColumn("label", F.when(has_features(), delay_label()))
+    sampled = F.col("label").isNotNull() & in_sample(settings.on_time_percent, settings.seed)
+    drawn = classed.withColumn("fold", F.when(sampled, draw(FLIGHT.names, settings.folds, settings.seed, "fold")))
+    numbers = {name: F.expr(f"if(fold IS NULL, NULL, {name})") for name in defaults.NUMBER_FEATURES}
+    return condense(drawn.withColumns(numbers), "fold")
+
+
+def _cross_validate(
+    sample: DataFrame, vectors: DataFrame, vocabulary: Vocabulary, settings: Settings
+) -> list[DepthTrial]:
+    """Try each depth on each fold of the sample, which is given both plain and as vectors.
+
+    Trees grow greedily, so a shallow tree is the top of a deeper one. One fit per fold therefore
+    serves all depths, where a grid search would need one per fold and depth.
+    """
+
+    def hold_out(fold: int) -> Row:
+        deepest = fit(vectors.where(F.col("fold") != fold), vocabulary, max(settings.depths)).tree
+        predictions = {f"at_{depth}": deepest.cut(depth).prediction() for depth in settings.depths}
+        held_out = sample.where(F.col("fold") == fold).withColumns(predictions)
+        hits = (f"at_{depth} = label" for depth in settings.depths)
+        return held_out.selectExpr(*map(weight_where, ["true", *hits])).first()
+
+    sizes, *correct = zip(*map_concurrently(sample.sparkSession, hold_out, range(settings.folds)))
+    return [
+        DepthTrial(depth, list(sizes), [n / size if size else None for n, size in zip(per_fold, sizes)])
+        for depth, per_fold in zip(settings.depths, correct)
+    ]

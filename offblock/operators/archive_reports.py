@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import ONTIME_KEY, flight_key, is_delayed, is_known_delay
+from offblock.functions.flights import KEY_SEPARATOR, ONTIME_KEY, flight_key, is_delayed, is_known_delay
+from offblock.plans.checkpoints import materialize
 from offblock.plans.grouping import stacked_sums
+from offblock.plans.joins import possible_matches
 from offblock.plans.literals import literal_table
 from offblock.plans.ordered import OrderedGroups
 
@@ -46,13 +48,11 @@ def route_history(records: DataFrame) -> DataFrame:
 
 def worst_routes(records: DataFrame, top: int = 20) -> DataFrame:
     """Each carrier's ``top`` routes by delayed departures, with their share of all its delays."""
-    routes = _delay_counts(records, *CARRIER_ROUTE).where(F.col("n_delayed") > 0)
+    routes = materialize(_delay_counts(records, *CARRIER_ROUTE).where(F.col("n_delayed") > 0))
     # Spark applies the rank filter before the shuffle too, so no task sorts a whole carrier.
     worst_first = Window.partitionBy("carrier").orderBy(F.desc("n_delayed"), "n_flights", "origin", "dest")
     worst = routes.withColumn("place", F.row_number().over(worst_first)).where(F.col("place") <= top)
-    carriers = routes.groupBy("carrier").agg(
-        F.sum("n_delayed").alias("carrier_delayed"), F.sum("n_flights").alias("carrier_flights")
-    )
+    carriers = routes.groupBy("carrier").agg(F.sum("n_delayed").alias("carrier_delayed"))
     return worst.join(carriers, "carrier").select(
         "carrier",
         "place",
@@ -75,24 +75,25 @@ def daily_trend(records: DataFrame, days: int = 7) -> DataFrame:
     return daily.withColumns({"prior_flights": prior_flights, "prior_rate": prior_rate})
 
 
-def delay_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def delay_quantiles(records: DataFrame) -> DataFrame:
     """Delay quantiles per route, per origin (null dest) and overall (both null).
 
-    They come from mergeable sketches whose rank error is at most ``1 / accuracy``.
+    Delays are whole minutes, so a histogram is as small as a sketch would be, cheaper to build, and
+    exact. Each quantile is the smallest delay with that share of the flights at or below it.
     """
-    delays = _with_known_delay(records, "origin", "dest").select("origin", "dest", _DELAY)
-    # A row without a delay counts for nothing, but makes the overall group exist in any case.
-    anchor = literal_table(records.sparkSession, [(None, None, None)], delays.schema)
-    levels = delays.selectExpr("stack(3, origin, dest, origin, NULL, NULL, NULL) AS (origin, dest)", _DELAY)
-    sketch = F.percentile_approx(_DELAY, list(QUANTILES.values()), accuracy)
+    by_route = _with_known_delay(records, "origin", "dest").groupBy("origin", "dest", _DELAY).count()
+    levels = by_route.selectExpr("stack(3, origin, dest, origin, NULL, NULL, NULL) AS (origin, dest)", _DELAY, "count")
+    # A row that counts for nothing makes the overall group exist in any case.
+    anchor = literal_table(records.sparkSession, [(None, None, None, 0)], levels.schema)
+    histogram = materialize(
+        levels.union(anchor).groupBy(F.struct("origin", "dest").alias("group"), _DELAY).agg(F.sum("count").alias("n"))
+    )
+    cumulative = OrderedGroups.of(histogram, ["group"], [_DELAY]).with_sums(n=F.col("n")).rows
+    quantiles = [f"min({_DELAY}) FILTER (WHERE n_so_far >= {q} * n_total) AS {name}" for name, q in QUANTILES.items()]
     return (
-        levels.union(anchor)
-        .groupBy("origin", "dest")
-        .agg(
-            F.count(_DELAY).alias("n"),
-            *(sketch[position].alias(name) for position, name in enumerate(QUANTILES)),
-            F.max(_DELAY).alias("max_delay"),
-        )
+        cumulative.groupBy("group")
+        .agg(F.sum("n").alias("n"), *map(F.expr, quantiles), F.max(_DELAY).alias("max_delay"))
+        .select("group.*", "n", *QUANTILES, "max_delay")
     )
 
 
@@ -100,12 +101,11 @@ def knock_on(records: DataFrame) -> DataFrame:
     """Per airport, how the next leg of a through flight fares after a late or a punctual arrival."""
     flight, sequence = ("carrier", "fl_date", "fl_num"), ("crs_dep_time", "origin", "dest")
     reported = _with_known_delay(records, *flight, *sequence).where(is_known_delay("arr_delay_new"))
-    legs = reported.groupBy(*flight, *sequence).agg(
-        F.max(_DELAY).alias("outbound"), F.max("arr_delay_new").alias("arrival")
-    )
-    ordered = OrderedGroups.of(legs, flight, sequence, sized_by=reported)
+    reports = reported.selectExpr(*flight, *sequence, f"{_DELAY} AS outbound", "arr_delay_new AS arrival")
+    # Several reports of one leg count once, with the largest of each delay.
+    legs = OrderedGroups.of(reports, flight, sequence, outbound=F.max("outbound"), arrival=F.max("arrival"))
     connections = (
-        ordered.with_previous("before", "dest", "arrival")
+        legs.with_previous("before", "dest", "arrival")
         .rows.where(F.col("before.dest") == F.col("origin"))
         .select(F.col("origin").alias("airport"), F.col("before.arrival").alias("inbound"), "outbound")
     )
@@ -117,10 +117,15 @@ def knock_on(records: DataFrame) -> DataFrame:
     )
 
 
-def delay_by_key(records: DataFrame) -> DataFrame:
-    """The largest departure delay reported under each complete flight key."""
-    keyed = records.dropna(subset=list(ONTIME_KEY))
-    return keyed.groupBy(flight_key(*ONTIME_KEY).alias("flight_id")).agg(F.max(_DELAY).alias("depdelay"))
+def with_archive_delay(flights: DataFrame, records: DataFrame) -> DataFrame:
+    """Add, as ``depdelay``, the largest departure delay that ``records`` have under each flight's key.
+
+    Both sides of the join have one row per key, so it cannot be skewed.
+    """
+    keyed = records.dropna(subset=list(ONTIME_KEY)).select(flight_key(*ONTIME_KEY).alias("flight_id"), _DELAY)
+    # Keys without their flight number grow with the network and the calendar, not with traffic.
+    relevant = possible_matches(keyed, flights, F.substring_index("flight_id", KEY_SEPARATOR, len(ONTIME_KEY) - 1))
+    return flights.join(relevant.groupBy("flight_id").agg(F.max(_DELAY).alias("depdelay")), "flight_id", "left")
 
 
 def _with_known_delay(records: DataFrame, *required: str) -> DataFrame:

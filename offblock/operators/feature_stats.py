@@ -1,6 +1,6 @@
 """Exact statistics of the nine features, taken from their value histograms."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.defaults import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
@@ -52,20 +52,21 @@ def _two_sided_tests(flights: DataFrame) -> DataFrame:
     ``matching_<side>`` counts the flights that equal the ``category`` or are at most the
     ``threshold``, and ``total_<side>`` all that have a finite value for the feature.
     """
-    cells = [f"'{name}', string({name}), double(NULL)" for name in CATEGORY_FEATURES]
-    cells += [f"'{name}', string(NULL), double({name})" for name in NUMBER_FEATURES]
+    # The unused half of a cell is a dummy and not null, as null keys miss the fast hash aggregate.
+    cells = [f"'{name}', string({name}), 0D" for name in CATEGORY_FEATURES]
+    cells += [f"'{name}', '', double({name})" for name in NUMBER_FEATURES]
     histogram = materialize(
-        flights.selectExpr("side", f"stack({len(cells)}, {', '.join(cells)}) AS (feature, category, threshold)")
-        .where(F.col("category").isNotNull() | is_finite("threshold"))
-        .groupBy("feature", "category", "threshold")
+        flights.selectExpr("side", f"stack({len(cells)}, {', '.join(cells)}) AS (feature, text, number)")
+        .where(F.col("text").isNotNull() & is_finite("number"))
+        .groupBy("feature", "text", "number")
         .agg(*(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in (0, 1)))
     )
-    ordered = OrderedGroups.of(histogram, ["feature"], ["threshold", "category"])
-    cumulative = ordered.with_running_sums(up_to_0=F.col("n_0"), up_to_1=F.col("n_1")).rows
-    nine_totals = histogram.groupBy("feature").agg(F.sum("n_0").alias("total_0"), F.sum("n_1").alias("total_1"))
-
-    def matching(side: int) -> Column:
-        return F.expr(f"if(category IS NULL, up_to_{side}, n_{side}) AS matching_{side}")
-
-    tests = cumulative.select("feature", "category", "threshold", matching(0), matching(1))
-    return tests.join(F.broadcast(nine_totals), "feature")
+    ordered = OrderedGroups.of(histogram, ["feature"], ["number", "text"])
+    is_category = f"feature IN {CATEGORY_FEATURES}"
+    return ordered.with_sums(n_0=F.col("n_0"), n_1=F.col("n_1")).rows.selectExpr(
+        "feature",
+        f"if({is_category}, text, NULL) AS category",
+        f"if({is_category}, NULL, number) AS threshold",
+        *(f"if({is_category}, n_{side}, n_{side}_so_far) AS matching_{side}" for side in (0, 1)),
+        *(f"n_{side}_total AS total_{side}" for side in (0, 1)),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from offblock.functions.choices import first_that_holds
 from offblock.functions.flights import lacks_key
 from offblock.schemas import MESSAGE, SCORED, only
-from offblock.sources.json_records import decode_json, encode_json
+from offblock.sources.json_records import decode_json
 
 
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -45,8 +45,3 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """The other messages as they came, with their reasons."""
     return screened.where(F.col("reason").isNotNull()).select(*MESSAGE.names, "reason")
-
-
-def with_payload(records: DataFrame, schema: StructType) -> DataFrame:
-    """Messages that carry the columns of ``schema`` under the id and time that they came with."""
-    return records.withColumn("payload", encode_json(schema)).select(*MESSAGE.names)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import is_delayed, is_known_delay, key_date
-from offblock.operators.archive_reports import delay_by_key
+from offblock.operators.archive_reports import with_archive_delay
 from offblock.operators.delay_reports import SEGMENT_COLUMNS, SEGMENTS
 from offblock.plans.grouping import stacked_sums
 
@@ -17,6 +17,8 @@ REPORT_GROUP = ("report", *SEGMENT_COLUMNS, "label", "pred_dtree")
 # The four outcomes of a prediction, as (predicted, actual).
 OUTCOMES = {"caught": (1.0, 1.0), "missed": (0.0, 1.0), "false_alarms": (1.0, 0.0), "cleared": (0.0, 0.0)}
 
+_TALLY = "n_tallied"
+
 
 def has_outcome(name: str) -> Column:
     """True for flights with one of the ``OUTCOMES``."""
@@ -29,6 +31,18 @@ def is_judged() -> Column:
     return F.col("label").isin(0.0, 1.0) & F.col("pred_dtree").isin(0.0, 1.0)
 
 
+def tally(scored: DataFrame) -> DataFrame:
+    """Scored flights reduced to counts, which ``prediction_counts`` and ``confusion_metrics`` take too.
+
+    Materialized, it lets both come from a single pass over the flights.
+    """
+    return scored.groupBy(*SEGMENT_COLUMNS, "label", "pred_dtree").agg(F.count("*").alias(_TALLY))
+
+
+def _flights_per_row(scored: DataFrame) -> Column:
+    return F.col(_TALLY) if _TALLY in scored.columns else F.lit(1)
+
+
 def prediction_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The eight ``REPORTS``, unsorted and separately for each value of ``by``.
 
@@ -36,7 +50,7 @@ def prediction_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     is no prediction. ``countl`` counts labels, in ``origin_label`` only.
     """
     reports = {name: (*columns, "pred_dtree") for name, columns in REPORTS.items()}
-    counts = stacked_sums(scored, reports, {"n": F.count("*")}, by)
+    counts = stacked_sums(scored, reports, {"n": F.sum(_flights_per_row(scored))}, by)
     report, n = F.col("report"), F.col("n")
     countp = F.when((report == "class") | F.col("pred_dtree").isNotNull(), n).otherwise(0)
     countl = F.when(report == "origin_label", F.when(F.col("label").isNotNull(), n).otherwise(0))
@@ -72,11 +86,16 @@ def confusion_metrics(scored: DataFrame) -> DataFrame:
         "falsep": counts["pred0"] & wrong,
         "falsen": counts["pred1"] & wrong,
     }
-    total = F.count("*")
+    weight = _flights_per_row(scored)
+
+    def flights(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
+
+    total = flights(F.lit(True))
     return scored.agg(
         total.alias("total"),
-        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        *(F.try_divide(F.count_if(condition), total).alias(name) for name, condition in shares.items()),
+        *(flights(condition).alias(name) for name, condition in counts.items()),
+        *(F.try_divide(flights(condition), total).alias(name) for name, condition in shares.items()),
     )
 
 
@@ -122,8 +141,7 @@ def daily_accuracy(scored: DataFrame) -> DataFrame:
 
 def foreseen_minutes(scored: DataFrame, records: DataFrame) -> DataFrame:
     """Per origin, the minutes of long delay that were predicted and those that were missed."""
-    # Both sides have one row per key, so the join cannot be skewed.
-    matched = scored.join(delay_by_key(records.where(is_known_delay("dep_delay_new"))), "flight_id", "left")
+    matched = with_archive_delay(scored, records.where(is_known_delay("dep_delay_new")))
     foreseen = F.col("pred_dtree").eqNullSafe(1.0)
 
     def minutes(which: Column) -> Column:

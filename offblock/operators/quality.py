@@ -7,6 +7,7 @@ from offblock.functions.choices import first_that_holds
 from offblock.functions.flights import KEY_SEPARATOR, ONTIME_KEY, flight_key, iso_day, iso_weekday
 from offblock.functions.numbers import without_nan
 from offblock.operators.cleaning import MISSING
+from offblock.plans.crowds import without_lone_keys
 from offblock.plans.literals import one_row_per_name
 from offblock.schemas import DATE, DOUBLE, INT, ONTIME, TEXT
 
@@ -33,11 +34,9 @@ def column_profile(records: DataFrame) -> DataFrame:
 
     ``n_only_missing`` counts the rows that cleaning loses to this column alone.
     """
-    cells = []
-    for position, field in enumerate(ONTIME):
-        text = field.name if field.dataType == TEXT else "string(NULL)"
-        number = {TEXT: "NULL", DATE: f"unix_date({field.name})"}.get(field.dataType, field.name)
-        cells.append(f"{position}, {text}, nanvl(double({number}), NULL)")
+    # The unused half of a cell is a dummy and not null, as null keys miss the fast hash aggregate.
+    as_cell = {TEXT: "{}, 0D", DATE: "'', double(unix_date({}))", INT: "'', double({})", DOUBLE: "'', nanvl({}, NULL)"}
+    cells = [f"{position}, {as_cell[field.dataType].format(field.name)}" for position, field in enumerate(ONTIME)]
     gaps = " + ".join(f"int{missing}" for missing in MISSING.values())
     values = (
         records.withColumn("one_gap", F.expr(f"{gaps} = 1"))
@@ -48,7 +47,7 @@ def column_profile(records: DataFrame) -> DataFrame:
 
     numeric = [position for position, field in enumerate(ONTIME) if field.dataType in (INT, DOUBLE)]
     ranged = F.when(F.col("position").isin(numeric), F.col("number"))
-    missing = F.col("text").isNull() & F.col("number").isNull()
+    missing = F.col("text").isNull() | F.col("number").isNull()
     profile = values.groupBy(F.get(F.lit(ONTIME.names), "position").alias("field")).agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(missing, F.col("n"))).alias("n_missing"),
@@ -82,10 +81,11 @@ def impossible_values(records: DataFrame) -> DataFrame:
 
 def conflicting_keys(records: DataFrame) -> DataFrame:
     """Flight keys that several records share, and in how many different versions."""
-    versions = records.dropna(subset=list(ONTIME_KEY)).groupBy(*ONTIME.names).count()
+    keyed = records.dropna(subset=list(ONTIME_KEY)).withColumn("flight_id", flight_key(*ONTIME_KEY))
+    versions = without_lone_keys(keyed, "flight_id").groupBy(*keyed.columns).count()
     delay = without_nan("dep_delay_new")
     return (
-        versions.groupBy(flight_key(*ONTIME_KEY).alias("flight_id"))
+        versions.groupBy("flight_id")
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_versions"),

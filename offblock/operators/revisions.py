@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offblock.functions.choices import first_that_holds
 from offblock.functions.flights import delay_label
 from offblock.functions.numbers import at_least
-from offblock.operators.archive_reports import delay_by_key
+from offblock.operators.archive_reports import with_archive_delay
 from offblock.operators.messages import keyed_messages
 from offblock.plans.checkpoints import materialize
 from offblock.plans.grouping import latest_per_key
@@ -57,9 +57,9 @@ def merge_report(compared: DataFrame) -> DataFrame:
 
 def find_labels(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The unlabelled stored flights, with the ``depdelay`` and ``label`` that the archive has."""
-    delays = delay_by_key(records.where(at_least("dep_delay_new", 0)))
     unlabelled = stored.where(F.col("label").isNull())
-    return unlabelled.join(delays, "flight_id", "left").withColumn("label", delay_label())
+    found = with_archive_delay(unlabelled, records.where(at_least("dep_delay_new", 0)))
+    return found.withColumn("label", delay_label())
 
 
 def version_history(messages: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def version_history(messages: DataFrame) -> DataFrame:
     numbered = (
         OrderedGroups.of(events, ["flight_id"], order)
         .with_previous("before", *classes)
-        .with_running_sums(version=starts_version.cast("int"))
+        .with_sums(versions=starts_version.cast("int"))
         .rows
     )
     # A version's first message is also sent to the version before it, which it closes.
@@ -80,7 +80,7 @@ def version_history(messages: DataFrame) -> DataFrame:
     roles = numbered.withColumn("closes", closes)
     own = ~F.col("closes")
     return (
-        roles.withColumn("version", (F.col("version") - F.col("closes").cast("int")).cast("int"))
+        roles.withColumn("version", (F.col("versions_so_far") - F.col("closes").cast("int")).cast("int"))
         .where(F.col("version") > 0)
         .groupBy("flight_id", "version")
         .agg(

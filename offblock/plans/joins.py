@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offblock.plans.checkpoints import materialize
+from offblock.plans.concurrent import map_concurrently
+from offblock.plans.crowds import Crowds
+from offblock.plans.literals import literal_table
 
 # Largest table that is sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A group with more rows than this is too much for one task.
-GROUP_ROWS = 500_000
-
 # Rows that each side of a many-to-many join may bring to one task for one key.
 LANE_ROWS = 2_000
 
@@ -50,19 +51,6 @@ class Measured:
         return replace(self, rows=narrow(self.rows))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Measured:
-    """Hashes of the keys with more than ``GROUP_ROWS`` rows; at most one per that many rows."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
-    return Measured.of(sizes.where(F.col("count") > GROUP_ROWS).select("_group"))
-
-
-def separate(rows: DataFrame, keys: Sequence[str], crowded: Measured) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups and those of ``crowded`` ones."""
-    in_crowd = F.xxhash64(*keys) == F.col("_group")
-    groups = crowded.join_side()
-    return rows.join(groups, in_crowd, "left_anti"), rows.join(groups, in_crowd, "left_semi")
-
-
 def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
     """Left join to a table with one row per key.
 
@@ -70,37 +58,48 @@ def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str]) -> Data
     crowded keys: those go to the facts, which stay where they are.
     """
     keys = list(keys)
-    if lookup.is_small:
+    if lookup.is_small or not (crowds := Crowds.of(facts, keys)):
         return facts.join(lookup.join_side(), keys, "left")
-    crowded = crowded_groups(facts, keys)
-    ordinary_facts, crowded_facts = separate(facts, keys, crowded)
-    _, for_crowds = separate(lookup.rows, keys, crowded)
-    return ordinary_facts.join(lookup.join_side(), keys, "left").unionByName(
-        crowded_facts.join(Measured.of(for_crowds).join_side(), keys, "left")
+    ordinary, crowded = crowds.separate(facts)
+    _, for_crowded = crowds.separate(lookup.rows)
+    return ordinary.join(lookup.join_side(), keys, "left").unionByName(
+        crowded.join(Measured.of(for_crowded).join_side(), keys, "left")
     )
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
-) -> DataFrame:
+def possible_matches(rows: DataFrame, partners: DataFrame, coarse_key: Column) -> DataFrame:
+    """Thin out ``rows`` before a shuffle, to those whose ``coarse_key`` some partner has too.
+
+    If the partners' coarse keys are too many to broadcast, all rows are returned.
+    """
+    digest = F.xxhash64(coarse_key)
+    wanted = Measured.of(partners.select(digest.alias("_wanted")).distinct())
+    return rows.join(wanted.join_side(), digest == F.col("_wanted"), "left_semi") if wanted.is_small else rows
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner many-to-many join in which a busy key is spread over a grid of tasks.
 
     Each side of such a key is dealt into lanes by its id column and repeated across the other
     side's lanes, so every pair meets exactly once. Ordinary keys have one lane and no copies.
     """
-    keys = list(keys)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    lanes = Measured.of(
-        sides.groupBy(*keys)
-        .agg(_lanes(F.col("_left")).alias("_left_lanes"), _lanes(~F.col("_left")).alias("_right_lanes"))
-        .where("_left_lanes > 1 OR _right_lanes > 1")
+    spark = left.sparkSession
+    sides = map_concurrently(spark, lambda rows: Crowds.of(rows, keys, LANE_ROWS), [left, right])
+    if not any(sides):
+        return left.join(right, list(keys))
+    # One row per crowded bucket, and the number of buckets is fixed.
+    grids = literal_table(
+        spark,
+        [
+            (bucket, *(math.ceil(side.sizes.get(bucket, 1) / LANE_ROWS) for side in sides))
+            for bucket in {bucket for side in sides for bucket in side.sizes}
+        ],
+        "_bucket bigint, _left_lanes bigint, _right_lanes bigint",
     )
-    if lanes.n_rows == 0:
-        return left.join(right, keys)
 
     def on_grid(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            rows.join(lanes.join_side(), keys, "left")
+            rows.join(F.broadcast(grids), sides[0].bucket == F.col("_bucket"), "left")
             .fillna(1, ["_left_lanes", "_right_lanes"])
             .select(
                 *rows.columns,
@@ -112,10 +111,6 @@ def salted_join(
     cell = ["_left_lane", "_right_lane"]
     return (
         on_grid(left, left_id, "left", "right")
-        .join(on_grid(right, right_id, "right", "left"), keys + cell)
+        .join(on_grid(right, right_id, "right", "left"), [*keys, *cell])
         .drop(*cell)
     )
-
-
-def _lanes(on_this_side: Column) -> Column:
-    return F.greatest(F.ceil(F.count_if(on_this_side) / LANE_ROWS), F.lit(1))

@@ -8,14 +8,15 @@ the ordinary window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.plans.checkpoints import materialize
-from offblock.plans.joins import Measured, crowded_groups, separate
+from offblock.plans.crowds import Crowds
+from offblock.plans.joins import Measured
 
 _PIECE = "_piece"
 _UNCUT = -1
@@ -30,39 +31,43 @@ class OrderedGroups:
     order: tuple[str, ...]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
-    ) -> OrderedGroups:
-        """Count the groups and cut the crowded ones.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merge: Column) -> OrderedGroups:
+        """Count the groups and cut the crowded ones. Materialize ``rows`` first if they are costly.
 
-        Counting evaluates ``rows``. Where that is costly, materialize them first or pass a cheaper
-        table whose groups are at least as large as ``sized_by``.
+        If ``order`` has ties, give an aggregate for each remaining column to ``merge`` them with.
         """
-        crowded = crowded_groups(rows if sized_by is None else sized_by, keys)
-        if crowded.n_rows:
-            whole, to_cut = separate(rows, keys, crowded)
+        crowds = Crowds.of(rows, keys)
+        whole, to_cut = crowds.separate(rows)
+        if merge:
+            to_cut = to_cut.groupBy(*keys, *order).agg(*(value.alias(name) for name, value in merge.items()))
+        if crowds:
             n_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             ranged = to_cut.repartitionByRange(n_pieces, *keys, *order)
             # Range bounds differ from one evaluation to the next, so the pieces must be pinned.
             pieces = materialize(ranged.withColumn(_PIECE, F.spark_partition_id()))
-            rows = whole.withColumn(_PIECE, F.lit(_UNCUT)).unionByName(pieces)
-        return cls(rows, tuple(keys), tuple(order))
+            whole = whole.withColumn(_PIECE, F.lit(_UNCUT)).unionByName(pieces)
+        groups = cls(whole, tuple(keys), tuple(order))
+        return groups._with_ties_merged(merge) if merge else groups
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_PIECE)
 
-    def with_running_sums(self, **values: Column) -> OrderedGroups:
-        """Add, for each non-null value, its sum from the group's first row to the current one."""
-        so_far = self._within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
+    def with_sums(self, **values: Column) -> OrderedGroups:
+        """Add, for each non-null value, ``<name>_so_far`` up to this row and ``<name>_total``."""
+        first, last = Window.unboundedPreceding, Window.unboundedFollowing
+        within, across = self._within_piece(), self._across_pieces()
+        sums, carried = {}, {}
+        for name, value in values.items():
+            for suffix, end in {"so_far": Window.currentRow, "total": last}.items():
+                sums[f"{name}_{suffix}"] = F.sum(value).over(within.rowsBetween(first, end))
+                carried[f"{name}_{suffix}"] = F.sum(F.sum(value)).over(across.rowsBetween(first, end)) - F.sum(value)
         if not self._is_cut:
             return replace(self, _rows=self._rows.withColumns(sums))
 
-        earlier = self._across_pieces().rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.struct(*(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in values.items()))
-        totals = {name: total + F.coalesce(f"_carry.{name}", F.lit(0)) for name, total in sums.items()}
-        return replace(self, _rows=self._with_carry(carry).withColumns(totals).drop("_carry"))
+        rows = self._with_carry(F.struct(*(value.alias(name) for name, value in carried.items())))
+        whole_sums = {name: own + F.coalesce(f"_carry.{name}", F.lit(0)) for name, own in sums.items()}
+        return replace(self, _rows=rows.withColumns(whole_sums).drop("_carry"))
 
     def with_previous(self, name: str, *columns: str) -> OrderedGroups:
         """Add a struct of the preceding row's ``columns``; null on the group's first row."""
@@ -86,6 +91,14 @@ class OrderedGroups:
     def _across_pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_PIECE)
 
+    def _with_ties_merged(self, merge: Mapping[str, Column]) -> OrderedGroups:
+        """Merging by window shares the shuffle and the sort with the windows that follow."""
+        within = self._within_piece()
+        tied = within.rangeBetween(Window.currentRow, Window.currentRow)
+        merged = {name: value.over(tied) for name, value in merge.items()}
+        rows = self._rows.withColumns(merged | {"_leads": F.rank().over(within) == F.row_number().over(within)})
+        return replace(self, _rows=rows.where("_leads").drop("_leads"))
+
     def _with_carry(self, carry: Column) -> DataFrame:
         """The rows with ``carry``, a window over per-piece aggregates, attached to each piece."""
         piece = [*self.keys, _PIECE]

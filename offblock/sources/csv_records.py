@@ -21,7 +21,7 @@ _WANTED_AND_EXTRA_FIELDS = rf'(?s)^((?:(?:"[^"]*+")*+[^,]*+,){{{len(ONTIME)}}}).
 _OPTIONS = {"escape": '"', "maxColumns": str(_MAX_FIELDS)}
 
 # A cast alone would also take Java's spellings of numbers, such as 667D and 0x1p3.
-_DECIMAL = r"^(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Inf(?:inity)?)\z"
+_DECIMAL = r"^(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:NaN|[+-]?Inf(?:inity)?))\z"
 
 
 def decode_csv(lines: DataFrame) -> DataFrame:

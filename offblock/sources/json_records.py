@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from offblock.functions.literals import sql_literal
 from offblock.schemas import JSON_NAMES, TEXT, record
 
 _FLAW = "_flaw"
@@ -32,7 +33,7 @@ def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
 
 def encode_json(schema: StructType) -> Column:
     """The columns of ``schema`` as one compact JSON object, in order and without null members."""
-    members = ", ".join(f"'{_json_name(name)}', {name}" for name in schema.names)
+    members = ", ".join(f"{sql_literal(_json_name(name))}, `{name}`" for name in schema.names)
     return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "true"})
 
 
@@ -40,22 +41,26 @@ def _json_name(column: str) -> str:
     return JSON_NAMES.get(column, column)
 
 
+def _strict_json(column: str) -> str:
+    """The text without the bare NaN and Infinity that ``from_json`` takes but the checks do not."""
+    return f"regexp_replace({column}, 'NaN|[+-]?Infinity', 'null')"
+
+
 def _is_one_object(column: str) -> Column:
-    # A clean parse of a text whose only closing brace comes last has consumed all of it.
-    plainly_whole = F.expr(f"_json.{_FLAW} IS NULL AND instr({column}, '}}') = length({column})")
-    starts_with_object = F.from_json(column, record(**{_FLAW: TEXT}), _OPTIONS)[_FLAW].isNull()
+    # A clean parse of a text whose first closing brace comes last has consumed all of it.
+    up_to_brace = f"substring_index({column}, '}}', 1)"
+    plainly_whole = f"_json.{_FLAW} IS NULL AND octet_length({up_to_brace}) + 1 = octet_length({column})"
+    text = _strict_json(column)
+    starts_with_object = rf"{column} RLIKE r'^\s*\{{' AND try_parse_json({text}) IS NOT NULL"
     # Inside an array, a single value counts as one element and leaves the array open for another.
-    single_value = F.expr(
-        f"json_array_length('[' || {column} || ']') <=> 1 "
-        f"AND json_array_length('[' || {column} || ',0]') <=> 2"
-    )
-    return F.col("_json").isNotNull() & (plainly_whole | (starts_with_object & single_value))
+    single_value = f"json_array_length('[' || {text} || ']') <=> 1 AND json_array_length('[' || {text} || ',0]') <=> 2"
+    return F.expr(f"_json IS NOT NULL AND ({plainly_whole} OR {starts_with_object} AND {single_value})")
 
 
 def _field_sql(column: str, field: StructField) -> str:
     member = _json_name(field.name)
     value = f"_json.{member}"
     if field.dataType == TEXT:
-        json_type = f"schema_of_variant(variant_get(try_parse_json({column}), '$.{member}'))"
+        json_type = f"schema_of_variant(variant_get(try_parse_json({_strict_json(column)}), '$.{member}'))"
         value = f"if({value} RLIKE r'{_POSSIBLY_NOT_TEXT}', if({json_type} = 'STRING', {value}, NULL), {value})"
     return f"if(readable, {value}, NULL) AS {field.name}"

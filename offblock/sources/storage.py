@@ -76,7 +76,10 @@ class Location:
 
     def write_parquet_once(self, rows: DataFrame) -> None:
         """Write a Parquet folder unless an earlier attempt did, which makes replays harmless."""
-        if not self.exists():
+        if self.exists():
+            # A stateful stream commits its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             self.write_parquet(rows)
 
     @contextmanager

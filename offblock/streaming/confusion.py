@@ -18,7 +18,7 @@ from offblock.schemas import DATE, LONG, MESSAGE_ORDER, TEXT, record
 from offblock.sources.keyed_table import KeyedTable
 from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import subscribe
-from offblock.streaming.runner import LIVE, MicroBatch, Pace, start
+from offblock.streaming.runner import LIVE, MicroBatch, Pace, buffered, start
 
 _CELLS = (*OUTCOMES, "pending")
 _COUNTS = record(carrier=TEXT, **dict.fromkeys(_CELLS, LONG))
@@ -44,7 +44,7 @@ def start_confusion(spark: SparkSession, topics: str, folder: str, pace: Pace =
     cell = first_that_holds({name: has_outcome(name) for name in OUTCOMES}).otherwise("pending")
     messages = keyed_messages(subscribe(spark, topics, pace.limit), "carrier", "label", "pred_dtree")
     stream = messages.withColumns({"fl_date": key_date(), "cell": cell})
-    return start(stream.select(*_STANDING.names, *MESSAGE_ORDER.names), folder, pace, update)
+    return start(stream.select(*_STANDING.names, *MESSAGE_ORDER.names), folder, pace, buffered(update))
 
 
 def read_confusion(spark: SparkSession, folder: str) -> DataFrame:

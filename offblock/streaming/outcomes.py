@@ -16,7 +16,7 @@ from offblock.plans.joins import salted_join
 from offblock.schemas import DOUBLE, LONG, TEXT, record
 from offblock.sources.storage import Location
 from offblock.sources.topics import subscribe
-from offblock.streaming.runner import LIVE, MicroBatch, Pace, kept_in, start
+from offblock.streaming.runner import LIVE, MicroBatch, Pace, buffered, kept_in, start
 
 # An outcome pairs with the forecasts sent up to this long before it.
 MAX_LEAD = timedelta(hours=24)
@@ -50,7 +50,7 @@ def start_matching(spark: SparkSession, topics: str, folder: str, pace: Pace = L
         .where(F.coalesce("label", "pred_dtree").isNotNull())
         .withColumn("micros", F.unix_micros("sent_at"))
     )
-    return start(events.select(*_EVENT.names), folder, pace, match)
+    return start(events.select(*_EVENT.names), folder, pace, buffered(match))
 
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:

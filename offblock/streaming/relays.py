@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.functions.flights import has_features, lacks_key
 from offblock.ml.categories import Vocabulary
 from offblock.operators.archive_reports import CARRIER_ROUTE, route_history
-from offblock.operators.messages import accepted, decode_messages, screen, with_payload
+from offblock.operators.messages import decode_messages, screen
 from offblock.plans.joins import Measured, lookup_join
-from offblock.schemas import FLIGHT, FLIGHT_WITH_HISTORY
+from offblock.schemas import FLIGHT, FLIGHT_WITH_HISTORY, MESSAGE
 from offblock.sources.files import read_flights, read_ontime
+from offblock.sources.json_records import encode_json
 from offblock.sources.topics import create_topic, subscribe
-from offblock.streaming.runner import LIVE, DeadLetters, MicroBatch, Pace, start
+from offblock.streaming.runner import LIVE, DeadLetters, MicroBatch, Pace, buffered, start
 
 # A flood of copies of one payload is first thinned in this many separate groups.
 _RESEND_SALTS = 256
@@ -32,13 +33,8 @@ def start_screening(
         unseen_category=~Vocabulary.learn(read_flights(spark, train)).knows(),
         negative_delay=F.col("depdelay") < 0,
     )
-    output, dead_letters = create_topic(spark, output_topic), DeadLetters(spark, folder)
-
-    def divert(batch: MicroBatch) -> None:
-        output.publish(accepted(batch.rows), batch.name)
-        dead_letters.add(batch.rows, batch)
-
-    return start(screened.drop(*FLIGHT.names), folder, pace, divert)
+    pass_on = DeadLetters(spark, folder).diverting(create_topic(spark, output_topic).publish)
+    return start(screened.select(*MESSAGE.names, "reason"), folder, pace, pass_on)
 
 
 def start_dropping_resends(
@@ -69,7 +65,7 @@ def start_adding_history(
 
     def enrich(batch: MicroBatch) -> None:
         enriched = lookup_join(batch.rows, history, CARRIER_ROUTE).fillna(0, ["n_history"])
-        output.publish(with_payload(enriched, FLIGHT_WITH_HISTORY), batch.name)
+        output.publish(enriched.withColumn("payload", encode_json(FLIGHT_WITH_HISTORY)), batch.name)
 
     flights = decode_messages(subscribe(spark, topics, pace.limit), FLIGHT).where("readable")
-    return start(flights.drop("payload"), folder, pace, enrich)
+    return start(flights.drop("payload"), folder, pace, enrich if history.is_small else buffered(enrich))

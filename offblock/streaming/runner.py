@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.defaults import BATCH_INTERVAL
-from offblock.operators.messages import rejected
+from offblock.operators.messages import accepted, rejected
 from offblock.plans.checkpoints import cached
 from offblock.schemas import MESSAGE, TEXT, revised
 from offblock.sources.storage import Location
@@ -35,35 +35,44 @@ CATCH_UP = Pace(None)
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """Cached rows, with a ``name`` that is the same in a replay and differs between streams."""
+    """Rows, with a ``name`` that is the same in a replay and differs between streams."""
 
     rows: DataFrame
     number: int
     name: str
 
 
-def start(
-    stream: DataFrame, folder: str, pace: Pace, handle: Callable[[MicroBatch], None], output_mode: str = "append"
-) -> StreamingQuery:
-    """Log the size of each non-empty micro-batch and pass it to ``handle``.
+Handler = Callable[[MicroBatch], None]
+
+
+def start(stream: DataFrame, folder: str, pace: Pace, handle: Handler, output_mode: str = "append") -> StreamingQuery:
+    """Pass each micro-batch to ``handle``, which must read it once or be wrapped in ``buffered``.
 
     After a failure Spark replays the last batch, so ``handle`` must write under the batch's name.
     """
     context = stream.sparkSession.sparkContext
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # Counting also commits the stream's state, even if a replay has nothing left to write.
-            if size := rows.count():
-                log.info("%s: batch %d has %d rows", folder, number, size)
-                stream_id = context.getLocalProperty("sql.streaming.queryId")
-                handle(MicroBatch(rows, number, f"{stream_id}-{number:010d}"))
+        stream_id = context.getLocalProperty("sql.streaming.queryId")
+        handle(MicroBatch(rows, number, f"{stream_id}-{number:010d}"))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
+def buffered(handle: Handler) -> Handler:
+    """Cache each batch for a handler that reads it repeatedly, log its size, and skip it if empty."""
+
+    def handle_cached(batch: MicroBatch) -> None:
+        with cached(batch.rows):
+            if size := batch.rows.count():
+                log.info("batch %s has %d messages", batch.name, size)
+                handle(batch)
+
+    return handle_cached
+
+
 def run_together(starters: Iterable[Callable[[], StreamingQuery]], chore: Callable[[], None], seconds: int) -> None:
     """Run live streams, doing ``chore`` every so many ``seconds``, until one of them ends or fails."""
     with ExitStack() as cleanup:
@@ -91,10 +100,16 @@ class DeadLetters:
     def __init__(self, spark: SparkSession, folder: str):
         self._location = kept_in(spark, folder, "dead_letters")
 
-    def add(self, screened: DataFrame, batch: MicroBatch) -> None:
-        letters = rejected(screened)
-        if not letters.isEmpty():
-            (self._location / batch.name).write_parquet_once(letters)
+    def diverting(self, deliver: Callable[[DataFrame, str], None]) -> Handler:
+        """A handler that keeps a screened batch's rejects and gives the rest to ``deliver``."""
+
+        def divert(batch: MicroBatch) -> None:
+            deliver(accepted(batch.rows), batch.name)
+            letters = rejected(batch.rows)
+            if not letters.isEmpty():
+                (self._location / batch.name).write_parquet_once(letters)
+
+        return buffered(divert)
 
     def read(self) -> DataFrame:
         return self._location.read_parquet(revised(MESSAGE, reason=TEXT))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 from pyspark.sql import Column, SparkSession
@@ -14,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.functions.flights import delay_label, has_features, lacks_key
 from offblock.ml.model import DelayModel, ModelStore
 from offblock.ml.tree import Tree
-from offblock.operators.messages import accepted, decode_messages, screen, screen_scored, with_payload
-from offblock.operators.prediction_reports import confusion_metrics, prediction_reports
-from offblock.plans.checkpoints import cached
-from offblock.schemas import FLIGHT, SCORED_BY_VERSION, TREE_NODE
+from offblock.operators.messages import decode_messages, screen, screen_scored
+from offblock.operators.prediction_reports import confusion_metrics, prediction_reports, tally
+from offblock.plans.checkpoints import materialize
+from offblock.schemas import FLIGHT, MESSAGE, SCORED_BY_VERSION, TREE_NODE
 from offblock.sources.files import read_records
+from offblock.sources.json_records import encode_json
 from offblock.sources.keyed_table import read_scored, scored_table
 from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import create_topic, subscribe
@@ -42,6 +43,18 @@ class Scorer:
         faults = {"missing_feature": ~has_features(), "unseen_category": ~model.vocabulary.knows()}
         return cls(model.tree.prediction(), faults, version)
 
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Screen flight messages, and turn the payload of each sound one into a scored record."""
+        scored = screen(decode_messages(messages, FLIGHT), **self.faults).withColumns(
+            {
+                "label": delay_label(),
+                "pred_dtree": self.prediction,
+                "model_version": F.lit(self.model_version).cast("int"),
+            }
+        )
+        payload = F.when(F.col("reason").isNull(), encode_json(SCORED_BY_VERSION)).otherwise(F.col("payload"))
+        return scored.withColumn("payload", payload).select(*MESSAGE.names, "reason")
+
 
 def saved_model(spark: SparkSession, model: str) -> Callable[[], Scorer]:
     """Score with the model that is current now, loaded once."""
@@ -76,22 +89,12 @@ def start_scoring(
     pace: Pace = LIVE,
 ) -> StreamingQuery:
     """Publish a scored message for each scorable flight message, and set the others aside."""
-    output, dead_letters = create_topic(spark, output_topic), DeadLetters(spark, folder)
+    publish = DeadLetters(spark, folder).diverting(create_topic(spark, output_topic).publish)
 
     def score(batch: MicroBatch) -> None:
-        scorer = current_scorer()
-        screened = screen(batch.rows, **scorer.faults)
-        scored = accepted(screened).withColumns(
-            {
-                "label": delay_label(),
-                "pred_dtree": scorer.prediction,
-                "model_version": F.lit(scorer.model_version).cast("int"),
-            }
-        )
-        output.publish(with_payload(scored, SCORED_BY_VERSION), batch.name)
-        dead_letters.add(screened, batch)
+        publish(replace(batch, rows=current_scorer().score(batch.rows)))
 
-    return start(decode_messages(subscribe(spark, topics, pace.limit), FLIGHT), folder, pace, score)
+    return start(subscribe(spark, topics, pace.limit), folder, pace, score)
 
 
 def start_storing(
@@ -101,13 +104,9 @@ def start_storing(
 
     A table that does not exist yet starts empty, or as a copy of the table ``seed``.
     """
-    flights, dead_letters = scored_table(spark, table), DeadLetters(spark, folder)
+    flights = scored_table(spark, table)
     flights.create(read_scored(spark, seed) if seed else None)
-
-    def store(batch: MicroBatch) -> None:
-        flights.upsert(accepted(batch.rows), batch.name)
-        dead_letters.add(batch.rows, batch)
-
+    store = DeadLetters(spark, folder).diverting(flights.upsert)
     return start(screen_scored(subscribe(spark, topics, pace.limit)), folder, pace, store)
 
 
@@ -148,7 +147,8 @@ def serve(
 def deliver_reports(spark: SparkSession, table: str, output: str) -> None:
     """Add a version to ``output`` with the table's ``predictions`` reports and ``confusion`` metrics."""
     version = Versions(Location(spark, output)).following()
-    with version.staged() as staging, cached(read_scored(spark, table)) as scored:
-        prediction_reports(scored).write.parquet((staging / "predictions").path)
-        confusion_metrics(scored).write.parquet((staging / "confusion").path)
+    tallies = materialize(tally(read_scored(spark, table)))
+    with version.staged() as staging:
+        prediction_reports(tallies).write.parquet((staging / "predictions").path)
+        confusion_metrics(tallies).write.parquet((staging / "confusion").path)
     log.info("reports on %s are in %s", table, version.path)

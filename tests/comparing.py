@@ -1,7 +1,13 @@
 """Comparing query results with each other and with DuckDB, whatever their row order."""
 
+import io
 import math
+import re
+import sys
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,6 +18,7 @@ from pyspark.sql import DataFrame
 from offblock.sources.catalog import TABLES, table_path
 
 
+@cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder.
 
@@ -25,9 +32,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
-    """The result has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
+def stated_sql(query: Callable) -> str | None:
+    """The statement that stands beside a named query, if it has one."""
+    return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The result has the columns, types and rows that the statement gives over the data folder."""
+    actual, expected = result.toArrow(), duckdb_over(data_dir).sql(statement).to_arrow_table()
     assert _types(actual) == _types(expected)
     assert_same_rows(_tuples(actual), _tuples(expected.select(actual.column_names)))
 
@@ -43,6 +55,13 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, without the numbers that tell attributes apart."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     def plain(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):
