@@ -14,6 +14,7 @@ from offblock.operators.revisions import compare_with_stored, find_labels, merge
 from offblock.plans.checkpoints import cached, materialize
 from offblock.schemas import SCORED
 from offblock.sources.files import read_lines, read_ontime, write_json_lines
+from offblock.sources.json_records import encode_json
 from offblock.sources.keyed_table import read_scored, scored_table
 from offblock.sources.origin_layout import write_by_origin
 from offblock.sources.storage import Location, Versions
@@ -51,9 +52,11 @@ def fill_labels(spark: SparkSession, table: str, archive: str, target: str | Non
     return found.select("flight_id", "depdelay", "label", "pred_dtree")
 
 
-def export_json(spark: SparkSession, table: str, output: str) -> None:
-    """Write every stored flight as the JSON message that topics and document clients exchange."""
-    write_json_lines(read_scored(spark, table), output, SCORED)
+def export_json(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Write every stored flight as a JSON message, and return each key with its ``payload``."""
+    stored = read_scored(spark, table)
+    write_json_lines(stored, output, SCORED)
+    return stored.select("flight_id", encode_json(SCORED).alias("payload"))
 
 
 def arrange_by_origin(spark: SparkSession, table: str, output: str) -> None:

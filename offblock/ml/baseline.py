@@ -1,6 +1,6 @@
 """Predicting from plain historical delay rates: the yardstick that a model has to beat."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.defaults import ON_TIME_PERCENT
@@ -28,19 +28,14 @@ def predict_from_rates(
     measures = {"n_history": F.count("*"), "n_delayed": F.count_if(F.col("label") == 1)}
     groups = stacked_sums(labelled(history), BASES | {"all": ()}, measures).withColumnRenamed("report", "basis")
     rates = Measured.of(groups.where((F.col("n_history") >= min_history) | (F.col("basis") == "all")))
-    fields = ["basis", *measures]
-
-    def rates_on(basis: str) -> Measured:
-        found = F.struct(*fields).alias(basis)
-        return rates.part(lambda rows: rows.where(F.col("basis") == basis).select(*BASES.get(basis, ()), found))
-
-    def as_literal(values: dict) -> Column:
-        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+    found = F.struct("basis", *measures)
 
     matched = flights
     for basis, keys in BASES.items():
-        matched = lookup_join(matched, rates_on(basis), keys)
-    overall = as_literal(rates_on("all").rows.first()["all"].asDict())
+        on_basis = rates.rows.where(F.col("basis") == basis).select(*keys, found.alias(basis))
+        matched = lookup_join(matched, rates.bounding(on_basis), keys)
+    (whole_history,) = rates.rows.where(F.col("basis") == "all").select(found).first()
+    overall = F.struct(*(F.lit(value).alias(name) for name, value in whole_history.asDict().items()))
     chosen = matched.select("flight_id", delay_label().alias("label"), F.coalesce(*BASES, overall).alias("past"))
 
     n, delayed = F.col("past.n_history"), F.col("past.n_delayed")

@@ -6,9 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
 from offblock.functions.flights import has_features
 from offblock.functions.literals import sql_literal
 from offblock.plans.checkpoints import materialize
+from offblock.plans.joins import Measured, lookup_join
 from offblock.plans.ordered import OrderedGroups
+from offblock.schemas import FLIGHT
 
 # A vocabulary travels with every task, and each value widens every vector by one slot.
 MAX_VOCABULARY = 100_000
@@ -54,6 +54,18 @@ def unseen_values(training: DataFrame, sources: Mapping[str, DataFrame]) -> Data
     )
 
 
+def flag_unseen(flights: DataFrame, known: Measured) -> DataFrame:
+    """Add ``unseen``: whether any category is null or not among the ``category_counts`` in ``known``."""
+    flags = {name: f"_known_{name}" for name in CATEGORY_FEATURES}
+    marked = flights
+    for name, flag in flags.items():
+        value = F.col("category").try_cast(FLIGHT[name].dataType).alias(name)
+        values = known.rows.where(F.col("feature") == name).select(value, F.lit(True).alias(flag))
+        marked = lookup_join(marked, known.bounding(values), [name])
+    unseen = F.expr(" OR ".join(f"{flag} IS NULL" for flag in flags.values()))
+    return marked.select(*flights.columns, unseen.alias("unseen"))
+
+
 @dataclass(frozen=True)
 class Slot:
     """One position of the feature vector: a number, or whether a feature equals ``category``."""
@@ -91,30 +103,33 @@ class Vocabulary:
         return has_features() & self.knows()
 
     def slots(self, numbers: Sequence[str] = NUMBER_FEATURES) -> list[Slot]:
-        """The meaning of each position in the vectors of ``encode``."""
+        """The meaning of each position in a feature vector."""
         one_hot = [Slot(name, value) for name, known in self.values.items() for value in known[:-1]]
         return one_hot + [Slot(name) for name in numbers]
 
-    def encode(self, flights: DataFrame, numbers: Sequence[str] = NUMBER_FEATURES) -> DataFrame:
-        """Add the vector ``features``: one-hot categories, then the ``numbers`` as they are.
+    def array(self, numbers: Sequence[str] = NUMBER_FEATURES) -> Column:
+        """A flight's ``slots``: one-hot categories, then the ``numbers``, which may be any SQL.
 
         A feature's rarest value has no slot and is all zeros, as are null and unknown values.
         """
-        encoded = [name for name, known in self.values.items() if len(known) > 1]
-        texts, indexes, vectors = ([f"_{name}_{step}" for name in encoded] for step in ("text", "index", "hot"))
-        # Spark ML rejects an empty label, so every label gets a prefix.
-        stages = [
-            StringIndexerModel.from_labels([f"={value}" for value in self.values[name][:-1]], text, index, "keep")
-            for name, text, index in zip(encoded, texts, indexes)
-        ]
-        if encoded:
-            stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors))
-        stages.append(VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features", handleInvalid="keep"))
-        as_text = flights.selectExpr("*", *(f"'=' || {name} AS {text}" for name, text in zip(encoded, texts)))
-        return Pipeline(stages=stages).fit(as_text).transform(as_text).select(*flights.columns, "features")
+        parts = []
+        for name, known in self.values.items():
+            if slotted := list(map(sql_literal, known[:-1])):
+                position = f"int(array_position(array({', '.join(slotted)}), string({name})))"
+                zeros = f"array_repeat(0D, {len(slotted) - 1})"
+                parts.append(f"array_insert({zeros}, greatest({position}, 1), if({position} > 0, 1D, 0D))")
+        parts.append(f"array({', '.join(f'double({number})' for number in numbers)})")
+        return F.expr(f"concat({', '.join(parts)})")
+
+    def encode(self, flights: DataFrame, numbers: Sequence[str] = NUMBER_FEATURES) -> DataFrame:
+        """Add the ``array`` as the vector ``features``, with its one-hot slots marked for Spark ML."""
+        slots = self.slots(numbers)
+        binary = [{"idx": position} for position, slot in enumerate(slots) if slot.category is not None]
+        attributes = {"num_attrs": len(slots), "attrs": {"binary": binary} if binary else {}}
+        vector = array_to_vector(self.array(numbers))
+        return flights.select("*", vector.alias("features", metadata={"ml_attr": attributes}))
 
 
 def feature_arrays(flights: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each flight's ``features`` as a plain array; null if the vocabulary does not cover it."""
-    features = F.when(vocabulary.covers(), vector_to_array("features"))
-    return vocabulary.encode(flights).select("flight_id", features.alias("features"))
+    return flights.select("flight_id", F.when(vocabulary.covers(), vocabulary.array()).alias("features"))

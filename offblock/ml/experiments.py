@@ -14,7 +14,7 @@ from offblock.functions.flights import key_date
 from offblock.ml.categories import Vocabulary
 from offblock.ml.linear import fit_chance
 from offblock.ml.sampling import condense, in_sample, sole_label, usable, weight_where
-from offblock.ml.training import fit, training_vectors
+from offblock.ml.training import fit, for_fitting
 from offblock.ml.tree import Tree
 from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.concurrent import map_concurrently
@@ -29,9 +29,9 @@ _VERDICT = "n_test bigint, n_delayed bigint, caught bigint, false_alarms bigint,
 def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit four kinds of classifier on one balanced sample and judge them on the same test flights."""
     spark, vocabulary = train.sparkSession, Vocabulary.learn(train)
-    examples = materialize(condense(usable(train).where(in_sample())))
+    examples = for_fitting(condense(usable(train).where(in_sample())), vocabulary)
     held_out = materialize(vocabulary.encode(condense(usable(test).where(vocabulary.knows()))))
-    constant, vectors = sole_label(examples), training_vectors(examples, vocabulary)
+    constant = sole_label(examples)
     shared = {"weightCol": "weight", "seed": SEED, "minWeightFractionPerNode": 0.01}
     tree_learners = {
         "decision_tree": DecisionTreeClassifier(maxDepth=DEPTH, maxBins=MAX_BINS, **shared),
@@ -44,10 +44,10 @@ def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
         if constant is not None:
             chance = F.lit(constant)
         elif name in tree_learners:
-            scored = _without_summary(tree_learners[name].fit(vectors), spark).transform(held_out)
+            scored = _without_summary(tree_learners[name].fit(examples), spark).transform(held_out)
             chance = vector_to_array("probability")[1]
         else:
-            chance = fit_chance(examples)
+            chance = fit_chance(examples.drop("features"))
         return scored.select(F.lit(name).alias("model"), chance.alias("chance"), "label", "weight")
 
     names = [*tree_learners, "logistic_regression"]
@@ -82,11 +82,11 @@ def sampling_sweep(train: DataFrame, test: DataFrame, percents: Sequence[int] =
     vocabulary = Vocabulary.learn(train)
     # The samples nest, so one table serves them all if each flight names the smallest it is in.
     smallest = F.coalesce(*(F.when(in_sample(percent), percent) for percent in sorted(percents)))
-    vectors = training_vectors(condense(usable(train), smallest.alias("kept_from")), vocabulary, "kept_from")
+    examples = for_fitting(condense(usable(train), smallest.alias("kept_from")), vocabulary)
     held_out = materialize(condense(usable(test).where(vocabulary.knows())))
 
     def trial(percent: int) -> tuple:
-        model = fit(vectors.where(F.col("kept_from") <= percent), vocabulary, DEPTH)
+        model = fit(examples.where(F.col("kept_from") <= percent), vocabulary, DEPTH)
         return (percent, *_judge(model.tree, held_out))
 
     spark = train.sparkSession
@@ -104,7 +104,7 @@ def backtest(flights: DataFrame) -> DataFrame:
     def replay(test_month: str) -> tuple:
         earlier = examples.where(month < test_month)
         vocabulary = Vocabulary.learn(earlier, weight="weight")
-        model = fit(training_vectors(earlier.where("sampled"), vocabulary), vocabulary, DEPTH)
+        model = fit(for_fitting(earlier.where("sampled"), vocabulary), vocabulary, DEPTH)
         n_train = sum(size for name, size in sizes.items() if name < test_month)
         return (test_month, n_train, *_judge(model.tree, examples.where(month == test_month)))
 

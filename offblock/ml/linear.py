@@ -28,11 +28,11 @@ _RANGES = {
     "crselapsedtime": [(0, 1200)],
     "dist": [(0, 10_000)],
 }
-_RAMPS = {
-    f"{name}_from_{low}": f"least(greatest((double({name}) - {low}) / {high - low}, 0), 1)"
+_RAMPS = [
+    f"least(greatest((double({name}) - {low}) / {high - low}, 0), 1)"
     for name, ranges in _RANGES.items()
     for low, high in ranges
-}
+]
 
 # Minutes. A longer delay is a recording error, and counts as this long so that it cannot wreck the fit.
 _LONGEST_DELAY = 48 * 60
@@ -70,12 +70,11 @@ def _fit(estimator: Estimator, examples: DataFrame, response: Callable[[Column],
     """Fit on weighted examples and return the ``response`` to a flight's linear score."""
     if (constant := sole_label(examples)) is not None:
         return F.lit(constant)
-    vocabulary, ramps = Vocabulary.learn(examples, weight="weight"), list(_RAMPS)
-    with_ramps = examples.selectExpr("*", *(f"{ramp} AS {name}" for name, ramp in _RAMPS.items()))
-    model = estimator.fit(vocabulary.encode(with_ramps, ramps))
+    vocabulary = Vocabulary.learn(examples, weight="weight")
+    model = estimator.fit(vocabulary.encode(examples, _RAMPS))
 
-    coefficient = dict(zip(vocabulary.slots(ramps), map(sql_literal, model.coefficients.toArray()), strict=True))
-    terms = [sql_literal(model.intercept), *(f"{coefficient[Slot(name)]} * {_RAMPS[name]}" for name in ramps)]
+    coefficient = dict(zip(vocabulary.slots(_RAMPS), map(sql_literal, model.coefficients.toArray()), strict=True))
+    terms = [sql_literal(model.intercept), *(f"{coefficient[Slot(ramp)]} * {ramp}" for ramp in _RAMPS)]
     for name, known in vocabulary.values.items():
         if effects := " ".join(f"WHEN {sql_literal(v)} THEN {coefficient[Slot(name, v)]}" for v in known[:-1]):
             terms.append(f"CASE string({name}) {effects} ELSE 0 END")

@@ -84,24 +84,22 @@ def tune(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Tuned:
     sizes = ("label = 0", "label = 1", "label = 0 AND fold IS NOT NULL")
     log_class_counts(*census.selectExpr(*map(weight_where, sizes)).first())
 
-    sample = census.where(F.col("fold").isNotNull())
-    vectors = training_vectors(sample, vocabulary, "fold")
-    trials = _cross_validate(sample, vectors, vocabulary, settings)
+    sample = for_fitting(census.where(F.col("fold").isNotNull()), vocabulary)
+    trials = _cross_validate(sample, vocabulary, settings)
     best = max(trials, key=lambda trial: (trial.mean_accuracy or 0, -trial.max_depth))
     log.info("chose depth %d from %s", best.max_depth, {t.max_depth: t.mean_accuracy for t in trials})
-    return Tuned(fit(vectors, vocabulary, best.max_depth), best.max_depth, trials)
+    return Tuned(fit(sample, vocabulary, best.max_depth), best.max_depth, trials)
 
 
-def training_vectors(examples: DataFrame, vocabulary: Vocabulary, *also: str) -> DataFrame:
-    """Encode weighted examples once, for the several passes that each fit makes over them."""
-    label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-    return materialize(vocabulary.encode(examples).select("features", label, "weight", *also))
+def for_fitting(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and materialize weighted examples, because each fit passes over them several times."""
+    return materialize(vocabulary.encode(examples).withMetadata("label", _TWO_CLASSES))
 
 
-def fit(vectors: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
-    """Fit a Gini tree on some or all of the ``training_vectors`` made with ``vocabulary``."""
+def fit(examples: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
+    """Fit a Gini tree on some or all of the examples that ``for_fitting`` returned."""
     importances = dict.fromkeys(defaults.FEATURES, 0.0)
-    first_labels = [row.label for row in vectors.select("label").take(2)]
+    first_labels = [row.label for row in examples.select("label").take(2)]
     if len(first_labels) < 2:
         # There is nothing to split, which Spark ML treats as an error.
         return DelayModel(vocabulary, Tree({ROOT: Node(node_class=max(first_labels, default=0.0))}), importances)
@@ -109,7 +107,7 @@ def fit(vectors: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
     estimator = DecisionTreeClassifier(
         maxDepth=depth, maxBins=defaults.MAX_BINS, impurity="gini", weightCol="weight", seed=defaults.SEED
     )
-    fitted, slots = estimator.fit(vectors), vocabulary.slots()
+    fitted, slots = estimator.fit(examples), vocabulary.slots()
     for slot, share in zip(slots, fitted.featureImportances.toArray(), strict=True):
         importances[slot.feature] += float(share)
     return DelayModel(vocabulary, Tree.from_fitted(fitted, slots), importances)
@@ -122,12 +120,11 @@ def fit_weighted(
 
     Returns the model and its nodes with the flights of each class that reach them.
     """
-    examples = materialize(condense(usable(flights)))
     vocabulary = Vocabulary.learn(flights)
+    examples = for_fitting(condense(usable(flights)), vocabulary)
     # Whole-number weights add up exactly, so ties fall the same way under any partitioning.
     percent = F.when(F.col("label") == 1, 100).otherwise(on_time_percent)
-    vectors = training_vectors(examples.withColumn("weight", F.col("weight") * percent), vocabulary)
-    model = fit(vectors, vocabulary, depth)
+    model = fit(examples.withColumn("weight", F.col("weight") * percent), vocabulary, depth)
     return model, model.tree.traffic(examples, F.col("weight"))
 
 
@@ -144,17 +141,15 @@ def _census(flights: DataFrame, settings: Settings) -> DataFrame:
     return condense(drawn.withColumns(numbers), "fold")
 
 
-def _cross_validate(
-    sample: DataFrame, vectors: DataFrame, vocabulary: Vocabulary, settings: Settings
-) -> list[DepthTrial]:
-    """Try each depth on each fold of the sample, which is given both plain and as vectors.
+def _cross_validate(sample: DataFrame, vocabulary: Vocabulary, settings: Settings) -> list[DepthTrial]:
+    """Try each depth on each fold of the sample.
 
     Trees grow greedily, so a shallow tree is the top of a deeper one. One fit per fold therefore
     serves all depths, where a grid search would need one per fold and depth.
     """
 
     def hold_out(fold: int) -> Row:
-        deepest = fit(vectors.where(F.col("fold") != fold), vocabulary, max(settings.depths)).tree
+        deepest = fit(sample.where(F.col("fold") != fold), vocabulary, max(settings.depths)).tree
         predictions = {f"at_{depth}": deepest.cut(depth).prediction() for depth in settings.depths}
         held_out = sample.where(F.col("fold") == fold).withColumns(predictions)
         hits = (f"at_{depth} = label" for depth in settings.depths)

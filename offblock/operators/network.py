@@ -9,7 +9,8 @@ from offblock.functions.numbers import finite_at_least, is_finite
 from offblock.plans.checkpoints import materialize
 from offblock.plans.joins import Measured, lookup_join
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 4
+_POOL = "pool"
 
 
 def delay_rank(records: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -37,15 +38,12 @@ def delay_rank(records: DataFrame, iterations: int = 20, damping: float = 0.85)
         updated = lookup_join(links, scores, ["node"]).groupBy(targets).agg(update)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or not scores.is_small:
             updated = materialize(updated)
-        scores = scores.part(lambda _: updated)
+        scores = scores.bounding(updated)
 
     named = airports.rows.withColumn("node", F.expr(_node("airport")))
     return named.join(scores.join_side(), "node").select("airport", "score", "delayed_in", "delayed_out")
 
 
-_POOL = "pool"
-
-
 def _node(airport: str) -> str:
     """SQL for an airport's node name, which no code can make equal to the pool's."""
     return f"'airport ' || {airport}"
@@ -55,7 +53,7 @@ def _links_with_pool(routes: DataFrame, airports: Measured, even_share: float) -
     """The ``share`` of each ``node``'s score that goes to each ``target``."""
 
     def outflow(end: str) -> Measured:
-        return airports.part(lambda rows: rows.selectExpr(f"airport AS {end}", f"delayed_out AS {end}_out"))
+        return airports.bounding(airports.rows.selectExpr(f"airport AS {end}", f"delayed_out AS {end}_out"))
 
     weighed = lookup_join(lookup_join(routes, outflow("origin"), ["origin"]), outflow("dest"), ["dest"])
     along_routes = weighed.selectExpr(f"{_node('origin')} AS node", "dest", "dest_out", "count / origin_out AS share")
@@ -75,7 +73,7 @@ def quickest_chains(records: DataFrame) -> DataFrame:
     )
     cost = F.avg(F.col("crs_elapsed_time") + F.col("arr_delay_new"))
     routes = Measured.of(timed.groupBy("origin", "dest").agg(cost.alias("cost")))
-    onward = routes.part(lambda rows: rows.toDF("via", "dest", "cost"))
+    onward = routes.bounding(routes.rows.withColumnRenamed("origin", "via"))
     best = routes.rows.selectExpr(
         "origin", "dest", "cost AS minutes", "1 AS fewest_legs", "cost AS direct_minutes", "true AS improved"
     )
@@ -90,10 +88,12 @@ def quickest_chains(records: DataFrame) -> DataFrame:
 def _extend(best: DataFrame, onward: Measured) -> DataFrame:
     """``best`` after adding one more route to each chain that has just improved."""
     frontier = best.where("improved").withColumnRenamed("dest", "via")
-    longer = (
-        frontier.join(onward.join_side(), "via")
-        .where("origin != dest")
-        .selectExpr("origin", "dest", "minutes + cost AS minutes", "fewest_legs + 1 AS fewest_legs")
+    if onward.is_small:
+        chains = frontier.join(onward.join_side(), "via")
+    else:
+        chains = salted_join(frontier, onward.rows, ["via"], "origin", "dest")
+    longer = chains.where("origin != dest").selectExpr(
+        "origin", "dest", "minutes + cost AS minutes", "fewest_legs + 1 AS fewest_legs"
     )
     candidates = best.withColumn("known", F.col("minutes")).unionByName(longer, allowMissingColumns=True)
     return candidates.groupBy("origin", "dest").agg(

@@ -11,24 +11,25 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without one; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SETTING, None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="offblock-")
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="offblock-")
+    if in_use is None:
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path on shared storage for the outputs of one run."""
-    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/offblock-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

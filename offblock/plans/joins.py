@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -46,9 +46,9 @@ class Measured:
         """The table, marked for broadcast if it is small and for a shuffle join otherwise."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
-    def part(self, narrow: Callable[[DataFrame], DataFrame]) -> Measured:
-        """Some of the rows or columns. The bounds of the whole still hold."""
-        return replace(self, rows=narrow(self.rows))
+    def bounding(self, rows: DataFrame) -> Measured:
+        """The same bounds for a table that cannot be larger, such as a selection from this one."""
+        return replace(self, rows=rows)
 
 
 def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from offblock.queries import sql_fragments as sql
 from offblock.schemas import CLEAN, FLIGHT, KEYED
 from offblock.sources.catalog import table, table_path
 from offblock.sources.csv_records import decode_csv
-from offblock.sources.files import read_ontime, read_records
+from offblock.sources.files import read_ontime, read_written_json
 
 
 def load_ontime_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def clean_ontime_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the CSV exports into JSON lines of complete flights of the chosen airports and carriers."""
     output = scratch_folder(spark)
     jobs.clean_exports(spark, table_path(data_dir, "ontime_lines"), output)
-    return read_records(spark, output, CLEAN)
+    return read_written_json(spark, output, CLEAN)
 
 
 CLEAN_ONTIME_CSV_SQL = f"""
@@ -41,7 +41,7 @@ def key_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give cleaned JSON flights their composite key, as training and the flight topic need it."""
     output = scratch_folder(spark)
     jobs.key_flights(spark, table_path(data_dir, "clean_lines"), output)
-    return read_records(spark, output, KEYED)
+    return read_written_json(spark, output, KEYED)
 
 
 KEY_CLEAN_FLIGHTS_SQL = f"""
@@ -56,7 +56,7 @@ def prepare_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, filter and key the archive in one run, giving flights ready for training or scoring."""
     output = scratch_folder(spark)
     jobs.prepare_archive(spark, table_path(data_dir, "ontime_records"), output)
-    return read_records(spark, output, FLIGHT)
+    return read_written_json(spark, output, FLIGHT)
 
 
 PREPARE_FLIGHTS_SQL = f"SELECT {sql.FLIGHT_COLUMNS} FROM ontime_records WHERE {sql.IS_KEPT}"

@@ -11,7 +11,7 @@ from offblock.ml.model import ModelStore
 from offblock.ml.sampling import usable
 from offblock.ml.training import fit_weighted, tune
 from offblock.ml.tree import Tree, node_report
-from offblock.operators.prediction_reports import confusion_metrics
+from offblock.operators.prediction_reports import confusion_metrics, prediction_reports
 from offblock.plans.checkpoints import scratch_folder
 from offblock.queries import sql_fragments as sql
 from offblock.sources.catalog import table, table_path
@@ -40,6 +40,12 @@ def evaluate_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_metrics(jobs.judged(tune(train).model.score(test)))
 
 
+def held_out_prediction_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tuned tree's predictions for the test months by hour, airport, route, weekday and carrier."""
+    train, test = _train_and_test(spark, data_dir)
+    return prediction_reports(tune(train).model.score(test))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each of the nine features contributes to the tuned delay tree."""
     return tune(table(spark, data_dir, "train_flights")).model.importance_table(spark)

@@ -1,5 +1,7 @@
 """The streaming jobs, each run from the earliest message until it has caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.ml.model import ModelStore
@@ -18,9 +20,7 @@ from offblock.streaming.runner import CATCH_UP, DeadLetters
 def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the flight topic with the saved model and publish the scored flights to a second topic."""
     flights, work = table_path(data_dir, "flight_messages"), scratch_folder(spark)
-    model, scored = f"{work}/model", f"{work}/scored"
-    ModelStore(spark, model).save(tune(table(spark, data_dir, "train_flights")).model)
-    scorer = serving.saved_model(spark, model)
+    scorer, scored = _trained_scorer(spark, data_dir), f"{work}/scored"
     serving.start_scoring(spark, scorer, flights, scored, work, CATCH_UP).awaitTermination()
     return decode_messages(read_topics(spark, scored), SCORED).select(*SCORED.names)
 
@@ -53,6 +53,13 @@ STREAM_SCORE_AND_STORE_SQL = f"""
     QUALIFY {sql.IS_NEWEST}"""
 
 
+def stream_serve_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole serving flow with a newly trained model, and return the keyed table it fills."""
+    flights, work = table_path(data_dir, "flight_messages"), scratch_folder(spark)
+    serving.serve(spark, _trained_scorer(spark, data_dir), flights, f"{work}/scored", f"{work}/table", work, CATCH_UP)
+    return read_scored(spark, f"{work}/table")
+
+
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eight prediction reports on each two-second batch of the scored topic, each alone."""
     topic, work = table_path(data_dir, "scored_messages"), scratch_folder(spark)
@@ -206,3 +213,10 @@ STREAM_MATCH_OUTCOMES_SQL = f"""
     FROM messages forecast JOIN messages outcome USING (flight_id)
     WHERE forecast.label IS NULL AND forecast.pred_dtree IS NOT NULL AND outcome.label IS NOT NULL
       AND lead_seconds BETWEEN 0 AND 86400"""
+
+
+def _trained_scorer(spark: SparkSession, data_dir: str) -> Callable[[], serving.Scorer]:
+    """Tune the delay model, save it, and load it as a scorer would."""
+    model = scratch_folder(spark)
+    ModelStore(spark, model).save(tune(table(spark, data_dir, "train_flights")).model)
+    return serving.saved_model(spark, model)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs import tables as jobs
+from offblock.operators.lookups import late_departures
 from offblock.operators.messages import decode_messages
 from offblock.operators.revisions import version_history
 from offblock.plans.checkpoints import scratch_folder
 from offblock.queries import sql_fragments as sql
-from offblock.schemas import JSON_NAMES, SCORED, only
+from offblock.schemas import JSON_NAMES, SCORED
 from offblock.sources.catalog import table_path
 from offblock.sources.origin_layout import read_by_origin
 from offblock.sources.topics import read_topics
@@ -34,10 +35,7 @@ TOPIC_SNAPSHOT_SQL = f"SELECT * EXCLUDE (shard, sent_at) FROM {sql.SCORED_MESSAG
 
 def export_scored_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored prediction as the JSON message that topics and document clients exchange."""
-    output = scratch_folder(spark)
-    jobs.export_json(spark, table_path(data_dir, "scored_flights"), output)
-    exported = spark.read.text(output).toDF("payload")
-    return decode_messages(exported, only(SCORED, "flight_id")).select("flight_id", "payload")
+    return jobs.export_json(spark, table_path(data_dir, "scored_flights"), scratch_folder(spark))
 
 
 _JSON_MEMBERS = ", ".join(f"""'"{JSON_NAMES.get(name, name)}":' || to_json({name})""" for name in SCORED.names)
@@ -78,6 +76,17 @@ def cluster_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_BY_ORIGIN_SQL = "FROM scored_flights"
 
 
+def late_from_origin_clustered(spark: SparkSession, data_dir: str, origin: str = "ATL") -> DataFrame:
+    """Arrange the keyed table by origin, then find one airport's late departures in its folder alone."""
+    output = scratch_folder(spark)
+    jobs.arrange_by_origin(spark, table_path(data_dir, "scored_flights"), output)
+    return late_departures(read_by_origin(spark, output, origin), origin)
+
+
+LATE_FROM_ORIGIN_CLUSTERED_SQL = """
+    SELECT flight_id, pred_dtree FROM scored_flights WHERE pred_dtree = 1 AND origin = 'ATL'"""
+
+
 def backfill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the actual class of the flights that were stored before departure, from the archive."""
     stored, archive = table_path(data_dir, "scored_flights"), table_path(data_dir, "ontime_records")

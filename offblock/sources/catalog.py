@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock import schemas
 from offblock.sources.keyed_table import read_scored
-from offblock.sources.storage import Location
+from offblock.sources.topics import open_topic
 
 TABLES = {
     "ontime_lines": schemas.LINE,
@@ -24,8 +24,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the standard tables, with its fixed schema. ``scored_flights`` may be a keyed table."""
-    path = table_path(data_dir, name)
-    if name == "scored_flights":
+    """One of the standard tables, with its fixed schema. It may also be a keyed table or a topic."""
+    path, schema = table_path(data_dir, name), TABLES[name]
+    if schema is schemas.SCORED:
         return read_scored(spark, path)
-    return Location(spark, path).read_parquet(TABLES[name])
+    if schema is schemas.MESSAGE:
+        return open_topic(spark, path).read()
+    return spark.read.schema(schema).parquet(path)

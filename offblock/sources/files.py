@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 
 from offblock.schemas import FLIGHT, LINE, ONTIME
 from offblock.sources.csv_records import csv_records
-from offblock.sources.json_records import decode_json, encode_json
+from offblock.sources.json_records import decode_json, encode_json, json_schema
 from offblock.sources.storage import Location
 
 
 def is_parquet(location: Location) -> bool:
-    """Whether the location, or else the first file in it, is named ``*.parquet``."""
-    return location.path.endswith(".parquet") or next(location.children(), "").endswith(".parquet")
+    """Whether the location, or else the first file below it, is named ``*.parquet``."""
+    if location.path.endswith(".parquet"):
+        return True
+    child = location.first_child()
+    return child is not None and is_parquet(child)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,6 +61,11 @@ def write_json_lines(records: DataFrame, path: str, schema: StructType) -> None:
         records.select(encode_json(schema)).write.text(staging.path)
 
 
+def read_written_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON lines that a job wrote. They need no checking, so Spark's faster file reader will do."""
+    return spark.read.schema(json_schema(schema)).json(str(path)).toDF(*schema.names)
+
+
 def write_lines_apart(rows: DataFrame, line: Column, keep: Column, path: str, set_aside: str) -> None:
     """In one pass, write the lines to ``keep`` to a new folder and the others to a second one."""
     spark = rows.sparkSession

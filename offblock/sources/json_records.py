@@ -24,7 +24,7 @@ _POSSIBLY_NOT_TEXT = r'^(?:[\[{"]|true\z|false\z|-?\d+[.eE])'
 
 def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add ``readable`` and the fields of ``schema``, all null if the text is unreadable."""
-    wire = record(**{_json_name(field.name): field.dataType for field in schema}, **{_FLAW: TEXT})
+    wire = json_schema(schema).add(_FLAW, TEXT)
     # A generator keeps later filters from being rewritten into one parse for each field they use.
     parsed = rows.withColumn("_json", F.explode(F.array(F.from_json(column, wire, _OPTIONS))))
     checked = parsed.withColumn("readable", F.explode(F.array(_is_one_object(column))))
@@ -37,6 +37,11 @@ def encode_json(schema: StructType) -> Column:
     return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "true"})
 
 
+def json_schema(schema: StructType) -> StructType:
+    """``schema`` under the names that its fields have in JSON."""
+    return record(**{_json_name(field.name): field.dataType for field in schema})
+
+
 def _json_name(column: str) -> str:
     return JSON_NAMES.get(column, column)
 

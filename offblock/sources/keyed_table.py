@@ -62,7 +62,7 @@ class KeyedTable:
         """Insert or replace whole rows, unless the stored ones are newer. ``name`` tells replays."""
         changes = self._versions.current() / "changes"
         (changes / name).write_parquet_once(self._arranged(rows))
-        if len(list(changes.children())) >= MAX_PENDING_UPSERTS:
+        if len(changes.children()) >= MAX_PENDING_UPSERTS:
             self._compact_cheaply(changes)
 
     def compact(self) -> None:
@@ -117,7 +117,7 @@ class KeyedTable:
         if not self._versions.numbers():
             return None
         changes = self._versions.current() / "changes"
-        return None if changes.is_empty() else changes.read_parquet(self._stored)
+        return None if changes.is_empty() else changes.read_batches(self._stored)
 
     def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
         """A settled row wins a tie, so that a replay cannot undo a repair such as a filled-in label."""
@@ -131,7 +131,7 @@ class KeyedTable:
         if changes.size_bytes() >= REWRITE_SHARE * self._settled().size_bytes():
             self.compact()
             return
-        folded = latest_per_key(changes.read_parquet(self._stored), self.key, self.revision.names)
+        folded = latest_per_key(changes.read_batches(self._stored), self.key, self.revision.names)
         with self._versions.following().staged() as version:
             self._arranged(folded).write.parquet((version / "changes" / "folded").path)
 

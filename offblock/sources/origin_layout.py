@@ -26,7 +26,8 @@ def write_by_origin(scored: DataFrame, path: str) -> None:
 
 def is_arranged_by_origin(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds such a copy."""
-    return next(Location(spark, path).children(), "").startswith("origin_bucket=")
+    child = Location(spark, path).first_child()
+    return child is not None and child.name.startswith("origin_bucket=")
 
 
 def read_by_origin(spark: SparkSession, path: str, origin: str | None = None) -> DataFrame:

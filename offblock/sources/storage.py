@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._handle = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -40,18 +41,27 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def children(self) -> Iterator[str]:
+    def children(self) -> list[str]:
         """Names in the folder, without the hidden ones that Spark's readers also skip."""
-        if not self.exists():
-            return
-        entries = self._files.listStatusIterator(self._handle)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+        if not self._files.isDirectory(self._handle):
+            return []
+        # Joining the listing in the JVM takes one call, where walking it takes several per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return list(filter(_is_visible, (path.rpartition("/")[2] for path in listing.split("\0"))))
+
+    def first_child(self) -> Location | None:
+        """Any one of the ``children``, found without listing them all."""
+        if self._files.isDirectory(self._handle):
+            entries = self._files.listStatusIterator(self._handle)
+            while entries.hasNext():
+                if _is_visible(name := entries.next().getPath().getName()):
+                    return self / name
+        return None
 
     def is_empty(self) -> bool:
-        return next(self.children(), None) is None
+        """True unless this is a file or a folder with children."""
+        return not self._files.isFile(self._handle) and self.first_child() is None
 
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._handle).getLength()
@@ -66,7 +76,11 @@ class Location:
             stream.write(text.encode())
 
     def read_parquet(self, schema: StructType) -> DataFrame:
-        """All Parquet files at or below this location."""
+        """The Parquet table here, which may be partitioned."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def read_batches(self, schema: StructType) -> DataFrame:
+        """The Parquet files here and in all subfolders, such as one for each batch of a stream."""
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def write_parquet(self, rows: DataFrame) -> None:
@@ -104,6 +118,9 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     def _require_free(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
@@ -137,3 +154,7 @@ class Versions:
     def following(self) -> Location:
         """Where the next version goes."""
         return self[max(self.numbers(), default=0) + 1]
+
+
+def _is_visible(name: str) -> bool:
+    return bool(name) and not name.startswith(("_", "."))

@@ -44,7 +44,7 @@ class FolderTopic:
         self._location.make_folder()
 
     def read(self) -> DataFrame:
-        return self._location.read_parquet(MESSAGE)
+        return self._location.read_batches(MESSAGE)
 
     def subscribe(self, limit: BatchLimit) -> DataFrame:
         reader = self._location.spark.readStream.schema(MESSAGE)

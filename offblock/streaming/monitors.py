@@ -97,7 +97,7 @@ def start_reporting(spark: SparkSession, topics: str, folder: str, pace: Pace =
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports of every batch so far. An unreadable message counts as a record of nulls."""
-    parts = (Location(spark, folder) / "reports").read_parquet(_REPORT_COUNTS)
+    parts = (Location(spark, folder) / "reports").read_batches(_REPORT_COUNTS)
     return parts.groupBy("batch_start", *REPORT_GROUP).agg(
         F.sum("countp").alias("countp"), F.sum("countl").alias("countl")
     )

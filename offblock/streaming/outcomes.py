@@ -35,15 +35,17 @@ def start_matching(spark: SparkSession, topics: str, folder: str, pace: Pace = L
     log, pairs = kept_in(spark, folder, "log"), kept_in(spark, folder, "pairs")
 
     def match(batch: MicroBatch) -> None:
+        new = batch.rows
+        first, last = new.agg(F.min("micros"), F.max("micros")).first()
         # Pairs go first, so that the log never holds this batch while they are being found.
         if not (pairs / batch.name).exists():
-            if log.is_empty():
-                found = _pair(batch.rows, batch.rows)
+            earlier = _logged_between(log, first - _LEAD_MICROS, last + _LEAD_MICROS)
+            if earlier is None:
+                found = _pair(new, new)
             else:
-                earlier = _within_reach(log.read_parquet(_EVENT), batch.rows)
-                found = _pair(batch.rows, batch.rows.unionByName(earlier)).union(_pair(earlier, batch.rows))
+                found = _pair(new, new.unionByName(earlier)).union(_pair(earlier, new))
             (pairs / batch.name).write_parquet(found)
-        (log / batch.name).write_parquet_once(batch.rows.sortWithinPartitions("micros"))
+        (log / f"{first}_{last}_{batch.name}").write_parquet_once(new.sortWithinPartitions("micros"))
 
     events = (
         keyed_messages(subscribe(spark, topics, pace.limit), "label", "pred_dtree")
@@ -55,13 +57,20 @@ def start_matching(spark: SparkSession, topics: str, folder: str, pace: Pace = L
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair so far: the forecast's prediction, the outcome's label and the time between."""
-    return (Location(spark, folder) / "pairs").read_parquet(_PAIR)
+    return (Location(spark, folder) / "pairs").read_batches(_PAIR)
 
 
-def _within_reach(logged: DataFrame, events: DataFrame) -> DataFrame:
-    """The logged events that are close enough in time to pair with one of ``events``."""
-    first, last = events.agg(F.min("micros"), F.max("micros")).first()
-    return logged.where(F.col("micros").between(first - _LEAD_MICROS, last + _LEAD_MICROS))
+def _logged_between(log: Location, earliest: int, latest: int) -> DataFrame | None:
+    """The logged events in a span of time. A folder's name has its own span, so others stay unopened."""
+
+    def overlaps(name: str) -> bool:
+        first, last, _ = name.split("_")
+        return int(first) <= latest and int(last) >= earliest
+
+    folders = [f"{log.path}/{name}" for name in log.children() if overlaps(name)]
+    if not folders:
+        return None
+    return log.spark.read.schema(_EVENT).parquet(*folders).where(F.col("micros").between(earliest, latest))
 
 
 def _pair(forecast_events: DataFrame, outcome_events: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Streams that prepare the flight topic for the scorer: screening, de-duplicating and enriching."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.functions.flights import has_features, lacks_key
-from offblock.ml.categories import Vocabulary
+from offblock.ml.categories import category_counts, flag_unseen
 from offblock.operators.archive_reports import CARRIER_ROUTE, route_history
 from offblock.operators.messages import decode_messages, screen
 from offblock.plans.joins import Measured, lookup_join
@@ -13,7 +15,7 @@ from offblock.schemas import FLIGHT, FLIGHT_WITH_HISTORY, MESSAGE
 from offblock.sources.files import read_flights, read_ontime
 from offblock.sources.json_records import encode_json
 from offblock.sources.topics import create_topic, subscribe
-from offblock.streaming.runner import LIVE, DeadLetters, MicroBatch, Pace, buffered, start
+from offblock.streaming.runner import LIVE, DeadLetters, Handler, MicroBatch, Pace, buffered, start
 
 # A flood of copies of one payload is first thinned in this many separate groups.
 _RESEND_SALTS = 256
@@ -26,15 +28,21 @@ def start_screening(
 
     Every other message becomes a dead letter.
     """
-    screened = screen(
-        decode_messages(subscribe(spark, topics, pace.limit), FLIGHT),
-        no_key=lacks_key(),
-        missing_feature=~has_features(),
-        unseen_category=~Vocabulary.learn(read_flights(spark, train)).knows(),
-        negative_delay=F.col("depdelay") < 0,
-    )
+    known = Measured.of(category_counts(read_flights(spark, train)))
     pass_on = DeadLetters(spark, folder).diverting(create_topic(spark, output_topic).publish)
-    return start(screened.select(*MESSAGE.names, "reason"), folder, pace, pass_on)
+
+    def check(batch: MicroBatch) -> None:
+        screened = screen(
+            flag_unseen(batch.rows, known),
+            no_key=lacks_key(),
+            missing_feature=~has_features(),
+            unseen_category=F.col("unseen"),
+            negative_delay=F.col("depdelay") < 0,
+        )
+        pass_on(replace(batch, rows=screened.select(*MESSAGE.names, "reason")))
+
+    flights = decode_messages(subscribe(spark, topics, pace.limit), FLIGHT)
+    return start(flights, folder, pace, _joining_with(known, check))
 
 
 def start_dropping_resends(
@@ -68,4 +76,9 @@ def start_adding_history(
         output.publish(enriched.withColumn("payload", encode_json(FLIGHT_WITH_HISTORY)), batch.name)
 
     flights = decode_messages(subscribe(spark, topics, pace.limit), FLIGHT).where("readable")
-    return start(flights.drop("payload"), folder, pace, enrich if history.is_small else buffered(enrich))
+    return start(flights.drop("payload"), folder, pace, _joining_with(history, enrich))
+
+
+def _joining_with(lookup: Measured, handle: Handler) -> Handler:
+    """A join with a large lookup reads the batch more than once, to find its hot keys first."""
+    return handle if lookup.is_small else buffered(handle)

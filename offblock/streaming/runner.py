@@ -112,4 +112,4 @@ class DeadLetters:
         return buffered(divert)
 
     def read(self) -> DataFrame:
-        return self._location.read_parquet(revised(MESSAGE, reason=TEXT))
+        return self._location.read_batches(revised(MESSAGE, reason=TEXT))

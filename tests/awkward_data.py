@@ -99,7 +99,8 @@ class _Dice(random.Random):
 
     def scored(self) -> dict:
         schedule = {name: value for name, value in self.flight().items() if name in scored()}
-        return schedule | {"label": self.value(_CLASSES) if self.random() < 0.7 else None, "pred_dtree": self.value(_CLASSES)}
+        label = self.value(_CLASSES) if self.random() < 0.7 else None
+        return schedule | {"label": label, "pred_dtree": self.value(_CLASSES)}
 
     def clean(self) -> dict:
         leg = {name: value for name, value in self.flight().items() if name != "flight_id"}

@@ -1,6 +1,5 @@
 """The other models and the experiments, judged on held-out flights."""
 
-import math
 from collections import Counter
 from statistics import fmean
 
@@ -31,7 +30,9 @@ def test_all_four_classifiers_rank_better_than_chance(spark, small_dir):
 
 
 def test_ranking_quality_counts_ties_half(spark, tight_limits):
-    rows = [{"model": "m", "chance": n * 7 % 11 / 10, "label": float(n % 3 == 0), "weight": 1 + n % 4} for n in range(60)]
+    rows = [
+        {"model": "m", "chance": n * 7 % 11 / 10, "label": float(n % 3 == 0), "weight": 1 + n % 4} for n in range(60)
+    ]
     pairs = [(row["label"], row["chance"]) for row in rows for _ in range(row["weight"])]
     accuracy = fmean(label == (chance > 0.5) for label, chance in pairs)
     delayed = [chance > 0.5 for label, chance in pairs if label]
@@ -95,6 +96,6 @@ def test_linear_models_answer_for_every_complete_flight(spark, awkward_dir, hist
 
 
 def test_experiments_on_empty_tables(spark, empty_dir):
-    assert {tuple(row[1:]) for row in models.compare_classifiers(spark, empty_dir).collect()} == {(0, 0, None, None, None)}
-    assert {tuple(row[1:]) for row in models.sampling_fraction_sweep(spark, empty_dir).collect()} == {(0, 0, 0, 0, None)}
+    assert_same_rows(models.compare_classifiers(spark, empty_dir).drop("model"), [(0, 0, None, None, None)] * 4)
+    assert_same_rows(models.sampling_fraction_sweep(spark, empty_dir).drop("kept_percent"), [(0, 0, 0, 0, None)] * 4)
     assert models.monthly_backtest(spark, empty_dir).count() == 0

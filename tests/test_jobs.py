@@ -88,6 +88,12 @@ def test_preparing_takes_csv_exports_too(spark, exports, tmp_path):
     assert dicts(read_flights(spark, tmp_path / "flights")) == [flight()] * 2
 
 
+def test_a_partitioned_archive_keeps_its_partition_columns(spark, exports, tmp_path):
+    read_ontime(spark, exports).write.partitionBy("fl_date", "carrier").parquet(str(tmp_path / "archive"))
+    cleaning.prepare_archive(spark, tmp_path / "archive", tmp_path / "flights")
+    assert dicts(read_flights(spark, tmp_path / "flights")) == [flight()] * 2
+
+
 def test_publishing_again_adds_messages_with_higher_ids(spark, tmp_path):
     lines, topic = ["", " {broken Å ", "same", "same"], tmp_path / "topic"
     tables.publish_lines(spark, topic, write_lines(tmp_path / "first.json", lines))

@@ -21,6 +21,7 @@ ADAPTIVE = [
     "prediction_history",
     "stream_add_route_history",
     "stream_match_outcomes",
+    "stream_screen_messages",
 ]
 
 

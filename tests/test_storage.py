@@ -22,11 +22,11 @@ REVISED = revised(SCORED, **{field.name: field.dataType for field in MESSAGE_ORD
 
 def changes(spark, *rows):
     """Upserts from (key, minutes after noon, carrier)."""
-    return frame(
-        spark,
-        [scored(flight_id=key, carrier=carrier, sent_at=NOON + timedelta(minutes=at), msg_id=at) for key, at, carrier in rows],
-        REVISED,
-    )
+    records = [
+        scored(flight_id=key, carrier=carrier, sent_at=NOON + timedelta(minutes=at), msg_id=at)
+        for key, at, carrier in rows
+    ]
+    return frame(spark, records, REVISED)
 
 
 def carriers(stored):

@@ -118,6 +118,10 @@ def test_stream_scores_equal_batch_scores(spark, awkward_dir):
     assert expected.where("flight_id = '' OR flight_id IS NULL").count() > 0
     assert_same_rows(streams.stream_score_flights(spark, awkward_dir), expected)
 
+    in_order = in_batch.dropna(subset="pred_dtree").sort("sent_at", "msg_id").select(*SCORED.names).collect()
+    newest = {row.flight_id: row for row in in_order if row.flight_id}
+    assert_same_rows(streams.stream_serve_trained_model(spark, awkward_dir), list(newest.values()))
+
 
 def test_every_screened_message_is_either_passed_on_or_a_dead_letter(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "scratch_folder", lambda _: str(tmp_path))

@@ -4,12 +4,15 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from offblock.defaults import CATEGORY_FEATURES, DEPTHS, FEATURES, FOLDS, MAX_BINS, SEED
+from offblock.defaults import CATEGORY_FEATURES, DEPTHS, FEATURES, FOLDS, MAX_BINS, NUMBER_FEATURES, SEED
 from offblock.functions.choices import draw
 from offblock.ml import categories, tree
 from offblock.ml.categories import Vocabulary
@@ -35,6 +38,22 @@ def tuned(train):
     return tune(train)
 
 
+def standard_encoding(flights):
+    """Spark ML's own indexer, one-hot encoder and assembler, fitted on the flights."""
+    indexes, hot = ([f"{name}_{step}" for name in CATEGORY_FEATURES] for step in ("index", "hot"))
+    stages = [
+        StringIndexer(inputCols=list(CATEGORY_FEATURES), outputCols=indexes),
+        OneHotEncoder(inputCols=indexes, outputCols=hot),
+        VectorAssembler(inputCols=[*hot, *NUMBER_FEATURES], outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(flights)
+
+
+def test_vectors_equal_those_of_the_standard_encoding(train, tuned):
+    encoded = standard_encoding(train).transform(usable(train))
+    assert encoded.where(~vector_to_array("features").eqNullSafe(tuned.model.vocabulary.array())).count() == 0
+
+
 def test_the_sample_keeps_all_delayed_flights_and_a_fair_share_of_the_rest(spark, small_dir, caplog):
     caplog.set_level("INFO", "offblock")
     flights = read_table(small_dir, "train_flights")
@@ -51,7 +70,7 @@ def test_the_sample_keeps_all_delayed_flights_and_a_fair_share_of_the_rest(spark
 
 def test_tuning_equals_a_full_grid_search_on_the_uncondensed_sample(train, tuned):
     fold = draw(FLIGHT.names, FOLDS, SEED, "fold")
-    sample = tuned.model.vocabulary.encode(usable(train).where(in_sample()).withColumn("fold", fold))
+    sample = standard_encoding(train).transform(usable(train).where(in_sample()).withColumn("fold", fold))
     estimator = DecisionTreeClassifier(maxBins=MAX_BINS)
     searched = CrossValidator(
         estimator=estimator,
@@ -110,6 +129,13 @@ def test_exactly_the_scorable_flights_get_a_prediction(spark, awkward_dir):
     assert (metrics.total, metrics.label1, metrics.correct + metrics.wrong) == (len(judged), sum(judged), len(judged))
 
 
+def test_held_out_reports_count_the_predictions(spark, small_dir, tuned):
+    scored = tuned.model.score(table(spark, small_dir, "test_flights")).dropna(subset="pred_dtree")
+    by_route = models.held_out_prediction_reports(spark, small_dir).where("report = 'route' AND countp > 0")
+    group = ["origin", "dest", "pred_dtree"]
+    assert_same_rows(by_route.select(*group, "countp"), scored.groupBy(group).count())
+
+
 def test_a_rule_on_an_odd_code_is_learned_exactly(spark):
     carriers = ["", "O'\\", "O'\\", "O'\\", "AA", "AA", "Å"]
     rows = [
