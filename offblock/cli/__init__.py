@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from offblock.cli import batch, streams
@@ -31,11 +32,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)
     spark = build_session(f"offblock {args.command}")
-    result: DataFrame | None = args.run(spark, args)
-    if result is None:
-        return
+    try:
+        result = args.run(spark, args)
+        if result is not None:
+            _deliver(result, args)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"offblock {args.command}: {mistake}") from mistake
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
-        Location(spark, args.save).write_parquet(result)
+        Location(result.sparkSession, args.save).write_parquet(result)
     elif args.json:
         for (document,) in result.select(encode_json(result.schema)).take(args.rows):
             print(document)

@@ -76,8 +76,7 @@ class Tuned:
 def tune(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Tuned:
     """Balance the flights, pick the depth by cross-validated accuracy and refit on the whole sample.
 
-    The categories are learned before sampling, so that a rare code stays scorable. The same flights
-    and settings always give the same model.
+    The categories are learned before sampling, so that a rare code stays scorable.
     """
     census = materialize(_census(flights, settings))
     vocabulary = Vocabulary.learn(census, weight="weight")

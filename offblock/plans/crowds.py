@@ -15,7 +15,7 @@ GROUP_ROWS = 250_000
 BUCKETS = 32_768
 
 # A bucket is crowded only if it also has this many times the rows of an average one.
-_TIMES_AVERAGE = 4
+_TIMES_AVERAGE = 2
 
 
 @dataclass(frozen=True)

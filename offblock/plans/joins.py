@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
@@ -20,6 +21,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # Rows that each side of a many-to-many join may bring to one task for one key.
 LANE_ROWS = 2_000
 
+_BYTES_PER_CELL = 16
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -31,9 +34,10 @@ class Measured:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Measured:
-        """Materialize a table of flat columns, measuring it in the same pass."""
-        text = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-        width = F.expr(" + ".join([str(16 * len(rows.columns)), *text]))
+        """Materialize a table, measuring it in the same pass."""
+        unbounded = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+        lengths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in unbounded)
+        width = F.expr(" + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *lengths]))
         size = Observation()
         kept = materialize(rows.observe(size, F.count("*").alias("rows"), F.sum(width).alias("bytes")))
         return cls(kept, size.get["rows"], size.get["bytes"] or 0)

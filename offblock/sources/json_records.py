@@ -21,6 +21,9 @@ _OPTIONS = {"columnNameOfCorruptRecord": _FLAW, "allowSingleQuotes": "false"}
 # How an object, array, truth value or fraction looks once ``from_json`` has turned it into text.
 _POSSIBLY_NOT_TEXT = r'^(?:[\[{"]|true\z|false\z|-?\d+[.eE])'
 
+# What ``json_array_length`` does not check: no single quotes, and no control characters in strings.
+_BRACE_AND_SOUND_STRINGS = r'^\s*+\{(?:[^"\x27]++|"(?:[^"\\\x00-\x1f]++|\\[^\x27])*+")*+\z'
+
 
 def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add ``readable`` and the fields of ``schema``, all null if the text is unreadable."""
@@ -55,17 +58,24 @@ def _is_one_object(column: str) -> Column:
     # A clean parse of a text whose first closing brace comes last has consumed all of it.
     up_to_brace = f"substring_index({column}, '}}', 1)"
     plainly_whole = f"_json.{_FLAW} IS NULL AND octet_length({up_to_brace}) + 1 = octet_length({column})"
-    text = _strict_json(column)
-    starts_with_object = rf"{column} RLIKE r'^\s*\{{' AND try_parse_json({text}) IS NOT NULL"
     # Inside an array, a single value counts as one element and leaves the array open for another.
-    single_value = f"json_array_length('[' || {text} || ']') <=> 1 AND json_array_length('[' || {text} || ',0]') <=> 2"
-    return F.expr(f"_json IS NOT NULL AND ({plainly_whole} OR {starts_with_object} AND {single_value})")
+    opened = f"'[' || {_strict_json(column)}"
+    single_value = f"json_array_length({opened} || ']') <=> 1 AND json_array_length({opened} || ',0]') <=> 2"
+    proven_whole = f"{column} RLIKE r'{_BRACE_AND_SOUND_STRINGS}' AND {single_value}"
+    return F.expr(f"CASE WHEN _json IS NULL THEN false WHEN {plainly_whole} THEN true ELSE {proven_whole} END")
 
 
 def _field_sql(column: str, field: StructField) -> str:
     member = _json_name(field.name)
     value = f"_json.{member}"
+    proofs = ["true"]
     if field.dataType == TEXT:
-        json_type = f"schema_of_variant(variant_get(try_parse_json({_strict_json(column)}), '$.{member}'))"
-        value = f"if({value} RLIKE r'{_POSSIBLY_NOT_TEXT}', if({json_type} = 'STRING', {value}, NULL), {value})"
-    return f"if(readable, {value}, NULL) AS {field.name}"
+        # Cheapest first: codes and keys start with a capital, which no other JSON value does.
+        proofs = [
+            f"{value} >= 'A' AND {value} < '['",
+            f"{value} NOT RLIKE r'{_POSSIBLY_NOT_TEXT}'",
+            f"schema_of_variant(variant_get(try_parse_json({_strict_json(column)}), '$.{member}')) = 'STRING'",
+        ]
+    # With OR instead of CASE, Spark would hoist the parse that the fields share and run it on every row.
+    accepted = " ".join(f"WHEN {proof} THEN {value}" for proof in proofs)
+    return f"CASE WHEN NOT readable OR {value} IS NULL THEN NULL {accepted} END AS {field.name}"

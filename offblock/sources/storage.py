@@ -14,6 +14,7 @@ from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _VERSION_NAME = re.compile(r"v(\d{8})")
@@ -83,6 +84,15 @@ class Location:
         """The Parquet files here and in all subfolders, such as one for each batch of a stream."""
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
+    def watcher(self, files_per_batch: int) -> DataStreamReader:
+        """A stream reader for the files that appear here or in subfolders.
+
+        Spark would silently skip a file that keeps a modification time over a week old.
+        """
+        return self.spark.readStream.options(
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
+
     def write_parquet(self, rows: DataFrame) -> None:
         """Write a new Parquet folder."""
         with self.staged() as staging:

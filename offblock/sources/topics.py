@@ -47,10 +47,7 @@ class FolderTopic:
         return self._location.read_batches(MESSAGE)
 
     def subscribe(self, limit: BatchLimit) -> DataFrame:
-        reader = self._location.spark.readStream.schema(MESSAGE)
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=limit.files).parquet(
-            self._location.path
-        )
+        return self._location.watcher(limit.files).schema(MESSAGE).parquet(self._location.path)
 
     def stamp(self, payloads: DataFrame) -> DataFrame:
         """Turn payloads into messages sent now, numbered above all that the topic holds."""

@@ -60,9 +60,8 @@ def read_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current(counts: Versions) -> DataFrame:
-    if not counts.numbers():
-        return literal_table(counts.root.spark, [], _COUNTS)
-    return counts.current().read_parquet(_COUNTS)
+    batches = counts.numbers()
+    return counts[batches[-1]].read_parquet(_COUNTS) if batches else literal_table(counts.root.spark, [], _COUNTS)
 
 
 def _on_dates_of(messages: DataFrame) -> Column:

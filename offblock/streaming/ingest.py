@@ -42,7 +42,7 @@ def start_ingesting(
 
 
 def _new_lines(exports: Location, pace: Pace) -> DataFrame:
-    reader = exports.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=pace.limit.files)
+    reader = exports.watcher(pace.limit.files)
     if is_parquet(exports):
         return reader.schema(LINE).parquet(exports.path)
     return reader.text(exports.path).selectExpr(

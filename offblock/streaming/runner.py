@@ -98,10 +98,11 @@ class DeadLetters:
     """The messages that a job has set aside, as they came and with their ``reason``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._location = kept_in(spark, folder, "dead_letters")
+        self._location = Location(spark, folder) / "dead_letters"
 
     def diverting(self, deliver: Callable[[DataFrame, str], None]) -> Handler:
         """A handler that keeps a screened batch's rejects and gives the rest to ``deliver``."""
+        self._location.make_folder()
 
         def divert(batch: MicroBatch) -> None:
             deliver(accepted(batch.rows), batch.name)

@@ -74,3 +74,12 @@ def test_from_exports_to_lookups(spark, tiny_dir, tmp_path, capsys):
     run(f"query distinct_origins {tiny_dir} --save @origins")
     assert spark.read.parquet(str(tmp_path / "origins")).columns == ["origin"]
     assert used == {command.name for command in (*batch.commands, *streams.commands)}
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [("report @missing", "does not exist"), ("describe-model @", "nothing has been saved"), ("load @ @", "exists")],
+)
+def test_a_mistake_ends_with_a_message(spark, tmp_path, line, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main([word.replace("@", f"{tmp_path}/") for word in line.split()])

@@ -32,6 +32,10 @@ JSON_CASES = {
     '{"_id":"{\\"a\\":1}"}': (True, '{"a":1}', None, None),
     '{"_id":"\\u00c5TL}","dist":"-Infinity"}': (True, "ÅTL}", None, -math.inf),
     '{"_flaw":"x","dofW":1}': (True, None, 1, None),
+    '{"dofW":1,"dofW":2,"ops":{}}': (True, None, 2, None),
+    '{"dofW":3,"ops":[' + '{"remark":"fog\\n"},' * 20_000 + "0]}": (True, None, 3, None),
+    '{"_id":NaN}': (True, None, None, None),
+    "{'_id':'a'}": UNREADABLE,
     None: UNREADABLE,
     "": UNREADABLE,
     "  ": UNREADABLE,

@@ -210,11 +210,14 @@ def test_an_outcome_waits_for_its_forecast(spark, tmp_path, send):
 
 
 def test_later_lines_and_later_csv_files_correct_earlier_ones(spark, tmp_path):
-    def delay_after(name, modified, *delays):
-        lines = [CSV_HEADER, *(csv_line(ontime(dep_delay_new=delay)) for delay in delays)]
-        os.utime(write_lines(tmp_path / "exports" / name, lines), (modified, modified))
-        ingest.start_ingesting(spark, tmp_path / "exports", tmp_path / "table", tmp_path, CATCH_UP).awaitTermination()
-        return [row.depdelay for row in ingest.flight_table(spark, tmp_path / "table").read().collect()]
-
-    assert delay_after("z.csv", 1_700_000_000, 9.0, 30.0, 5.0) == [5.0]
-    assert delay_after("a.csv", 1_700_000_060, 2.0, None) == [2.0]
+    exports, flights = tmp_path / "exports", tmp_path / "table"
+
+    def delays_after(name, modified, *reports):
+        lines = [CSV_HEADER, *(csv_line(ontime(fl_num=number, dep_delay_new=delay)) for number, delay in reports)]
+        os.utime(write_lines(exports / name, lines), (modified, modified))
+        ingest.start_ingesting(spark, exports, flights, tmp_path, CATCH_UP).awaitTermination()
+        return [row.depdelay for row in ingest.flight_table(spark, flights).read().sort("flight_id").collect()]
+
+    assert delays_after("z.csv", 1_700_000_000, (1, 9.0), (1, 30.0), (1, 5.0)) == [5.0]
+    assert delays_after("a.csv", 1_700_000_060, (1, 2.0), (1, None)) == [2.0]
+    assert delays_after("years_older.csv", 1_600_000_000, (1, 77.0), (2, 8.0)) == [2.0, 8.0]
