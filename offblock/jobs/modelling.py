@@ -15,10 +15,8 @@ from offblock.ml.training import DEFAULT_SETTINGS, Settings, tune
 from offblock.operators.cleaning import DEFAULT_SCOPE, SHORT_NAMES, Scope, to_flights
 from offblock.operators.prediction_reports import confusion_metrics, prediction_counts, tally
 from offblock.plans.checkpoints import materialize
-from offblock.schemas import FLIGHT
 from offblock.sources.csv_records import csv_records
-from offblock.sources.files import read_flights, read_lines, read_ontime
-from offblock.sources.json_records import encode_json
+from offblock.sources.files import json_writer, read_flights, read_lines, read_ontime
 from offblock.sources.storage import Location, Versions
 
 log = logging.getLogger(__name__)
@@ -87,7 +85,7 @@ def train_from_exports(
     role = F.when(F.month("fl_date").isin(*training_months), "train").otherwise("test")
     with version.staged() as staging, counted_funnel(csv_records(read_lines(spark, exports)), scope) as (raw, _):
         flights = to_flights(raw.withColumn("role", role), scope, carry=["role"])
-        flights.select(encode_json(FLIGHT), "role").write.partitionBy("role").text(staging.path)
+        json_writer(flights).partitionBy("role").save(staging.path)
         for folder in ("role=train", "role=test"):
             (staging / folder).make_folder()
     return train_model(spark, (version / "role=train").path, (version / "role=test").path, model, settings)

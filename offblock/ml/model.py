@@ -56,6 +56,8 @@ class ModelStore:
 
     def save(self, model: DelayModel, **reports: DataFrame) -> None:
         """Replace the current model. Each of ``reports`` is kept beside it as a Parquet table."""
+        if not all(model.vocabulary.values.values()) and self._versions.numbers():
+            raise ValueError("the new model can score no flight, so the saved one stays; check the training input")
         with self._versions.following().staged() as version:
             (version / _MODEL_FILE).write_text(model.to_json())
             for name, rows in reports.items():

@@ -17,7 +17,7 @@ from offblock.functions.flights import delay_label, has_features
 from offblock.ml.categories import Vocabulary
 from offblock.ml.model import DelayModel
 from offblock.ml.sampling import condense, in_sample, log_class_counts, usable, weight_where
-from offblock.ml.tree import ROOT, Node, Tree
+from offblock.ml.tree import MAX_DEPTH, ROOT, Node, Tree
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
 from offblock.plans.literals import literal_table
@@ -38,6 +38,14 @@ class Settings:
     depths: Sequence[int] = defaults.DEPTHS
     folds: int = defaults.FOLDS
 
+    def __post_init__(self) -> None:
+        if not 0 < self.on_time_percent <= 100:
+            raise ValueError("the on-time percentage must be from 1 to 100")
+        if self.folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
+        if not self.depths or not all(1 <= depth <= MAX_DEPTH for depth in self.depths):
+            raise ValueError(f"depths must be from 1 to {MAX_DEPTH}")
+
 
 DEFAULT_SETTINGS = Settings()
 

@@ -25,8 +25,10 @@ from offblock.schemas import TREE_NODE
 
 ROOT = "T"
 
-# A tree becomes part of the query plan, which every task receives.
-MAX_NODES = 8_191
+# A tree becomes part of the query plan, which every task receives. A supplied tree may be deeper
+# than a fitted one, as long as it has no more nodes.
+MAX_DEPTH = 12
+MAX_NODES = 2 ** (MAX_DEPTH + 1) - 1
 
 
 @dataclass(frozen=True)

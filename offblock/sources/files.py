@@ -4,13 +4,13 @@ Wherever text files are expected, a Parquet table of the same content is accepte
 lines for raw text, a table of typed columns for records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.schemas import FLIGHT, LINE, ONTIME
+from offblock.schemas import FLIGHT, JSON_NAMES, LINE, ONTIME
 from offblock.sources.csv_records import csv_records
-from offblock.sources.json_records import decode_json, encode_json, json_schema
+from offblock.sources.json_records import decode_json, json_schema
 from offblock.sources.storage import Location
 
 
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path)
     if is_parquet(location):
         return location.read_parquet(LINE)
-    return spark.read.text(location.path).select(
+    return _text_below(location).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line_text"),
@@ -47,7 +47,7 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     location = Location(spark, path)
     if is_parquet(location):
         return location.read_parquet(schema)
-    return decode_json(spark.read.text(location.path), "value", schema).where("readable").select(*schema.names)
+    return decode_json(_text_below(location), "value", schema).where("readable").select(*schema.names)
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,12 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 def write_json_lines(records: DataFrame, path: str, schema: StructType) -> None:
     """Write one JSON object per line to a new folder. An existing folder is refused."""
     with Location(records.sparkSession, path).staged() as staging:
-        records.select(encode_json(schema)).write.text(staging.path)
+        json_writer(records.select(*schema.names)).save(staging.path)
+
+
+def json_writer(records: DataFrame) -> DataFrameWriter:
+    """A writer of JSON lines that uses the columns' JSON names and leaves out nulls."""
+    return records.withColumnsRenamed(JSON_NAMES).write.format("json").option("ignoreNullFields", True)
 
 
 def read_written_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,3 +79,7 @@ def write_lines_apart(rows: DataFrame, line: Column, keep: Column, path: str, se
         wanted = both / "kept=true"
         wanted.make_folder()
         wanted.move_to(kept)
+
+
+def _text_below(location: Location) -> DataFrame:
+    return location.spark.read.text(location.path, recursiveFileLookup=True)

@@ -88,6 +88,11 @@ def test_preparing_takes_csv_exports_too(spark, exports, tmp_path):
     assert dicts(read_flights(spark, tmp_path / "flights")) == [flight()] * 2
 
 
+def test_exports_in_subfolders_are_read_too(spark, exports, tmp_path):
+    write_lines(exports / "2024/july.csv", [csv_line(ontime())])
+    assert cleaning.prepare_archive(spark, exports, tmp_path / "flights")["n_kept"] == 3
+
+
 def test_a_partitioned_archive_keeps_its_partition_columns(spark, exports, tmp_path):
     read_ontime(spark, exports).write.partitionBy("fl_date", "carrier").parquet(str(tmp_path / "archive"))
     cleaning.prepare_archive(spark, tmp_path / "archive", tmp_path / "flights")

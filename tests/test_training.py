@@ -18,7 +18,7 @@ from offblock.ml import categories, tree
 from offblock.ml.categories import Vocabulary
 from offblock.ml.model import ModelStore
 from offblock.ml.sampling import in_sample, usable
-from offblock.ml.training import fit_weighted, tune
+from offblock.ml.training import Settings, fit_weighted, tune
 from offblock.ml.tree import Node, Tree
 from offblock.queries import features, models
 from offblock.schemas import FLIGHT
@@ -185,9 +185,17 @@ def test_saving_replaces_the_model_and_loading_restores_it(spark, tmp_path, tune
         store.load()
     store.save(other)
     store.save(tuned.model)
+    with pytest.raises(ValueError, match="can score no flight"):
+        store.save(tune(frame(spark, [], FLIGHT)).model)
     assert (store.current_version(), store.load(), store.load(1)) == (2, tuned.model, other)
 
 
+@pytest.mark.parametrize("nonsense", [{"folds": 1}, {"depths": ()}, {"depths": (4, 99)}, {"on_time_percent": 0}])
+def test_nonsensical_settings_are_refused(nonsense):
+    with pytest.raises(ValueError):
+        Settings(**nonsense)
+
+
 def test_a_very_deep_supplied_tree_is_walked(spark):
     chain = {"T" + "L" * depth: Node("dist", None, 1000.0 - depth, depth % 2) for depth in range(600)}
     scored = Tree(chain).score(frame(spark, [flight(dist=dist) for dist in (2000.0, 699.5, 1.0)], FLIGHT))
