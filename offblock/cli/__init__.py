@@ -6,12 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
 
 from offblock.cli import batch, streams
+from offblock.cli.commands import deliver
 from offblock.session import build_session
-from offblock.sources.json_records import encode_json
-from offblock.sources.storage import Location
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,16 +33,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         result = args.run(spark, args)
         if result is not None:
-            _deliver(result, args)
+            deliver(result, args)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
         raise SystemExit(f"offblock {args.command}: {mistake}") from mistake
-
-
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        Location(result.sparkSession, args.save).write_parquet(result)
-    elif args.json:
-        for (document,) in result.select(encode_json(result.schema)).take(args.rows):
-            print(document)
-    else:
-        result.show(args.rows, truncate=False)

@@ -1,7 +1,9 @@
 """Commands that run once and end."""
 
+import sys
 from argparse import ArgumentParser, Namespace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock import defaults
@@ -17,6 +19,7 @@ from offblock.cli.commands import (
     Commands,
     argument,
     comma_separated,
+    deliver,
     result_options,
     scope_of,
     scope_options,
@@ -197,19 +200,26 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @commands.add(
-    argument("statements", "SQL over the views; the last one's result is shown", nargs="+"),
+    argument("statement", "SQL over the views; without one, each line of standard input is run", nargs="?"),
     argument("--flights", "keyed flights to offer as the view 'flights'"),
     argument("--predictions", "keyed table to offer as the view 'predictions'"),
     result_options,
 )
-def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run your own SQL on flights and predictions."""
-    cache = len(args.statements) > 1
+def sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run your own SQL on flights and predictions, which stay cached through a session."""
+    in_session = args.statement is None
     if args.flights:
-        register_flights(read_flights(spark, args.flights), cache)
+        register_flights(read_flights(spark, args.flights), cache=in_session)
     if args.predictions:
-        register_predictions(read_scored(spark, args.predictions), cache)
-    return [spark.sql(statement) for statement in args.statements][-1]
+        register_predictions(read_scored(spark, args.predictions), cache=in_session)
+    if not in_session:
+        return spark.sql(args.statement)
+    for statement in filter(str.strip, sys.stdin):
+        try:
+            deliver(spark.sql(statement), args)
+        except PySparkException as mistake:
+            print(mistake, file=sys.stderr)
+    return None
 
 
 @commands.add(TOPICS, TABLE, argument("set_aside", "folder for skipped messages"), _TARGET, result_options)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.defaults import AIRPORTS, CARRIERS
 from offblock.operators.cleaning import Scope
+from offblock.sources.json_records import encode_json
+from offblock.sources.storage import Location
 
 Argument = Callable[[ArgumentParser], object]
 Run = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -49,6 +51,17 @@ def result_options(parser: ArgumentParser) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead")
 
 
+def deliver(result: DataFrame, args: Namespace) -> None:
+    """Print or save a table, as the ``result_options`` say."""
+    if args.save:
+        Location(result.sparkSession, args.save).write_parquet(result)
+    elif args.json:
+        for (document,) in result.select(encode_json(result.schema)).take(args.rows):
+            print(document)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def scope_options(parser: ArgumentParser) -> None:
     parser.add_argument("--airports", type=comma_separated(), default=AIRPORTS, help="codes to keep, as A,B")
     parser.add_argument("--carriers", type=comma_separated(), default=CARRIERS, help="codes to keep, as A,B")

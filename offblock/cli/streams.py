@@ -1,7 +1,6 @@
 """Commands that run streams, until interrupted or, with ``--catch-up``, until no input is left."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ from offblock.cli.commands import (
 )
 from offblock.defaults import BATCH_INTERVAL
 from offblock.sources.topics import BatchLimit
-from offblock.streaming import confusion, ingest, monitors, outcomes, relays, serving
+from offblock.streaming import confusion, ingest, monitors, outcomes, relays, scorers, serving
 from offblock.streaming.runner import DeadLetters, Pace
 
 commands = Commands()
@@ -35,7 +34,7 @@ _READERS = {name: read for name, (_, read) in _MONITORS.items()} | {
     "dead-letters": lambda spark, folder: DeadLetters(spark, folder).read(),
     "flights": lambda spark, table: ingest.flight_table(spark, table).read(),
 }
-_SCORERS = {"saved": serving.saved_model, "newest": serving.newest_model, "tree": serving.supplied_tree}
+_SCORERS = {"saved": scorers.saved_model, "newest": scorers.newest_model, "tree": scorers.supplied_tree}
 
 _OUTPUT_TOPIC = argument("output_topic", "topic to publish to")
 
@@ -61,7 +60,7 @@ def _pace(args: Namespace) -> Pace:
     return Pace(None if args.catch_up else args.interval, BatchLimit(files=args.max_files))
 
 
-def _scorer(spark: SparkSession, args: Namespace) -> Callable[[], serving.Scorer]:
+def _scorer(spark: SparkSession, args: Namespace) -> scorers.ScorerChoice:
     return _SCORERS[args.use](spark, args.model)
 
 

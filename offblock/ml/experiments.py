@@ -18,8 +18,8 @@ from offblock.ml.training import fit, for_fitting
 from offblock.ml.tree import Tree
 from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.concurrent import map_concurrently
-from offblock.plans.literals import literal_table, one_row_per_name
 from offblock.plans.ordered import OrderedGroups
+from offblock.plans.small_tables import literal_table, one_row_per_name
 
 KEPT_PERCENTS = (10, 29, 50, 100)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offblock.functions.flights import delay_label
 from offblock.ml.categories import Vocabulary
 from offblock.ml.tree import Node, Tree
-from offblock.plans.literals import literal_table
+from offblock.plans.small_tables import literal_table
 from offblock.sources.storage import Location, Versions
 
 _MODEL_FILE = "model.json"

@@ -20,7 +20,7 @@ from offblock.ml.sampling import condense, in_sample, log_class_counts, usable,
 from offblock.ml.tree import MAX_DEPTH, ROOT, Node, Tree
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
-from offblock.plans.literals import literal_table
+from offblock.plans.small_tables import literal_table
 from offblock.schemas import FLIGHT
 
 log = logging.getLogger(__name__)

@@ -20,7 +20,7 @@ from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
 from offblock.functions.flights import delay_label, has_features
 from offblock.functions.literals import sql_literal
 from offblock.ml.categories import Slot
-from offblock.plans.literals import literal_table
+from offblock.plans.small_tables import literal_table
 from offblock.schemas import TREE_NODE
 
 ROOT = "T"

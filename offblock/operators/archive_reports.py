@@ -7,8 +7,8 @@ from offblock.functions.flights import KEY_SEPARATOR, ONTIME_KEY, flight_key, is
 from offblock.plans.checkpoints import materialize
 from offblock.plans.grouping import stacked_sums
 from offblock.plans.joins import possible_matches
-from offblock.plans.literals import literal_table
 from offblock.plans.ordered import OrderedGroups
+from offblock.plans.small_tables import literal_table
 
 CARRIER_ROUTE = ("carrier", "origin", "dest")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

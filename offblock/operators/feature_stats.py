@@ -7,8 +7,8 @@ from offblock.defaults import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from offblock.functions.flights import delay_label, has_features
 from offblock.functions.numbers import is_finite
 from offblock.plans.checkpoints import materialize
-from offblock.plans.literals import one_row_per_name
 from offblock.plans.ordered import OrderedGroups
+from offblock.plans.small_tables import one_row_per_name
 
 
 def drift(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _two_sided_tests(flights: DataFrame) -> DataFrame:
     ``matching_<side>`` counts the flights that equal the ``category`` or are at most the
     ``threshold``, and ``total_<side>`` all that have a finite value for the feature.
     """
-    # The unused half of a cell is a dummy and not null, as null keys miss the fast hash aggregate.
+    # Each value becomes a cell of a text and a number, with a dummy in the half that it does not use.
     cells = [f"'{name}', string({name}), 0D" for name in CATEGORY_FEATURES]
     cells += [f"'{name}', '', double({name})" for name in NUMBER_FEATURES]
     histogram = materialize(

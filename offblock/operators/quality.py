@@ -8,7 +8,7 @@ from offblock.functions.flights import KEY_SEPARATOR, ONTIME_KEY, flight_key, is
 from offblock.functions.numbers import without_nan
 from offblock.operators.cleaning import MISSING
 from offblock.plans.crowds import without_lone_keys
-from offblock.plans.literals import one_row_per_name
+from offblock.plans.small_tables import one_row_per_name
 from offblock.schemas import DATE, DOUBLE, INT, ONTIME, TEXT
 
 
@@ -34,7 +34,7 @@ def column_profile(records: DataFrame) -> DataFrame:
 
     ``n_only_missing`` counts the rows that cleaning loses to this column alone.
     """
-    # The unused half of a cell is a dummy and not null, as null keys miss the fast hash aggregate.
+    # Each value becomes a cell of a text and a number, with a dummy in the half that it does not use.
     as_cell = {TEXT: "{}, 0D", DATE: "'', double(unix_date({}))", INT: "'', double({})", DOUBLE: "'', nanvl({}, NULL)"}
     cells = [f"{position}, {as_cell[field.dataType].format(field.name)}" for position, field in enumerate(ONTIME)]
     gaps = " + ".join(f"int{missing}" for missing in MISSING.values())

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
 from offblock.plans.crowds import Crowds
-from offblock.plans.literals import literal_table
+from offblock.plans.small_tables import literal_table
 
 # Largest table that is sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024

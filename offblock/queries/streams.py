@@ -1,7 +1,5 @@
 """The streaming jobs, each run from the earliest message until it has caught up."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.ml.model import ModelStore
@@ -13,7 +11,7 @@ from offblock.schemas import FLIGHT_WITH_HISTORY, SCORED, only
 from offblock.sources.catalog import table, table_path
 from offblock.sources.keyed_table import read_scored
 from offblock.sources.topics import read_topics
-from offblock.streaming import confusion, ingest, monitors, outcomes, relays, serving
+from offblock.streaming import confusion, ingest, monitors, outcomes, relays, scorers, serving
 from offblock.streaming.runner import CATCH_UP, DeadLetters
 
 
@@ -41,7 +39,7 @@ STREAM_STORE_SCORED_SQL = f"""
 def stream_score_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole serving flow with the supplied tree: score, republish, store by key and report."""
     flights, work = table_path(data_dir, "flight_messages"), scratch_folder(spark)
-    scorer = serving.supplied_tree(spark, table_path(data_dir, "tree_nodes"))
+    scorer = scorers.supplied_tree(spark, table_path(data_dir, "tree_nodes"))
     serving.serve(spark, scorer, flights, f"{work}/scored", f"{work}/table", work, CATCH_UP)
     return read_scored(spark, f"{work}/table")
 
@@ -215,8 +213,8 @@ STREAM_MATCH_OUTCOMES_SQL = f"""
       AND lead_seconds BETWEEN 0 AND 86400"""
 
 
-def _trained_scorer(spark: SparkSession, data_dir: str) -> Callable[[], serving.Scorer]:
+def _trained_scorer(spark: SparkSession, data_dir: str) -> scorers.ScorerChoice:
     """Tune the delay model, save it, and load it as a scorer would."""
     model = scratch_folder(spark)
     ModelStore(spark, model).save(tune(table(spark, data_dir, "train_flights")).model)
-    return serving.saved_model(spark, model)
+    return scorers.saved_model(spark, model)

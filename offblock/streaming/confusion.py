@@ -5,6 +5,8 @@ itself: it looks up what the batch's flights counted as until now, takes that ba
 they count as now. Nothing is recounted.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,8 @@ from offblock.functions.choices import first_that_holds
 from offblock.functions.flights import key_date
 from offblock.operators.messages import keyed_messages
 from offblock.operators.prediction_reports import OUTCOMES, has_outcome
-from offblock.plans.literals import literal_table
+from offblock.plans.grouping import latest_per_key
+from offblock.plans.small_tables import literal_table
 from offblock.schemas import DATE, LONG, MESSAGE_ORDER, TEXT, record
 from offblock.sources.keyed_table import KeyedTable
 from offblock.sources.storage import Location, Versions
@@ -32,19 +35,24 @@ def start_confusion(spark: SparkSession, topics: str, folder: str, pace: Pace =
     standings = KeyedTable(home / "flights", _STANDING, ["flight_id"], MESSAGE_ORDER, cluster_by=["fl_date"])
     standings.create()
 
+    @buffered
     def update(batch: MicroBatch) -> None:
         # Counts go first: once the standings include this batch, its effect can no longer be told.
         if not counts[batch.number].exists():
-            before = standings.read_keys(batch.rows.select("flight_id").distinct(), _on_dates_of(batch.rows))
+            before = standings.read_keys(batch.rows.select("flight_id"), _on_dates_of(batch.rows))
             revised = _current(counts).unionByName(_changes(before, batch.rows))
             totals = revised.groupBy("carrier").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
             counts[batch.number].write_parquet(totals.where(F.greatest(*_CELLS) > 0))
         standings.upsert(batch.rows, batch.name)
 
+    def update_with_newest(batch: MicroBatch) -> None:
+        """One message per flight and batch keeps a much-resent flight from skewing the lookups."""
+        update(replace(batch, rows=latest_per_key(batch.rows, ["flight_id"], MESSAGE_ORDER.names)))
+
     cell = first_that_holds({name: has_outcome(name) for name in OUTCOMES}).otherwise("pending")
     messages = keyed_messages(subscribe(spark, topics, pace.limit), "carrier", "label", "pred_dtree")
     stream = messages.withColumns({"fl_date": key_date(), "cell": cell})
-    return start(stream.select(*_STANDING.names, *MESSAGE_ORDER.names), folder, pace, buffered(update))
+    return start(stream.select(*_STANDING.names, *MESSAGE_ORDER.names), folder, pace, update_with_newest)
 
 
 def read_confusion(spark: SparkSession, folder: str) -> DataFrame:

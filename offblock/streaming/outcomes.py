@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.messages import keyed_messages
+from offblock.plans.checkpoints import cached
 from offblock.plans.joins import salted_join
 from offblock.schemas import DOUBLE, LONG, TEXT, record
 from offblock.sources.storage import Location
@@ -35,17 +36,12 @@ def start_matching(spark: SparkSession, topics: str, folder: str, pace: Pace = L
     log, pairs = kept_in(spark, folder, "log"), kept_in(spark, folder, "pairs")
 
     def match(batch: MicroBatch) -> None:
-        new = batch.rows
-        first, last = new.agg(F.min("micros"), F.max("micros")).first()
+        first, last = batch.rows.agg(F.min("micros"), F.max("micros")).first()
         # Pairs go first, so that the log never holds this batch while they are being found.
         if not (pairs / batch.name).exists():
-            earlier = _logged_between(log, first - _LEAD_MICROS, last + _LEAD_MICROS)
-            if earlier is None:
-                found = _pair(new, new)
-            else:
-                found = _pair(new, new.unionByName(earlier)).union(_pair(earlier, new))
-            (pairs / batch.name).write_parquet(found)
-        (log / f"{first}_{last}_{batch.name}").write_parquet_once(new.sortWithinPartitions("micros"))
+            nearby = _logged_between(log, first - _LEAD_MICROS, last + _LEAD_MICROS)
+            _write_new_pairs(batch.rows, nearby, pairs / batch.name)
+        (log / f"{first}_{last}_{batch.name}").write_parquet_once(batch.rows.sortWithinPartitions("micros"))
 
     events = (
         keyed_messages(subscribe(spark, topics, pace.limit), "label", "pred_dtree")
@@ -73,6 +69,15 @@ def _logged_between(log: Location, earliest: int, latest: int) -> DataFrame | No
     return log.spark.read.schema(_EVENT).parquet(*folders).where(F.col("micros").between(earliest, latest))
 
 
+def _write_new_pairs(new: DataFrame, logged: DataFrame | None, output: Location) -> None:
+    """Write the pairs of which at least one event is ``new``."""
+    if logged is None:
+        output.write_parquet(_pair(new, new))
+        return
+    with cached(logged.join(new.select("flight_id").distinct(), "flight_id", "left_semi")) as earlier:
+        output.write_parquet(_pair(new, new.unionByName(earlier)).union(_pair(earlier, new)))
+
+
 def _pair(forecast_events: DataFrame, outcome_events: DataFrame) -> DataFrame:
     """A range join as an equi-join: an outcome lies in its forecast's period or in the next one."""
     period = f"(micros - pmod(micros, {_LEAD_MICROS}))"

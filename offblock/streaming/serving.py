@@ -1,88 +1,28 @@
 """The serving flow: score the flight topic, publish the scores, and store them by key."""
 
-from __future__ import annotations
-
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from functools import lru_cache
+from dataclasses import replace
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.functions.flights import delay_label, has_features, lacks_key
-from offblock.ml.model import DelayModel, ModelStore
-from offblock.ml.tree import Tree
-from offblock.operators.messages import decode_messages, screen, screen_scored
+from offblock.operators.messages import screen_scored
 from offblock.operators.prediction_reports import confusion_metrics, prediction_reports, tally
 from offblock.plans.checkpoints import materialize
-from offblock.schemas import FLIGHT, MESSAGE, SCORED_BY_VERSION, TREE_NODE
-from offblock.sources.files import read_records
-from offblock.sources.json_records import encode_json
 from offblock.sources.keyed_table import read_scored, scored_table
 from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import create_topic, subscribe
 from offblock.streaming.runner import LIVE, DeadLetters, MicroBatch, Pace, run_together, start
+from offblock.streaming.scorers import ScorerChoice
 
 log = logging.getLogger(__name__)
 
 REPORT_SECONDS = 900
 
 
-@dataclass(frozen=True)
-class Scorer:
-    """A prediction, and the ``faults`` for which a message is set aside instead of scored."""
-
-    prediction: Column
-    faults: Mapping[str, Column]
-    model_version: int | None = None
-
-    @classmethod
-    def of_model(cls, model: DelayModel, version: int | None = None) -> Scorer:
-        faults = {"missing_feature": ~has_features(), "unseen_category": ~model.vocabulary.knows()}
-        return cls(model.tree.prediction(), faults, version)
-
-    def score(self, messages: DataFrame) -> DataFrame:
-        """Screen flight messages, and turn the payload of each sound one into a scored record."""
-        scored = screen(decode_messages(messages, FLIGHT), **self.faults).withColumns(
-            {
-                "label": delay_label(),
-                "pred_dtree": self.prediction,
-                "model_version": F.lit(self.model_version).cast("int"),
-            }
-        )
-        payload = F.when(F.col("reason").isNull(), encode_json(SCORED_BY_VERSION)).otherwise(F.col("payload"))
-        return scored.withColumn("payload", payload).select(*MESSAGE.names, "reason")
-
-
-def saved_model(spark: SparkSession, model: str) -> Callable[[], Scorer]:
-    """Score with the model that is current now, loaded once."""
-    scorer = Scorer.of_model(ModelStore(spark, model).load())
-    return lambda: scorer
-
-
-def newest_model(spark: SparkSession, model: str) -> Callable[[], Scorer]:
-    """Score each batch with the model that is current by then, and name it as ``model_version``.
-
-    The stream never stops for a switch, so no message is lost or scored by two models.
-    """
-    store = ModelStore(spark, model)
-    load = lru_cache(maxsize=1)(lambda version: Scorer.of_model(store.load(version), version))
-    load(store.current_version())
-    return lambda: load(store.current_version())
-
-
-def supplied_tree(spark: SparkSession, nodes: str) -> Callable[[], Scorer]:
-    """Score with a table of tree nodes, loaded once. It takes any code, but wants keyed flights."""
-    tree = Tree.from_table(read_records(spark, nodes, TREE_NODE))
-    scorer = Scorer(tree.prediction(), {"no_key": lacks_key(), "missing_feature": ~has_features()})
-    return lambda: scorer
-
-
 def start_scoring(
     spark: SparkSession,
-    current_scorer: Callable[[], Scorer],
+    choose_scorer: ScorerChoice,
     topics: str,
     output_topic: str,
     folder: str,
@@ -92,7 +32,8 @@ def start_scoring(
     publish = DeadLetters(spark, folder).diverting(create_topic(spark, output_topic).publish)
 
     def score(batch: MicroBatch) -> None:
-        publish(replace(batch, rows=current_scorer().score(batch.rows)))
+        scorer = choose_scorer(Location(spark, f"{folder}/model_choices/{batch.name}"))
+        publish(replace(batch, rows=scorer.score(batch.rows)))
 
     return start(subscribe(spark, topics, pace.limit), folder, pace, score)
 
@@ -112,7 +53,7 @@ def start_storing(
 
 def serve(
     spark: SparkSession,
-    current_scorer: Callable[[], Scorer],
+    choose_scorer: ScorerChoice,
     topics: str,
     scored_topic: str,
     table: str,
@@ -128,7 +69,7 @@ def serve(
     """
 
     def scoring() -> StreamingQuery:
-        return start_scoring(spark, current_scorer, topics, scored_topic, f"{folder}/scoring", pace)
+        return start_scoring(spark, choose_scorer, topics, scored_topic, f"{folder}/scoring", pace)
 
     def storing() -> StreamingQuery:
         return start_storing(spark, scored_topic, table, f"{folder}/storing", pace)

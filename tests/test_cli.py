@@ -1,11 +1,13 @@
 """The command line, from raw exports to lookups in the keyed table."""
 
+import io
 import json
 import shlex
 
 import pytest
 
 from offblock.cli import batch, main, streams
+from offblock.sources.catalog import table_path
 from tests.building import lines_in, read_table, write_lines
 
 
@@ -83,3 +85,11 @@ def test_from_exports_to_lookups(spark, tiny_dir, tmp_path, capsys):
 def test_a_mistake_ends_with_a_message(spark, tmp_path, line, complaint):
     with pytest.raises(SystemExit, match=complaint):
         main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+
+
+def test_a_sql_session_keeps_its_views_cached_and_survives_a_typo(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr("sys.stdin", io.StringIO("SELEC 1\n\nSELECT count(*) AS n FROM flights\n"))
+    main(["sql", "--flights", table_path(tiny_dir, "train_flights"), "--json"])
+    printed = capsys.readouterr()
+    assert "SELEC" in printed.err and json.loads(printed.out) == {"n": len(read_table(tiny_dir, "train_flights"))}
+    assert spark.catalog.isCached("flights")

@@ -77,6 +77,13 @@ def test_a_table_compacts_itself(spark, stored, monkeypatch, rewrite_share, supe
     assert [Path(path).name for path in stored.superseded()] == superseded
 
 
+def test_a_few_keys_are_picked_out_before_the_merge(spark, stored):
+    stored.upsert(changes(spark, ("b", 5, "new"), ("b", 4, "older"), ("c", 1, "unwanted")), "first")
+    found = stored.read_keys(changes(spark, ("a", 0, ""), ("b", 0, "")).select("flight_id"), F.col("dofw") == 7)
+    assert plan_of(found).index("LeftSemi") > plan_of(found).index("partial_max")
+    assert_same_rows(found.select("flight_id", "carrier", "msg_id"), [("a", "seed", None), ("b", "new", 5)])
+
+
 def test_a_replay_does_not_undo_a_repair(spark, stored):
     stored.upsert(changes(spark, ("b", 5, "zz")), "first")
     stored.replace(stored.read_with_revision().withColumn("carrier", F.lit("repaired")))

@@ -24,7 +24,7 @@ from offblock.sources.catalog import TABLES, table, table_path
 from offblock.sources.keyed_table import read_scored
 from offblock.sources.storage import Location
 from offblock.sources.topics import create_topic, read_topics
-from offblock.streaming import confusion, ingest, monitors, outcomes, serving
+from offblock.streaming import confusion, ingest, monitors, outcomes, scorers, serving
 from offblock.streaming.runner import CATCH_UP, DeadLetters, Pace
 from tests.building import (
     CSV_HEADER,
@@ -47,10 +47,8 @@ EAGER = Pace("50 milliseconds")
 
 
 @pytest.fixture
-def rough_run(spark, awkward_dir, tmp_path, monkeypatch):
-    """Run a query on input that arrives shuffled and in parts, crashing after everything it publishes."""
-    monkeypatch.setattr(streams, "scratch_folder", lambda _: str(tmp_path / "work"))
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
+def crashing(spark, monkeypatch):
+    """Make streams crash right after each thing that they publish. Gives a way to retry until done."""
     move_to = Location.move_to
 
     def move_and_crash(source, target):
@@ -58,6 +56,28 @@ def rough_run(spark, awkward_dir, tmp_path, monkeypatch):
         if spark.sparkContext.getLocalProperty("sql.streaming.queryId"):
             raise ConnectionError("crash made up for the test")
 
+    def until_done(attempt, after_crash=lambda: None):
+        for crashes in range(10):
+            try:
+                result = attempt()
+            except StreamingQueryException as stopped:
+                assert "crash made up" in str(stopped)
+                after_crash()
+            else:
+                assert crashes
+                return result
+        pytest.fail("the stream makes no progress")
+
+    monkeypatch.setattr(Location, "move_to", move_and_crash)
+    return until_done
+
+
+@pytest.fixture
+def rough_run(spark, awkward_dir, tmp_path, monkeypatch, crashing):
+    """Run a query with crashes, on input that arrives shuffled and in parts."""
+    monkeypatch.setattr(streams, "scratch_folder", lambda _: str(tmp_path / "work"))
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
+
     def deliver(part):
         for name, schema in TABLES.items():
             path = Path(table_path(tmp_path, name))
@@ -69,19 +89,10 @@ def rough_run(spark, awkward_dir, tmp_path, monkeypatch):
             elif not path.exists():
                 path.symlink_to(table_path(awkward_dir, name))
 
-    def until_done(query):
-        for crashes in count():
-            try:
-                return query(spark, str(tmp_path)), crashes
-            except StreamingQueryException as stopped:
-                assert "crash made up" in str(stopped) and crashes < 10
-
     def run(query):
-        monkeypatch.setattr(Location, "move_to", move_and_crash)
         for part in range(DELIVERIES):
             deliver(part)
-            result, crashes = until_done(query)
-            assert crashes
+            result = crashing(lambda: query(spark, str(tmp_path)))
         return result
 
     return run
@@ -94,8 +105,8 @@ def send(spark, tmp_path):
     return lambda *messages: topic.publish(frame(spark, list(messages), MESSAGE), str(next(deliveries)))
 
 
-def constant_model(prediction):
-    known = Vocabulary({name: [str(flight()[name])] for name in CATEGORY_FEATURES})
+def constant_model(prediction, **codes):
+    known = Vocabulary({name: [str(flight(**codes)[name])] for name in CATEGORY_FEATURES})
     return DelayModel(known, Tree({"T": Node(node_class=prediction)}), {})
 
 
@@ -134,7 +145,7 @@ def test_every_screened_message_is_either_passed_on_or_a_dead_letter(spark, awkw
 
 @pytest.mark.parametrize(
     ("use", "expected"),
-    [(serving.newest_model, [(1, 1, 0.0), (2, 2, 1.0)]), (serving.saved_model, [(1, None, 0.0), (2, None, 0.0)])],
+    [(scorers.newest_model, [(1, 1, 0.0), (2, 2, 1.0)]), (scorers.saved_model, [(1, None, 0.0), (2, None, 0.0)])],
 )
 def test_a_running_scorer_follows_new_models_only_if_asked(spark, tmp_path, send, caplog, use, expected):
     caplog.set_level("INFO", "offblock")
@@ -155,6 +166,20 @@ def test_a_running_scorer_follows_new_models_only_if_asked(spark, tmp_path, send
     assert "has 2 messages" in caplog.text
 
 
+def test_a_replayed_batch_keeps_its_model(spark, tmp_path, send, crashing):
+    store, output = ModelStore(spark, tmp_path / "model"), tmp_path / "out"
+    store.save(constant_model(0.0))
+    send(message(1, flight()), message(2, flight(carrier="UA")))
+
+    def attempt():
+        newest = scorers.newest_model(spark, tmp_path / "model")
+        serving.start_scoring(spark, newest, tmp_path / "topic", output, tmp_path, CATCH_UP).awaitTermination()
+
+    crashing(attempt, after_crash=lambda: store.save(constant_model(1.0, carrier="UA")))
+    assert [row.msg_id for row in read_topics(spark, output).collect()] == [1]
+    assert [row.msg_id for row in DeadLetters(spark, tmp_path).read().collect()] == [2]
+
+
 def test_the_live_flow_stores_and_reports_until_a_stream_stops(spark, tmp_path, send):
     ModelStore(spark, tmp_path / "model").save(constant_model(1.0))
     send(message(1, flight(depdelay=None)), message(2, flight(depdelay=55.0), seconds=9))
@@ -165,7 +190,7 @@ def test_the_live_flow_stores_and_reports_until_a_stream_stops(spark, tmp_path,
         return versions and pq.read_table(versions[-1] / "confusion")["correct"].to_pylist() == [1]
 
     with ThreadPoolExecutor() as pool:
-        flow = pool.submit(serving.serve, spark, serving.saved_model(spark, tmp_path / "model"), *places, EAGER, 0)
+        flow = pool.submit(serving.serve, spark, scorers.saved_model(spark, tmp_path / "model"), *places, EAGER, 0)
         deadline = monotonic() + 120
         while not (flow.done() or reported_correct() or monotonic() > deadline):
             sleep(0.2)
