@@ -16,6 +16,7 @@ from offblock.cli.commands import (
     TABLE,
     TOPICS,
     TRAIN,
+    Argument,
     Commands,
     argument,
     comma_separated,
@@ -62,6 +63,7 @@ _LOOKUPS = {
     "late-weekday": (lookups.late_by_weekday, {"origin_prefix": str, "weekday": int}),
 }
 _RECORDS = {"flight": FLIGHT, "scored": SCORED}
+_BY = argument("--by", "show only this breakdown", choices=prediction_reports.REPORTS)
 _TARGET = argument("--target", "keyed table to write instead of TABLE; needed if that is plain Parquet")
 
 
@@ -80,6 +82,14 @@ def _settings(args: Namespace) -> Settings:
     return Settings(args.on_time_percent, args.seed, args.depths, args.folds)
 
 
+def _report_choice(reports: dict) -> Argument:
+    return argument("--report", "what to show (default: %(default)s)", choices=reports, default=next(iter(reports)))
+
+
+def _narrowed(result: DataFrame, args: Namespace) -> DataFrame:
+    return prediction_reports.single_report(result, args.by) if args.by else result
+
+
 def _lookup_kinds(parser: ArgumentParser) -> None:
     kinds = parser.add_subparsers(dest="kind", required=True)
     for name, (find, parameters) in _LOOKUPS.items():
@@ -123,10 +133,10 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
     cleaning.prepare_archive(spark, args.archive, args.output, scope_of(args))
 
 
-@commands.add(FLIGHTS, argument("--report", "what to show", choices=_EXPLORATIONS, default="delayed"), result_options)
+@commands.add(FLIGHTS, _report_choice(_EXPLORATIONS), _BY, result_options)
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the observed delays of keyed flights."""
-    return _EXPLORATIONS[args.report](read_flights(spark, args.flights))
+    return _narrowed(_EXPLORATIONS[args.report](read_flights(spark, args.flights)), args)
 
 
 @commands.add(FLIGHTS, OUTPUT, _sampling_options)
@@ -183,10 +193,10 @@ def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return decode_messages(messages, _RECORDS[args.decode]) if args.decode else messages
 
 
-@commands.add(TABLE, argument("--report", "what to show", choices=_REPORTS, default="predictions"), result_options)
+@commands.add(TABLE, _report_choice(_REPORTS), _BY, result_options)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on the stored predictions and how right they were."""
-    return _REPORTS[args.report](read_scored(spark, args.table))
+    return _narrowed(_REPORTS[args.report](read_scored(spark, args.table)), args)
 
 
 @commands.add(argument("table", "keyed table, or its copy arranged by origin"), _lookup_kinds)

@@ -155,3 +155,11 @@ def foreseen_minutes(scored: DataFrame, records: DataFrame) -> DataFrame:
         missed.alias("missed_minutes"),
         F.try_divide(caught, caught + missed).alias("caught_share"),
     )
+
+
+def single_report(stacked: DataFrame, name: str) -> DataFrame:
+    """One of the ``REPORTS`` out of any stacked result, without the dimensions that it does not use."""
+    if "report" not in stacked.columns:
+        raise ValueError("this result is not broken down into reports")
+    unused = {*SEGMENT_COLUMNS, "label"} - set(REPORTS[name])
+    return stacked.where(F.col("report") == name).drop("report", *unused)

@@ -40,6 +40,7 @@ def test_from_exports_to_lookups(spark, tiny_dir, tmp_path, capsys):
     keys = {json.loads(line)["_id"] for line in lines_in(tmp_path / "flights")}
     assert {key[:2] for key in keys} == {"AA", "UA", "DL"}
     assert "avgdelay" in run("explore @flights --report weekday-means")
+    assert {tuple(row) for row in documents("explore @flights --by route")} == {("origin", "dest", "delayed", "n")}
 
     run("train-from-csv @csv @work @model --depths 2 --folds 2")
     assert "countp" in run("train @all @flights @model --depths 2,3")
@@ -58,6 +59,7 @@ def test_from_exports_to_lookups(spark, tiny_dir, tmp_path, capsys):
     diverted = {json.loads(letter["payload"])["_id"] for letter in documents("show dead-letters @jobs/screen")}
     (metrics,) = documents("report @table --report confusion")
     assert metrics["total"] == len(keys - diverted)
+    assert sum(row["countp"] for row in documents("report @table --by hour")) == metrics["total"]
 
     run("monitor confusion @scored @jobs/confusion --catch-up")
     assert sum(row["n_flights"] for row in documents("show confusion @jobs/confusion")) == metrics["total"]
