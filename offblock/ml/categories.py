@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,34 +102,57 @@ class Vocabulary:
         """True if a flight has all nine features and only known categories. Never null."""
         return has_features() & self.knows()
 
+    @property
+    def widths(self) -> dict[str, int]:
+        """The one-hot slots of each feature that has any. Its rarest value goes without one."""
+        return {name: len(known) - 1 for name, known in self.values.items() if len(known) > 1}
+
     def slots(self, numbers: Sequence[str] = NUMBER_FEATURES) -> list[Slot]:
         """The meaning of each position in a feature vector."""
         one_hot = [Slot(name, value) for name, known in self.values.items() for value in known[:-1]]
         return one_hot + [Slot(name) for name in numbers]
 
-    def array(self, numbers: Sequence[str] = NUMBER_FEATURES) -> Column:
-        """A flight's ``slots``: one-hot categories, then the ``numbers``, which may be any SQL.
+    def encode(self, flights: DataFrame, numbers: Sequence[str] = NUMBER_FEATURES) -> DataFrame:
+        """Add the sparse vector ``features``: one-hot categories, then ``numbers``, which may be any SQL.
 
         A feature's rarest value has no slot and is all zeros, as are null and unknown values.
         """
-        parts = []
-        for name, known in self.values.items():
-            if slotted := list(map(sql_literal, known[:-1])):
-                position = f"int(array_position(array({', '.join(slotted)}), string({name})))"
-                zeros = f"array_repeat(0D, {len(slotted) - 1})"
-                parts.append(f"array_insert({zeros}, greatest({position}, 1), if({position} > 0, 1D, 0D))")
-        parts.append(f"array({', '.join(f'double({number})' for number in numbers)})")
-        return F.expr(f"concat({', '.join(parts)})")
+        indexes = {f"_{name}_index": name for name in self.widths}
+        amounts = {f"_number_{position}": number for position, number in enumerate(numbers)}
+        inputs = flights.select(
+            "*",
+            *(
+                F.expr(self.index_sql(name)).alias(column, metadata=nominal(len(self.values[name])))
+                for column, name in indexes.items()
+            ),
+            *(F.expr(number).alias(column) for column, number in amounts.items()),
+        )
+        one_hot = [f"{column}_hot" for column in indexes]
+        if one_hot:
+            inputs = OneHotEncoder(inputCols=list(indexes), outputCols=one_hot).fit(inputs).transform(inputs)
+        assembler = VectorAssembler(inputCols=[*one_hot, *amounts], outputCol="features", handleInvalid="keep")
+        return assembler.transform(inputs).select(*flights.columns, "features")
 
-    def encode(self, flights: DataFrame, numbers: Sequence[str] = NUMBER_FEATURES) -> DataFrame:
-        """Add the ``array`` as the vector ``features``, with its one-hot slots marked for Spark ML."""
-        slots = self.slots(numbers)
-        binary = [{"idx": position} for position, slot in enumerate(slots) if slot.category is not None]
-        attributes = {"num_attrs": len(slots), "attrs": {"binary": binary} if binary else {}}
-        vector = array_to_vector(self.array(numbers))
-        return flights.select("*", vector.alias("features", metadata={"ml_attr": attributes}))
+    def index_sql(self, feature: str) -> str:
+        """The position of a flight's value among the known ones; the last position for any other."""
+        known = self.values[feature]
+        found_at = f"array_position(array({', '.join(map(sql_literal, known))}), string({feature}))"
+        return f"int(pmod(coalesce({found_at}, 0) - 1, {len(known)}))"
+
+
+def nominal(n_values: int) -> dict:
+    """Column metadata that tells Spark ML how many values there are, sparing it a pass to find out."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
 
 
 def feature_arrays(flights: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each flight's ``features`` as a plain array; null if the vocabulary does not cover it."""
-    return flights.select("flight_id", F.when(vocabulary.covers(), vocabulary.array()).alias("features"))
+    """Each flight's ``features`` as a plain array; null if the vocabulary does not cover it.
+
+    The slots are those of ``Vocabulary.encode``, built directly because no vector is wanted.
+    """
+    one_hot = [
+        f"slice(array_insert(array_repeat(0D, {width}), {vocabulary.index_sql(name)} + 1, 1D), 1, {width})"
+        for name, width in vocabulary.widths.items()
+    ]
+    features = F.concat(*map(F.expr, one_hot), F.array(*NUMBER_FEATURES))
+    return flights.select("flight_id", F.when(vocabulary.covers(), features).alias("features"))

@@ -75,7 +75,7 @@ def _fit(estimator: Estimator, examples: DataFrame, response: Callable[[Column],
 
     coefficient = dict(zip(vocabulary.slots(_RAMPS), map(sql_literal, model.coefficients.toArray()), strict=True))
     terms = [sql_literal(model.intercept), *(f"{coefficient[Slot(ramp)]} * {ramp}" for ramp in _RAMPS)]
-    for name, known in vocabulary.values.items():
-        if effects := " ".join(f"WHEN {sql_literal(v)} THEN {coefficient[Slot(name, v)]}" for v in known[:-1]):
-            terms.append(f"CASE string({name}) {effects} ELSE 0 END")
+    for name in vocabulary.widths:
+        effects = (coefficient.get(Slot(name, value), "0D") for value in vocabulary.values[name])
+        terms.append(f"array({', '.join(effects)})[{vocabulary.index_sql(name)}]")
     return response(F.expr(" + ".join(terms)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offblock import defaults
 from offblock.functions.choices import draw
 from offblock.functions.flights import delay_label, has_features
-from offblock.ml.categories import Vocabulary
+from offblock.ml.categories import Vocabulary, nominal
 from offblock.ml.model import DelayModel
 from offblock.ml.sampling import condense, in_sample, log_class_counts, usable, weight_where
 from offblock.ml.tree import MAX_DEPTH, ROOT, Node, Tree
@@ -25,9 +25,6 @@ from offblock.schemas import FLIGHT
 
 log = logging.getLogger(__name__)
 
-# Label metadata that spares Spark ML a pass to count the classes.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -100,7 +97,7 @@ def tune(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Tuned:
 
 def for_fitting(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and materialize weighted examples, because each fit passes over them several times."""
-    return materialize(vocabulary.encode(examples).withMetadata("label", _TWO_CLASSES))
+    return materialize(vocabulary.encode(examples).withMetadata("label", nominal(2)))
 
 
 def fit(examples: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:

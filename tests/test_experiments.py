@@ -76,6 +76,13 @@ def test_probabilities_match_real_frequencies(spark, small_dir):
     assert auc(pairs) >= 0.65
 
 
+def test_the_chance_expression_gives_each_carrier_its_own_rate(spark):
+    rates = {"AA": 0.1, "O'\\": 0.5, "": 0.8}
+    rows = [flight(carrier=code, depdelay=90.0 * (n < 100 * rate)) for code, rate in rates.items() for n in range(100)]
+    predicted = predict_probability(frame(spark, rows, FLIGHT), frame(spark, rows, FLIGHT))
+    assert dict(predicted.select("carrier", "probability").collect()) == pytest.approx(rates, abs=0.03)
+
+
 def test_expected_minutes_beat_the_training_mean(spark, small_dir):
     history = [row for row in read_table(small_dir, "train_flights") if is_complete(row)]
     mean = fmean(row["depdelay"] for row in history if is_known(row["depdelay"]))

@@ -50,8 +50,9 @@ def standard_encoding(flights):
 
 
 def test_vectors_equal_those_of_the_standard_encoding(train, tuned):
-    encoded = standard_encoding(train).transform(usable(train))
-    assert encoded.where(~vector_to_array("features").eqNullSafe(tuned.model.vocabulary.array())).count() == 0
+    standard = standard_encoding(train).transform(usable(train)).withColumnRenamed("features", "standard")
+    both = tuned.model.vocabulary.encode(standard)
+    assert both.where(~vector_to_array("features").eqNullSafe(vector_to_array("standard"))).count() == 0
 
 
 def test_the_sample_keeps_all_delayed_flights_and_a_fair_share_of_the_rest(spark, small_dir, caplog):
