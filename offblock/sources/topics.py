@@ -71,6 +71,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            # Splits offset ranges, so that a topic's few partitions do not limit the number of tasks.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
 
     def create(self) -> None:
