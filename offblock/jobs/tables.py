@@ -35,20 +35,21 @@ def merge_backlog(
 
     Each run adds its unreadable and keyless messages to ``set_aside`` as a new version.
     """
-    stored = scored_table(spark, table).read_with_revision()
-    with cached(screen_scored(read_topics(spark, topics))) as screened:
-        Versions(Location(spark, set_aside)).following().write_parquet(rejected(screened))
-        compared = materialize(compare_with_stored(accepted(screened), stored))
-    scored_table(spark, target or table).replace(_with_rows_replaced(stored, compared.where("is_newer")))
+    with scored_table(spark, target or table).rewriting() as write:
+        stored = scored_table(spark, table).read_with_revision()
+        with cached(screen_scored(read_topics(spark, topics))) as screened:
+            Versions(Location(spark, set_aside)).following().write_parquet(rejected(screened))
+            compared = materialize(compare_with_stored(accepted(screened), stored))
+        write(_with_rows_replaced(stored, compared.where("is_newer")))
     return merge_report(compared)
 
 
 def fill_labels(spark: SparkSession, table: str, archive: str, target: str | None = None) -> DataFrame:
     """Fill in the labels of flights stored before departure, and return those flights."""
-    stored = scored_table(spark, table).read_with_revision()
-    found = materialize(find_labels(stored, read_ontime(spark, archive)))
-    labelled = stored.where(F.col("label").isNotNull())
-    scored_table(spark, target or table).replace(labelled.unionByName(found.select(*stored.columns)))
+    with scored_table(spark, target or table).rewriting() as write:
+        stored = scored_table(spark, table).read_with_revision()
+        found = materialize(find_labels(stored, read_ontime(spark, archive)))
+        write(stored.where(F.col("label").isNotNull()).unionByName(found.select(*stored.columns)))
     return found.select("flight_id", "depdelay", "label", "pred_dtree")
 
 

@@ -7,12 +7,14 @@ idempotent: arrival order, batch sizes and replays cannot change the table.
     <table>/v00000001/rows/               one row per key
     <table>/v00000001/changes/<name>/     upserts since then
 
-Compaction starts a new version. One job may write at a time; readers are never disturbed.
+Compaction starts a new version, and readers are never disturbed. One job should write at a time:
+there is no lock, though a rewrite that finds itself overtaken gives up instead of losing upserts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,17 +48,30 @@ class KeyedTable:
     def create(self, seed: DataFrame | None = None) -> None:
         """Create the table unless it exists, empty or as a copy of ``seed``, whose keys are unique."""
         if not self._versions.numbers():
-            self.replace(seed)
+            with self.rewriting() as write:
+                write(seed)
 
-    def replace(self, rows: DataFrame | None) -> None:
-        """Make ``rows``, whose keys are unique, the whole table. A failure leaves it as it was."""
-        if not self._versions.numbers() and not self.location.is_empty():
+    @contextmanager
+    def rewriting(self) -> Iterator[Callable[[DataFrame | None], None]]:
+        """Yield a function to call once with the table's new content, whose keys are unique.
+
+        It takes effect when the block ends. A failure leaves the table as it was.
+        """
+        before = self._history()
+        if not before and not self.location.is_empty():
             raise ValueError(f"{self.location.path} holds other data; name a new folder for the keyed table")
         with self._versions.following().staged() as version:
-            if rows is None:
-                (version / "rows").make_folder()
-            else:
-                self._arranged(rows).write.parquet((version / "rows").path)
+            settled = version / "rows"
+
+            def write(rows: DataFrame | None) -> None:
+                if rows is None:
+                    settled.make_folder()
+                else:
+                    self._arranged(rows).write.parquet(settled.path)
+
+            yield write
+            if self._history() != before:
+                raise RuntimeError(f"another job changed {self.location.path} meanwhile; stop it and try again")
 
     def upsert(self, rows: DataFrame, name: str) -> None:
         """Insert or replace whole rows, unless the stored ones are newer. ``name`` tells replays."""
@@ -67,7 +82,8 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Settle all changes, after which a read is a plain Parquet scan."""
-        self.replace(self.read_with_revision())
+        with self.rewriting() as write:
+            write(self.read_with_revision())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -75,7 +91,7 @@ class KeyedTable:
 
     def read_with_revision(self) -> DataFrame:
         """As ``read``, plus the revision columns, which are null for rows of the seed."""
-        settled, changes = self._settled(), self._changes()
+        settled, changes = self._current_parts()
         if changes is None:
             return settled.read_parquet(self._stored)
         if settled.is_empty():
@@ -91,14 +107,16 @@ class KeyedTable:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows.where(within).join(keys, list(self.key), "left_semi")
 
-        rows, changes = wanted(self._settled().read_parquet(self._stored)), self._changes()
+        settled, changes = self._current_parts()
+        rows = wanted(settled.read_parquet(self._stored))
         return rows if changes is None else self._merge(rows, wanted(changes))
 
     def superseded(self) -> list[str]:
         """Paths that new readers no longer need, for the owner's retention job."""
-        versions = [self._versions[number] for number in self._versions.numbers()[:-1]]
-        in_use = self._settled().path
-        return [version.path for version in versions if (version / "rows").path != in_use]
+        numbers = self._versions.numbers()
+        in_use = self._settled(numbers).path
+        earlier = (self._versions[number] for number in numbers[:-1])
+        return [version.path for version in earlier if (version / "rows").path != in_use]
 
     @property
     def _versions(self) -> Versions:
@@ -108,27 +126,32 @@ class KeyedTable:
     def _stored(self) -> StructType:
         return StructType([*self.schema, *self.revision])
 
-    def _settled(self) -> Location:
-        """The newest ``rows`` folder, or the location itself for a plain Parquet table."""
-        newest_first = (self._versions[number] / "rows" for number in reversed(self._versions.numbers()))
+    def _settled(self, numbers: Sequence[int]) -> Location:
+        """The newest ``rows`` folder of these versions, or the location itself for a plain table."""
+        newest_first = (self._versions[number] / "rows" for number in reversed(numbers))
         return next((rows for rows in newest_first if rows.exists()), self.location)
 
-    def _changes(self) -> DataFrame | None:
-        if not self._versions.numbers():
-            return None
-        changes = self._versions.current() / "changes"
-        return None if changes.is_empty() else changes.read_batches(self._stored)
+    def _current_parts(self) -> tuple[Location, DataFrame | None]:
+        """The settled rows and any changes to them, from one listing so that they belong together."""
+        numbers = self._versions.numbers()
+        if not numbers:
+            return self.location, None
+        changes = self._versions[numbers[-1]] / "changes"
+        return self._settled(numbers), None if changes.is_empty() else changes.read_batches(self._stored)
+
+    def _history(self) -> set[int | str]:
+        """The versions and pending upserts, which every write alters."""
+        numbers = self._versions.numbers()
+        return {*numbers, *(self._versions[numbers[-1]] / "changes").children()} if numbers else set()
 
     def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
         """A settled row wins a tie, so that a replay cannot undo a repair such as a filled-in label."""
-        both = settled.withColumn("_settled", F.lit(True)).unionByName(
-            changes.withColumn("_settled", F.lit(False))
-        )
+        both = settled.withColumn("_settled", F.lit(True)).unionByName(changes.withColumn("_settled", F.lit(False)))
         return latest_per_key(both, self.key, [*self.revision.names, "_settled"]).drop("_settled")
 
     def _compact_cheaply(self, changes: Location) -> None:
         """Fold the pending upserts into one, and leave the settled rows alone while they dwarf it."""
-        if changes.size_bytes() >= REWRITE_SHARE * self._settled().size_bytes():
+        if changes.size_bytes() >= REWRITE_SHARE * self._settled(self._versions.numbers()).size_bytes():
             self.compact()
             return
         folded = latest_per_key(changes.read_batches(self._stored), self.key, self.revision.names)

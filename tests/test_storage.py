@@ -12,7 +12,7 @@ from offblock.sources import keyed_table
 from offblock.sources.catalog import table, table_path
 from offblock.sources.keyed_table import scored_table
 from offblock.sources.origin_layout import read_by_origin, write_by_origin
-from offblock.sources.storage import Location
+from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.building import NOON, dicts, frame, message, scored
 from tests.comparing import assert_same_rows, plan_of
@@ -86,18 +86,39 @@ def test_a_few_keys_are_picked_out_before_the_merge(spark, stored):
 
 def test_a_replay_does_not_undo_a_repair(spark, stored):
     stored.upsert(changes(spark, ("b", 5, "zz")), "first")
-    stored.replace(stored.read_with_revision().withColumn("carrier", F.lit("repaired")))
+    with stored.rewriting() as write:
+        write(stored.read_with_revision().withColumn("carrier", F.lit("repaired")))
     stored.upsert(changes(spark, ("b", 5, "zz")), "first")
     assert carriers(stored) == [("a", "repaired"), ("b", "repaired")]
 
 
 def test_a_failed_replacement_leaves_the_table_readable(stored):
-    with pytest.raises(PySparkException):
-        stored.replace(stored.read().withColumn("carrier", F.raise_error(F.col("flight_id")).cast("string")))
+    with pytest.raises(PySparkException), stored.rewriting() as write:
+        write(stored.read().withColumn("carrier", F.raise_error(F.col("flight_id")).cast("string")))
     stored.create(stored.read().limit(0))
     assert carriers(stored) == [("a", "seed"), ("b", "seed")]
 
 
+def test_a_rewrite_gives_way_to_an_upsert_that_overtakes_it(spark, stored):
+    with pytest.raises(RuntimeError, match="another job"), stored.rewriting() as write:
+        write(stored.read())
+        stored.upsert(changes(spark, ("b", 5, "new")), "meanwhile")
+    assert carriers(stored) == [("a", "seed"), ("b", "new")]
+
+
+def test_a_compaction_in_the_middle_of_a_read_hides_nothing(spark, stored, monkeypatch):
+    stored.upsert(changes(spark, ("b", 5, "new")), "first")
+
+    def list_then_compact(versions):
+        monkeypatch.undo()
+        numbers = versions.numbers()
+        stored.compact()
+        return numbers
+
+    monkeypatch.setattr(Versions, "numbers", list_then_compact)
+    assert carriers(stored) == [("a", "seed"), ("b", "new")]
+
+
 def test_a_plain_parquet_table_is_never_changed(spark, awkward_dir):
     plain = scored_table(spark, table_path(awkward_dir, "scored_flights"))
     with pytest.raises(ValueError, match="holds other data"):
