@@ -1,3 +1,5 @@
+"""Runs the command line, for ``python -m offblock`` and ``spark-submit``."""
+
 from offblock.cli import main
 
 if __name__ == "__main__":

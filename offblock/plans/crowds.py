@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A group of up to this many rows is never worth splitting.
@@ -54,3 +54,8 @@ def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
     ordinary, crowded = Crowds.of(rows, [key]).separate(rows)
     alike = ordinary.withColumn("_alike", F.count("*").over(Window.partitionBy(F.xxhash64(key))))
     return alike.where("_alike > 1").drop("_alike").union(crowded)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a crowded key is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
-from offblock.plans.crowds import Crowds
+from offblock.plans.crowds import Crowds, shuffle_tasks
 from offblock.plans.small_tables import literal_table
 
 # Largest table that is sent to every executor.
@@ -100,6 +100,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
         ],
         "_bucket bigint, _left_lanes bigint, _right_lanes bigint",
     )
+    cell = ["_left_lane", "_right_lane"]
 
     def on_grid(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -110,9 +111,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
                 F.pmod(F.xxhash64(row_id), F.col(f"_{own}_lanes")).alias(f"_{own}_lane"),
                 F.explode(F.sequence(F.lit(0), F.col(f"_{other}_lanes") - 1)).alias(f"_{other}_lane"),
             )
+            # A cell has few rows but many pairs. Left to itself, Spark would pack cells by their bytes.
+            .repartition(shuffle_tasks(spark), *keys, *cell)
         )
 
-    cell = ["_left_lane", "_right_lane"]
     return (
         on_grid(left, left_id, "left", "right")
         .join(on_grid(right, right_id, "right", "left"), [*keys, *cell])

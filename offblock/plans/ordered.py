@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.plans.checkpoints import materialize
-from offblock.plans.crowds import Crowds
+from offblock.plans.crowds import Crowds, shuffle_tasks
 from offblock.plans.joins import Measured
 
 _PIECE = "_piece"
@@ -41,8 +41,7 @@ class OrderedGroups:
         if merge:
             to_cut = to_cut.groupBy(*keys, *order).agg(*(value.alias(name) for name, value in merge.items()))
         if crowds:
-            n_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            ranged = to_cut.repartitionByRange(n_pieces, *keys, *order)
+            ranged = to_cut.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
             # Range bounds differ from one evaluation to the next, so the pieces must be pinned.
             pieces = materialize(ranged.withColumn(_PIECE, F.spark_partition_id()))
             whole = whole.withColumn(_PIECE, F.lit(_UNCUT)).unionByName(pieces)

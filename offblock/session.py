@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster has no opinion. RocksDB keeps streaming state on disk, which
@@ -20,7 +19,7 @@ def build_session(app_name: str = "offblock", settings: Mapping[str, str] | None
     """Get or create a session. Master and resources come from ``spark-submit`` or ``settings``."""
     settings = dict(settings or {})
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
+    configured = spark.sparkContext.getConf()
     for name, value in _PREFERRED.items():
         if name not in settings and not configured.contains(name):
             spark.conf.set(name, value)

@@ -74,7 +74,7 @@ class KeyedTable:
                 raise RuntimeError(f"another job changed {self.location.path} meanwhile; stop it and try again")
 
     def upsert(self, rows: DataFrame, name: str) -> None:
-        """Insert or replace whole rows, unless the stored ones are newer. ``name`` tells replays."""
+        """Insert or replace whole rows, unless the stored ones are newer. A replay reuses its ``name``."""
         changes = self._versions.current() / "changes"
         (changes / name).write_parquet_once(self._arranged(rows))
         if len(changes.children()) >= MAX_PENDING_UPSERTS:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offblock.plans import crowds, joins
 from offblock.plans.checkpoints import shared_folder
-from offblock.plans.crowds import Crowds
+from offblock.plans.crowds import Crowds, shuffle_tasks
 from offblock.plans.joins import Measured, lookup_join, salted_join
 from offblock.plans.ordered import OrderedGroups
 from tests.comparing import assert_same_rows, plan_of
@@ -75,7 +75,8 @@ def test_a_salted_join_finds_every_pair_once(skewed, tight_limits):
     left = skewed.where("id < 150").selectExpr("key", "id AS left_id")
     right = skewed.where("id BETWEEN 100 AND 300 AND (key != 1 OR id < 110)").selectExpr("key", "id AS right_id")
     joined = salted_join(left, right, ["key"], "left_id", "right_id")
-    assert "_left_lane" in plan_of(joined)
+    tasks = {row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0}
+    assert len(tasks) == shuffle_tasks(joined.sparkSession)
     assert_same_rows(joined, left.join(right, "key"))
 
 
