@@ -1,5 +1,6 @@
 """Declaring commands, and the arguments that several of them share."""
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -56,8 +57,11 @@ def deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         Location(result.sparkSession, args.save).write_parquet(result)
     elif args.json:
-        for (document,) in result.select(encode_json(result.schema)).take(args.rows):
+        documents = result.select(encode_json(result.schema)).take(args.rows + 1)
+        for (document,) in documents[: args.rows]:
             print(document)
+        if len(documents) > args.rows:
+            print(f"only showing the first {args.rows} rows; raise --rows or use --save", file=sys.stderr)
     else:
         result.show(args.rows, truncate=False)
 

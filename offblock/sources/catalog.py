@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock import schemas
 from offblock.sources.keyed_table import read_scored
+from offblock.sources.storage import Location
 from offblock.sources.topics import open_topic
 
 TABLES = {
@@ -30,4 +31,4 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return read_scored(spark, path)
     if schema is schemas.MESSAGE:
         return open_topic(spark, path).read()
-    return spark.read.schema(schema).parquet(path)
+    return Location(spark, path).read_parquet(schema)

@@ -1,53 +1,54 @@
 """Reading and writing files of lines and records.
 
 Wherever text files are expected, a Parquet table of the same content is accepted too: a table of
-lines for raw text, a table of typed columns for records.
+lines for raw text, a table of typed columns for records. An input is a file, a glob or a folder with
+all its subfolders.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.schemas import FLIGHT, JSON_NAMES, LINE, ONTIME
+from offblock.schemas import FLIGHT, JSON_NAMES, LINE, ONTIME, record
 from offblock.sources.csv_records import csv_records
+from offblock.sources.formats import PARQUET, open_input
 from offblock.sources.json_records import decode_json, json_schema
 from offblock.sources.storage import Location
 
-
-def is_parquet(location: Location) -> bool:
-    """Whether the location, or else the first file below it, is named ``*.parquet``."""
-    if location.path.endswith(".parquet"):
-        return True
-    child = location.first_child()
-    return child is not None and is_parquet(child)
+log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their ``file_name`` and a ``line_id`` that is unique and rises through a file."""
-    location = Location(spark, path)
-    if is_parquet(location):
-        return location.read_parquet(LINE)
-    return _text_below(location).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    location, found = open_input(spark, path)
+    return location.read_parquet(LINE) if found == PARQUET else _lines_below(location)
 
 
 def read_ontime(spark: SparkSession, path: str) -> DataFrame:
     """Typed on-time records, none dropped, from CSV exports or an archive table."""
-    location = Location(spark, path)
-    if is_parquet(location):
+    location, found = open_input(spark, path)
+    if found == PARQUET:
         return location.read_parquet(ONTIME)
-    return csv_records(read_lines(spark, path)).select(*ONTIME.names)
+    return csv_records(_lines_below(location)).select(*ONTIME.names)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Records of a fixed schema from JSON lines, of which unreadable ones are skipped, or a table."""
-    location = Location(spark, path)
-    if is_parquet(location):
+    """Records of a fixed schema from a table or from JSON lines.
+
+    Unreadable lines are skipped, and a first pass logs how many. If all are, ``ValueError`` is raised.
+    """
+    location, found = open_input(spark, path)
+    if found == PARQUET:
         return location.read_parquet(schema)
-    return decode_json(_text_below(location), "value", schema).where("readable").select(*schema.names)
+    lines = _text_below(location).where(F.trim("value") != "")
+    n_lines, n_readable = decode_json(lines, "value", record()).agg(F.count("*"), F.count_if("readable")).first()
+    if n_lines and not n_readable:
+        raise ValueError(f"none of the {n_lines} lines of {path} is a JSON object")
+    if n_readable < n_lines:
+        log.warning("skipping %d unreadable lines of the %d in %s", n_lines - n_readable, n_lines, path)
+    return decode_json(lines, "value", schema).where("readable").select(*schema.names)
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
@@ -81,5 +82,13 @@ def write_lines_apart(rows: DataFrame, line: Column, keep: Column, path: str, se
         wanted.move_to(kept)
 
 
+def _lines_below(location: Location) -> DataFrame:
+    return _text_below(location).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _text_below(location: Location) -> DataFrame:
     return location.spark.read.text(location.path, recursiveFileLookup=True)

@@ -11,13 +11,17 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _VERSION_NAME = re.compile(r"v(\d{8})")
+_PARTITION_FOLDERS = re.compile(r"(?:/[^/=]+=[^/]*)+$")
+_GLOB = re.compile(r"[*?\[{]")
 
 
 class Location:
@@ -39,6 +43,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._handle)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
@@ -46,10 +53,13 @@ class Location:
         """Names in the folder, without the hidden ones that Spark's readers also skip."""
         if not self._files.isDirectory(self._handle):
             return []
-        # Joining the listing in the JVM takes one call, where walking it takes several per entry.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return list(filter(_is_visible, (path.rpartition("/")[2] for path in listing.split("\0"))))
+        return list(filter(_is_visible, (path.rpartition("/")[2] for path in self._strings(paths))))
+
+    def files_below(self) -> list[str]:
+        """The paths of the visible files here and in all subfolders. The location may be a glob."""
+        listed = self.spark.read.text(self.path, recursiveFileLookup=True)
+        return list(map(unquote, self._strings(listed._jdf.inputFiles())))
 
     def first_child(self) -> Location | None:
         """Any one of the ``children``, found without listing them all."""
@@ -62,7 +72,7 @@ class Location:
 
     def is_empty(self) -> bool:
         """True unless this is a file or a folder with children."""
-        return not self._files.isFile(self._handle) and self.first_child() is None
+        return not self.is_file() and self.first_child() is None
 
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._handle).getLength()
@@ -71,14 +81,34 @@ class Location:
         with closing(self._files.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, n_bytes: int) -> bytes:
+        with closing(self._files.open(self._handle)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def write_text(self, text: str) -> None:
         """Write a new small file, such as a model description."""
         with closing(self._files.create(self._handle, False)) as stream:
             stream.write(text.encode())
 
     def read_parquet(self, schema: StructType) -> DataFrame:
-        """The Parquet table here, which may be partitioned."""
-        return self.spark.read.schema(schema).parquet(self.path)
+        """All Parquet files below this path or glob. Folders named ``column=value`` supply that column.
+
+        A mix of such folders and plain ones raises ``ValueError``, where Spark would skip some files.
+        """
+
+        def names_a_column(folder: str) -> bool:
+            return any(f"/{name}=" in folder.lower() for name in schema.names)
+
+        folders = set() if self.is_file() else {path.rpartition("/")[0] for path in self.files_below()}
+        if not any(map(names_a_column, folders)):
+            return self.read_batches(schema)
+        base, *other_bases = {_PARTITION_FOLDERS.sub("", folder) for folder in folders}
+        if other_bases or base in folders or names_a_column(base):
+            raise ValueError(f"{self.path} mixes partition folders with other files or folders")
+        reader = self.spark.read.schema(schema)
+        if _PARTITION_FOLDERS.search(self.path) or _GLOB.search(self.path):
+            reader = reader.option("basePath", base)
+        return reader.parquet(self.path).select(*schema.names)
 
     def read_batches(self, schema: StructType) -> DataFrame:
         """The Parquet files here and in all subfolders, such as one for each batch of a stream."""
@@ -131,6 +161,10 @@ class Location:
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 
+    def _strings(self, array: JavaArray) -> list[str]:
+        """Joining an array in the JVM takes one call, where walking it takes several per entry."""
+        return list(filter(None, self._java("scala.Predef").genericWrapArray(array).mkString("\0").split("\0")))
+
     def _require_free(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.operators.cleaning import DEFAULT_SCOPE, Scope, to_flights
 from offblock.schemas import FLIGHT, LINE, LONG, TEXT, TIMESTAMP, record
 from offblock.sources.csv_records import csv_records
-from offblock.sources.files import is_parquet
+from offblock.sources.formats import PARQUET, open_input
 from offblock.sources.keyed_table import KeyedTable
 from offblock.sources.storage import Location
 from offblock.streaming.runner import LIVE, MicroBatch, Pace, start
@@ -28,7 +28,7 @@ def start_ingesting(
     """Watch ``exports`` for new files and upsert their complete flights within ``scope``."""
     flights = flight_table(spark, table)
     flights.create()
-    lines = _new_lines(Location(spark, exports), pace)
+    lines = _new_lines(*open_input(spark, exports), pace)
     order = [name for name in _LINE_ORDER.names if name in lines.columns]
 
     def store(batch: MicroBatch) -> None:
@@ -41,9 +41,9 @@ def start_ingesting(
     return start(to_flights(csv_records(lines), scope, carry=order), folder, pace, store)
 
 
-def _new_lines(exports: Location, pace: Pace) -> DataFrame:
+def _new_lines(exports: Location, found: str, pace: Pace) -> DataFrame:
     reader = exports.watcher(pace.limit.files)
-    if is_parquet(exports):
+    if found == PARQUET:
         return reader.schema(LINE).parquet(exports.path)
     return reader.text(exports.path).selectExpr(
         "_metadata.file_modification_time AS file_time",
