@@ -7,6 +7,7 @@ from offblock.defaults import DELAY_MINUTES
 from offblock.functions.flights import is_known_delay
 from offblock.functions.numbers import finite_at_least, is_finite
 from offblock.plans.checkpoints import materialize
+from offblock.plans.crowds import shuffle_tasks
 from offblock.plans.joins import Measured, lookup_join, salted_join
 
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -85,16 +86,22 @@ def quickest_chains(records: DataFrame) -> DataFrame:
     return best.drop("improved")
 
 
-def _extend(best: DataFrame, onward: Measured) -> DataFrame:
-    """``best`` after adding one more route to each chain that has just improved."""
-    frontier = best.where("improved").withColumnRenamed("dest", "via")
+def _longer_chains(frontier: DataFrame, onward: Measured) -> DataFrame:
+    """Each chain of the frontier with each route that leaves from its end."""
+    ends = frontier.withColumnRenamed("dest", "via")
     if onward.is_small:
-        chains = frontier.join(onward.join_side(), "via")
+        # The few rows that reach a hub fan out to all its routes, so they are spread whatever their bytes.
+        chains = ends.repartition(shuffle_tasks(ends.sparkSession), "origin").join(onward.join_side(), "via")
     else:
-        chains = salted_join(frontier, onward.rows, ["via"], "origin", "dest")
-    longer = chains.where("origin != dest").selectExpr(
+        chains = salted_join(ends, onward.rows, ["via"], "origin", "dest")
+    return chains.where("origin != dest").selectExpr(
         "origin", "dest", "minutes + cost AS minutes", "fewest_legs + 1 AS fewest_legs"
     )
+
+
+def _extend(best: DataFrame, onward: Measured) -> DataFrame:
+    """``best`` after adding one more route to each chain that has just improved."""
+    longer = _longer_chains(best.where("improved"), onward)
     candidates = best.withColumn("known", F.col("minutes")).unionByName(longer, allowMissingColumns=True)
     return candidates.groupBy("origin", "dest").agg(
         *(F.min(name).alias(name) for name in ("minutes", "fewest_legs", "direct_minutes")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,10 +30,15 @@ class Crowds:
     sizes: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Crowds:
-        """Count the ``keys`` of ``rows`` in one pass. ``limit`` defaults to ``GROUP_ROWS``."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-        large = dict(rows.groupBy(bucket).count().where(F.col("count") > (limit or GROUP_ROWS)).collect())
+    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, at_most: float = math.inf) -> Crowds:
+        """Count the ``keys`` of ``rows`` in one pass, unless they are ``at_most`` the limit in all.
+
+        ``limit`` defaults to ``GROUP_ROWS``.
+        """
+        bucket, limit = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)), limit or GROUP_ROWS
+        if at_most <= limit:
+            return cls(bucket, {})
+        large = dict(rows.groupBy(bucket).count().where(F.col("count") > limit).collect())
         average = sum(large.values()) / BUCKETS
         return cls(bucket, {number: size for number, size in large.items() if size > _TIMES_AVERAGE * average})
 

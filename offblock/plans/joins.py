@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -11,9 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from offblock.plans.checkpoints import materialize
-from offblock.plans.concurrent import map_concurrently
 from offblock.plans.crowds import Crowds, shuffle_tasks
-from offblock.plans.small_tables import literal_table
 
 # Largest table that is sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -86,25 +83,23 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
 
     Each side of such a key is dealt into lanes by its id column and repeated across the other
     side's lanes, so every pair meets exactly once. Ordinary keys have one lane and no copies.
+    Keys are counted one by one, since pairs grow as the square of a key's rows whatever the others hold.
     """
-    spark = left.sparkSession
-    sides = map_concurrently(spark, lambda rows: Crowds.of(rows, keys, LANE_ROWS), [left, right])
-    if not any(sides):
-        return left.join(right, list(keys))
-    # One row per crowded bucket, and the number of buckets is fixed.
-    grids = literal_table(
-        spark,
-        [
-            (bucket, *(math.ceil(side.sizes.get(bucket, 1) / LANE_ROWS) for side in sides))
-            for bucket in {bucket for side in sides for bucket in side.sizes}
-        ],
-        "_bucket bigint, _left_lanes bigint, _right_lanes bigint",
+    spark, keys = left.sparkSession, list(keys)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    lanes = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_left") / LANE_ROWS).alias("_left_lanes"),
+        F.ceil(F.count_if(~F.col("_is_left")) / LANE_ROWS).alias("_right_lanes"),
     )
+    busy = lanes.where("greatest(_left_lanes, _right_lanes) > 1")
+    if busy.isEmpty():
+        return left.join(right, keys)
+    grids = Measured.of(busy.replace(0, 1, ["_left_lanes", "_right_lanes"]))
     cell = ["_left_lane", "_right_lane"]
 
     def on_grid(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(grids), sides[0].bucket == F.col("_bucket"), "left")
+            lookup_join(rows, grids, keys)
             .fillna(1, ["_left_lanes", "_right_lanes"])
             .select(
                 *rows.columns,

@@ -8,6 +8,7 @@ the ordinary window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -31,12 +32,15 @@ class OrderedGroups:
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merge: Column) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: float = math.inf, **merge: Column
+    ) -> OrderedGroups:
         """Count the groups and cut the crowded ones. Materialize ``rows`` first if they are costly.
 
         If ``order`` has ties, give an aggregate for each remaining column to ``merge`` them with.
+        If the rows are known to be ``at_most`` a few, they are not counted.
         """
-        crowds = Crowds.of(rows, keys)
+        crowds = Crowds.of(rows, keys, at_most=at_most)
         whole, to_cut = crowds.separate(rows)
         if merge:
             to_cut = to_cut.groupBy(*keys, *order).agg(*(value.alias(name) for name, value in merge.items()))

@@ -1,11 +1,13 @@
 """The skew-safe plan shapes give what the plain ones give, and spread a hot key over tasks."""
 
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from offblock.operators.network import _longer_chains
 from offblock.plans import crowds, joins
 from offblock.plans.checkpoints import shared_folder
 from offblock.plans.crowds import Crowds, shuffle_tasks
@@ -80,6 +82,24 @@ def test_a_salted_join_finds_every_pair_once(skewed, tight_limits):
     assert_same_rows(joined, left.join(right, "key"))
 
 
+def test_a_busy_key_is_split_even_if_every_bucket_is_fuller(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BUCKETS", 4)
+    monkeypatch.setattr(joins, "LANE_ROWS", 10)
+    left, right = (spark.range(ROWS).selectExpr("greatest(id, 59) AS key", f"id AS {name}") for name in "ab")
+    pairs = salted_join(left, right, ["key"], "a", "b").withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in pairs if row.key == 59)
+    assert len({(row.a, row.b) for row in pairs}) == len(pairs) == 60 * 60 + ROWS - 60
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_the_chains_through_a_hub_are_built_by_many_tasks(spark):
+    spokes = spark.range(200, numPartitions=1)
+    inbound = spokes.selectExpr("string(id) AS origin", "'hub' AS dest", "1D AS minutes", "1 AS fewest_legs")
+    outbound = Measured.of(spokes.selectExpr("'hub' AS via", "string(id) AS dest", "1D AS cost"))
+    per_task = dict(_longer_chains(inbound, outbound).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 200 * 199 and len(per_task) == shuffle_tasks(spark)
+
+
 def session_on(master: str, setting: str | None) -> Mock:
     """A stand-in for a session whose context has no checkpoint folder yet."""
     session = Mock(**{"sparkContext.master": master, "conf.get.return_value": setting})
