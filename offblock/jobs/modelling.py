@@ -6,18 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.defaults import ON_TIME_PERCENT, SEED
-from offblock.functions.flights import departure_hour
+from offblock.defaults import FEATURES, ON_TIME_PERCENT, SEED
+from offblock.functions.flights import departure_hour, lacks_key
 from offblock.jobs.cleaning import counted_funnel
-from offblock.ml.model import ModelStore
+from offblock.ml.model import ModelStore, load_model
+from offblock.ml.portable import to_pipeline
 from offblock.ml.sampling import in_sample, labelled, log_class_counts
 from offblock.ml.training import DEFAULT_SETTINGS, Settings, tune
 from offblock.operators.cleaning import DEFAULT_SCOPE, SHORT_NAMES, Scope, to_flights
+from offblock.operators.messages import decode_messages
 from offblock.operators.prediction_reports import confusion_metrics, prediction_counts, tally
-from offblock.plans.checkpoints import materialize
+from offblock.plans.checkpoints import cached, materialize
+from offblock.plans.grouping import latest_per_key
+from offblock.schemas import FLIGHT, MESSAGE_ORDER
 from offblock.sources.csv_records import csv_records
 from offblock.sources.files import json_writer, read_flights, read_lines, read_ontime
 from offblock.sources.storage import Location, Versions
+from offblock.sources.topics import read_topics
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +61,9 @@ def train_model(
     test_flights = read_flights(spark, test)
     tuned = tune(read_flights(spark, train), settings)
     scored = tuned.model.score(test_flights)
-    tallies = materialize(tally(scored))
-    log.info("on the test flights: %s", confusion_metrics(judged(tallies)).first().asDict())
-    ModelStore(spark, model).save(tuned.model, test_predictions=prediction_counts(tallies))
+    with cached(tally(scored)) as tallies:
+        log.info("on the test flights: %s", confusion_metrics(judged(tallies)).first().asDict())
+        ModelStore(spark, model).save(tuned.model, test_predictions=prediction_counts(tallies))
     return scored
 
 
@@ -110,3 +115,43 @@ def score_archive(spark: SparkSession, model: str, archive: str, output: str) ->
     table.write_parquet(predictions)
     log.info("scored %s: %s", archive, counts.get)
     return table.read_parquet(predictions.schema)
+
+
+def promote_if_better(
+    spark: SparkSession, train: str, topics: str, serving: str, output: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train a candidate, judge it against the ``serving`` model on the outcomes in ``topics``, and keep the better.
+
+    The winner becomes the current model of ``output``, with the report ``contest``; a tie goes to the
+    serving model. The candidate is saved under ``<output>/candidates`` in any case. Returns each
+    flight's newest outcome, if the candidate can score it, with both predictions and ``promoted``.
+    """
+    incumbent, candidate = load_model(spark, serving), tune(read_flights(spark, train), settings).model
+    if not candidate.vocabulary.lacks_a_feature():
+        ModelStore(spark, f"{output}/candidates").save(candidate)
+
+    reported = labelled(decode_messages(read_topics(spark, topics), FLIGHT).where(~lacks_key()))
+    order = MESSAGE_ORDER.names
+    outcomes = latest_per_key(reported.select("flight_id", "label", *FEATURES, *order), ["flight_id"], order)
+    for name, model in {"serving": incumbent, "candidate": candidate}.items():
+        outcomes = model.predict(outcomes).withColumnRenamed("pred_dtree", f"{name}_pred").drop("unseen")
+    scorable = outcomes.dropna(subset="candidate_pred")
+    both = materialize(scorable.select("flight_id", "label", "serving_pred", "candidate_pred"))
+
+    def metrics(name: str) -> DataFrame:
+        return confusion_metrics(both.withColumnRenamed(f"{name}_pred", "pred_dtree")).withColumn("model", F.lit(name))
+
+    with cached(metrics("serving").union(metrics("candidate"))) as contest:
+        results = {row.model: row.asDict() for row in contest.collect()}
+        promoted = results["candidate"]["correct"] > results["serving"]["correct"]
+        log.info("the candidate is %s: %s", "promoted" if promoted else "not promoted", results)
+        ModelStore(spark, output).save(candidate if promoted else incumbent, contest=contest)
+    return both.withColumn("promoted", F.lit(promoted))
+
+
+def export_model(spark: SparkSession, model: str, output: str) -> str:
+    """Save a model as a Spark ML ``PipelineModel``, in a new version under ``output``, and return its path."""
+    version = Versions(Location(spark, output)).following()
+    with version.staged() as staging:
+        to_pipeline(spark, load_model(spark, model)).write().session(spark).save(staging.path)
+    return version.path

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
@@ -18,9 +19,6 @@ from offblock.plans.joins import Measured, lookup_join
 from offblock.plans.ordered import OrderedGroups
 from offblock.schemas import FLIGHT
 
-# A vocabulary travels with every task, and each value widens every vector by one slot.
-MAX_VOCABULARY = 100_000
-
 
 def category_counts(
     flights: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, weight: str | None = None
@@ -28,13 +26,7 @@ def category_counts(
     """Per ``feature`` and non-null ``category``, as text, the rows or their total weight as ``n``."""
     n = F.count("*") if weight is None else F.sum(weight)
     combinations = flights.groupBy(*features).agg(n.alias("n"))
-    cells = ", ".join(f"'{name}', string({name})" for name in features)
-    return (
-        combinations.selectExpr(f"stack({len(features)}, {cells}) AS (feature, category)", "n")
-        .where("category IS NOT NULL")
-        .groupBy("feature", "category")
-        .agg(F.sum("n").alias("n"))
-    )
+    return _category_values(combinations, features, "n").groupBy("feature", "category").agg(F.sum("n").alias("n"))
 
 
 def category_indexes(flights: DataFrame) -> DataFrame:
@@ -54,16 +46,27 @@ def unseen_values(training: DataFrame, sources: Mapping[str, DataFrame]) -> Data
     )
 
 
-def flag_unseen(flights: DataFrame, known: Measured) -> DataFrame:
-    """Add ``unseen``: whether any category is null or not among the ``category_counts`` in ``known``."""
-    flags = {name: f"_known_{name}" for name in CATEGORY_FEATURES}
-    marked = flights
-    for name, flag in flags.items():
-        value = F.col("category").try_cast(FLIGHT[name].dataType).alias(name)
-        values = known.rows.where(F.col("feature") == name).select(value, F.lit(True).alias(flag))
-        marked = lookup_join(marked, known.bounding(values), [name])
-    unseen = F.expr(" OR ".join(f"{flag} IS NULL" for flag in flags.values()))
-    return marked.select(*flights.columns, unseen.alias("unseen"))
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``category_counts`` of the training flights. They stay a table, however many codes there are."""
+
+    counts: Measured
+
+    @classmethod
+    def learn(cls, flights: DataFrame, weight: str | None = None) -> Vocabulary:
+        return cls(Measured.of(category_counts(flights, weight=weight)))
+
+    def flag_unseen(self, flights: DataFrame) -> DataFrame:
+        """Add ``unseen``: whether any of a flight's categories is null or unknown."""
+        unseen = F.expr(" OR ".join(f"_{name}_n IS NULL" for name in CATEGORY_FEATURES))
+        return look_up_categories(flights, self.counts, "n").select(*flights.columns, unseen.alias("unseen"))
+
+    def known(self, flights: DataFrame) -> DataFrame:
+        """The flights whose categories are all known."""
+        return self.flag_unseen(flights).where("NOT unseen").drop("unseen")
+
+    def lacks_a_feature(self) -> bool:
+        return self.counts.rows.select("feature").distinct().count() < len(CATEGORY_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -75,54 +78,38 @@ class Slot:
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The known values of each category feature, as text, most frequent first."""
-
-    values: Mapping[str, Sequence[str]]
+class Encoding:
+    """One-hot slots: a table of ``feature``, ``category`` and ``slot``, and how many each feature has, if any.
 
-    @classmethod
-    def learn(
-        cls, flights: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, weight: str | None = None
-    ) -> Vocabulary:
-        counts = category_counts(flights, features, weight).orderBy(F.desc("n"), "category")
-        found = counts.take(MAX_VOCABULARY + 1)
-        if len(found) > MAX_VOCABULARY:
-            raise ValueError(f"more than {MAX_VOCABULARY} distinct codes; clean the flights before encoding")
-        return cls({name: [row.category for row in found if row.feature == name] for name in features})
-
-    def knows(self) -> Column:
-        """True if all of a flight's categories are known; null if one of them is null."""
-        tests = (
-            f"string({name}) IN ({', '.join(map(sql_literal, known))})" if known else "false"
-            for name, known in self.values.items()
-        )
-        return F.expr(" AND ".join(tests))
-
-    def covers(self) -> Column:
-        """True if a flight has all nine features and only known categories. Never null."""
-        return has_features() & self.knows()
+    Slots go by falling frequency. A feature's rarest value has none and is all zeros, as are null and unknown values.
+    """
 
-    @property
-    def widths(self) -> dict[str, int]:
-        """The one-hot slots of each feature that has any. Its rarest value goes without one."""
-        return {name: len(known) - 1 for name, known in self.values.items() if len(known) > 1}
+    slots: Measured
+    widths: Mapping[str, int]
 
-    def slots(self, numbers: Sequence[str] = NUMBER_FEATURES) -> list[Slot]:
-        """The meaning of each position in a feature vector."""
-        one_hot = [Slot(name, value) for name, known in self.values.items() for value in known[:-1]]
-        return one_hot + [Slot(name) for name in numbers]
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, examples: DataFrame | None = None) -> Encoding:
+        """With ``examples``, leave out the slots that are zero in all of them, which no fit could use."""
+        values = vocabulary.counts.rows.withColumn("rarity", -F.col("n")).withColumn("wanted", F.lit(1))
+        if examples is not None:
+            in_use = _category_values(examples).distinct().withColumn("wanted", F.lit(1))
+            values = values.drop("wanted").join(in_use, ["feature", "category"], "left").fillna(0, ["wanted"])
+        by_rarity = OrderedGroups.of(values, ["feature"], ["rarity", "category"], at_most=vocabulary.counts.n_rows)
+        ranked = by_rarity.with_sums(values=F.lit(1), slots=F.col("wanted")).rows
+        kept = ranked.where("wanted = 1 AND values_so_far < values_total")
+        widths = Observation()
+        counted = kept.observe(widths, *(F.count_if(F.col("feature") == name).alias(name) for name in CATEGORY_FEATURES))
+        slots = materialize(counted.selectExpr("feature", "category", "int(slots_so_far - 1) AS slot"))
+        return cls(vocabulary.counts.bounding(slots), {name: width for name, width in widths.get.items() if width})
 
     def encode(self, flights: DataFrame, numbers: Sequence[str] = NUMBER_FEATURES) -> DataFrame:
-        """Add the sparse vector ``features``: one-hot categories, then ``numbers``, which may be any SQL.
-
-        A feature's rarest value has no slot and is all zeros, as are null and unknown values.
-        """
+        """Add the sparse vector ``features``: one-hot categories, then ``numbers``, which may be any SQL."""
         indexes = {f"_{name}_index": name for name in self.widths}
         amounts = {f"_number_{position}": number for position, number in enumerate(numbers)}
-        inputs = flights.select(
+        inputs = look_up_categories(flights, self.slots, "slot", self.widths).select(
             "*",
             *(
-                F.expr(self.index_sql(name)).alias(column, metadata=nominal(len(self.values[name])))
+                F.expr(self._index_sql(name)).alias(column, metadata=nominal(self.widths[name] + 1))
                 for column, name in indexes.items()
             ),
             *(F.expr(number).alias(column) for column, number in amounts.items()),
@@ -133,11 +120,40 @@ class Vocabulary:
         assembler = VectorAssembler(inputCols=[*one_hot, *amounts], outputCol="features", handleInvalid="keep")
         return assembler.transform(inputs).select(*flights.columns, "features")
 
-    def index_sql(self, feature: str) -> str:
-        """The position of a flight's value among the known ones; the last position for any other."""
-        known = self.values[feature]
-        found_at = f"array_position(array({', '.join(map(sql_literal, known))}), string({feature}))"
-        return f"int(pmod(coalesce({found_at}, 0) - 1, {len(known)}))"
+    def encode_as_arrays(self, flights: DataFrame) -> DataFrame:
+        """As ``encode``, with ``features`` as a plain array."""
+        one_hot = [
+            f"slice(array_insert(array_repeat(0D, {width}), {self._index_sql(name)} + 1, 1D), 1, {width})"
+            for name, width in self.widths.items()
+        ]
+        features = F.concat(*map(F.expr, one_hot), F.array(*NUMBER_FEATURES)).alias("features")
+        return look_up_categories(flights, self.slots, "slot", self.widths).select(*flights.columns, features)
+
+    def positions(self) -> DataFrame:
+        """Each ``feature`` and ``category`` that has a slot, with its ``position`` in the vector."""
+        starts = zip(self.widths, accumulate(self.widths.values(), initial=0))
+        position = sum((F.when(F.col("feature") == name, start).otherwise(0) for name, start in starts), F.col("slot"))
+        return self.slots.rows.select("feature", "category", position.alias("position"))
+
+    def meanings(self, positions: Collection[int]) -> dict[int, Slot]:
+        """What some positions of the vector stand for, such as those that a tree tests. Only they are collected."""
+        found = self.positions().where(F.col("position").isin(list(positions))).collect()
+        numbers = enumerate(map(Slot, NUMBER_FEATURES), sum(self.widths.values()))
+        return {position: Slot(feature, category) for feature, category, position in found} | dict(numbers)
+
+    def _index_sql(self, feature: str) -> str:
+        return f"coalesce(_{feature}_slot, {self.widths[feature]})"
+
+
+def look_up_categories(
+    flights: DataFrame, table: Measured, column: str, features: Iterable[str] = CATEGORY_FEATURES
+) -> DataFrame:
+    """Add ``_<feature>_<column>`` from a table with a row per ``feature`` and ``category``; null without one."""
+    for name in features:
+        value = F.col("category").try_cast(FLIGHT[name].dataType).alias(name)
+        values = table.rows.where(F.col("feature") == name).select(value, F.col(column).alias(f"_{name}_{column}"))
+        flights = lookup_join(flights, table.bounding(values), [name])
+    return flights
 
 
 def nominal(n_values: int) -> dict:
@@ -146,13 +162,12 @@ def nominal(n_values: int) -> dict:
 
 
 def feature_arrays(flights: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each flight's ``features`` as a plain array; null if the vocabulary does not cover it.
+    """Each flight's ``features`` as a plain array; null if it lacks a feature or has an unknown category."""
+    encoded = Encoding.of(vocabulary).encode_as_arrays(vocabulary.flag_unseen(flights))
+    return encoded.select("flight_id", F.when(has_features() & ~F.col("unseen"), F.col("features")).alias("features"))
 
-    The slots are those of ``Vocabulary.encode``, built directly because no vector is wanted.
-    """
-    one_hot = [
-        f"slice(array_insert(array_repeat(0D, {width}), {vocabulary.index_sql(name)} + 1, 1D), 1, {width})"
-        for name, width in vocabulary.widths.items()
-    ]
-    features = F.concat(*map(F.expr, one_hot), F.array(*NUMBER_FEATURES))
-    return flights.select("flight_id", F.when(vocabulary.covers(), features).alias("features"))
+
+def _category_values(flights: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, *carried: str) -> DataFrame:
+    cells = ", ".join(f"'{name}', string({name})" for name in features)
+    stacked = flights.selectExpr(f"stack({len(features)}, {cells}) AS (feature, category)", *carried)
+    return stacked.where("category IS NOT NULL")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from offblock.defaults import DEPTH, MAX_BINS, SEED
 from offblock.functions.flights import key_date
 from offblock.ml.categories import Vocabulary
-from offblock.ml.linear import fit_chance
+from offblock.ml.linear import with_chance
 from offblock.ml.sampling import condense, in_sample, sole_label, usable, weight_where
-from offblock.ml.training import fit, for_fitting
+from offblock.ml.training import TrainingSet
 from offblock.ml.tree import Tree
 from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.concurrent import map_concurrently
@@ -29,8 +29,8 @@ _VERDICT = "n_test bigint, n_delayed bigint, caught bigint, false_alarms bigint,
 def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit four kinds of classifier on one balanced sample and judge them on the same test flights."""
     spark, vocabulary = train.sparkSession, Vocabulary.learn(train)
-    examples = for_fitting(condense(usable(train).where(in_sample())), vocabulary)
-    held_out = materialize(vocabulary.encode(condense(usable(test).where(vocabulary.knows()))))
+    sample = TrainingSet.of(materialize(condense(usable(train).where(in_sample()))), vocabulary)
+    examples, held_out = sample.examples, materialize(sample.encoding.encode(vocabulary.known(condense(usable(test)))))
     constant = sole_label(examples)
     shared = {"weightCol": "weight", "seed": SEED, "minWeightFractionPerNode": 0.01}
     tree_learners = {
@@ -47,7 +47,7 @@ def classifier_contest(train: DataFrame, test: DataFrame) -> DataFrame:
             scored = _without_summary(tree_learners[name].fit(examples), spark).transform(held_out)
             chance = vector_to_array("probability")[1]
         else:
-            chance = fit_chance(examples.drop("features"))
+            scored, chance = with_chance(examples.drop("features"), held_out), F.col("probability")
         return scored.select(F.lit(name).alias("model"), chance.alias("chance"), "label", "weight")
 
     names = [*tree_learners, "logistic_regression"]
@@ -82,11 +82,11 @@ def sampling_sweep(train: DataFrame, test: DataFrame, percents: Sequence[int] =
     vocabulary = Vocabulary.learn(train)
     # The samples nest, so one table serves them all if each flight names the smallest it is in.
     smallest = F.coalesce(*(F.when(in_sample(percent), percent) for percent in sorted(percents)))
-    examples = for_fitting(condense(usable(train), smallest.alias("kept_from")), vocabulary)
-    held_out = materialize(condense(usable(test).where(vocabulary.knows())))
+    samples = TrainingSet.of(materialize(condense(usable(train), smallest.alias("kept_from"))), vocabulary)
+    held_out = materialize(vocabulary.known(condense(usable(test))))
 
     def trial(percent: int) -> tuple:
-        model = fit(examples.where(F.col("kept_from") <= percent), vocabulary, DEPTH)
+        model = samples.where(F.col("kept_from") <= percent).fit(DEPTH)
         return (percent, *_judge(model.tree, held_out))
 
     spark = train.sparkSession
@@ -104,7 +104,7 @@ def backtest(flights: DataFrame) -> DataFrame:
     def replay(test_month: str) -> tuple:
         earlier = examples.where(month < test_month)
         vocabulary = Vocabulary.learn(earlier, weight="weight")
-        model = fit(for_fitting(earlier.where("sampled"), vocabulary), vocabulary, DEPTH)
+        model = TrainingSet.of(earlier.where("sampled"), vocabulary).fit(DEPTH)
         n_train = sum(size for name, size in sizes.items() if name < test_month)
         return (test_month, n_train, *_judge(model.tree, examples.where(month == test_month)))
 
@@ -130,4 +130,4 @@ def _judge(tree: Tree, examples: DataFrame) -> Row:
     """The ``_VERDICT`` on a tree, from weighted examples."""
     counts = map(weight_where, ["true", "label = 1", "alarm AND label = 1", "alarm AND label = 0"])
     accuracy = f"try_divide({weight_where('alarm = (label = 1)')}, sum(weight))"
-    return examples.withColumn("alarm", tree.prediction() == 1).selectExpr(*counts, accuracy).first()
+    return tree.walk(examples).withColumn("alarm", F.col("prediction") == 1).selectExpr(*counts, accuracy).first()

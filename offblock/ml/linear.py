@@ -1,10 +1,12 @@
 """Linear models for the chance and the length of a delay.
 
-Spark ML fits the coefficients, which are then restated as one expression over the flight columns.
-Scoring thus needs no encoding, and an unfamiliar code counts like the rarest known one.
+Spark ML fits the coefficients. Those of the numbers are then restated as one expression, and those of
+the categories as a table to look up, in which an unfamiliar code counts like the rarest known one.
 """
 
+import sys
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -15,27 +17,23 @@ from pyspark.sql import functions as F
 from offblock.defaults import FEATURES
 from offblock.functions.flights import delay_label, has_features, is_known_delay
 from offblock.functions.literals import sql_literal
-from offblock.ml.categories import Slot, Vocabulary
+from offblock.ml.categories import Encoding, Vocabulary, look_up_categories
 from offblock.ml.sampling import condense, sole_label, usable
 from offblock.plans.checkpoints import materialize
-
-# Each number enters as ramps that rise from 0 to 1 over these ranges. Several ramps let an effect
-# bend, as delays do over the day, and no value however absurd can dominate a fit or a prediction.
-_RANGES = {
-    "crsdephour": [(0, 5), (5, 9), (9, 13), (13, 17), (17, 20), (20, 24)],
-    "crsdeptime": [(0, 2400)],
-    "crsarrtime": [(0, 2400)],
-    "crselapsedtime": [(0, 1200)],
-    "dist": [(0, 10_000)],
+from offblock.plans.small_tables import literal_table
+
+# Where a number's effect may bend, as that of the hour does over the day. The outer bends also keep
+# an absurd value from flattening the effect among ordinary ones.
+_BENDS = {
+    "crsdephour": (0, 5, 9, 13, 17, 20, 24),
+    "crsdeptime": (0, 2400),
+    "crsarrtime": (0, 2400),
+    "crselapsedtime": (0, 1200),
+    "dist": (0, 10_000),
 }
-_RAMPS = [
-    f"least(greatest((double({name}) - {low}) / {high - low}, 0), 1)"
-    for name, ranges in _RANGES.items()
-    for low, high in ranges
-]
 
-# Minutes. A longer delay is a recording error, and counts as this long so that it cannot wreck the fit.
-_LONGEST_DELAY = 48 * 60
+# Delays are summed in units this large, which is exact and keeps any sum of finite delays finite.
+_SUM_UNIT = 2.0**64
 
 
 def predict_probability(history: DataFrame, flights: DataFrame) -> DataFrame:
@@ -43,39 +41,73 @@ def predict_probability(history: DataFrame, flights: DataFrame) -> DataFrame:
 
     The model learns from all of ``history``, unsampled, so it reflects real frequencies.
     """
-    chance = fit_chance(materialize(condense(usable(history))))
-    return flights.where(has_features()).withColumns({"label": delay_label(), "probability": chance})
+    complete = flights.where(has_features()).withColumn("label", delay_label())
+    return with_chance(materialize(condense(usable(history))), complete)
 
 
 def predict_minutes(history: DataFrame, flights: DataFrame) -> DataFrame:
-    """The flights that have all features, with their expected delay as ``predicted_minutes``."""
+    """The flights that have all features, with their expected delay as ``predicted_minutes``.
+
+    Every known delay counts in full, however long.
+    """
     # Least squares on group means, weighted by group size, equals least squares on the flights.
-    examples = materialize(
+    means = materialize(
         history.where(has_features() & is_known_delay("depdelay"))
         .groupBy(*FEATURES)
-        .agg(F.avg(F.least("depdelay", F.lit(_LONGEST_DELAY))).alias("label"), F.count("*").alias("weight"))
+        .agg(_finite(F.avg(F.col("depdelay") / _SUM_UNIT) * _SUM_UNIT).alias("minutes"), F.count("*").alias("weight"))
     )
-    ridge = LinearRegression(weightCol="weight", regParam=1.0)
-    minutes = _fit(ridge, examples, lambda score: F.greatest(score, F.lit(0.0)))
-    return flights.where(has_features()).withColumn("predicted_minutes", minutes)
+    # The fit is in shares of the longest mean, so that squares stay finite. The penalty scales to match.
+    scale = max(means.agg(F.max("minutes")).first()[0] or 0, 1.0)
+    ridge = LinearRegression(weightCol="weight", regParam=1 / scale)
+    examples, complete = means.withColumn("label", F.col("minutes") / scale), flights.where(has_features())
+    shares = _with_estimate(ridge, examples, complete, lambda score: F.greatest(score, F.lit(0.0)))
+    return shares.withColumn("predicted_minutes", _finite(F.col("estimate") * scale)).drop("estimate")
 
 
-def fit_chance(examples: DataFrame) -> Column:
-    """The chance of a delay by logistic regression, whose light penalty steadies rare categories."""
+def with_chance(examples: DataFrame, flights: DataFrame) -> DataFrame:
+    """Add the ``probability`` of a delay by logistic regression, whose light penalty steadies rare categories."""
     logistic = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5)
-    return _fit(logistic, examples, lambda score: 1 / (1 + F.exp(-score)))
+    chances = _with_estimate(logistic, examples, flights, lambda score: 1 / (1 + F.exp(-score)))
+    return chances.withColumnRenamed("estimate", "probability")
 
 
-def _fit(estimator: Estimator, examples: DataFrame, response: Callable[[Column], Column]) -> Column:
-    """Fit on weighted examples and return the ``response`` to a flight's linear score."""
+def _with_estimate(
+    estimator: Estimator, examples: DataFrame, flights: DataFrame, response: Callable[[Column], Column]
+) -> DataFrame:
+    """Fit on weighted examples, and add the ``response`` to each flight's linear score as ``estimate``."""
     if (constant := sole_label(examples)) is not None:
-        return F.lit(constant)
-    vocabulary = Vocabulary.learn(examples, weight="weight")
-    model = estimator.fit(vocabulary.encode(examples, _RAMPS))
-
-    coefficient = dict(zip(vocabulary.slots(_RAMPS), map(sql_literal, model.coefficients.toArray()), strict=True))
-    terms = [sql_literal(model.intercept), *(f"{coefficient[Slot(ramp)]} * {ramp}" for ramp in _RAMPS)]
-    for name in vocabulary.widths:
-        effects = (coefficient.get(Slot(name, value), "0D") for value in vocabulary.values[name])
-        terms.append(f"array({', '.join(effects)})[{vocabulary.index_sql(name)}]")
-    return response(F.expr(" + ".join(terms)))
+        return flights.withColumn("estimate", F.lit(constant))
+    encoding, ramps = Encoding.of(Vocabulary.learn(examples, weight="weight")), _ramps(examples)
+    model = estimator.fit(encoding.encode(examples, ramps))
+
+    coefficients = model.coefficients.toArray()
+    by_position = literal_table(flights.sparkSession, enumerate(coefficients), "position int, effect double")
+    effects = encoding.slots.bounding(materialize(encoding.positions().join(by_position, "position")))
+    terms = [
+        sql_literal(model.intercept),
+        *(f"{sql_literal(slope)} * {ramp}" for slope, ramp in zip(coefficients[-len(ramps) :], ramps, strict=True)),
+        *(f"coalesce(_{name}_effect, 0)" for name in encoding.widths),
+    ]
+    estimate = response(F.expr(" + ".join(terms))).alias("estimate")
+    return look_up_categories(flights, effects, "effect", encoding.widths).select(*flights.columns, estimate)
+
+
+def _ramps(examples: DataFrame) -> list[str]:
+    """SQL for ramps that rise from 0 to 1 between two bends, and together span all values of the examples.
+
+    Beyond the least and the greatest value that training saw, an effect stays level.
+    """
+    extremes = examples.agg(*(F.array(F.min(name), F.max(name)) for name in _BENDS)).first()
+    ramps = []
+    for (name, bends), (least, greatest) in zip(_BENDS.items(), extremes):
+        # Differences of halves cannot overflow.
+        halves = sorted({point / 2 for point in (least, *bends, greatest) if least <= point <= greatest})
+        for low, high in pairwise(halves):
+            rise = f"({name} / 2 - {sql_literal(low)}) / {sql_literal(high - low)}"
+            ramps.append(f"least(greatest({rise}, 0), 1)")
+    # Spark ML cannot fit on an empty vector.
+    return ramps or ["0D"]
+
+
+def _finite(amount: Column) -> Column:
+    return F.least(amount, F.lit(sys.float_info.max))

@@ -4,64 +4,73 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import delay_label
 from offblock.ml.categories import Vocabulary
-from offblock.ml.tree import Node, Tree
+from offblock.ml.tree import Tree, TreeTable, load_tree
+from offblock.plans.concurrent import map_concurrently
+from offblock.plans.joins import Measured
 from offblock.plans.small_tables import literal_table
+from offblock.schemas import CATEGORY_COUNT, TREE_NODE
+from offblock.sources.files import read_records
 from offblock.sources.storage import Location, Versions
 
-_MODEL_FILE = "model.json"
+_IMPORTANCES_FILE = "importances.json"
 
 
 @dataclass(frozen=True)
 class DelayModel:
-    """A tree together with the categories it was trained on. It scores plain flight records."""
+    """A tree together with the categories it was trained on. It scores plain flight records.
 
-    vocabulary: Vocabulary
-    tree: Tree
-    importances: Mapping[str, float]
+    A tree that was supplied from elsewhere has no vocabulary, and takes any code.
+    """
 
-    def score(self, flights: DataFrame) -> DataFrame:
-        """Add ``label`` and the predicted class ``pred_dtree``, in a batch or a stream.
+    tree: Tree | TreeTable
+    vocabulary: Vocabulary | None = field(default=None, compare=False)
+    importances: Mapping[str, float] = field(default_factory=dict)
+
+    def predict(self, flights: DataFrame) -> DataFrame:
+        """Add whether a category is ``unseen``, and the class ``pred_dtree``, null then or if a feature is missing."""
+        flagged = self.vocabulary.flag_unseen(flights) if self.vocabulary else flights.withColumn("unseen", F.lit(False))
+        predicted = self.tree.walk(flagged).withColumn("pred_dtree", F.when(~F.col("unseen"), F.col("prediction")))
+        return predicted.drop("leaf_path", "prediction")
 
-        The prediction is null for a flight that lacks a feature or has an unknown category.
-        """
-        predicted = F.when(self.vocabulary.covers(), self.tree.prediction())
-        return flights.withColumns({"label": delay_label(), "pred_dtree": predicted})
+    def score(self, flights: DataFrame) -> DataFrame:
+        """Add the actual class ``label`` and the predicted class ``pred_dtree``."""
+        return self.predict(flights.withColumn("label", delay_label())).drop("unseen")
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the tree's Gini gain, with its one-hot slots counted together."""
         return literal_table(spark, self.importances.items(), "feature string, importance double")
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), indent=1)
-
-    @classmethod
-    def from_json(cls, text: str) -> DelayModel:
-        saved = json.loads(text)
-        nodes = {path: Node(**fields) for path, fields in saved["tree"]["nodes"].items()}
-        return cls(Vocabulary(**saved["vocabulary"]), Tree(nodes), saved["importances"])
-
 
 class ModelStore:
-    """Saving makes a new version current in one step, so a scorer never loads half a model."""
+    """Saving makes a new version current in one step, so a scorer never loads half a model.
+
+    A version holds the Parquet tables ``tree`` and ``vocabulary``, and the importances.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = Versions(Location(spark, path))
 
+    def is_empty(self) -> bool:
+        return not self._versions.numbers()
+
     def save(self, model: DelayModel, **reports: DataFrame) -> None:
         """Replace the current model. Each of ``reports`` is kept beside it as a Parquet table."""
-        if not all(model.vocabulary.values.values()) and self._versions.numbers():
+        if model.vocabulary and not self.is_empty() and model.vocabulary.lacks_a_feature():
             raise ValueError("the new model can score no flight, so the saved one stays; check the training input")
+        spark = self._versions.root.spark
+        tables = {"tree": model.tree.to_table(spark).hint("rebalance"), **reports}
+        if model.vocabulary:
+            tables["vocabulary"] = model.vocabulary.counts.rows
         with self._versions.following().staged() as version:
-            (version / _MODEL_FILE).write_text(model.to_json())
-            for name, rows in reports.items():
-                rows.write.parquet((version / name).path)
+            (version / _IMPORTANCES_FILE).write_text(json.dumps(model.importances, indent=1))
+            map_concurrently(spark, lambda name: tables[name].write.parquet((version / name).path), tables)
 
     def current_version(self) -> int:
         return self._versions.current_number()
@@ -69,9 +78,20 @@ class ModelStore:
     def load(self, version: int | None = None) -> DelayModel:
         """The given version of the model, or the current one."""
         folder = self._versions.current() if version is None else self._versions[version]
-        return DelayModel.from_json((folder / _MODEL_FILE).read_text())
+        codes = folder / "vocabulary"
+        return DelayModel(
+            load_tree((folder / "tree").read_batches(TREE_NODE)),
+            Vocabulary(Measured.of(codes.read_batches(CATEGORY_COUNT))) if codes.exists() else None,
+            json.loads((folder / _IMPORTANCES_FILE).read_text()),
+        )
 
     def report(self, name: str) -> DataFrame:
         """One of the reports saved with the current model."""
         saved = self._versions.current() / name
         return saved.spark.read.parquet(saved.path)
+
+
+def load_model(spark: SparkSession, path: str) -> DelayModel:
+    """The current model of a folder of versions, or else the supplied tree in a table of nodes."""
+    store = ModelStore(spark, path)
+    return DelayModel(load_tree(read_records(spark, path, TREE_NODE))) if store.is_empty() else store.load()

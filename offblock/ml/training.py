@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from offblock import defaults
 from offblock.functions.choices import draw
 from offblock.functions.flights import delay_label, has_features
-from offblock.ml.categories import Vocabulary, nominal
+from offblock.ml.categories import Encoding, Vocabulary, nominal
 from offblock.ml.model import DelayModel
 from offblock.ml.sampling import condense, in_sample, log_class_counts, usable, weight_where
-from offblock.ml.tree import MAX_DEPTH, ROOT, Node, Tree
+from offblock.ml.tree import MAX_DEPTH, ROOT, Node, Tree, traffic
 from offblock.plans.checkpoints import materialize
 from offblock.plans.concurrent import map_concurrently
 from offblock.plans.small_tables import literal_table
@@ -88,33 +88,47 @@ def tune(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Tuned:
     sizes = ("label = 0", "label = 1", "label = 0 AND fold IS NOT NULL")
     log_class_counts(*census.selectExpr(*map(weight_where, sizes)).first())
 
-    sample = for_fitting(census.where(F.col("fold").isNotNull()), vocabulary)
-    trials = _cross_validate(sample, vocabulary, settings)
+    sample = TrainingSet.of(census.where(F.col("fold").isNotNull()), vocabulary)
+    trials = _cross_validate(sample, settings)
     best = max(trials, key=lambda trial: (trial.mean_accuracy or 0, -trial.max_depth))
     log.info("chose depth %d from %s", best.max_depth, {t.max_depth: t.mean_accuracy for t in trials})
-    return Tuned(fit(sample, vocabulary, best.max_depth), best.max_depth, trials)
+    return Tuned(sample.fit(best.max_depth), best.max_depth, trials)
 
 
-def for_fitting(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and materialize weighted examples, because each fit passes over them several times."""
-    return materialize(vocabulary.encode(examples).withMetadata("label", nominal(2)))
-
-
-def fit(examples: DataFrame, vocabulary: Vocabulary, depth: int) -> DelayModel:
-    """Fit a Gini tree on some or all of the examples that ``for_fitting`` returned."""
-    importances = dict.fromkeys(defaults.FEATURES, 0.0)
-    first_labels = [row.label for row in examples.select("label").take(2)]
-    if len(first_labels) < 2:
-        # There is nothing to split, which Spark ML treats as an error.
-        return DelayModel(vocabulary, Tree({ROOT: Node(node_class=max(first_labels, default=0.0))}), importances)
-
-    estimator = DecisionTreeClassifier(
-        maxDepth=depth, maxBins=defaults.MAX_BINS, impurity="gini", weightCol="weight", seed=defaults.SEED
-    )
-    fitted, slots = estimator.fit(examples), vocabulary.slots()
-    for slot, share in zip(slots, fitted.featureImportances.toArray(), strict=True):
-        importances[slot.feature] += float(share)
-    return DelayModel(vocabulary, Tree.from_fitted(fitted, slots), importances)
+@dataclass(frozen=True)
+class TrainingSet:
+    """Weighted examples with their ``features``, and what is needed to make a model of a fit."""
+
+    examples: DataFrame
+    vocabulary: Vocabulary
+    encoding: Encoding
+
+    @classmethod
+    def of(cls, examples: DataFrame, vocabulary: Vocabulary) -> TrainingSet:
+        """Encode materialized examples and keep the result, because each fit passes over it several times."""
+        encoding = Encoding.of(vocabulary, examples)
+        return cls(materialize(encoding.encode(examples).withMetadata("label", nominal(2))), vocabulary, encoding)
+
+    def where(self, condition: Column) -> TrainingSet:
+        return replace(self, examples=self.examples.where(condition))
+
+    def fit(self, depth: int) -> DelayModel:
+        """Fit a Gini tree."""
+        importances = dict.fromkeys(defaults.FEATURES, 0.0)
+        first_labels = [row.label for row in self.examples.select("label").take(2)]
+        if len(first_labels) < 2:
+            # There is nothing to split, which Spark ML treats as an error.
+            return DelayModel(Tree({ROOT: Node(node_class=max(first_labels, default=0.0))}), self.vocabulary, importances)
+
+        estimator = DecisionTreeClassifier(
+            maxDepth=depth, maxBins=defaults.MAX_BINS, impurity="gini", weightCol="weight", seed=defaults.SEED
+        )
+        fitted = estimator.fit(self.examples)
+        shares = {position: float(share) for position, share in enumerate(fitted.featureImportances.toArray()) if share}
+        slots = self.encoding.meanings(shares)
+        for position, share in shares.items():
+            importances[slots[position].feature] += share
+        return DelayModel(Tree.from_fitted(fitted, slots), self.vocabulary, importances)
 
 
 def fit_weighted(
@@ -124,12 +138,11 @@ def fit_weighted(
 
     Returns the model and its nodes with the flights of each class that reach them.
     """
-    vocabulary = Vocabulary.learn(flights)
-    examples = for_fitting(condense(usable(flights)), vocabulary)
+    whole = TrainingSet.of(materialize(condense(usable(flights))), Vocabulary.learn(flights))
     # Whole-number weights add up exactly, so ties fall the same way under any partitioning.
     percent = F.when(F.col("label") == 1, 100).otherwise(on_time_percent)
-    model = fit(examples.withColumn("weight", F.col("weight") * percent), vocabulary, depth)
-    return model, model.tree.traffic(examples, F.col("weight"))
+    model = replace(whole, examples=whole.examples.withColumn("weight", F.col("weight") * percent)).fit(depth)
+    return model, traffic(model.tree, whole.examples, F.col("weight"))
 
 
 def _census(flights: DataFrame, settings: Settings) -> DataFrame:
@@ -145,7 +158,7 @@ def _census(flights: DataFrame, settings: Settings) -> DataFrame:
     return condense(drawn.withColumns(numbers), "fold")
 
 
-def _cross_validate(sample: DataFrame, vocabulary: Vocabulary, settings: Settings) -> list[DepthTrial]:
+def _cross_validate(sample: TrainingSet, settings: Settings) -> list[DepthTrial]:
     """Try each depth on each fold of the sample.
 
     Trees grow greedily, so a shallow tree is the top of a deeper one. One fit per fold therefore
@@ -153,13 +166,15 @@ def _cross_validate(sample: DataFrame, vocabulary: Vocabulary, settings: Setting
     """
 
     def hold_out(fold: int) -> Row:
-        deepest = fit(sample.where(F.col("fold") != fold), vocabulary, max(settings.depths)).tree
-        predictions = {f"at_{depth}": deepest.cut(depth).prediction() for depth in settings.depths}
-        held_out = sample.where(F.col("fold") == fold).withColumns(predictions)
+        deepest = sample.where(F.col("fold") != fold).fit(max(settings.depths)).tree
+        held_out = sample.examples.where(F.col("fold") == fold)
+        for depth in settings.depths:
+            held_out = deepest.cut(depth).walk(held_out).withColumn(f"at_{depth}", F.col("prediction"))
+            held_out = held_out.drop("leaf_path", "prediction")
         hits = (f"at_{depth} = label" for depth in settings.depths)
         return held_out.selectExpr(*map(weight_where, ["true", *hits])).first()
 
-    sizes, *correct = zip(*map_concurrently(sample.sparkSession, hold_out, range(settings.folds)))
+    sizes, *correct = zip(*map_concurrently(sample.examples.sparkSession, hold_out, range(settings.folds)))
     return [
         DepthTrial(depth, list(sizes), [n / size if size else None for n, size in zip(per_fold, sizes)])
         for depth, per_fold in zip(settings.depths, correct)

@@ -2,14 +2,14 @@
 
 Spark ML fits a tree on vectors. Its splits are then restated on the columns that they stand for,
 so that scoring is a single CASE expression in generated code, with no encoding, UDF or shuffle.
-A tree supplied as a table of nodes is scored the same way.
+A tree supplied as a table of nodes is scored the same way, or by joins if it is very large.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -17,18 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
-from offblock.functions.flights import delay_label, has_features
+from offblock.functions.flights import has_features
 from offblock.functions.literals import sql_literal
 from offblock.ml.categories import Slot
+from offblock.plans.checkpoints import materialize
+from offblock.plans.joins import Measured, lookup_join
 from offblock.plans.small_tables import literal_table
 from offblock.schemas import TREE_NODE
 
 ROOT = "T"
 
-# A tree becomes part of the query plan, which every task receives. A supplied tree may be deeper
-# than a fitted one, as long as it has no more nodes.
-MAX_DEPTH = 12
-MAX_NODES = 2 ** (MAX_DEPTH + 1) - 1
+# The depth up to which Spark ML fits trees.
+MAX_DEPTH = 30
+
+# A tree of up to this many nodes becomes part of the query plan, which every task receives.
+INLINE_NODES = 8191
+
+_LEVELS_PER_CHECKPOINT = 32
 
 
 @dataclass(frozen=True)
@@ -40,13 +45,19 @@ class Node:
     threshold: float | None = None
     node_class: float = 0.0
 
+    @property
+    def can_hold(self) -> bool:
+        """False for a leaf and for a node that is not fully described, whose tests always fail."""
+        if self.feature in CATEGORY_FEATURES:
+            return self.category is not None
+        return self.feature in NUMBER_FEATURES and self.threshold is not None and not math.isnan(self.threshold)
+
     def test_sql(self) -> str:
-        """The test as SQL. That of a leaf, or of a node that is not fully described, always fails."""
-        if self.feature in CATEGORY_FEATURES and self.category is not None:
+        if not self.can_hold:
+            return "false"
+        if self.feature in CATEGORY_FEATURES:
             return f"string({self.feature}) = {sql_literal(self.category)}"
-        if self.feature in NUMBER_FEATURES and self.threshold is not None and not math.isnan(self.threshold):
-            return f"{self.feature} <= {sql_literal(self.threshold)}"
-        return "false"
+        return f"{self.feature} <= {sql_literal(self.threshold)}"
 
 
 @dataclass(frozen=True)
@@ -59,15 +70,12 @@ class Tree:
     nodes: Mapping[str, Node]
 
     @classmethod
-    def from_table(cls, nodes: DataFrame) -> Tree:
-        rows = nodes.select(*TREE_NODE.names).take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"a tree may have at most {MAX_NODES} nodes")
+    def from_rows(cls, rows: Iterable[Sequence]) -> Tree:
         return cls({path: Node(*fields) for path, *fields in rows})
 
     @classmethod
-    def from_fitted(cls, model: DecisionTreeClassificationModel, slots: Sequence[Slot]) -> Tree:
-        """Restate a Spark ML tree whose vector positions mean ``slots``."""
+    def from_fitted(cls, model: DecisionTreeClassificationModel, slots: Mapping[int, Slot]) -> Tree:
+        """Restate a Spark ML tree, given what the vector positions that it tests stand for."""
         nodes = {}
         # The nodes are public in Scala but have no Python wrapper.
         pending = [(ROOT, model._call_java("rootNode"))]
@@ -94,41 +102,17 @@ class Tree:
         ends = {path: node for path, node in self.nodes.items() if len(path) == depth + 1}
         return Tree(inner | {path: Node(node_class=node.node_class) for path, node in ends.items()})
 
-    def prediction(self) -> Column:
-        """The class of the node at which a flight with all nine features stops."""
-        return self._walk(lambda path: self.nodes[path].node_class).cast("double")
-
-    def leaf_path(self) -> Column:
-        """The path of the node at which a flight with all nine features stops."""
-        return self._walk(lambda path: path).cast("string")
-
-    def score(self, flights: DataFrame) -> DataFrame:
-        """Add ``label``, ``leaf_path`` and ``prediction``; the last two are null without features."""
-        complete = has_features()
-        return flights.withColumns(
-            {
-                "label": delay_label(),
-                "leaf_path": F.when(complete, self.leaf_path()),
-                "prediction": F.when(complete, self.prediction()),
-            }
-        )
-
-    def traffic(self, usable_flights: DataFrame, weight: Column) -> DataFrame:
-        """Every node with the weight of the on-time and of the delayed flights that reach it."""
-        classes = {"n_ontime": 0, "n_delayed": 1}
-        stops = usable_flights.groupBy(self.leaf_path().alias("stop")).agg(
-            *(F.sum(F.when(F.col("label") == label, weight)).alias(name) for name, label in classes.items())
-        )
-        on_the_way = F.expr("transform(sequence(1, length(stop)), n -> left(stop, n))")
-        per_node = (
-            stops.withColumn("node_path", F.explode(on_the_way))
-            .groupBy("node_path")
-            .agg(*(F.sum(name).alias(name) for name in classes))
-        )
-        nodes = self.to_table(usable_flights.sparkSession)
-        return nodes.join(F.broadcast(per_node), "node_path", "left").fillna(0, list(classes))
-
-    def _walk(self, outcome: Callable[[str], str | float]) -> Column:
+    def walk(self, flights: DataFrame) -> DataFrame:
+        """Add the ``leaf_path`` at which each flight stops and its class as ``prediction``; null without features."""
+        if len(self.nodes) > INLINE_NODES:
+            return TreeTable.of(self.to_table(flights.sparkSession)).walk(flights)
+        stops = {
+            "leaf_path": self._case(lambda path: path).cast("string"),
+            "prediction": self._case(lambda path: self.nodes[path].node_class).cast("double"),
+        }
+        return flights.withColumns({name: F.when(has_features(), stop) for name, stop in stops.items()})
+
+    def _case(self, outcome: Callable[[str], str | float]) -> Column:
         sizes = Counter(path[:length] for path in self.nodes for length in range(1, len(path) + 1))
 
         def subtree_sql(path: str) -> str:
@@ -144,11 +128,66 @@ class Tree:
         return F.expr(subtree_sql(ROOT)) if ROOT in self.nodes else F.lit(None)
 
 
-def node_report(tree: Tree, usable_flights: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TreeTable:
+    """A tree too large for a query plan. It stays a table, and flights descend it by one join per level."""
+
+    nodes: Measured
+    levels: int
+
+    @classmethod
+    def of(cls, nodes: DataFrame) -> TreeTable:
+        measured = Measured.of(nodes.select(*TREE_NODE.names))
+        return cls(measured, measured.rows.agg(F.max(F.length("node_path"))).first()[0] or 0)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self.nodes.rows
+
+    def walk(self, flights: DataFrame) -> DataFrame:
+        """As ``Tree.walk``."""
+        tests = [f"WHEN '{name}' THEN string({name}) = _node.category" for name in CATEGORY_FEATURES]
+        tests += [f"WHEN '{name}' THEN {name} <= nanvl(_node.threshold, NULL)" for name in NUMBER_FEATURES]
+        child = F.expr(f"_node.node_path || if(CASE _node.feature {' '.join(tests)} END, 'L', 'R')")
+
+        walking = flights.withColumns({"_next": F.when(has_features(), ROOT), "_stop": F.lit(None).cast(TREE_NODE)})
+        for level in range(1, self.levels + 1):
+            nodes = self.nodes.rows.where(F.length("node_path") == level)
+            nodes = nodes.select(F.col("node_path").alias("_next"), F.struct("*").alias("_node"))
+            # The upper levels of even a huge tree can be broadcast, so each is then measured by itself.
+            lookup = self.nodes.bounding(nodes) if self.nodes.is_small else Measured.of(nodes)
+            step = {"_next": child, "_stop": F.coalesce("_node", "_stop")}
+            walking = lookup_join(walking, lookup, ["_next"]).withColumns(step).drop("_node")
+            if not lookup.is_small or level % _LEVELS_PER_CHECKPOINT == 0:
+                walking = materialize(walking)
+        return walking.selectExpr(*flights.columns, "_stop.node_path AS leaf_path", "_stop.node_class AS prediction")
+
+
+def load_tree(nodes: DataFrame) -> Tree | TreeTable:
+    """The tree in a table of nodes, of any size."""
+    rows = nodes.select(*TREE_NODE.names).take(INLINE_NODES + 1)
+    return Tree.from_rows(rows) if len(rows) <= INLINE_NODES else TreeTable.of(nodes)
+
+
+def traffic(tree: Tree | TreeTable, usable_flights: DataFrame, weight: Column) -> DataFrame:
+    """Every node with the weight of the on-time and of the delayed flights that reach it."""
+    classes = {"n_ontime": 0, "n_delayed": 1}
+    stops = tree.walk(usable_flights).groupBy("leaf_path").agg(
+        *(F.sum(F.when(F.col("label") == label, weight)).alias(name) for name, label in classes.items())
+    )
+    on_the_way = F.expr("transform(sequence(1, length(leaf_path)), n -> left(leaf_path, n))")
+    per_node = (
+        stops.withColumn("node_path", F.explode(on_the_way))
+        .groupBy("node_path")
+        .agg(*(F.sum(name).alias(name) for name in classes))
+    )
+    return tree.to_table(usable_flights.sparkSession).join(per_node, "node_path", "left").fillna(0, list(classes))
+
+
+def node_report(tree: Tree | TreeTable, usable_flights: DataFrame) -> DataFrame:
     """For each node, the flights that reach it and the share of them that have its class."""
     n_flights = F.col("n_ontime") + F.col("n_delayed")
     n_right = F.expr("CASE node_class WHEN 0 THEN n_ontime WHEN 1 THEN n_delayed ELSE 0 END")
-    return tree.traffic(usable_flights, F.lit(1)).select(
+    return traffic(tree, usable_flights, F.lit(1)).select(
         "node_path",
         "node_class",
         n_flights.alias("n_flights"),

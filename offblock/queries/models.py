@@ -1,8 +1,10 @@
 """Training, judging and applying delay models in batch."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.functions.flights import delay_label
 from offblock.jobs import modelling as jobs
 from offblock.ml import experiments
 from offblock.ml.baseline import predict_from_rates
@@ -10,7 +12,7 @@ from offblock.ml.linear import predict_minutes, predict_probability
 from offblock.ml.model import ModelStore
 from offblock.ml.sampling import usable
 from offblock.ml.training import fit_weighted, tune
-from offblock.ml.tree import Tree, node_report
+from offblock.ml.tree import load_tree, node_report
 from offblock.operators.prediction_reports import confusion_metrics, prediction_reports
 from offblock.plans.checkpoints import scratch_folder
 from offblock.queries import sql_fragments as sql
@@ -58,6 +60,22 @@ def batch_score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_archive(spark, f"{work}/model", table_path(data_dir, "ontime_records"), f"{work}/scored")
 
 
+def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge a newly trained model against the supplied tree on live outcomes, and put the better into service."""
+    inputs = (table_path(data_dir, name) for name in ("train_flights", "flight_messages", "tree_nodes"))
+    return jobs.promote_if_better(spark, *inputs, scratch_folder(spark))
+
+
+def export_portable_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tuned tree as a standard Spark ML pipeline, and score the test flights with both it and the copy."""
+    (train, test), work = _train_and_test(spark, data_dir), scratch_folder(spark)
+    model = tune(train).model
+    ModelStore(spark, f"{work}/model").save(model)
+    reloaded = PipelineModel.load(jobs.export_model(spark, f"{work}/model", f"{work}/portable"))
+    both = reloaded.transform(model.score(test).dropna(subset="pred_dtree"))
+    return both.selectExpr("flight_id", "label", "pred_dtree AS prediction", "prediction AS reloaded_prediction")
+
+
 def fit_delay_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one delay tree of depth 5 on all usable flights and list its nodes for inspection."""
     _, nodes = fit_weighted(table(spark, data_dir, "train_flights"))
@@ -66,8 +84,9 @@ def fit_delay_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out flights with the supplied tree, naming the leaf behind each prediction."""
-    tree = Tree.from_table(table(spark, data_dir, "tree_nodes"))
-    return tree.score(table(spark, data_dir, "test_flights")).select("flight_id", "label", "leaf_path", "prediction")
+    tree = load_tree(table(spark, data_dir, "tree_nodes"))
+    walked = tree.walk(table(spark, data_dir, "test_flights"))
+    return walked.select("flight_id", delay_label().alias("label"), "leaf_path", "prediction")
 
 
 SCORE_WITH_SAVED_TREE_SQL = f"""
@@ -79,7 +98,7 @@ SCORE_WITH_SAVED_TREE_SQL = f"""
 
 def saved_tree_node_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the supplied tree on fresh flights: how many reach each node and how often it is right."""
-    tree = Tree.from_table(table(spark, data_dir, "tree_nodes"))
+    tree = load_tree(table(spark, data_dir, "tree_nodes"))
     return node_report(tree, usable(table(spark, data_dir, "test_flights")))
 
 

@@ -109,6 +109,7 @@ SCORED_BY_VERSION = revised(SCORED, model_version=INT)
 LINE = record(line_id=LONG, file_name=TEXT, line_text=TEXT)
 MESSAGE = record(msg_id=LONG, shard=INT, sent_at=TIMESTAMP, payload=TEXT)
 TREE_NODE = record(node_path=TEXT, feature=TEXT, category=TEXT, threshold=DOUBLE, node_class=DOUBLE)
+CATEGORY_COUNT = record(feature=TEXT, category=TEXT, n=LONG)
 
 # Of two messages about one flight, the greater by these columns is the newer.
 MESSAGE_ORDER = record(sent_at=TIMESTAMP, msg_id=LONG)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.functions.flights import has_features, lacks_key
-from offblock.ml.categories import category_counts, flag_unseen
+from offblock.ml.categories import Vocabulary
 from offblock.operators.archive_reports import CARRIER_ROUTE, route_history
 from offblock.operators.messages import decode_messages, screen
 from offblock.plans.joins import Measured, lookup_join
@@ -28,12 +28,12 @@ def start_screening(
 
     Every other message becomes a dead letter.
     """
-    known = Measured.of(category_counts(read_flights(spark, train)))
+    vocabulary = Vocabulary.learn(read_flights(spark, train))
     pass_on = DeadLetters(spark, folder).diverting(create_topic(spark, output_topic).publish)
 
     def check(batch: MicroBatch) -> None:
         screened = screen(
-            flag_unseen(batch.rows, known),
+            vocabulary.flag_unseen(batch.rows),
             no_key=lacks_key(),
             missing_feature=~has_features(),
             unseen_category=F.col("unseen"),
@@ -42,7 +42,7 @@ def start_screening(
         pass_on(replace(batch, rows=screened.select(*MESSAGE.names, "reason")))
 
     flights = decode_messages(subscribe(spark, topics, pace.limit), FLIGHT)
-    return start(flights, folder, pace, _joining_with(known, check))
+    return start(flights, folder, pace, _joining_with(vocabulary.counts, check))
 
 
 def start_dropping_resends(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import delay_label, has_features, lacks_key
 from offblock.ml.model import DelayModel, ModelStore
-from offblock.ml.tree import Tree
+from offblock.ml.tree import load_tree
 from offblock.operators.messages import decode_messages, screen
 from offblock.schemas import FLIGHT, MESSAGE, SCORED_BY_VERSION, TREE_NODE
 from offblock.sources.files import read_records
@@ -21,26 +21,20 @@ from offblock.sources.storage import Location
 
 @dataclass(frozen=True)
 class Scorer:
-    """A prediction, and the ``faults`` for which a message is set aside instead of scored."""
+    """A model, with the version to name in what it scores. Unless ``keyless`` is allowed, a flight needs a key."""
 
-    prediction: Column
-    faults: Mapping[str, Column]
-    model_version: int | None = None
-
-    @classmethod
-    def of_model(cls, model: DelayModel, version: int | None = None) -> Scorer:
-        faults = {"missing_feature": ~has_features(), "unseen_category": ~model.vocabulary.knows()}
-        return cls(model.tree.prediction(), faults, version)
+    model: DelayModel
+    version: int | None = None
+    keyless: bool = True
 
     def score(self, messages: DataFrame) -> DataFrame:
         """Screen flight messages, and turn the payload of each sound one into a scored record."""
-        scored = screen(decode_messages(messages, FLIGHT), **self.faults).withColumns(
-            {
-                "label": delay_label(),
-                "pred_dtree": self.prediction,
-                "model_version": F.lit(self.model_version).cast("int"),
-            }
-        )
+        scored = screen(
+            self.model.predict(decode_messages(messages, FLIGHT)),
+            **({} if self.keyless else {"no_key": lacks_key()}),
+            missing_feature=~has_features(),
+            unseen_category=F.col("unseen"),
+        ).withColumns({"label": delay_label(), "model_version": F.lit(self.version).cast("int")})
         payload = F.when(F.col("reason").isNull(), encode_json(SCORED_BY_VERSION)).otherwise(F.col("payload"))
         return scored.withColumn("payload", payload).select(*MESSAGE.names, "reason")
 
@@ -51,7 +45,7 @@ ScorerChoice = Callable[[Location], Scorer]
 
 def saved_model(spark: SparkSession, model: str) -> ScorerChoice:
     """Score with the model that is current now, loaded once."""
-    scorer = Scorer.of_model(ModelStore(spark, model).load())
+    scorer = Scorer(ModelStore(spark, model).load())
     return lambda _: scorer
 
 
@@ -65,7 +59,7 @@ def newest_model(spark: SparkSession, model: str) -> ScorerChoice:
 
     @lru_cache(maxsize=1)
     def load(version: int) -> Scorer:
-        return Scorer.of_model(store.load(version), version)
+        return Scorer(store.load(version), version)
 
     def choose(note: Location) -> Scorer:
         if not note.exists():
@@ -79,6 +73,5 @@ def newest_model(spark: SparkSession, model: str) -> ScorerChoice:
 
 def supplied_tree(spark: SparkSession, nodes: str) -> ScorerChoice:
     """Score with a table of tree nodes, loaded once. It takes any code, but wants keyed flights."""
-    tree = Tree.from_table(read_records(spark, nodes, TREE_NODE))
-    scorer = Scorer(tree.prediction(), {"no_key": lacks_key(), "missing_feature": ~has_features()})
+    scorer = Scorer(DelayModel(load_tree(read_records(spark, nodes, TREE_NODE))), keyless=False)
     return lambda _: scorer

@@ -91,6 +91,21 @@ def test_expected_minutes_beat_the_training_mean(spark, small_dir):
     assert error < fmean((row.depdelay - mean) ** 2 for row in judged)
 
 
+@pytest.mark.parametrize(
+    ("feature", "minutes"),
+    [
+        ("carrier", {"AA": 5000.0, "UA": 3000.0}),
+        ("carrier", {"AA": 1.7e308, "UA": 1e308}),
+        ("dist", {11_000.0: 100.0, 15_000.0: 500.0}),
+        ("crselapsedtime", {1300.0: 100.0, 1500.0: 500.0}),
+    ],
+)
+def test_neither_long_delays_nor_large_features_are_cut(spark, feature, minutes):
+    flights = frame(spark, [flight(**{feature: value}, depdelay=minutes[value]) for value in [*minutes] * 50], FLIGHT)
+    predicted = predict_minutes(flights, flights).select(feature, "predicted_minutes")
+    assert dict(predicted.collect()) == pytest.approx(minutes, rel=0.02)
+
+
 @pytest.mark.parametrize("history_size", [0, 1, 400])
 def test_linear_models_answer_for_every_complete_flight(spark, awkward_dir, history_size):
     absurd = [flight(dist=1e308, crsdephour=-(2**31), origin="???"), flight(crsdeptime=-1e308, depdelay=1e300)]

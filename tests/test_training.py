@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from offblock.defaults import CATEGORY_FEATURES, DEPTHS, FEATURES, FOLDS, MAX_BINS, NUMBER_FEATURES, SEED
 from offblock.functions.choices import draw
-from offblock.ml import categories, tree
-from offblock.ml.categories import Vocabulary
+from offblock.ml import tree
+from offblock.ml.categories import Encoding, category_indexes
 from offblock.ml.model import ModelStore
 from offblock.ml.sampling import in_sample, usable
 from offblock.ml.training import Settings, fit_weighted, tune
-from offblock.ml.tree import Node, Tree
-from offblock.queries import features, models
+from offblock.ml.tree import Node, Tree, TreeTable, load_tree
+from offblock.queries import features, models, streams
 from offblock.schemas import FLIGHT
 from offblock.sources.catalog import table
-from tests.building import dicts, flight, frame, read_table
+from tests.building import dicts, flight, frame, read_table, write_tables
 from tests.by_hand import gini_gain, goes_left, is_usable, label_of, mean_recall, scorable, split_values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, stated_sql
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def standard_encoding(flights):
 
 def test_vectors_equal_those_of_the_standard_encoding(train, tuned):
     standard = standard_encoding(train).transform(usable(train)).withColumnRenamed("features", "standard")
-    both = tuned.model.vocabulary.encode(standard)
+    both = Encoding.of(tuned.model.vocabulary).encode(standard)
     assert both.where(~vector_to_array("features").eqNullSafe(vector_to_array("standard"))).count() == 0
 
 
@@ -85,8 +85,9 @@ def test_tuning_equals_a_full_grid_search_on_the_uncondensed_sample(train, tuned
     assert tuned.model.score(searched.transform(sample)).where("NOT pred_dtree <=> prediction").count() == 0
 
     expected = dict.fromkeys(FEATURES, 0.0)
-    for slot, share in zip(tuned.model.vocabulary.slots(), searched.bestModel.featureImportances.toArray()):
-        expected[slot.feature] += share
+    shares = searched.bestModel.featureImportances.toArray()
+    for position, slot in Encoding.of(tuned.model.vocabulary).meanings(range(len(shares))).items():
+        expected[slot.feature] += shares[position]
     assert tuned.model.importances == pytest.approx(expected)
 
 
@@ -159,9 +160,10 @@ def test_training_with_nothing_to_tell_apart_gives_a_constant_model(spark, delay
 
 
 def test_every_node_of_a_weighted_tree_has_the_best_split_and_the_right_counts(spark, awkward_dir):
-    model, listing = fit_weighted(table(spark, awkward_dir, "train_flights"))
+    _, listing = fit_weighted(table(spark, awkward_dir, "train_flights"))
     nodes = {node.node_path: node for node in listing.collect()}
-    rarest = {(name, model.vocabulary.values[name][-1]) for name in CATEGORY_FEATURES}
+    indexes = category_indexes(table(spark, awkward_dir, "train_flights"))
+    rarest = set(indexes.groupBy("feature").agg(F.max_by("category", "category_index")).collect())
     assert len(nodes) > 9 and max(map(len, nodes)) <= 6
 
     pending = [("T", list(filter(is_usable, read_table(awkward_dir, "train_flights"))))]
@@ -189,6 +191,7 @@ def test_saving_replaces_the_model_and_loading_restores_it(spark, tmp_path, tune
     with pytest.raises(ValueError, match="can score no flight"):
         store.save(tune(frame(spark, [], FLIGHT)).model)
     assert (store.current_version(), store.load(), store.load(1)) == (2, tuned.model, other)
+    assert_same_rows(store.load().vocabulary.counts.rows, tuned.model.vocabulary.counts.rows)
 
 
 @pytest.mark.parametrize("nonsense", [{"folds": 1}, {"depths": ()}, {"depths": (4, 99)}, {"on_time_percent": 0}])
@@ -199,19 +202,60 @@ def test_nonsensical_settings_are_refused(nonsense):
 
 def test_a_very_deep_supplied_tree_is_walked(spark):
     chain = {"T" + "L" * depth: Node("dist", None, 1000.0 - depth, depth % 2) for depth in range(600)}
-    scored = Tree(chain).score(frame(spark, [flight(dist=dist) for dist in (2000.0, 699.5, 1.0)], FLIGHT))
+    scored = Tree(chain).walk(frame(spark, [flight(dist=dist) for dist in (2000.0, 699.5, 1.0)], FLIGHT))
     assert [(len(row.leaf_path) - 1, row.prediction) for row in scored.collect()] == [(0, 0), (301, 1), (599, 1)]
 
 
 def test_a_tree_without_a_root_predicts_nothing(spark):
-    scored = Tree({"TL": Node(node_class=1.0)}).score(frame(spark, [flight()], FLIGHT)).first()
+    scored = Tree({"TL": Node(node_class=1.0)}).walk(frame(spark, [flight()], FLIGHT)).first()
     assert (scored.leaf_path, scored.prediction) == (None, None)
 
 
-def test_oversized_models_are_refused(spark, train, small_dir, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_VOCABULARY", 10)
-    monkeypatch.setattr(tree, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="distinct codes"):
-        Vocabulary.learn(train)
-    with pytest.raises(ValueError, match="at most 10 nodes"):
-        Tree.from_table(table(spark, small_dir, "tree_nodes"))
+@pytest.mark.parametrize("query", [models.train_delay_model, streams.stream_score_flights])
+def test_a_flood_of_stray_codes_changes_no_prediction(spark, small_dir, tmp_path, query):
+    tables = {name: read_table(small_dir, name) for name in ("train_flights", "test_flights", "flight_messages")}
+    tables["train_flights"] += [{"origin": f"stray {number}"} for number in range(150_000)]
+    assert_same_rows(query(spark, write_tables(tmp_path, **tables)), query(spark, small_dir))
+
+
+def test_codes_of_unusable_flights_stay_known_and_keep_their_slots(spark, tmp_path):
+    train = [flight(), flight(), *({"origin": f"stray {number}"} for number in range(3))]
+    data_dir = write_tables(tmp_path, train_flights=train, test_flights=[flight(origin="stray 1")])
+    assert models.train_delay_model(spark, data_dir).first().prediction == 0
+    assert features.assemble_features(spark, data_dir).first().features[:-5] == [0, 0, 1]
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, awkward_dir, request):
+    expected = models.train_delay_model(spark, awkward_dir).collect()
+    request.getfixturevalue("tight_limits")
+    assert_same_rows(models.train_delay_model(spark, awkward_dir), expected)
+
+
+def test_a_tree_of_16383_nodes_is_walked_by_joins(spark):
+    def bisecting(path, low, high):
+        middle = (low + high) // 2
+        yield path, Node("dist", None, middle - 0.5, low % 2)
+        if high - low > 1:
+            yield from (*bisecting(path + "L", low, middle), *bisecting(path + "R", middle, high))
+
+    large = load_tree(Tree(dict(bisecting("T", 0, 8192))).to_table(spark))
+    walked = large.walk(frame(spark, [flight(dist=float(dist)) for dist in range(0, 8192, 37)], FLIGHT)).collect()
+    assert isinstance(large, TreeTable) and large.nodes.n_rows == 16_383
+    for row in walked:
+        turns = f"{int(row.dist):013b}".replace("0", "L").replace("1", "R")
+        assert (row.leaf_path, row.prediction) == (f"T{turns}", row.dist % 2)
+
+
+@pytest.mark.parametrize(
+    "query", [models.score_with_saved_tree, models.saved_tree_node_report, streams.stream_score_and_store]
+)
+def test_walking_by_joins_gives_the_same_rows(spark, awkward_dir, monkeypatch, tight_limits, query):
+    monkeypatch.setattr(tree, "INLINE_NODES", 2)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, stated_sql(query))
+
+
+def test_trees_may_be_as_deep_as_spark_fits_them(spark):
+    rows = [flight(dist=float(dist), depdelay=90.0 * (dist % 2)) for dist in range(18)]
+    model, _ = fit_weighted(frame(spark, rows, FLIGHT), depth=max(Settings(depths=(30,)).depths), on_time_percent=100)
+    assert max(map(len, model.tree.nodes)) > 14
+    assert model.score(frame(spark, rows, FLIGHT)).where("pred_dtree != label").isEmpty()
