@@ -1,6 +1,7 @@
 """Commands that run streams, until interrupted or, with ``--catch-up``, until no input is left."""
 
 from argparse import ArgumentParser, Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +75,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 @commands.add(TOPICS, TABLE, _stream_options, argument("--seed-table", "table to copy if TABLE is new"))
 def store(spark: SparkSession, args: Namespace) -> None:
     """Upsert scored messages into the keyed table."""
-    serving.start_storing(spark, args.topics, args.table, args.folder, _pace(args), args.seed_table).awaitTermination()
+    serving.store(spark, args.topics, args.table, args.folder, _pace(args), args.seed_table)
 
 
 @commands.add(
@@ -128,8 +129,18 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     argument("figures", "what to show", choices=_READERS),
     argument("folder", "the stream's folder; for flights, the table of watch-exports"),
+    argument("--since", "reports of batches from this time on, as 2024-08-01T06:00", type=datetime.fromisoformat),
+    argument("--until", "reports of batches before this time; both are in UTC by default", type=datetime.fromisoformat),
+    argument("--latest", "reports of the latest batch only", action="store_true"),
     result_options,
 )
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what a stream has kept so far, whether or not it is running."""
-    return _READERS[args.figures](spark, args.folder)
+    in_range = args.since or args.until
+    if not (in_range or args.latest):
+        return _READERS[args.figures](spark, args.folder)
+    if args.figures != "reports" or (in_range and args.latest):
+        raise ValueError("only reports can be narrowed, and by either a time range or --latest")
+    if args.latest:
+        return monitors.read_latest_reports(spark, args.folder)
+    return monitors.read_reports(spark, args.folder, args.since, args.until)

@@ -1,5 +1,7 @@
 """The streaming jobs, each run from the earliest message until it has caught up."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.ml.model import ModelStore
@@ -27,7 +29,7 @@ def stream_store_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream of scored flights into a copy of the existing keyed table."""
     topic, seed = table_path(data_dir, "scored_messages"), table_path(data_dir, "scored_flights")
     work = scratch_folder(spark)
-    serving.start_storing(spark, topic, f"{work}/table", work, CATCH_UP, seed).awaitTermination()
+    serving.store(spark, topic, f"{work}/table", work, CATCH_UP, seed)
     return read_scored(spark, f"{work}/table")
 
 
@@ -70,6 +72,22 @@ STREAM_BATCH_REPORTS_SQL = f"""
     {sql.prediction_reports("batched", by="batch_start")}"""
 
 
+def look_up_batch_reports(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 8, 1), until: datetime = datetime(2024, 8, 8)
+) -> DataFrame:
+    """Keep every batch's reports, then ask for those of the latest batch and of a time range in UTC."""
+    topic, work = table_path(data_dir, "scored_messages"), scratch_folder(spark)
+    monitors.start_reporting(spark, topic, work, CATCH_UP).awaitTermination()
+    latest, in_range = monitors.read_latest_reports(spark, work), monitors.read_reports(spark, work, since, until)
+    return latest.selectExpr("'latest' AS request", "*").union(in_range.selectExpr("'range'", "*"))
+
+
+LOOK_UP_BATCH_REPORTS_SQL = f"""
+    WITH kept AS ({STREAM_BATCH_REPORTS_SQL})
+    SELECT 'latest' AS request, * FROM kept WHERE batch_start = (SELECT max(batch_start) FROM kept)
+    UNION ALL SELECT 'range', * FROM kept WHERE batch_start >= '2024-08-01' AND batch_start < '2024-08-08'"""
+
+
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to both topics at once and count the messages of each non-empty two-second batch."""
     topics = ",".join(table_path(data_dir, name) for name in ("flight_messages", "scored_messages"))

@@ -2,25 +2,18 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster has no opinion. RocksDB keeps streaming state on disk, which
-# matters because the streams accept messages however late they are and so never expire state.
-_PREFERRED = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Applied only where the cluster has no opinion. With the second, Spark removes a checkpoint that nothing refers to.
+_PREFERRED = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def build_session(app_name: str = "offblock", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    settings = dict(settings or {})
-    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in _PREFERRED.items():
-        if name not in settings and not configured.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    # What spark-submit has set can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=conf)
+    configured = SparkConf()
+    preferred = {name: value for name, value in _PREFERRED.items() if not configured.contains(name)}
+    return SparkSession.builder.appName(app_name).config(map={**preferred, **(settings or {})}).getOrCreate()

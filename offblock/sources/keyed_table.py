@@ -5,7 +5,7 @@ revision columns, and a read keeps each key's greatest revision. That merge is c
 idempotent: arrival order, batch sizes and replays cannot change the table.
 
     <table>/v00000001/rows/               one row per key
-    <table>/v00000001/changes/<name>/     upserts since then
+    <table>/v00000001/changes/<name>/     upserts since then, each with one row per key
 
 Compaction starts a new version, and readers are never disturbed. One job should write at a time:
 there is no lock, though a rewrite that finds itself overtaken gives up instead of losing upserts.
@@ -13,6 +13,7 @@ there is no lock, though a rewrite that finds itself overtaken gives up instead
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -36,14 +37,13 @@ REWRITE_SHARE = 0.25
 class KeyedTable:
     """The table at ``location``. A plain Parquet table there can be read, but not changed.
 
-    Files are sorted by ``cluster_by``, so that filters on those columns skip row groups.
+    Files are sorted by the key, so that filters on it skip row groups and pages.
     """
 
     location: Location
     schema: StructType
     key: Sequence[str]
     revision: StructType
-    cluster_by: Sequence[str] = ()
 
     def create(self, seed: DataFrame | None = None) -> None:
         """Create the table unless it exists, empty or as a copy of ``seed``, whose keys are unique."""
@@ -73,12 +73,26 @@ class KeyedTable:
             if self._history() != before:
                 raise RuntimeError(f"another job changed {self.location.path} meanwhile; stop it and try again")
 
-    def upsert(self, rows: DataFrame, name: str) -> None:
-        """Insert or replace whole rows, unless the stored ones are newer. A replay reuses its ``name``."""
+    def upsert(self, rows: DataFrame, name: str, distinct_keys: bool = False) -> None:
+        """Insert or replace whole rows, unless the stored ones are newer. A replay reuses its ``name``.
+
+        The batch is reduced to one row per key, unless the caller knows that it has ``distinct_keys``.
+        """
         changes = self._versions.current() / "changes"
-        (changes / name).write_parquet_once(self._arranged(rows))
+        (changes / name).write_parquet_once(self._arranged(rows if distinct_keys else self._newest(rows)))
         if len(changes.children()) >= MAX_PENDING_UPSERTS:
-            self._compact_cheaply(changes)
+            self.settle()
+
+    def settle(self) -> None:
+        """Make reads cheap: compact, or just fold the pending upserts into one while the settled rows dwarf them."""
+        settled, pending = self._current_parts()
+        if not pending or (len(pending) == 1 and settled.is_empty()):
+            return
+        if sum(upsert.size_bytes() for upsert in pending) >= REWRITE_SHARE * settled.size_bytes():
+            self.compact()
+        elif len(pending) > 1:
+            with self._versions.following().staged() as version:
+                self._arranged(self._changes(pending)).write.parquet((version / "changes" / "folded").path)
 
     def compact(self) -> None:
         """Settle all changes, after which a read is a plain Parquet scan."""
@@ -91,25 +105,17 @@ class KeyedTable:
 
     def read_with_revision(self) -> DataFrame:
         """As ``read``, plus the revision columns, which are null for rows of the seed."""
-        settled, changes = self._current_parts()
-        if changes is None:
+        settled, pending = self._current_parts()
+        if not pending:
             return settled.read_parquet(self._stored)
+        changes = self._changes(pending)
         if settled.is_empty():
-            return latest_per_key(changes, self.key, self.revision.names)
-        # Only rows whose key has a change go through the merge; filters on the others reach the scan.
-        rows, changed = settled.read_parquet(self._stored), changes.select(*self.key).distinct()
-        merged = self._merge(rows.join(changed, list(self.key), "left_semi"), changes)
-        return rows.join(changed, list(self.key), "left_anti").unionByName(merged)
-
-    def read_keys(self, keys: DataFrame, within: Column) -> DataFrame:
-        """The current rows, with revision, of some keys. ``within`` must hold for all their rows."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows.where(within).join(keys, list(self.key), "left_semi")
-
-        settled, changes = self._current_parts()
-        rows = wanted(settled.read_parquet(self._stored))
-        return rows if changes is None else self._merge(rows, wanted(changes))
+            return changes
+        # Each side is checked against only the keys and revisions of the other, so filters reach its scan.
+        # A settled row wins a tie, so that a replay cannot undo a repair such as a filled-in label.
+        rows = settled.read_batches(self._stored)
+        revised = rows.dropna(how="all", subset=self.revision.names)
+        return self._unbeaten(rows, changes, operator.gt).unionByName(self._unbeaten(changes, revised, operator.ge))
 
     def superseded(self) -> list[str]:
         """Paths that new readers no longer need, for the owner's retention job."""
@@ -131,38 +137,39 @@ class KeyedTable:
         newest_first = (self._versions[number] / "rows" for number in reversed(numbers))
         return next((rows for rows in newest_first if rows.exists()), self.location)
 
-    def _current_parts(self) -> tuple[Location, DataFrame | None]:
-        """The settled rows and any changes to them, from one listing so that they belong together."""
+    def _current_parts(self) -> tuple[Location, list[Location]]:
+        """The settled rows and the pending upserts, from one listing of versions so that they belong together."""
         numbers = self._versions.numbers()
         if not numbers:
-            return self.location, None
+            return self.location, []
         changes = self._versions[numbers[-1]] / "changes"
-        return self._settled(numbers), None if changes.is_empty() else changes.read_batches(self._stored)
+        return self._settled(numbers), [changes / name for name in changes.children()]
 
     def _history(self) -> set[int | str]:
         """The versions and pending upserts, which every write alters."""
         numbers = self._versions.numbers()
         return {*numbers, *(self._versions[numbers[-1]] / "changes").children()} if numbers else set()
 
-    def _merge(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
-        """A settled row wins a tie, so that a replay cannot undo a repair such as a filled-in label."""
-        both = settled.withColumn("_settled", F.lit(True)).unionByName(changes.withColumn("_settled", F.lit(False)))
-        return latest_per_key(both, self.key, [*self.revision.names, "_settled"]).drop("_settled")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        present = [name for name in self.revision.names if name in rows.columns]
+        return latest_per_key(rows.select(*self.schema.names, *present), self.key, present)
 
-    def _compact_cheaply(self, changes: Location) -> None:
-        """Fold the pending upserts into one, and leave the settled rows alone while they dwarf it."""
-        if changes.size_bytes() >= REWRITE_SHARE * self._settled(self._versions.numbers()).size_bytes():
-            self.compact()
-            return
-        folded = latest_per_key(changes.read_batches(self._stored), self.key, self.revision.names)
-        with self._versions.following().staged() as version:
-            self._arranged(folded).write.parquet((version / "changes" / "folded").path)
+    def _changes(self, pending: Sequence[Location]) -> DataFrame:
+        """The newest pending row of each key."""
+        rows = self.location.spark.read.schema(self._stored).parquet(*(upsert.path for upsert in pending))
+        return rows if len(pending) == 1 else self._newest(rows).select(*self._stored.names)
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame, beats: Callable[[Column, Column], Column]) -> DataFrame:
+        """The rows for which no rival has the same key and a revision that ``beats`` theirs."""
+        revision = F.struct(*self.revision.names)
+        rivals = rivals.select(*(F.col(name).alias(f"_rival_{name}") for name in self.key), revision.alias("_rival"))
+        same_key = [F.col(name) == F.col(f"_rival_{name}") for name in self.key]
+        return rows.join(rivals, [*same_key, beats(F.col("_rival"), revision)], "left_anti")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The stored columns of ``rows``, sorted for writing. Absent revision columns are null."""
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.revision if f.name not in rows.columns}
-        rows = rows.withColumns(absent).to(self._stored)
-        return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+        return rows.withColumns(absent).to(self._stored).sortWithinPartitions(*self.key)
 
 
 def scored_table(spark: SparkSession, path: str) -> KeyedTable:

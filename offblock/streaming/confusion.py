@@ -2,12 +2,12 @@
 
 Spark cannot aggregate over an aggregation that revises its results, so the job does that step
 itself: it looks up what the batch's flights counted as until now, takes that back, and adds what
-they count as now. Nothing is recounted.
+they count as now. Nothing is recounted, and a batch reads only the days of its own flights.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,33 +17,38 @@ from offblock.operators.messages import keyed_messages
 from offblock.operators.prediction_reports import OUTCOMES, has_outcome
 from offblock.plans.grouping import latest_per_key
 from offblock.plans.small_tables import literal_table
-from offblock.schemas import DATE, LONG, MESSAGE_ORDER, TEXT, record
-from offblock.sources.keyed_table import KeyedTable
+from offblock.schemas import LONG, MESSAGE_ORDER, TEXT, record, revised
+from offblock.sources.day_log import DayLog
 from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import subscribe
 from offblock.streaming.runner import LIVE, MicroBatch, Pace, buffered, start
 
 _CELLS = (*OUTCOMES, "pending")
 _COUNTS = record(carrier=TEXT, **dict.fromkeys(_CELLS, LONG))
-_STANDING = record(flight_id=TEXT, fl_date=DATE, carrier=TEXT, cell=TEXT)
+_STANDING = revised(MESSAGE_ORDER, flight_id=TEXT, carrier=TEXT, cell=TEXT)
+
+# The day under which flights without a date in their key are filed.
+_UNDATED = 0
 
 
 def start_confusion(spark: SparkSession, topics: str, folder: str, pace: Pace = LIVE) -> StreamingQuery:
     """Bring the counts up to date after each batch of scored messages."""
     home = Location(spark, folder)
     counts = Versions(home / "counts")
-    standings = KeyedTable(home / "flights", _STANDING, ["flight_id"], MESSAGE_ORDER, cluster_by=["fl_date"])
-    standings.create()
+    flight_day = F.coalesce(F.unix_date(key_date()), F.lit(_UNDATED))
+    standings = DayLog(home / "flights", _STANDING, flight_day, order=["flight_id"])
 
     @buffered
     def update(batch: MicroBatch) -> None:
         # Counts go first: once the standings include this batch, its effect can no longer be told.
         if not counts[batch.number].exists():
-            before = standings.read_keys(batch.rows.select("flight_id"), _on_dates_of(batch.rows))
-            revised = _current(counts).unionByName(_changes(before, batch.rows))
-            totals = revised.groupBy("carrier").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
+            on_those_days = standings.read(standings.days_of(batch.rows))
+            before = on_those_days.join(batch.rows.select("flight_id"), "flight_id", "left_semi")
+            last = next((number for number in reversed(range(batch.number)) if counts[number].exists()), None)
+            steps = _counts_after(counts, last).unionByName(_changes(before, batch.rows))
+            totals = steps.groupBy("carrier").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
             counts[batch.number].write_parquet(totals.where(F.greatest(*_CELLS) > 0))
-        standings.upsert(batch.rows, batch.name)
+        standings.append(batch.rows, batch.name)
 
     def update_with_newest(batch: MicroBatch) -> None:
         """One message per flight and batch keeps a much-resent flight from skewing the lookups."""
@@ -51,15 +56,15 @@ def start_confusion(spark: SparkSession, topics: str, folder: str, pace: Pace =
 
     cell = first_that_holds({name: has_outcome(name) for name in OUTCOMES}).otherwise("pending")
     messages = keyed_messages(subscribe(spark, topics, pace.limit), "carrier", "label", "pred_dtree")
-    stream = messages.withColumns({"fl_date": key_date(), "cell": cell})
-    return start(stream.select(*_STANDING.names, *MESSAGE_ORDER.names), folder, pace, update_with_newest)
+    return start(messages.withColumn("cell", cell).select(*_STANDING.names), folder, pace, update_with_newest)
 
 
 def read_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """The counts after the last batch, and the accuracy over the flights that are not pending."""
     right = F.col("caught") + F.col("cleared")
     judged = right + F.col("missed") + F.col("false_alarms")
-    return _current(Versions(Location(spark, folder) / "counts")).select(
+    counts = Versions(Location(spark, folder) / "counts")
+    return _counts_after(counts, max(counts.numbers(), default=None)).select(
         "carrier",
         (judged + F.col("pending")).alias("n_flights"),
         *_CELLS,
@@ -67,16 +72,8 @@ def read_confusion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _current(counts: Versions) -> DataFrame:
-    batches = counts.numbers()
-    return counts[batches[-1]].read_parquet(_COUNTS) if batches else literal_table(counts.root.spark, [], _COUNTS)
-
-
-def _on_dates_of(messages: DataFrame) -> Column:
-    """A filter that lets the lookup skip the stored flights of all other dates."""
-    first, last, undated = messages.agg(F.min("fl_date"), F.max("fl_date"), F.bool_or(F.isnull("fl_date"))).first()
-    dated = F.col("fl_date").between(first, last)
-    return dated | F.isnull("fl_date") if undated else dated
+def _counts_after(counts: Versions, batch: int | None) -> DataFrame:
+    return literal_table(counts.root.spark, [], _COUNTS) if batch is None else counts[batch].read_batches(_COUNTS)
 
 
 def _changes(before: DataFrame, messages: DataFrame) -> DataFrame:

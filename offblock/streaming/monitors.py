@@ -5,6 +5,7 @@ are batched, and a late message revises the period that it belongs to.
 """
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from offblock.functions.flights import is_delayed, is_known_delay
 from offblock.operators.messages import decode_messages
 from offblock.operators.prediction_reports import REPORT_GROUP, prediction_counts
 from offblock.schemas import DOUBLE, FLIGHT, LONG, SCORED, TEXT, TIMESTAMP, only, record, revised
+from offblock.sources.day_log import DayLog
 from offblock.sources.keyed_table import KeyedTable
 from offblock.sources.storage import Location
 from offblock.sources.topics import subscribe
@@ -43,7 +45,7 @@ class _Figures:
         table.create()
 
         def revise(batch: MicroBatch) -> None:
-            table.upsert(batch.rows.withColumn("batch", F.lit(batch.number)), batch.name)
+            table.upsert(batch.rows.withColumn("batch", F.lit(batch.number)), batch.name, distinct_keys=True)
 
         return start(aggregated.select(*table.schema.names), folder, pace, revise, output_mode="update")
 
@@ -63,7 +65,11 @@ _EPISODE_SLOTS = _Figures(
     record(origin=TEXT, slot=TIMESTAMP),
     record(first_at=TIMESTAMP, last_at=TIMESTAMP, n_messages=LONG, max_delay=DOUBLE),
 )
-_REPORT_COUNTS = revised(SCORED, batch_start=TIMESTAMP, report=TEXT, countp=LONG, countl=LONG)
+
+# Starts are kept as microseconds, because Parquet filters do not reach Spark's default timestamps.
+_REPORT_COUNTS = revised(only(SCORED, *REPORT_GROUP[1:]), start_micros=LONG, report=TEXT, countp=LONG, countl=LONG)
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
+_DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
 
 
 def start_counting(spark: SparkSession, topics: str, folder: str, pace: Pace = LIVE) -> StreamingQuery:
@@ -84,23 +90,54 @@ def start_reporting(spark: SparkSession, topics: str, folder: str, pace: Pace =
     These groups are too many to hold as state. Counts add up, so each micro-batch writes its own
     and the reader sums those of a batch that came in parts.
     """
-    parts = kept_in(spark, folder, "reports")
+    kept = _report_log(kept_in(spark, folder, "reports"))
     scored = decode_messages(subscribe(spark, topics, pace.limit), SCORED)
-    batch_start = F.window("sent_at", BATCH_INTERVAL)["start"].alias("batch_start")
+    batch_start = F.unix_micros(F.window("sent_at", BATCH_INTERVAL)["start"]).alias("start_micros")
 
     def report(batch: MicroBatch) -> None:
-        (parts / batch.name).write_parquet_once(prediction_counts(batch.rows, by=["batch_start"]))
+        kept.append(prediction_counts(batch.rows, by=["start_micros"]), batch.name)
 
     reported = [name for name in REPORT_GROUP if name in SCORED.names]
     return start(scored.select(batch_start, *reported), folder, pace, report)
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports of every batch so far. An unreadable message counts as a record of nulls."""
-    parts = (Location(spark, folder) / "reports").read_batches(_REPORT_COUNTS)
-    return parts.groupBy("batch_start", *REPORT_GROUP).agg(
-        F.sum("countp").alias("countp"), F.sum("countl").alias("countl")
-    )
+def read_reports(
+    spark: SparkSession, folder: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """The sorted reports of each batch that starts from ``since`` to just before ``until``; by default, of all.
+
+    Other days are not opened. A time without a zone is in UTC. An unreadable message counts as a record of nulls.
+    """
+    kept = _report_log(Location(spark, folder) / "reports")
+    first, last = _micros(since or datetime.min), _micros(until or datetime.max) - 1
+    days = [day for day in kept.days() if first // _DAY_MICROS <= day <= last // _DAY_MICROS]
+    return _summed_reports(kept.read(days).where(F.col("start_micros").between(first, last)))
+
+
+def read_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The sorted reports of the batch with the latest start, whichever messages arrived last."""
+    kept = _report_log(Location(spark, folder) / "reports")
+    # The newest day can be empty for a moment, while a running stream files its first rows.
+    for day in reversed(kept.days()):
+        parts = kept.read([day])
+        if (latest := parts.agg(F.max("start_micros")).first()[0]) is not None:
+            return _summed_reports(parts.where(F.col("start_micros") == latest))
+    return _summed_reports(kept.read([]))
+
+
+def _report_log(location: Location) -> DayLog:
+    day = F.expr(f"(start_micros - pmod(start_micros, {_DAY_MICROS})) div {_DAY_MICROS}")
+    return DayLog(location, _REPORT_COUNTS, day, order=["start_micros"])
+
+
+def _summed_reports(parts: DataFrame) -> DataFrame:
+    groups = parts.groupBy(F.timestamp_micros("start_micros").alias("batch_start"), *REPORT_GROUP)
+    counts = groups.agg(F.sum("countp").alias("countp"), F.sum("countl").alias("countl"))
+    return counts.orderBy("batch_start", *REPORT_GROUP)
+
+
+def _micros(time: datetime) -> int:
+    return (time.replace(tzinfo=time.tzinfo or timezone.utc) - _EPOCH) // timedelta(microseconds=1)
 
 
 def start_origin_windows(spark: SparkSession, topics: str, folder: str, pace: Pace = LIVE) -> StreamingQuery:

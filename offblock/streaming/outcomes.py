@@ -2,7 +2,7 @@
 
 Without a watermark, a stream-to-stream join would hold every message in executor state for good,
 and would give all pairs of a much-resent flight to one task. The job keeps a Parquet log instead,
-and joins each batch with only that stretch of the log which is near it in time.
+filed by day, and joins each batch with only the days next to its own.
 """
 
 from datetime import timedelta
@@ -15,14 +15,16 @@ from offblock.operators.messages import keyed_messages
 from offblock.plans.checkpoints import cached
 from offblock.plans.joins import salted_join
 from offblock.schemas import DOUBLE, LONG, TEXT, record
+from offblock.sources.day_log import DayLog
 from offblock.sources.storage import Location
 from offblock.sources.topics import subscribe
 from offblock.streaming.runner import LIVE, MicroBatch, Pace, buffered, kept_in, start
 
-# An outcome pairs with the forecasts sent up to this long before it.
+# An outcome pairs with the forecasts sent up to this long before it, so on the same day or the day before.
 MAX_LEAD = timedelta(hours=24)
 
 _LEAD_MICROS = MAX_LEAD // timedelta(microseconds=1)
+_DAY = f"(micros - pmod(micros, {_LEAD_MICROS})) div {_LEAD_MICROS}"
 
 # Times are logged as microseconds, because Parquet filters do not reach Spark's default timestamps.
 _EVENT = record(msg_id=LONG, micros=LONG, flight_id=TEXT, label=DOUBLE, pred_dtree=DOUBLE)
@@ -33,15 +35,15 @@ _PAIR = record(
 
 def start_matching(spark: SparkSession, topics: str, folder: str, pace: Pace = LIVE) -> StreamingQuery:
     """Write each pair once, in the batch in which the second of its two messages arrives."""
-    log, pairs = kept_in(spark, folder, "log"), kept_in(spark, folder, "pairs")
+    log = DayLog(kept_in(spark, folder, "log"), _EVENT, F.expr(_DAY), order=["flight_id"])
+    pairs = kept_in(spark, folder, "pairs")
 
     def match(batch: MicroBatch) -> None:
-        first, last = batch.rows.agg(F.min("micros"), F.max("micros")).first()
         # Pairs go first, so that the log never holds this batch while they are being found.
         if not (pairs / batch.name).exists():
-            nearby = _logged_between(log, first - _LEAD_MICROS, last + _LEAD_MICROS)
+            nearby = log.read(day + step for day in log.days_of(batch.rows) for step in (-1, 0, 1))
             _write_new_pairs(batch.rows, nearby, pairs / batch.name)
-        (log / f"{first}_{last}_{batch.name}").write_parquet_once(batch.rows.sortWithinPartitions("micros"))
+        log.append(batch.rows, batch.name)
 
     events = (
         keyed_messages(subscribe(spark, topics, pace.limit), "label", "pred_dtree")
@@ -56,22 +58,9 @@ def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return (Location(spark, folder) / "pairs").read_batches(_PAIR)
 
 
-def _logged_between(log: Location, earliest: int, latest: int) -> DataFrame | None:
-    """The logged events in a span of time. A folder's name has its own span, so others stay unopened."""
-
-    def overlaps(name: str) -> bool:
-        first, last, _ = name.split("_")
-        return int(first) <= latest and int(last) >= earliest
-
-    folders = [f"{log.path}/{name}" for name in log.children() if overlaps(name)]
-    if not folders:
-        return None
-    return log.spark.read.schema(_EVENT).parquet(*folders).where(F.col("micros").between(earliest, latest))
-
-
-def _write_new_pairs(new: DataFrame, logged: DataFrame | None, output: Location) -> None:
+def _write_new_pairs(new: DataFrame, logged: DataFrame, output: Location) -> None:
     """Write the pairs of which at least one event is ``new``."""
-    if logged is None:
+    if not logged.inputFiles():
         output.write_parquet(_pair(new, new))
         return
     with cached(logged.join(new.select("flight_id").distinct(), "flight_id", "left_semi")) as earlier:
@@ -79,21 +68,20 @@ def _write_new_pairs(new: DataFrame, logged: DataFrame | None, output: Location)
 
 
 def _pair(forecast_events: DataFrame, outcome_events: DataFrame) -> DataFrame:
-    """A range join as an equi-join: an outcome lies in its forecast's period or in the next one."""
-    period = f"(micros - pmod(micros, {_LEAD_MICROS}))"
+    """A range join as an equi-join: an outcome lies on its forecast's day or on the next one."""
     forecasts = forecast_events.where("label IS NULL").selectExpr(
         "flight_id",
-        f"explode(array({period}, {period} + {_LEAD_MICROS})) AS period",
+        f"explode(array({_DAY}, {_DAY} + 1)) AS day",
         "msg_id AS forecast_id",
         "micros AS forecast_at",
         "pred_dtree",
     )
     outcomes = outcome_events.where("label IS NOT NULL").selectExpr(
-        "flight_id", f"{period} AS period", "msg_id AS outcome_id", "micros AS outcome_at", "label"
+        "flight_id", f"{_DAY} AS day", "msg_id AS outcome_id", "micros AS outcome_at", "label"
     )
     lead = F.col("outcome_at") - F.col("forecast_at")
     return (
-        salted_join(forecasts, outcomes, ["flight_id", "period"], "forecast_id", "outcome_id")
+        salted_join(forecasts, outcomes, ["flight_id", "day"], "forecast_id", "outcome_id")
         .where(lead.between(0, _LEAD_MICROS))
         .withColumn("lead_seconds", lead / 1e6)
         .select(*_PAIR.names)

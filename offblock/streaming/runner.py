@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,15 @@ from offblock.sources.topics import BatchLimit
 
 log = logging.getLogger(__name__)
 
+# The streams accept messages however late they are, so their state never expires. RocksDB keeps it off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,7 +68,22 @@ def start(stream: DataFrame, folder: str, pace: Pace, handle: Handler, output_mo
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the user has not made. A stream copies its settings when it starts."""
+    with _STARTING:
+        missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 def buffered(handle: Handler) -> Handler:

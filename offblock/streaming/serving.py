@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.messages import screen_scored
 from offblock.operators.prediction_reports import confusion_metrics, prediction_reports, tally
-from offblock.plans.checkpoints import materialize
+from offblock.plans.checkpoints import cached
 from offblock.sources.keyed_table import read_scored, scored_table
 from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import create_topic, subscribe
@@ -47,8 +47,14 @@ def start_storing(
     """
     flights = scored_table(spark, table)
     flights.create(read_scored(spark, seed) if seed else None)
-    store = DeadLetters(spark, folder).diverting(flights.upsert)
-    return start(screen_scored(subscribe(spark, topics, pace.limit)), folder, pace, store)
+    upsert = DeadLetters(spark, folder).diverting(flights.upsert)
+    return start(screen_scored(subscribe(spark, topics, pace.limit)), folder, pace, upsert)
+
+
+def store(spark: SparkSession, topics: str, table: str, folder: str, pace: Pace = LIVE, seed: str | None = None) -> None:
+    """Run ``start_storing`` to its end, then settle the table once so that its readers need not merge."""
+    start_storing(spark, topics, table, folder, pace, seed).awaitTermination()
+    scored_table(spark, table).settle()
 
 
 def serve(
@@ -79,7 +85,7 @@ def serve(
 
     if pace.interval is None:
         scoring().awaitTermination()
-        storing().awaitTermination()
+        store(spark, scored_topic, table, f"{folder}/storing", pace)
     else:
         run_together([scoring, storing], report, report_seconds)
     report()
@@ -88,8 +94,7 @@ def serve(
 def deliver_reports(spark: SparkSession, table: str, output: str) -> None:
     """Add a version to ``output`` with the table's ``predictions`` reports and ``confusion`` metrics."""
     version = Versions(Location(spark, output)).following()
-    tallies = materialize(tally(read_scored(spark, table)))
-    with version.staged() as staging:
+    with cached(tally(read_scored(spark, table))) as tallies, version.staged() as staging:
         prediction_reports(tallies).write.parquet((staging / "predictions").path)
         confusion_metrics(tallies).write.parquet((staging / "confusion").path)
     log.info("reports on %s are in %s", table, version.path)

@@ -3,13 +3,15 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offblock.schemas import MESSAGE, MESSAGE_ORDER, SCORED, revised
-from offblock.sources import keyed_table
+from offblock.schemas import LONG, MESSAGE, MESSAGE_ORDER, SCORED, record, revised
+from offblock.sources import day_log, keyed_table
 from offblock.sources.catalog import table, table_path
+from offblock.sources.day_log import DayLog
 from offblock.sources.keyed_table import scored_table
 from offblock.sources.origin_layout import read_by_origin, write_by_origin
 from offblock.sources.storage import Location, Versions
@@ -77,11 +79,30 @@ def test_a_table_compacts_itself(spark, stored, monkeypatch, rewrite_share, supe
     assert [Path(path).name for path in stored.superseded()] == superseded
 
 
-def test_a_few_keys_are_picked_out_before_the_merge(spark, stored):
-    stored.upsert(changes(spark, ("b", 5, "new"), ("b", 4, "older"), ("c", 1, "unwanted")), "first")
-    found = stored.read_keys(changes(spark, ("a", 0, ""), ("b", 0, "")).select("flight_id"), F.col("dofw") == 7)
-    assert plan_of(found).index("LeftSemi") > plan_of(found).index("partial_max")
-    assert_same_rows(found.select("flight_id", "carrier", "msg_id"), [("a", "seed", None), ("b", "new", 5)])
+def test_a_lookup_with_pending_upserts_scans_the_settled_rows_once_with_its_filter(spark, stored):
+    stored.upsert(changes(spark, ("b", 5, "new"), ("b", 4, "seed")), "first")
+    stored.upsert(changes(spark, ("c", 1, "seed")), "second")
+    lookup = stored.read().where("carrier = 'seed' AND origin = 'BOS'")
+    scans = [node for node in plan_of(lookup, "formatted").split("\n\n") if "/rows]" in node]
+    (wide,), (narrow,) = ([scan for scan in scans if ("pred_dtree" in scan) == is_wide] for is_wide in (True, False))
+    assert "EqualTo(origin,BOS)" in wide and "struct<flight_id:string,sent_at:timestamp,msg_id:bigint>" in narrow
+    assert sorted(row.flight_id for row in lookup.collect()) == ["a", "c"]
+
+
+def test_an_upsert_is_written_reduced_and_sorted(spark, stored):
+    stored.upsert(changes(spark, *((key, at, "new") for at in range(9) for key in "dbc")), "first")
+    written = pq.read_table(f"{stored.location.path}/v00000001/changes/first")
+    assert (written["flight_id"].to_pylist(), written["msg_id"].to_pylist()) == (["b", "c", "d"], [8] * 3)
+
+
+def test_a_day_log_folds_its_parts_and_keeps_every_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_log, "PARTS_PER_FOLD", 2)
+    log = DayLog(Location(spark, tmp_path), record(id=LONG), F.expr("id % 2 - 1"), order=["id"])
+    for batch in [*range(15), 3]:
+        log.append(spark.range(4 * batch, 4 * batch + 4), f"batch-{batch}")
+    assert log.days() == [-1, 0]
+    assert sorted(row.id for row in log.read([0, 7]).collect()) == list(range(1, 60, 2))
+    assert len(log.read([0]).inputFiles()) == 4
 
 
 def test_a_replay_does_not_undo_a_repair(spark, stored):

@@ -3,6 +3,7 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 from time import monotonic, sleep
@@ -11,7 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offblock.defaults import CATEGORY_FEATURES
 from offblock.ml.categories import Vocabulary
 from offblock.ml.model import DelayModel, ModelStore
 from offblock.ml.training import tune
@@ -19,17 +19,19 @@ from offblock.ml.tree import Node, Tree
 from offblock.operators.messages import decode_messages
 from offblock.queries import named_queries, streams
 from offblock.schemas import FLIGHT, MESSAGE, SCORED, SCORED_BY_VERSION
-from offblock.sources import keyed_table
+from offblock.sources import day_log, keyed_table
 from offblock.sources.catalog import TABLES, table, table_path
 from offblock.sources.keyed_table import read_scored
 from offblock.sources.storage import Location
-from offblock.sources.topics import create_topic, read_topics
-from offblock.streaming import confusion, ingest, monitors, outcomes, scorers, serving
+from offblock.sources.topics import BatchLimit, create_topic, read_topics
+from offblock.streaming import confusion, ingest, monitors, outcomes, relays, scorers, serving
 from offblock.streaming.runner import CATCH_UP, DeadLetters, Pace
 from tests.building import (
     CSV_HEADER,
+    NOON,
     arrow_table,
     csv_line,
+    dicts,
     flight,
     frame,
     message,
@@ -43,7 +45,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, stated_sql
 STREAMED = ("flight_messages", "scored_messages", "ontime_lines")
 STATED = [query for name, query in named_queries().items() if name.startswith("stream_") and stated_sql(query)]
 DELIVERIES = 3
+DAY = 86_400
 EAGER = Pace("50 milliseconds")
+ONE_BY_ONE = Pace(None, BatchLimit(files=1))
 
 
 @pytest.fixture
@@ -77,6 +81,7 @@ def rough_run(spark, awkward_dir, tmp_path, monkeypatch, crashing):
     """Run a query with crashes, on input that arrives shuffled and in parts."""
     monkeypatch.setattr(streams, "scratch_folder", lambda _: str(tmp_path / "work"))
     monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(day_log, "PARTS_PER_FOLD", 1)
 
     def deliver(part):
         for name, schema in TABLES.items():
@@ -105,9 +110,27 @@ def send(spark, tmp_path):
     return lambda *messages: topic.publish(frame(spark, list(messages), MESSAGE), str(next(deliveries)))
 
 
-def constant_model(prediction, **codes):
-    known = Vocabulary({name: [str(flight(**codes)[name])] for name in CATEGORY_FEATURES})
-    return DelayModel(known, Tree({"T": Node(node_class=prediction)}), {})
+def constant_model(spark, prediction, **codes):
+    known = Vocabulary.learn(frame(spark, [flight(**codes)], FLIGHT))
+    return DelayModel(Tree({"T": Node(node_class=prediction)}), known)
+
+
+@pytest.fixture
+def listed(monkeypatch):
+    """The paths of all folders that get listed."""
+    paths, children = [], Location.children
+    monkeypatch.setattr(Location, "children", lambda folder: paths.append(folder.path) or children(folder))
+    return paths
+
+
+def spoil_days(log, days):
+    """Overwrite the files of some days, counted from ``NOON``, so that opening them fails. Returns their folders."""
+    folders = [log / str(int(NOON.timestamp()) // DAY + day) for day in days]
+    for folder in folders:
+        assert folder.exists()
+        for part in folder.rglob("part-*"):
+            part.write_text("deliberately corrupted for the test")
+    return tuple(map(str, folders))
 
 
 @pytest.mark.parametrize("query", STATED)
@@ -150,13 +173,13 @@ def test_every_screened_message_is_either_passed_on_or_a_dead_letter(spark, awkw
 def test_a_running_scorer_follows_new_models_only_if_asked(spark, tmp_path, send, caplog, use, expected):
     caplog.set_level("INFO", "offblock")
     store = ModelStore(spark, tmp_path / "model")
-    store.save(constant_model(0.0))
+    store.save(constant_model(spark, 0.0))
     scorer = use(spark, tmp_path / "model")
     stream = serving.start_scoring(spark, scorer, tmp_path / "topic", tmp_path / "out", tmp_path, EAGER)
     try:
         send(message(1, flight()), message(9, "heartbeat"))
         stream.processAllAvailable()
-        store.save(constant_model(1.0))
+        store.save(constant_model(spark, 1.0))
         send(message(2, flight()))
         stream.processAllAvailable()
     finally:
@@ -168,20 +191,20 @@ def test_a_running_scorer_follows_new_models_only_if_asked(spark, tmp_path, send
 
 def test_a_replayed_batch_keeps_its_model(spark, tmp_path, send, crashing):
     store, output = ModelStore(spark, tmp_path / "model"), tmp_path / "out"
-    store.save(constant_model(0.0))
+    store.save(constant_model(spark, 0.0))
     send(message(1, flight()), message(2, flight(carrier="UA")))
 
     def attempt():
         newest = scorers.newest_model(spark, tmp_path / "model")
         serving.start_scoring(spark, newest, tmp_path / "topic", output, tmp_path, CATCH_UP).awaitTermination()
 
-    crashing(attempt, after_crash=lambda: store.save(constant_model(1.0, carrier="UA")))
+    crashing(attempt, after_crash=lambda: store.save(constant_model(spark, 1.0, carrier="UA")))
     assert [row.msg_id for row in read_topics(spark, output).collect()] == [1]
     assert [row.msg_id for row in DeadLetters(spark, tmp_path).read().collect()] == [2]
 
 
 def test_the_live_flow_stores_and_reports_until_a_stream_stops(spark, tmp_path, send):
-    ModelStore(spark, tmp_path / "model").save(constant_model(1.0))
+    ModelStore(spark, tmp_path / "model").save(constant_model(spark, 1.0))
     send(message(1, flight(depdelay=None)), message(2, flight(depdelay=55.0), seconds=9))
     places = [tmp_path / name for name in ("topic", "scored", "table", "flow")]
 
@@ -234,6 +257,59 @@ def test_an_outcome_waits_for_its_forecast(spark, tmp_path, send):
     assert sorted(row.lead_seconds for row in outcomes.read_pairs(spark, tmp_path).collect()) == [0, 86400]
 
 
+def test_matching_a_batch_touches_only_the_days_next_to_its_own(spark, tmp_path, send, listed):
+    for day in range(10):
+        send(message(day, scored(flight_id=str(day), label=None), day * DAY))
+    outcomes.start_matching(spark, tmp_path / "topic", tmp_path, ONE_BY_ONE).awaitTermination()
+    spoiled = spoil_days(tmp_path / "log", range(2, 8))
+    send(message(20, scored(flight_id="0"), 60), message(21, scored(flight_id="9"), 9 * DAY + 5))
+    listed.clear()
+    outcomes.start_matching(spark, tmp_path / "topic", tmp_path, CATCH_UP).awaitTermination()
+    assert not [path for path in listed if path.startswith(spoiled) or path.endswith(("/log", "/pairs"))]
+    assert_same_rows(outcomes.read_pairs(spark, tmp_path).select("flight_id", "lead_seconds"), [("0", 60.0), ("9", 5.0)])
+
+
+def test_counting_a_batch_touches_only_the_days_of_its_flights(spark, tmp_path, send, listed):
+    keys = [f"DL_{(NOON + timedelta(days=day)).date()}_BOS_LGA_1" for day in range(8)]
+    for day, key in enumerate(keys):
+        send(message(day, scored(flight_id=key, label=None), day * DAY))
+    send(message(10, "heartbeat"))
+    confusion.start_confusion(spark, tmp_path / "topic", tmp_path, ONE_BY_ONE).awaitTermination()
+    spoiled = spoil_days(tmp_path / "flights", range(1, 7))
+    send(message(20, scored(flight_id=keys[0]), 60), message(21, scored(flight_id=keys[7], label=1.0), 8 * DAY))
+    listed.clear()
+    confusion.start_confusion(spark, tmp_path / "topic", tmp_path, CATCH_UP).awaitTermination()
+    assert not [path for path in listed if path.startswith(spoiled) or path.endswith(("/flights", "/counts"))]
+    assert confusion.read_confusion(spark, tmp_path).collect() == [("DL", 8, 0, 1, 0, 1, 6, 0.5)]
+
+
+def test_reports_of_a_time_range_and_of_the_latest_batch_skip_the_others(spark, tmp_path, send):
+    for delivery in ([0, DAY - 1, DAY, DAY + 2, DAY + 4, 5 * DAY - 1, 5 * DAY], [DAY + 1.5, 3 * DAY]):
+        send(*(message(int(seconds), scored(), seconds) for seconds in delivery))
+        monitors.start_reporting(spark, tmp_path / "topic", tmp_path, CATCH_UP).awaitTermination()
+    spoil_days(tmp_path / "reports", [0, 3])
+
+    def sizes(reports):
+        rows = dicts(reports)
+        assert rows == sorted(rows, key=lambda row: (row["batch_start"], row["report"]))
+        return [((row["batch_start"] - NOON).total_seconds(), row["countp"]) for row in rows if row["report"] == "class"]
+
+    since, until = (NOON + timedelta(seconds=seconds) for seconds in (DAY, DAY + 4))
+    assert sizes(monitors.read_reports(spark, tmp_path, since, until.replace(tzinfo=None))) == [(DAY, 2), (DAY + 2, 1)]
+    assert sizes(monitors.read_latest_reports(spark, tmp_path)) == [(5 * DAY, 1)]
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_goes_to_rocksdb_unless_the_user_has_chosen(spark, tmp_path, send, chosen):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        session.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider")
+    send(message(1, flight()))
+    relays.start_dropping_resends(session, tmp_path / "topic", tmp_path / "out", tmp_path, CATCH_UP).awaitTermination()
+    assert f"{chosen or 'RocksDB'}StateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in session.conf.get(setting)
+
+
 def test_later_lines_and_later_csv_files_correct_earlier_ones(spark, tmp_path):
     exports, flights = tmp_path / "exports", tmp_path / "table"
 
