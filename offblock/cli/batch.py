@@ -30,10 +30,11 @@ from offblock.ml.model import ModelStore
 from offblock.ml.training import Settings
 from offblock.operators import delay_reports, lookups, prediction_reports
 from offblock.operators.messages import decode_messages
+from offblock.operators.revisions import discrepancies
 from offblock.operators.views import register_flights, register_predictions
 from offblock.queries import named_queries
 from offblock.schemas import FLIGHT, SCORED
-from offblock.sources.files import read_flights
+from offblock.sources.files import read_flights, read_ontime
 from offblock.sources.keyed_table import read_scored, scored_table
 from offblock.sources.origin_layout import is_arranged_by_origin, read_by_origin
 from offblock.sources.topics import read_topics
@@ -64,6 +65,7 @@ _LOOKUPS = {
 }
 _RECORDS = {"flight": FLIGHT, "scored": SCORED}
 _BY = argument("--by", "show only this breakdown", choices=prediction_reports.REPORTS)
+_ANY_MODEL = argument("model", "folder of model versions, or a table of tree nodes")
 _TARGET = argument("--target", "keyed table to write instead of TABLE; needed if that is plain Parquet")
 
 
@@ -174,6 +176,26 @@ def describe_model(spark: SparkSession, args: Namespace) -> DataFrame:
     return model.importance_table(spark) if args.importances else model.tree.to_table(spark)
 
 
+@commands.add(
+    TRAIN,
+    TOPICS,
+    argument("serving", "the model in service: a folder of versions or a table of tree nodes"),
+    argument("output", "folder of model versions that gets the winner; may be SERVING"),
+    _tuning_options,
+    result_options,
+)
+def promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a candidate and put it into service if it beats the serving model on live outcomes."""
+    modelling.promote_if_better(spark, args.train, args.topics, args.serving, args.output, _settings(args))
+    return ModelStore(spark, args.output).report("contest")
+
+
+@commands.add(_ANY_MODEL, argument("output", "folder that gets the pipeline as its next version"))
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Save the model as a standard Spark ML pipeline, and print the path for PipelineModel.load."""
+    print(modelling.export_model(spark, args.model, args.output))
+
+
 @commands.add(MODEL, ARCHIVE, OUTPUT)
 def score_archive(spark: SparkSession, args: Namespace) -> None:
     """Predict every on-time record that the saved model can score."""
@@ -244,6 +266,18 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables.fill_labels(spark, args.table, args.archive, args.target)
 
 
+@commands.add(_ANY_MODEL, TABLE, ARCHIVE, _TARGET, result_options)
+def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the stored predictions by those of another model."""
+    return tables.rescore(spark, args.model, args.table, args.archive, args.target)
+
+
+@commands.add(TABLE, ARCHIVE, scope_options, result_options)
+def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the flights on which the keyed table and the archive disagree."""
+    return discrepancies(read_scored(spark, args.table), read_ontime(spark, args.archive), scope_of(args))
+
+
 @commands.add(TABLE)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Settle the keyed table's pending upserts and print the folders that it no longer needs."""

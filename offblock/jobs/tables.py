@@ -4,22 +4,26 @@ A job that changes a table writes a new version of it. With ``target``, that ver
 another keyed table, which is how a plain Parquet table is updated without being touched.
 """
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.ml.model import load_model
 from offblock.operators.messages import accepted, rejected, screen_scored
-from offblock.operators.revisions import compare_with_stored, find_labels, merge_report
+from offblock.operators.revisions import compare_with_stored, find_labels, merge_report, with_route_distance
 from offblock.plans.checkpoints import cached, materialize
 from offblock.schemas import SCORED
-from offblock.sources.files import read_lines, read_ontime, write_json_lines
-from offblock.sources.json_records import encode_json
+from offblock.sources.files import read_lines, read_ontime
+from offblock.sources.json_records import encode_shortest_json
 from offblock.sources.keyed_table import read_scored, scored_table
 from offblock.sources.origin_layout import write_by_origin
 from offblock.sources.storage import Location, Versions
 from offblock.sources.topics import create_topic, read_topics
 
+log = logging.getLogger(__name__)
+
 
 def publish_lines(spark: SparkSession, topic: str, files: str) -> None:
     """Publish every line of ``files`` as one unchanged, unkeyed message."""
@@ -53,11 +57,31 @@ def fill_labels(spark: SparkSession, table: str, archive: str, target: str | Non
     return found.select("flight_id", "depdelay", "label", "pred_dtree")
 
 
+def rescore(spark: SparkSession, model: str, table: str, archive: str, target: str | None = None) -> DataFrame:
+    """Predict the stored flights anew with a saved model or a supplied tree, and return both predictions.
+
+    Stored flights lack their distance, which comes from their route in the ``archive``. One that still
+    cannot be scored keeps its prediction. Nothing else changes, so a second run changes no row.
+    """
+    counts = Observation()
+    with scored_table(spark, target or table).rewriting() as write:
+        stored = scored_table(spark, table).read_with_revision()
+        flights = with_route_distance(stored.withColumnRenamed("pred_dtree", "old_pred"), read_ontime(spark, archive))
+        outcome = {"rescored": F.col("pred_dtree").isNotNull(), "pred_dtree": F.coalesce("pred_dtree", "old_pred")}
+        tallies = {"n_rescored": "rescored", "n_changed": "pred_dtree != old_pred", "n_unscorable": "NOT rescored"}
+        revised = load_model(spark, model).predict(flights).withColumns(outcome)
+        revised = materialize(revised.observe(counts, *(F.expr(f"count_if({tallies[n]}) AS {n}") for n in tallies)))
+        write(revised.select(*stored.columns))
+    log.info("rescored %s: %s", table, counts.get)
+    return revised.select("flight_id", "label", "dist", "rescored", "old_pred", "pred_dtree")
+
+
 def export_json(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Write every stored flight as a JSON message, and return each key with its ``payload``."""
-    stored = read_scored(spark, table)
-    write_json_lines(stored, output, SCORED)
-    return stored.select("flight_id", encode_json(SCORED).alias("payload"))
+    messages = read_scored(spark, table).select("flight_id", encode_shortest_json(SCORED).alias("payload"))
+    with Location(spark, output).staged() as staging:
+        messages.select("payload").write.text(staging.path)
+    return messages
 
 
 def arrange_by_origin(spark: SparkSession, table: str, output: str) -> None:

@@ -1,15 +1,17 @@
-"""How stored flights change: by newer messages, and by labels that become known later."""
+"""How stored flights change: by newer messages, and by what the archive knows of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.choices import first_that_holds
-from offblock.functions.flights import delay_label
-from offblock.functions.numbers import at_least
+from offblock.functions.flights import ONTIME_KEY, delay_label, flight_key
+from offblock.functions.numbers import at_least, is_finite
 from offblock.operators.archive_reports import with_archive_delay
+from offblock.operators.cleaning import DEFAULT_SCOPE, Scope
 from offblock.operators.messages import keyed_messages
 from offblock.plans.checkpoints import materialize
 from offblock.plans.grouping import latest_per_key
+from offblock.plans.joins import Measured, lookup_join
 from offblock.plans.ordered import OrderedGroups
 from offblock.schemas import MESSAGE_ORDER, SCORED
 
@@ -62,6 +64,43 @@ def find_labels(stored: DataFrame, records: DataFrame) -> DataFrame:
     return found.withColumn("label", delay_label())
 
 
+def with_route_distance(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``dist``: the most frequent finite, positive distance of the flight's route, the smallest on a tie."""
+    route = ["origin", "dest"]
+    counts = records.where(is_finite("distance") & (F.col("distance") > 0)).groupBy(*route, "distance").count()
+    usual = F.min_by("distance", F.struct(-F.col("count"), "distance")).alias("dist")
+    return lookup_join(stored, Measured.of(counts.groupBy(*route).agg(usual)), route)
+
+
+def discrepancies(stored: DataFrame, records: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The keys on which the table and the archive disagree, each with its ``problem``.
+
+    A flight is ``not_stored`` although cleaning would keep it, ``not_in_archive``, or its
+    ``label_differs`` from that of its longest archived delay. The archive is reduced to one row per
+    key before the join, so a much-repeated key cannot skew it.
+    """
+    archived = (
+        records.dropna(subset=list(ONTIME_KEY))
+        .groupBy(flight_key(*ONTIME_KEY).alias("flight_id"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.max(delay_label("dep_delay_new")).alias("archive_label"),
+            F.bool_or(scope.keeps()).alias("in_scope"),
+        )
+    )
+    problem = first_that_holds(
+        {
+            "not_stored": F.col("is_stored").isNull() & F.col("in_scope"),
+            "not_in_archive": F.col("n_records") == 0,
+            "label_differs": F.col("stored_label") != F.col("archive_label"),
+        }
+    )
+    kept = stored.selectExpr("flight_id", "label AS stored_label", "true AS is_stored")
+    both = kept.join(archived, "flight_id", "full").fillna(0, ["n_records"])
+    found = both.select("flight_id", problem.alias("problem"), "n_records", "stored_label", "archive_label")
+    return found.where(F.col("problem").isNotNull())
+
+
 def version_history(messages: DataFrame) -> DataFrame:
     """One row for each run of a flight's scored messages that agree on label and prediction."""
     classes, order = ("label", "pred_dtree"), MESSAGE_ORDER.names

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.jobs import tables as jobs
 from offblock.operators.lookups import late_departures
 from offblock.operators.messages import decode_messages
-from offblock.operators.revisions import version_history
+from offblock.operators.revisions import discrepancies, version_history
 from offblock.plans.checkpoints import scratch_folder
 from offblock.queries import sql_fragments as sql
 from offblock.schemas import JSON_NAMES, SCORED
-from offblock.sources.catalog import table_path
+from offblock.sources.catalog import table, table_path
 from offblock.sources.origin_layout import read_by_origin
 from offblock.sources.topics import read_topics
 
@@ -101,6 +101,41 @@ BACKFILL_LABELS_SQL = f"""
     FROM scored_flights LEFT JOIN delays USING (flight_id) WHERE scored_flights.label IS NULL"""
 
 
+def rescore_stored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored predictions up to date with the supplied tree, taking distances from the archive."""
+    inputs = (table_path(data_dir, name) for name in ("tree_nodes", "scored_flights", "ontime_records"))
+    return jobs.rescore(spark, *inputs, target=scratch_folder(spark))
+
+
+_WITH_ROUTE_DISTANCE = """
+    scored_flights LEFT JOIN (
+        SELECT origin, dest, distance AS dist FROM ontime_records WHERE isfinite(distance) AND distance > 0
+        GROUP BY origin, dest, distance
+        QUALIFY row_number() OVER (PARTITION BY origin, dest ORDER BY count(*) DESC, distance) = 1
+    ) USING (origin, dest)"""
+RESCORE_STORED_FLIGHTS_SQL = f"""
+    {sql.tree_walk(_WITH_ROUTE_DISTANCE)}
+    SELECT numbered.flight_id, numbered.label, numbered.dist, node_class IS NOT NULL AS rescored,
+           numbered.pred_dtree AS old_pred, coalesce(node_class, numbered.pred_dtree) AS pred_dtree
+    FROM numbered LEFT JOIN stops USING (row_id)"""
+
+
+def reconcile_stored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find flights never stored, stored flights never reported, and labels that the archive contradicts."""
+    return discrepancies(table(spark, data_dir, "scored_flights"), table(spark, data_dir, "ontime_records"))
+
+
+RECONCILE_STORED_FLIGHTS_SQL = f"""
+    WITH archived AS (
+        SELECT {sql.ONTIME_KEY} AS flight_id, count(*) AS n, bool_or({sql.IS_KEPT}) AS kept,
+               (max(dep_delay_new) FILTER (dep_delay_new BETWEEN 0 AND 'inf') >= 40)::DOUBLE AS archive_label
+        FROM ontime_records GROUP BY 1 HAVING flight_id IS NOT NULL)
+    SELECT flight_id, coalesce(n, 0) AS n_records, label AS stored_label, archive_label,
+           CASE WHEN n IS NULL THEN 'not_in_archive' WHEN label != archive_label THEN 'label_differs'
+                WHEN kept AND scored_flights.flight_id IS NULL THEN 'not_stored' END AS problem
+    FROM scored_flights FULL JOIN archived USING (flight_id) WHERE problem IS NOT NULL"""
+
+
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from the scored topic how each flight's prediction and label changed over time."""
     return version_history(read_topics(spark, table_path(data_dir, "scored_messages")))

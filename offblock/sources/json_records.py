@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from offblock.functions.literals import sql_literal
-from offblock.schemas import JSON_NAMES, TEXT, record
+from offblock.schemas import DOUBLE, JSON_NAMES, TEXT, record
 
 _FLAW = "_flaw"
 _OPTIONS = {"columnNameOfCorruptRecord": _FLAW, "allowSingleQuotes": "false"}
@@ -40,6 +40,21 @@ def encode_json(schema: StructType) -> Column:
     return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "true"})
 
 
+def encode_shortest_json(schema: StructType) -> Column:
+    """As ``encode_json``, with each double in the fewest digits that read back equal.
+
+    Before version 19, Java writes some doubles that have an exponent with too many digits, such as
+    2E23 as 1.9999999999999998E23. Only rows with an exponent pay for mending that.
+    """
+    doubles = [field.name for field in schema if field.dataType == DOUBLE]
+    plain = mended = encode_json(schema)
+    for name in doubles:
+        member, text = F.lit(f'"{_json_name(name)}":'), F.col(name).cast("string")
+        mended = F.replace(mended, F.concat_ws("", member, text), F.concat_ws("", member, _shortest(name)))
+    has_exponent = (f"abs({name}) >= 1e7 OR (abs({name}) < 1e-3 AND {name} != 0)" for name in doubles)
+    return F.when(F.expr(" OR ".join(["false", *has_exponent])), mended).otherwise(plain)
+
+
 def json_schema(schema: StructType) -> StructType:
     """``schema`` under the names that its fields have in JSON."""
     return record(**{_json_name(field.name): field.dataType for field in schema})
@@ -49,6 +64,21 @@ def _json_name(column: str) -> str:
     return JSON_NAMES.get(column, column)
 
 
+def _shortest(name: str) -> Column:
+    """The first rounding of a double's text that reads back equal. Up to 15 digits, only the nearest can."""
+    text = f"string({name})"
+    digits = f"try_cast(substring_index({text}, 'E', 1) AS decimal(24, 22))"
+    roundings = [("round", 14), ("round", 15), ("floor", 15), ("ceil", 15), ("round", 16)]
+    mantissas = ", ".join(f"string({rounded}({digits}, {places}))" for rounded, places in roundings)
+    exponent = f"try_cast(substring_index({text}, 'E', -1) AS int)"
+    spelled = rf"""if(
+        mantissa RLIKE '^-?10',
+        substring_index(mantissa, '0', 1) || '.0E' || ({exponent} + 1),
+        regexp_replace(mantissa, r'(?<=\d)0+$', '') || 'E' || {exponent})"""
+    candidates = f"transform(array({mantissas}), mantissa -> {spelled})"
+    return F.expr(f"coalesce(get(filter({candidates}, shorter -> double(shorter) = {name}), 0), {text})")
+
+
 def _strict_json(column: str) -> str:
     """The text without the bare NaN and Infinity that ``from_json`` takes but the checks do not."""
     return f"regexp_replace({column}, 'NaN|[+-]?Infinity', 'null')"

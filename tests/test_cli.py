@@ -63,11 +63,19 @@ def test_from_exports_to_lookups(spark, tiny_dir, tmp_path, capsys):
 
     run("monitor confusion @scored @jobs/confusion --catch-up")
     assert sum(row["n_flights"] for row in documents("show confusion @jobs/confusion")) == metrics["total"]
+    run("monitor reports @scored @jobs/reports --catch-up")
+    assert len({row["batch_start"] for row in documents("show reports @jobs/reports --latest")}) == 1
+    assert documents("show reports @jobs/reports --since 2020-01-01")
+    assert not documents("show reports @jobs/reports --until 2020-01-01")
     run("watch-exports @csv @current @jobs/watch --catch-up --carriers AA,UA,DL")
     assert {row["_id"] for row in documents("show flights @current")} == keys
 
     assert {row["action"] for row in documents("merge @scored @table @skipped")} == {"unchanged"}
     assert documents("backfill @table @archive") == []
+    assert {row["rescored"] for row in documents("rescore @model @table @archive")} == {True}
+    assert "not_stored" in {row["problem"] for row in documents("reconcile @table @archive")}
+    assert {row["model"] for row in documents("promote @all @sound @model @model --depths 2")} == {"serving", "candidate"}
+    assert run("export-model @model @portable").strip() == f"{tmp_path}/portable/v00000001"
     assert "v00000001" in run("compact @table")
     run("cluster @table @by_origin")
     run("export @table @exported")
@@ -89,6 +97,13 @@ def test_a_mistake_ends_with_a_message(spark, tmp_path, line, complaint):
         main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
+@pytest.mark.parametrize(("n_rows", "announced"), [(3, False), (4, True)])
+def test_a_cut_listing_says_so(spark, capsys, n_rows, announced):
+    main(["sql", f"SELECT * FROM range({n_rows})", "--json", "--rows", "3"])
+    printed = capsys.readouterr()
+    assert len(printed.out.splitlines()) == 3 and ("only showing the first 3 rows" in printed.err) == announced
+
+
 def test_a_sql_session_keeps_its_views_cached_and_survives_a_typo(spark, tiny_dir, monkeypatch, capsys):
     monkeypatch.setattr("sys.stdin", io.StringIO("SELEC 1\n\nSELECT count(*) AS n FROM flights\n"))
     main(["sql", "--flights", table_path(tiny_dir, "train_flights"), "--json"])

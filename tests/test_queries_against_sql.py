@@ -11,6 +11,7 @@ STATED = {name: query for name, query in named_queries().items() if stated_sql(q
 
 # The queries whose plan changes when a key is hot or a table is too large to broadcast.
 ADAPTIVE = [
+    "assemble_features",
     "backfill_labels",
     "conflicting_flight_keys",
     "feature_drift",
@@ -19,6 +20,7 @@ ADAPTIVE = [
     "knock_on_delays",
     "missed_delay_minutes",
     "prediction_history",
+    "rescore_stored_flights",
     "stream_add_route_history",
     "stream_match_outcomes",
     "stream_screen_messages",
