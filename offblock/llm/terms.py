@@ -22,10 +22,10 @@ def distinct_terms(texts: pa.Array) -> tuple[pa.StringArray, SparseRows]:
     return coded.dictionary, _tally(coded.indices, words, offsets)
 
 
-def term_frequencies(texts: pa.Array, vocabulary: pa.StringArray) -> SparseRows:
-    """How often each of these valid UTF-8 texts has each term of the vocabulary."""
+def term_frequencies(texts: pa.Array, vocabulary: pa.StringArray) -> tuple[SparseRows, np.ndarray]:
+    """How often each of these valid UTF-8 texts has each term of the vocabulary, and its number of words."""
     forms, words, offsets = _word_forms(texts)
-    return _tally(pc.index_in(forms, vocabulary), words, offsets)
+    return _tally(pc.index_in(forms, vocabulary), words, offsets), np.diff(offsets)
 
 
 def _word_forms(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:

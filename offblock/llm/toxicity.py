@@ -30,6 +30,12 @@ _FOLDS = 5
 _SIGNIFICANCE = 20.0
 _LIFT = 8.0
 
+# So that no single rant decides, a term must be in several toxic texts, and counts only a few times in each.
+_FEWEST_TEXTS = 3
+_MOST_PER_TEXT = 4
+
+# The calibration has an intercept for all texts, one for those with neighbours, and four measures of evidence.
+_INTERCEPTS, _CALIBRATION_INPUTS = 2, 6
 _PRIOR_VOTE = 0.5
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
@@ -61,15 +67,16 @@ class ToxicityModel:
         examples = _examples(texts, labels, max_examples)
         vocabulary, chosen = _telling_terms(examples, max_terms)
         idf = _inverse_document_frequencies(texts, vocabulary)
-        ids, toxic, folds, frequencies = _collect(examples, vocabulary)
+        ids, toxic, folds, n_words, frequencies = _collect(examples, vocabulary)
 
-        features = np.zeros((len(ids), 4))
+        features = np.zeros((len(ids), _CALIBRATION_INPUTS))
         for fold in range(_FOLDS):
             held, rest = folds == fold, folds != fold
             voters = _Voters.of(ids[rest], toxic[rest], frequencies.only(rest, chosen[:, fold]), idf, k)
-            features[held] = voters.poll(frequencies.only(held, chosen[:, fold]))[0]
+            features[held] = voters.poll(frequencies.only(held, chosen[:, fold]), n_words[held])[0]
         everyone = frequencies.only(np.ones(len(ids), bool), chosen[:, _FOLDS])
-        return cls(vocabulary, _Voters.of(ids, toxic, everyone, idf * chosen[:, _FOLDS], k), _calibrate(features, toxic))
+        voters = _Voters.of(ids, toxic, everyone, idf * chosen[:, _FOLDS], k)
+        return cls(vocabulary, voters, _calibrate(features, toxic))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the ``evidence`` of the nearest examples and the ``terms`` found, from ``text`` alone.
@@ -87,8 +94,9 @@ class ToxicityModel:
         vocabulary, voters, coefficients = self.vocabulary, self.voters, self.coefficients
 
         def judge(texts: pa.Array) -> pa.Array:
-            frequencies = term_frequencies(texts, vocabulary).only(np.ones(len(texts), bool), voters.idf > 0)
-            features, evidence = voters.poll(frequencies)
+            frequencies, n_words = term_frequencies(texts, vocabulary)
+            frequencies = frequencies.only(np.ones(len(texts), bool), voters.idf > 0)
+            features, evidence = voters.poll(frequencies, n_words)
             terms = to_lists(vocabulary.take(frequencies.terms), frequencies.offsets)
             columns = [_logistic(features @ coefficients), evidence, terms]
             return pa.StructArray.from_arrays(columns, ["score", "evidence", "terms"])
@@ -114,11 +122,11 @@ class _Voters:
     def of(cls, ids: np.ndarray, toxic: np.ndarray, frequencies: SparseRows, idf: np.ndarray, k: int) -> _Voters:
         return cls(ids, toxic, BlockMaxIndex.of(unit_vectors(frequencies, idf)[0], len(idf)), idf, k)
 
-    def poll(self, frequencies: SparseRows) -> tuple[np.ndarray, pa.ListArray]:
+    def poll(self, frequencies: SparseRows, n_words: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
         """For each text, the inputs of the calibration and its neighbours.
 
-        The margin of the vote lies between -1 and 1. A cosine cannot tell one stray term from a dozen,
-        so the margin also enters scaled by the length of the text's vector.
+        The margin of the vote lies between -1 and 1. A cosine cannot tell one stray term in a long text
+        from a dozen in a short one, so the length of the vector and the terms per hundred words enter too.
         """
         vectors, lengths = unit_vectors(frequencies, self.idf)
         nearest, cosines = np.zeros((vectors.count, self.k), np.int64), np.zeros((vectors.count, self.k))
@@ -130,7 +138,9 @@ class _Voters:
         nearest, votes = nearest[voted], cosines.copy()
         votes[voted] *= np.where(self.toxic[nearest], 1, -1)
         margin = votes.sum(axis=1) / (cosines.sum(axis=1) + _PRIOR_VOTE)
-        features = np.column_stack([np.ones(len(margin)), voted[:, 0], margin, margin * np.log1p(lengths)])
+        n_terms = np.diff(offsets_of(frequencies.values)[frequencies.offsets])
+        strength, density = np.log1p(lengths), np.log1p(100 * n_terms / np.maximum(n_words, 1))
+        features = np.column_stack([np.ones(len(margin)), voted[:, 0], margin, margin * strength, strength, density])
         columns = [self.ids[nearest], self.toxic[nearest], cosines[voted]]
         evidence = pa.StructArray.from_arrays(columns, ["doc_id", "toxic", "cosine"])
         return features, to_lists(evidence, offsets_of(voted.sum(axis=1)))
@@ -165,20 +175,24 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.StringArray, np.
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _TALLIED_BYTES):
             terms, found = distinct_terms(chunk["text"])
-            cells = 2 * chunk["fold"].to_numpy() + chunk["toxic"].to_numpy(zero_copy_only=False)
-            places = cells[piece_numbers(found.offsets)] * len(terms) + found.terms
-            counts = np.bincount(places, minlength=len(cell_names) * len(terms)).reshape(len(cell_names), -1)
-            yield pa.record_batch([terms, *counts], ["term", *cell_names])
-
-    cell_names = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
+            owners = piece_numbers(found.offsets)
+            toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
+            places = chunk["fold"].to_numpy()[owners] * len(terms) + found.terms
+            uses = np.minimum(found.values, _MOST_PER_TEXT)
+            counts = [np.bincount(places, kind, _FOLDS * len(terms)) for kind in (toxic, uses * toxic, uses * ~toxic)]
+            columns = np.concatenate(counts).astype(np.int64).reshape(len(cell_names), -1)
+            yield pa.record_batch([terms, *columns], ["term", *cell_names])
+
+    kinds = ("toxic_texts", "toxic_uses", "clean_uses")
+    cell_names = [f"{kind}_{fold}" for kind in kinds for fold in range(_FOLDS)]
     sizes = {(fold, toxic): size for fold, toxic, size in examples.groupBy("fold", "toxic").count().collect()}
     tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{name} long" for name in cell_names)]))
     counts = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in cell_names))
 
     def statistic_without(left_out: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        having = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in ("toxic", "clean"))
-        return _association(*having, *(sum(sizes.get((fold, toxic), 0) for fold in folds) for toxic in (True, False)))
+        found = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in kinds)
+        return _association(*found, *(sum(sizes.get((fold, toxic), 0) for fold in folds) for toxic in (True, False)))
 
     tested = counts.select("term", F.array(*map(statistic_without, range(_FOLDS + 1))).alias("statistics"))
     strongest = F.array_max("statistics")
@@ -186,16 +200,15 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.StringArray, np.
     return whole(found["term"]), from_lists(found["statistics"])[0].to_numpy().reshape(-1, _FOLDS + 1) >= _SIGNIFICANCE
 
 
-def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """The G statistic of a term that so many toxic and clean examples have; 0 unless it leans clearly toxic."""
-    if not all_toxic or not all_clean:
+def _association(toxic_texts: Column, toxic_uses: Column, clean_uses: Column, n_toxic: int, n_clean: int) -> Column:
+    """The G statistic against a term's uses falling evenly on all examples; 0 unless it leans clearly toxic."""
+    if not n_toxic or not n_clean:
         return F.lit(0.0)
-
-    def entropy(*counts: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(sum(counts) / count)).otherwise(0.0) for count in counts)
-
-    gain = entropy(F.lit(all_toxic), F.lit(all_clean)) - entropy(toxic, clean) - entropy(all_toxic - toxic, all_clean - clean)
-    return F.when(toxic / all_toxic >= _LIFT * clean / all_clean, 2 * gain).otherwise(0.0)
+    per_example = (toxic_uses + clean_uses) / (n_toxic + n_clean)
+    sides = [(toxic_uses, n_toxic), (clean_uses, n_clean)]
+    statistic = 2 * sum(F.when(uses > 0, uses * F.log(uses / n / per_example)).otherwise(0.0) for uses, n in sides)
+    leans_toxic = (toxic_texts >= _FEWEST_TEXTS) & (toxic_uses / n_toxic >= _LIFT * clean_uses / n_clean)
+    return F.when(leans_toxic, statistic).otherwise(0.0)
 
 
 def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.StringArray) -> np.ndarray:
@@ -204,7 +217,7 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.StringArray)
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) + 1, np.int64)
         for chunk in text_chunks(batches):
-            counts += np.bincount(term_frequencies(chunk["text"], vocabulary).terms, minlength=len(counts))
+            counts += np.bincount(term_frequencies(chunk["text"], vocabulary)[0].terms, minlength=len(counts))
             counts[-1] += len(chunk)
         yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["term", "n"])
 
@@ -214,14 +227,17 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.StringArray)
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 
 
-def _collect(examples: DataFrame, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
-    """Ids, labels, folds and term frequencies, sorted so that examples with the same terms share blocks."""
+def _collect(examples: DataFrame, vocabulary: pa.StringArray) -> tuple:
+    """Ids, labels, folds, word counts and term frequencies, sorted so that similar examples share blocks."""
 
-    @F.arrow_udf("terms array<long>, counts array<long>")
+    def as_struct(found: SparseRows, n_words: np.ndarray) -> pa.Array:
+        columns = [to_lists(found.terms, found.offsets), to_lists(found.values, found.offsets), n_words]
+        return pa.StructArray.from_arrays(columns, ["terms", "counts", "n_words"])
+
+    @F.arrow_udf("terms array<long>, counts array<long>, n_words long")
     def frequencies(texts: pa.Array) -> pa.Array:
         found = (term_frequencies(texts[rows], vocabulary) for rows in chunks(unpack(texts)[1]))
-        lists = ([to_lists(part.terms, part.offsets), to_lists(part.values, part.offsets)] for part in found)
-        return pa.concat_arrays([pa.StructArray.from_arrays(columns, ["terms", "counts"]) for columns in lists])
+        return pa.concat_arrays([as_struct(*part) for part in found])
 
     vectors = examples.withColumn("found", frequencies("text"))
     leading = F.try_element_at("found.terms", F.lit(1)).alias("leading")
@@ -229,11 +245,19 @@ def _collect(examples: DataFrame, vocabulary: pa.StringArray) -> tuple[np.ndarra
     table = table.sort_by([("leading", "ascending"), ("draw", "ascending")])
     terms, offsets = from_lists(table["terms"])
     counts = SparseRows(terms.to_numpy(), from_lists(table["counts"])[0].to_numpy(), offsets)
-    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), table["fold"].to_numpy(), counts
+    return *(table[name].to_numpy() for name in ("doc_id", "toxic", "fold", "n_words")), counts
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method. A ridge keeps it finite where the votes separate the classes."""
+    """Fit the curve, leaving out any input by which more toxic votes or terms would lower a score."""
+    used = np.ones(features.shape[1], bool)
+    while (coefficients := _logistic_regression(features * used, toxic))[_INTERCEPTS:].min() < 0:
+        used[_INTERCEPTS + coefficients[_INTERCEPTS:].argmin()] = False
+    return coefficients
+
+
+def _logistic_regression(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Coefficients by Newton's method. A ridge keeps them finite where the votes separate the classes."""
     coefficients = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         scores = _logistic(features @ coefficients)

@@ -116,5 +116,5 @@ def test_held_out_accuracy_and_calibration(spark, small_dir):
     held = scores.where("held_out").join(queries.table(spark, small_dir, "labels"), "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in held)
     assert caught >= 0.9 * sum(row.predicted for row in held)
-    assert caught >= 0.5 * sum(row.toxic for row in held)
-    assert np.mean([(row.score - row.toxic) ** 2 for row in held]) < 0.06
+    assert caught >= 0.75 * sum(row.toxic for row in held)
+    assert np.mean([(row.score - row.toxic) ** 2 for row in held]) < 0.04
