@@ -161,7 +161,9 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``doc_id``, ``text``, ``toxic`` and ``fold`` of the distinct texts of at most ``limit`` labelled ids."""
     marked = labels.select("doc_id", F.col("toxic").cast("double")).where("toxic IN (0, 1)")
     by_id = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
-    drawn = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    # Only about twice the limit reach the one task that picks the lowest draws.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = by_id.where(draw * by_id.count() <= 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
     distinct = texts.join(F.broadcast(drawn), "doc_id").groupBy("text")
     examples = distinct.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
     spark, location = texts.sparkSession, scratch_folder(texts.sparkSession)
