@@ -1,38 +1,10 @@
 """The command line: ``python -m offblock COMMAND ...``, with one command for each job."""
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-
 from offblock.cli import batch, streams
-from offblock.cli.commands import deliver
-from offblock.session import build_session
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="offblock", description="Flight-delay analytics on Spark.")
-    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in (*batch.commands, *streams.commands):
-        description = inspect.getdoc(command.run)
-        subparser = subparsers.add_parser(command.name, help=description.splitlines()[0], description=description)
-        subparser.set_defaults(run=command.run)
-        for add_to in command.arguments:
-            add_to(subparser)
-    return parser
+from offblock.cli.commands import Commands
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Counts and progress are logged; a resulting table is printed or saved."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("offblock").setLevel(logging.INFO)
-    spark = build_session(f"offblock {args.command}")
-    try:
-        result = args.run(spark, args)
-        if result is not None:
-            deliver(result, args)
-    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
-        raise SystemExit(f"offblock {args.command}: {mistake}") from mistake
+    Commands([*batch.commands, *streams.commands]).run("offblock", "Flight-delay analytics on Spark.", argv)

@@ -1,14 +1,18 @@
-"""Declaring commands, and the arguments that several of them share."""
+"""Declaring and running commands, and the arguments that several of them share."""
 
+import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.defaults import AIRPORTS, CARRIERS
 from offblock.operators.cleaning import Scope
+from offblock.session import build_session
 from offblock.sources.json_records import encode_json
 from offblock.sources.storage import Location
 
@@ -33,6 +37,30 @@ class Commands(list[Command]):
 
         return register
 
+    def run(self, program: str, description: str, argv: Sequence[str] | None) -> None:
+        """Run one command. Counts and progress are logged; a resulting table is printed or saved."""
+        args = self._parser(program, description).parse_args(argv)
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("offblock").setLevel(logging.INFO)
+        spark = build_session(f"{program} {args.command}")
+        try:
+            result = args.run(spark, args)
+            if result is not None:
+                deliver(result, args)
+        except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
+            raise SystemExit(f"{program} {args.command}: {mistake}") from mistake
+
+    def _parser(self, program: str, description: str) -> ArgumentParser:
+        parser = ArgumentParser(prog=program, description=description)
+        subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+        for command in self:
+            purpose = inspect.getdoc(command.run)
+            subparser = subparsers.add_parser(command.name, help=purpose.splitlines()[0], description=purpose)
+            subparser.set_defaults(run=command.run)
+            for add_to in command.arguments:
+                add_to(subparser)
+        return parser
+
 
 def argument(name: str, meaning: str, **options: object) -> Argument:
     return lambda parser: parser.add_argument(name, help=meaning, **options)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
 from offblock.functions.flights import has_features
-from offblock.functions.literals import sql_literal
 from offblock.plans.checkpoints import materialize
 from offblock.plans.joins import Measured, lookup_join
 from offblock.plans.ordered import OrderedGroups
@@ -97,8 +96,8 @@ class Encoding:
         by_rarity = OrderedGroups.of(values, ["feature"], ["rarity", "category"], at_most=vocabulary.counts.n_rows)
         ranked = by_rarity.with_sums(values=F.lit(1), slots=F.col("wanted")).rows
         kept = ranked.where("wanted = 1 AND values_so_far < values_total")
-        widths = Observation()
-        counted = kept.observe(widths, *(F.count_if(F.col("feature") == name).alias(name) for name in CATEGORY_FEATURES))
+        widths, counts = Observation(), (F.count_if(F.col("feature") == name).alias(name) for name in CATEGORY_FEATURES)
+        counted = kept.observe(widths, *counts)
         slots = materialize(counted.selectExpr("feature", "category", "int(slots_so_far - 1) AS slot"))
         return cls(vocabulary.counts.bounding(slots), {name: width for name, width in widths.get.items() if width})
 

@@ -35,7 +35,8 @@ class DelayModel:
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """Add whether a category is ``unseen``, and the class ``pred_dtree``, null then or if a feature is missing."""
-        flagged = self.vocabulary.flag_unseen(flights) if self.vocabulary else flights.withColumn("unseen", F.lit(False))
+        known = self.vocabulary
+        flagged = known.flag_unseen(flights) if known else flights.withColumn("unseen", F.lit(False))
         predicted = self.tree.walk(flagged).withColumn("pred_dtree", F.when(~F.col("unseen"), F.col("prediction")))
         return predicted.drop("leaf_path", "prediction")
 

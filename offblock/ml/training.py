@@ -118,7 +118,8 @@ class TrainingSet:
         first_labels = [row.label for row in self.examples.select("label").take(2)]
         if len(first_labels) < 2:
             # There is nothing to split, which Spark ML treats as an error.
-            return DelayModel(Tree({ROOT: Node(node_class=max(first_labels, default=0.0))}), self.vocabulary, importances)
+            leaf = Node(node_class=max(first_labels, default=0.0))
+            return DelayModel(Tree({ROOT: leaf}), self.vocabulary, importances)
 
         estimator = DecisionTreeClassifier(
             maxDepth=depth, maxBins=defaults.MAX_BINS, impurity="gini", weightCol="weight", seed=defaults.SEED

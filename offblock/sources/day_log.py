@@ -24,7 +24,7 @@ PARTS_PER_FOLD = 16
 
 @dataclass(frozen=True)
 class DayLog:
-    """The log at ``location``. ``day`` is a row's day as a whole number, never null, and files are sorted by ``order``."""
+    """The log at ``location``. ``day`` is a row's day as a non-null number. Files are sorted by ``order``."""
 
     location: Location
     schema: StructType

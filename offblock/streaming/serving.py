@@ -51,7 +51,9 @@ def start_storing(
     return start(screen_scored(subscribe(spark, topics, pace.limit)), folder, pace, upsert)
 
 
-def store(spark: SparkSession, topics: str, table: str, folder: str, pace: Pace = LIVE, seed: str | None = None) -> None:
+def store(
+    spark: SparkSession, topics: str, table: str, folder: str, pace: Pace = LIVE, seed: str | None = None
+) -> None:
     """Run ``start_storing`` to its end, then settle the table once so that its readers need not merge."""
     start_storing(spark, topics, table, folder, pace, seed).awaitTermination()
     scored_table(spark, table).settle()

@@ -74,7 +74,8 @@ def test_from_exports_to_lookups(spark, tiny_dir, tmp_path, capsys):
     assert documents("backfill @table @archive") == []
     assert {row["rescored"] for row in documents("rescore @model @table @archive")} == {True}
     assert "not_stored" in {row["problem"] for row in documents("reconcile @table @archive")}
-    assert {row["model"] for row in documents("promote @all @sound @model @model --depths 2")} == {"serving", "candidate"}
+    contest = documents("promote @all @sound @model @model --depths 2")
+    assert {row["model"] for row in contest} == {"serving", "candidate"}
     assert run("export-model @model @portable").strip() == f"{tmp_path}/portable/v00000001"
     assert "v00000001" in run("compact @table")
     run("cluster @table @by_origin")

@@ -42,7 +42,7 @@ def test_all_parquet_files_are_read(spark, tmp_path, names, given):
     assert dicts(read_flights(spark, tmp_path / given)) == [flight()] * len(names)
 
 
-@pytest.mark.parametrize("other", ["b.parquet", "may/b.parquet", "may/carrier=DL/b.parquet", "carrier=UA/may/b.parquet"])
+@pytest.mark.parametrize("other", ["b.parquet", "may/b.parquet", "may/carrier=DL/b", "carrier=UA/may/b"])
 def test_partitions_mixed_with_other_files_are_refused(spark, tmp_path, other):
     write_parquet(tmp_path, "carrier=DL/a.parquet", other)
     with pytest.raises(ValueError, match="mixes partition folders"):

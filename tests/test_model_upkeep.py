@@ -83,7 +83,8 @@ def test_rescoring_changes_only_predictions_and_only_once(spark, tmp_path, caplo
     assert_same_rows(first, expected)
     rescore(spark, nodes, tmp_path / "table", records)
     assert all(f"'n_rescored': 1, 'n_changed': {n}, 'n_unscorable': 2" in caplog.text for n in (1, 0))
-    assert dicts(read_scored(spark, tmp_path / "table").sort("flight_id")) == [stored[0] | {"pred_dtree": 1}, *stored[1:]]
+    rewritten = read_scored(spark, tmp_path / "table").sort("flight_id")
+    assert dicts(rewritten) == [stored[0] | {"pred_dtree": 1}, *stored[1:]]
 
 
 def test_reconciling_finds_the_three_problems(spark, tmp_path):
@@ -94,7 +95,7 @@ def test_reconciling_finds_the_three_problems(spark, tmp_path):
     labels = {"1": 0.0, "2": 0.0, "03": None, "5": 1.0, "6": math.nan}
     data_dir = write_tables(
         tmp_path,
-        ontime_records=[ontime(fl_num=number, dep_delay_new=delay) for number, delay in reports] + [ontime(carrier="NK")],
+        ontime_records=[ontime(fl_num=n, dep_delay_new=delay) for n, delay in reports] + [ontime(carrier="NK")],
         scored_flights=[scored(flight_id=key(number), label=label) for number, label in labels.items()],
     )
     expected = [

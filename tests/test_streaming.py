@@ -266,7 +266,8 @@ def test_matching_a_batch_touches_only_the_days_next_to_its_own(spark, tmp_path,
     listed.clear()
     outcomes.start_matching(spark, tmp_path / "topic", tmp_path, CATCH_UP).awaitTermination()
     assert not [path for path in listed if path.startswith(spoiled) or path.endswith(("/log", "/pairs"))]
-    assert_same_rows(outcomes.read_pairs(spark, tmp_path).select("flight_id", "lead_seconds"), [("0", 60.0), ("9", 5.0)])
+    pairs = outcomes.read_pairs(spark, tmp_path).select("flight_id", "lead_seconds")
+    assert_same_rows(pairs, [("0", 60.0), ("9", 5.0)])
 
 
 def test_counting_a_batch_touches_only_the_days_of_its_flights(spark, tmp_path, send, listed):
@@ -292,7 +293,8 @@ def test_reports_of_a_time_range_and_of_the_latest_batch_skip_the_others(spark,
     def sizes(reports):
         rows = dicts(reports)
         assert rows == sorted(rows, key=lambda row: (row["batch_start"], row["report"]))
-        return [((row["batch_start"] - NOON).total_seconds(), row["countp"]) for row in rows if row["report"] == "class"]
+        overall = [row for row in rows if row["report"] == "class"]
+        return [((row["batch_start"] - NOON).total_seconds(), row["countp"]) for row in overall]
 
     since, until = (NOON + timedelta(seconds=seconds) for seconds in (DAY, DAY + 4))
     assert sizes(monitors.read_reports(spark, tmp_path, since, until.replace(tzinfo=None))) == [(DAY, 2), (DAY + 2, 1)]

@@ -91,7 +91,7 @@ def test_a_group_needs_twenty_flights_to_be_the_basis(run):
 
 def test_precision_and_recall_of_a_segment(run):
     outcomes = [("AA", 1, 1), ("AA", 1, 0), ("AA", 0, 1), ("AA", 0, 1), ("AA", 0, 0), ("AA", None, 1), (None, 0, 0)]
-    stored = [scored(flight_id=str(n), carrier=c, label=label, pred_dtree=p) for n, (c, label, p) in enumerate(outcomes)]
+    stored = [scored(flight_id=str(n), carrier=c, label=y, pred_dtree=p) for n, (c, y, p) in enumerate(outcomes)]
     found = run(predictions.confusion_by_segment, scored_flights=stored).where("report = 'carrier'")
     expected = [("AA", 5, 1, 1, 2, 0.4, 1 / 3, 0.5), (None, 1, 0, 0, 0, 1.0, None, None)]
     assert_same_rows(found.drop("report", "origin", "dest", "dofw", "crsdephour"), expected)
@@ -100,7 +100,8 @@ def test_precision_and_recall_of_a_segment(run):
 def test_accuracy_to_date_weighs_flights_and_not_days(run):
     days = [("06-01", None), ("06-02", 1), ("06-03", 0), ("06-03", 0), ("06-03", 0), ("06-05", 2), ("06-31", 0)]
     stored = [scored(flight_id=f"DL_2024-{day}_{n}", label=label) for n, (day, label) in enumerate(days)]
-    expected = [(1, 1, 0, None, None, None), (2, 1, 1, 0.0, 0.0, 0.0), (3, 3, 3, 1.0, 1.0, 0.75), (5, 1, 0, None, None, 0.75)]
+    expected = [(1, 1, 0, None, None, None), (2, 1, 1, 0.0, 0.0, 0.0)]
+    expected += [(3, 3, 3, 1.0, 1.0, 0.75), (5, 1, 0, None, None, 0.75)]
     found = run(predictions.daily_model_accuracy, scored_flights=stored)
     assert_same_rows(found, [(date(2024, 6, day), *rest) for day, *rest in expected])
 
@@ -117,7 +118,8 @@ def test_a_null_prediction_misses_the_largest_delay_of_its_key(run):
 
 
 def test_the_profile_counts_nan_as_missing_and_both_zeros_as_one(run):
-    records = [ontime(distance=miles) for miles in (0.0, -0.0, nan)] + [ontime(distance=None, dest=None), ontime(dest="")]
+    records = [ontime(distance=miles) for miles in (0.0, -0.0, nan)]
+    records += [ontime(distance=None, dest=None), ontime(dest="")]
     found = run(quality.ontime_column_profile, ontime_records=records).where("field IN ('distance', 'dest')")
     assert_same_rows(found, [("distance", 5, 2, 1, 2, 0.0, 184.0), ("dest", 5, 1, 0, 2, None, None)])
 
@@ -154,7 +156,8 @@ def test_a_key_has_the_first_problem_that_applies(run):
 
 def test_a_return_to_earlier_values_is_a_new_version(run):
     sent = [(9, None, 0), (8, None, 10), (1, 1.0, 20), (2, None, 20)]
-    found = run(tables.prediction_history, scored_messages=[message(n, scored(label=label), at) for n, label, at in sent])
+    messages = [message(number, scored(label=label), seconds) for number, label, seconds in sent]
+    found = run(tables.prediction_history, scored_messages=messages)
     versions = found.selectExpr("version", "label", *map(seconds_after_noon, ["valid_from", "valid_to"]), "n_messages")
     assert_same_rows(versions, [(1, None, 0, 20, 2), (2, 1.0, 20, 20, 1), (3, None, 20, None, 1)])
 
@@ -170,6 +173,7 @@ def test_flights_count_at_every_node_on_their_way_and_stop_without_a_child(run):
 def test_a_window_includes_its_start_and_not_its_end(run):
     sent = [message(1, flight(depdelay=40.0)), message(2, flight(), 3599), message(3, flight(depdelay=-5.0))]
     found = run(streams.stream_origin_delay_windows, flight_messages=sent)
-    expected = [(start, 1, 1, 40.0) for start in (-2700, -1800, -900)] + [(start, 1, 0, 0.0) for start in (900, 1800, 2700)]
+    expected = [(start, 1, 1, 40.0) for start in (-2700, -1800, -900)]
+    expected += [(start, 1, 0, 0.0) for start in (900, 1800, 2700)]
     windows = found.selectExpr(seconds_after_noon("window_start"), "n_messages", "n_delayed", "avgdelay")
     assert_same_rows(windows, [*expected, (0, 2, 1, 20.0)])
