@@ -52,7 +52,8 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """One binary cell for each piece. Spark shuffles such a cell far faster than a row for each value."""
     ends = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))])
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, data])
 
 
 def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:

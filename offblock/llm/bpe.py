@@ -190,7 +190,8 @@ def _is_plain_byte_level(description: dict) -> bool:
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
         *(added[rule] for added in description["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")),
     ]
-    return splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and "merges" in model and not any(extras)
+    splits_by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    return splits_by_pattern and "merges" in model and not any(extras)
 
 
 def _assemble(ids: Mapping[bytes, int], merges: MergeTable, outright: Iterable[int], specials: dict) -> Tokenizer:

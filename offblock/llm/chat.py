@@ -61,10 +61,13 @@ class ChatTemplate:
         return [tuple(map(self.unescape, turn.split(self.text_start))) for turn in turns]
 
 
+DEFAULT_TEMPLATE = ChatTemplate()
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer: Tokenizer,
-    template: ChatTemplate = ChatTemplate(),
+    template: ChatTemplate = DEFAULT_TEMPLATE,
     learned_roles: Collection[str] = ("assistant",),
     part_bytes: int = 4 * 1024 * 1024,
 ) -> DataFrame:
@@ -111,7 +114,7 @@ def _gathered(turns: DataFrame, part_bytes: int) -> DataFrame:
     return gathered.select("conversation.conv_id", "part", "is_whole", "turns")
 
 
-def _examples(conversations: pa.ListArray, tokenizer: Tokenizer, template: ChatTemplate, learned: frozenset) -> pa.Array:
+def _examples(conversations: pa.Array, tokenizer: Tokenizer, template: ChatTemplate, learned: frozenset) -> pa.Array:
     said, turn_offsets = from_lists(conversations)
     roles, texts = said.field("role").to_pylist(), said.field("text").to_pylist()
     pieces = [piece for turn in zip(roles, texts) for piece in template.pieces(*turn)]

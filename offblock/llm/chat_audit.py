@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from offblock.llm.arrays import from_lists, offsets_of, to_lists
 from offblock.llm.bpe import Tokenizer
-from offblock.llm.chat import ChatTemplate
+from offblock.llm.chat import DEFAULT_TEMPLATE, ChatTemplate
 
 _ROWS_PER_BATCH = 4096
 _AUDIT = pa.schema(
@@ -26,7 +26,9 @@ _AUDIT = pa.schema(
 )
 
 
-def audit_conversations(examples: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit_conversations(
+    examples: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = DEFAULT_TEMPLATE
+) -> DataFrame:
     """A row for each integer ``conv_id`` in the output of ``format_conversations``, from that output alone.
 
     ``n_turns`` and ``turns_sha256`` (role and text of each turn, each with a line feed after it) come

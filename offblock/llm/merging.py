@@ -53,7 +53,9 @@ class MergeTable:
             probing = probing[(found != keys[probing]) & (found != _FREE)]
         return self.ranks[slots].reshape(left.shape)
 
-    def merge(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def merge(
+        self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge slices of ``ids`` to the end. Yields numbers of finished slices with a padded row for each."""
         buckets = np.searchsorted(_WIDTHS, lengths)
         for bucket, width in enumerate(_WIDTHS):

@@ -122,7 +122,8 @@ class PivotIndex:
             return pa.concat_arrays(lists)
 
         cells = F.sequence(F.lit(0), F.lit(self.cells)[F.col("pivot")] - 1)
-        return queries.withColumn("pivot", F.explode(in_reach("vector", "to_beat"))).withColumn("cell", F.explode(cells))
+        at_pivots = queries.withColumn("pivot", F.explode(in_reach("vector", "to_beat")))
+        return at_pivots.withColumn("cell", F.explode(cells))
 
     def _visit(self, visits: DataFrame, k: int, n_blocks: int) -> DataFrame:
         """The k best of each visited cell. A cell is copied for each block of queries that comes to it."""

@@ -37,7 +37,8 @@ def test_ids_are_those_of_the_libraries(vocabulary, multilingual, library_ids, t
 
 
 def test_every_assigned_character(multilingual, tiktoken_ids):
-    assigned = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")]
+    characters = map(chr, range(sys.maxunicode))
+    assigned = [character for character in characters if unicodedata.category(character) not in ("Cn", "Cs", "Co")]
     texts = [f"a{character}'s 1{character} " for character in assigned]
     assert multilingual.encode(pa.array(texts)).to_pylist() == list(map(tiktoken_ids, texts))
 
@@ -84,7 +85,8 @@ def test_query_against_the_library(spark, tiny_dir, tiktoken_ids):
     expected = []
     for row in read_table(tiny_dir, "documents"):
         ids = tiktoken_ids(row["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode()))
         expected.append((row["doc_id"], len(ids), *digests))
     result = queries.token_round_trip(spark, tiny_dir)
     assert_same_rows(result, expected)

@@ -42,12 +42,12 @@ def test_furniture_around_and_inside_the_article(furniture, tag):
     [
         (f"<div><div>{STORY * 3}</div><div>Seen 9 times</div><div>{STORY}</div><p>End.", f"{TOLD}\n" * 4 + "End."),
         (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>", TOLD),
-        (f"<article><header><h1>Boats</h1></header><section>{STORY}</section><section>Fin</article>", f"Boats\n{TOLD}\nFin"),
+        (f"<article><header><h1>Boats</h1></header><section>{STORY}</section><section>Fin", f"Boats\n{TOLD}\nFin"),
         (f"<body class=sidebar><form><div class='has-sidebar'><main>{STORY}</main></div></form>", TOLD),
-        ("<article><p> a&amp;lt;b &#x263A;\n\t<i>c</i>d&nbsp;e <span class=ad>no</span>1 < 2</p>", "a&lt;b ☺ cd e 1 < 2"),
+        ("<article><p> a&amp;lt;b &#x263A;\n\t<i>c</i>d&nbsp;e <span class=ad>no</span>1 < 2", "a&lt;b ☺ cd e 1 < 2"),
         ("<DIV>one<br>two<br> <br>three<hr>four<ul><li>five<li>six</ul></DIV>", "one two\nthree\nfour\nfive\nsix"),
         ("<article><p><b>one<br><p>two</b></i></div><p title='a>b'>three<p>cut <a hre", "one\ntwo\nthree\ncut"),
-        (f"<article>{STORY}<p><a href=/x>A linked line</a></p><p>Ok.</p><p>Ok.</p>", f"{TOLD}\nA linked line\nOk.\nOk."),
+        (f"<article>{STORY}<p><a href=/x>A linked line</a></p><p>Ok.<p>Ok.", f"{TOLD}\nA linked line\nOk.\nOk."),
         ('<title>No</title><script>var t="</p><p>no";</script>plain text', "plain text"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         (LINKS, ""),
@@ -58,7 +58,9 @@ def test_layouts(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b><p>x", "<li><ul>", "</p>", "<a ", "<!--", '<a b="', "<a b='>\"=", "&#", "<"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<b><p>x", "<li><ul>", "</p>", "<a ", "<!--", '<a b="', "<a b='>\"=", "&#", "<"]
+)
 def test_hostile_pages_take_linear_time(unit):
     began = time.process_time()
     main_text(unit * 50_000)

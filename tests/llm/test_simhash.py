@@ -40,7 +40,8 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, max_distance):
         bits = rng.sample(rng.choice([range(64), range(52, 64)]), rng.randint(1, 6))
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in bits))
     prints = {(value + 2**63) % 2**64 - 2**63 for value in prints}
-    links = fingerprint_links(Measured.of(literal_table(spark, zip(prints), "fingerprint long")), max_distance).collect()
+    distinct = Measured.of(literal_table(spark, zip(prints), "fingerprint long"))
+    links = fingerprint_links(distinct, max_distance).collect()
     close = [pair for pair in combinations(prints, 2) if distance(*pair) <= max_distance]
     assert len(set(links)) == len(links) <= len(close)
     assert all(distance(*link) <= max_distance for link in links)

@@ -87,7 +87,8 @@ def test_other_columns_pass_and_texts_are_shuffled_once(spark):
     result = remove_repeats(docs)
     rows = sorted(result.collect())
     assert sorted(result.columns) == sorted(docs.columns)
-    assert [(row.kept, row.shard, row["odd.name"]) for row in rows] == [(prose(1).encode(), "own", "own"), (b"", "own", "own")]
+    assert [row.kept for row in rows] == [prose(1).encode(), b""]
+    assert {(row.shard, row["odd.name"]) for row in rows} == {("own", "own")}
     assert plan_of(result).count("ReusedExchange") == 2
 
 
@@ -98,7 +99,8 @@ def test_tables_without_any_window(spark, rows):
 
 def test_a_phrase_in_every_document_is_spread_over_the_buckets():
     rng = random.Random(0)
-    rows = [{"doc_id": n, "text": f"{rng.randbytes(4).hex()}{prose(0)[:40]}{rng.randbytes(4).hex()}"} for n in range(500)]
+    texts = [f"{rng.randbytes(4).hex()}{prose(0)[:40]}{rng.randbytes(4).hex()}" for _ in range(500)]
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
     docs = pa.table({"shard": [0] * len(rows), "row": rows})
 
     def fullest_share(crowded_windows):
