@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -38,13 +38,13 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu menubar modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
+    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
+    comments complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu menubar
+    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-# First words of class names that describe an element's state or topic, as in "has-sidebar".
-_STATE_WORDS = frozenset("category has is no tag with without".split())
+# Words by which a class name describes an element's state or topic instead, as in "has-sidebar".
+_STATE_WORDS = frozenset("category closed has is no open tag with without".split())
 
 # A comment, a declaration, or a tag with its attributes. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
@@ -60,8 +60,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_MARKED_UP_BONUS = 2
-_SIBLING_SHARE = 0.2
+_MARKED_UP_BONUS = 5
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _MOSTLY_LINKS = 0.5
 
 
@@ -95,6 +95,7 @@ def main_text(source: str) -> str:
 class _Element:
     tag: str
     parent: _Element | None
+    attributes: str = ""
     furniture: bool = False
     container: _Element | None = None
     in_article: bool = False
@@ -103,6 +104,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
     kept: bool = False
 
     @property
@@ -129,7 +131,7 @@ class _Page:
             self._add_text(source[position : markup.start()])
             position, tag = markup.end(), (markup[2] or "").lower()
             if markup[1]:
-                self._close(tag)
+                self._close("p" if tag in ("html", "body") else tag)
             elif tag in _RAW_TEXT and not markup[3].endswith("/"):
                 end = re.compile(rf"</{tag}\b", re.IGNORECASE).search(source, position)
                 position = end.start() if end else len(source)
@@ -149,19 +151,31 @@ class _Page:
         for element in self.elements[:0:-1]:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+        for element in self.elements[:0:-1]:
+            if element.chars == element.parent.chars:
+                element.parent.own_points += element.own_points
 
         best = max(self.elements, key=lambda element: element.score)
         article = _widened(best)
         for element in self.elements:
-            beside = element.parent is article.parent and _belongs_beside(element, article, best.score)
+            beside = element.parent is article.parent and _belongs_beside(element, article, best.points)
             inherited = element.parent is not None and element.parent.kept and not _is_link_list(element)
             element.kept = best.score > 0 and not element.furniture and (element is article or beside or inherited)
 
     def _settle_furniture(self) -> None:
-        """What wraps the marked-up article is no furniture, whatever its name. What furniture holds, is."""
+        """What wraps the article is no furniture, whatever its name. What furniture holds, is.
+
+        The article is where the markup says, or in a ``div`` or form with the title and most of the page's text.
+        """
+        plain = Counter()
+        for element, text, link_chars in self.blocks:
+            plain[element] += max(len(text) - link_chars, 0)
+        half = plain.total() / 2
         for element in self.elements[:0:-1]:
+            plain[element.parent] += plain[element]
             element.parent.holds_title |= element.holds_title or element.tag == "h1"
-            element.holds_article |= element.tag == "main" or (element.tag == "article" and element.holds_title)
+            could_be = element.tag == "article" or (element.tag in ("div", "form") and plain[element] > half)
+            element.holds_article |= element.tag == "main" or (could_be and element.holds_title)
             if element.holds_article and element.tag in _CONTAINERS:
                 element.furniture = False
             element.parent.holds_article |= element.holds_article and not element.furniture
@@ -174,7 +188,7 @@ class _Page:
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if tag in _VOID:
+        if tag in _VOID or (tag == "a" and "href" not in attributes.lower()):
             return
         if tag in _BLOCKS:
             self._close("p")
@@ -184,10 +198,10 @@ class _Page:
                 self._close(other)
 
         parent = self._open[-1]
-        furniture = tag in _FURNITURE or tag in _WIDGETS or tag == "form" or (tag == "header" and not parent.in_article)
-        furniture = furniture or (tag not in ("html", "body") and _is_marked_furniture(attributes, parent.in_article))
+        furniture = _is_furniture(tag, attributes, parent.in_article)
         if tag in _BLOCKS or not attributes.endswith("/") or tag == "a":
-            element = _Element(tag, parent, furniture, in_article=parent.in_article or tag in ("article", "main"))
+            element = _Element(tag, parent, attributes, furniture)
+            element.in_article = parent.in_article or tag in ("article", "main")
             element.container = element if tag in _CONTAINERS else parent.container
             self._depths[tag].append(len(self._open))
             if furniture and tag not in _BLOCKS:
@@ -215,7 +229,8 @@ class _Page:
         return depths[-1] if depths else 0
 
     def _add_text(self, text: str) -> None:
-        if text and not self._depth_of(""):
+        """Of a header only the headings count, so that an article keeps its title but not its byline."""
+        if text and not self._depth_of("") and (not self._depth_of("header") or any(map(self._depth_of, _HEADINGS))):
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
             self._pieces.append(text)
             if not text.isspace():
@@ -234,6 +249,7 @@ def _points(text: str) -> float:
 
 
 def _pass_points(container: _Element, points: float) -> None:
+    container.own_points += points
     for share in _ANCESTOR_SHARES:
         container.points += share * points
         if container.parent is None:
@@ -241,15 +257,21 @@ def _pass_points(container: _Element, points: float) -> None:
         container = container.parent.container
 
 
-def _is_marked_furniture(attributes: str, in_article: bool) -> bool:
-    """Whether attributes hide an element or name it as furniture. A header inside the article is the article's own."""
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is hidden, or furniture by its kind or name. A header inside the article is its own."""
+    if tag in _FURNITURE or tag in _WIDGETS or tag == "form" or (tag == "header" and not in_article):
+        return True
+    if not attributes or tag in ("html", "body"):
+        return False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return True
-    for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
+    # The id of a heading is made of its words.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    for name in " ".join(values.get(attribute, "") for attribute in naming).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         marked = not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
-        if marked and words[0] not in _STATE_WORDS:
+        if marked and _STATE_WORDS.isdisjoint(words):
             return True
     return False
 
@@ -266,13 +288,18 @@ def _widened(best: _Element) -> _Element:
     return best
 
 
-def _belongs_beside(sibling: _Element, article: _Element, best_score: float) -> bool:
-    """A container with a fair share of the best score, or loose text. A marked-up article admits only its like."""
+def _belongs_beside(sibling: _Element, article: _Element, best_points: float) -> bool:
+    """Loose text, the title, a container marked up like the article, or one whose own paragraphs score well.
+
+    A thread of comments has its paragraphs in many containers, none its own. An ``article`` admits only its like.
+    """
+    if sibling.link_density >= _MOSTLY_LINKS / 2:
+        return False
     if article.tag in ("article", "main") and sibling.tag not in (article.tag, "h1"):
         return False
-    if sibling.tag in _CONTAINERS:
-        return sibling.score >= _SIBLING_SHARE * best_score or (sibling.holds_title and not sibling.link_chars)
-    return sibling.link_density < _MOSTLY_LINKS / 2
+    alike = bool(article.attributes) and (sibling.tag, sibling.attributes) == (article.tag, article.attributes)
+    scores_well = sibling.own_points >= max(_SIBLING_POINTS, _SIBLING_SHARE * best_points)
+    return sibling.tag not in _CONTAINERS or (sibling.holds_title and not article.holds_title) or alike or scores_well
 
 
 def _is_link_list(element: _Element) -> bool:

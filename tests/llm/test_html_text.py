@@ -41,6 +41,10 @@ def test_furniture_around_and_inside_the_article(furniture, tag):
     ("page", "text"),
     [
         (f"<div><div>{STORY * 3}</div><div>Seen 9 times</div><div>{STORY}</div><p>End.", f"{TOLD}\n" * 4 + "End."),
+        (f"<div class=x>{STORY * 2}</div><div>{f'<div>{STORY}</div>' * 3}</div>", f"{TOLD}\n{TOLD}"),
+        (f"<div class=x>{STORY}</div><div class=y>Buy, buy, buy.</div><div class=x>Fin</div>", f"{TOLD}\nFin"),
+        (f"<div class='widget blog'><h1>Boats</h1>{STORY}<h2 id=discussion>Fin</h2></div>", f"Boats\n{TOLD}\nFin"),
+        (f"<article><a name=top><header><p>By Ann</p></header>{STORY}</body></html>{STORY}", f"{TOLD}\n{TOLD}"),
         (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>", TOLD),
         (f"<article><header><h1>Boats</h1></header><section>{STORY}</section><section>Fin", f"Boats\n{TOLD}\nFin"),
         (f"<body class=sidebar><form><div class='has-sidebar'><main>{STORY}</main></div></form>", TOLD),
