@@ -5,17 +5,17 @@ from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
-from offblock.llm.arrays import pack, ranges, unpack
+from offblock.llm.arrays import offsets_of, pack, ranges, unpack
 
 # The usual split pattern of byte-level BPE. ``split`` finds its matches in many texts at once.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
-_CLASSES = regex.compile(r"(\p{L})|(\p{N})|(\s)|(.)", regex.DOTALL)
-_ASCII_CLASSES = bytes(_CLASSES.match(chr(code)).lastindex for code in range(128)) + bytes([OTHER] * 128)
+_IN_ASCII = re.compile(rb"([A-Za-z])|([0-9])|(\s)|(.)", re.DOTALL)
+_ASCII_CLASSES = bytes(_IN_ASCII.match(bytes([code])).lastindex for code in range(256))
 
 
 def split(texts: pa.Array, specials: Collection[bytes] = ()) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -40,15 +40,16 @@ def split(texts: pa.Array, specials: Collection[bytes] = ()) -> tuple[pa.BinaryA
 
 
 def character_classes(data: np.ndarray) -> np.ndarray:
-    """For each byte, the class of its character by the Unicode tables of the ``regex`` module."""
+    """For each byte, the class of its character by Arrow's Unicode tables."""
     classes = np.frombuffer(bytearray(data).translate(_ASCII_CLASSES), np.uint8)
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0).astype(np.int64) + (data[leads] >= 0xF0)
     widths = np.minimum(widths, len(data) - leads)
     positions = ranges(leads, widths)
-    wide = pack(data[positions], np.append(0, np.cumsum(widths))).dictionary_encode()
-    distinct = [_CLASSES.match(code.decode(errors="replace")).lastindex for code in wide.dictionary.to_pylist()]
-    classes[positions] = np.repeat(np.array(distinct, np.uint8)[wide.indices.to_numpy()], widths)
+    wide = pack(data[positions], offsets_of(widths)).dictionary_encode()
+    distinct = pa.array([code.decode(errors="replace") for code in wide.dictionary.to_pylist()], pa.string())
+    tests = [np.asarray(test(distinct)) for test in (pc.utf8_is_alpha, pc.utf8_is_numeric, pc.utf8_is_space)]
+    classes[positions] = np.repeat(np.select(tests, [LETTER, NUMBER, SPACE], OTHER)[wide.indices.to_numpy()], widths)
     return classes
 
 

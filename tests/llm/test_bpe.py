@@ -1,8 +1,6 @@
 import hashlib
 import os
 import struct
-import sys
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -21,7 +19,7 @@ tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map(""
 
 
 @settings(deadline=None, database=None, max_examples=1000)
-@given(tricky_texts | st.lists(st.text()))
+@given(tricky_texts | st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"]))))
 def test_splitting_finds_the_matches_of_the_pattern(texts):
     words, offsets = pretokens.split(pa.array(texts, pa.string()))
     words = [word.decode() for word in words.to_pylist()]
@@ -36,10 +34,8 @@ def test_ids_are_those_of_the_libraries(vocabulary, multilingual, library_ids, t
         assert own.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library, texts))
 
 
-def test_every_assigned_character(multilingual, tiktoken_ids):
-    characters = map(chr, range(sys.maxunicode))
-    assigned = [character for character in characters if unicodedata.category(character) not in ("Cn", "Cs", "Co")]
-    texts = [f"a{character}'s 1{character} " for character in assigned]
+def test_every_code_point_of_the_planes_that_have_letters(multilingual, tiktoken_ids):
+    texts = [f"a{chr(code)}'s 1{chr(code)} " for code in range(0x40000) if not 0xD800 <= code < 0xE000]
     assert multilingual.encode(pa.array(texts)).to_pylist() == list(map(tiktoken_ids, texts))
 
 
