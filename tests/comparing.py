@@ -15,8 +15,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from offblock.sources.catalog import TABLES, table_path
-
 
 @cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -26,9 +24,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        if Path(table_path(data_dir, name)).exists():
-            connection.from_arrow(pq.read_table(table_path(data_dir, name))).create(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.from_arrow(pq.read_table(path)).create(path.stem)
     return connection
 
 
