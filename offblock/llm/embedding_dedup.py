@@ -45,7 +45,7 @@ def similar_vector_groups(
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing; so does
     a row with a null id, whose component is null and kept. Missing components count as zero. Repeated
-    rows stay repeated and link with each other. Rows that share an id share their components' links.
+    rows stay repeated and link with each other. Rows that share an id may end up in one component.
     Other columns are ignored. A tile compares at most about ``lane_rows`` squared pairs.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):

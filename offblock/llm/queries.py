@@ -68,6 +68,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
 
 
+# The same result by scoring every pair, in DuckDB's dialect.
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id))::INT AS rank
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 50 = 0 QUALIFY rank <= 5"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = extract_text(table(spark, data_dir, "pages"))

@@ -7,8 +7,7 @@ import pytest
 from offblock.llm import pivot_search, queries
 from offblock.llm.pivot_search import PivotIndex, quantized
 from offblock.plans.small_tables import literal_table
-from tests.building import read_table
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -76,8 +75,5 @@ def test_quantizing(spark):
     assert [row[0] for row in found] == [[255, -1], None, None, None, None, [2**63 - 1]]
 
 
-def test_query_against_brute_force(spark, tiny_dir):
-    table = read_table(tiny_dir, "embeddings")
-    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table]
-    expected = by_brute_force(rows, [row for row in rows if row[0] % 50 == 0], 5)
-    assert_same_rows(queries.nearest_vectors(spark, tiny_dir), list(expected))
+def test_query_matches_its_sql(spark, tiny_dir):
+    assert_matches_sql(queries.nearest_vectors(spark, tiny_dir), tiny_dir, queries.NEAREST_VECTORS_SQL)
