@@ -26,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -243,7 +244,10 @@ class _Steps:
         return windows[windows >= 0], run_offsets(group[windows >= 0])
 
     def _runs(self, shard: _Shard, positions: np.ndarray, buckets: np.ndarray, ranks: np.ndarray) -> pa.Table:
-        """A row for each run: its stretches of windows with their text, and the windows' order by suffix."""
+        """A row for each run: its stretches of windows with their text, and the windows' order by suffix.
+
+        The text is most of the largest shuffle. Its scraps defeat Spark's own codec, but not an entropy coder.
+        """
         by_bucket = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
         positions, buckets, ranks = positions[by_bucket], buckets[by_bucket], ranks[by_bucket]
         runs = run_offsets(buckets, np.arange(len(buckets)) // _RUN_WINDOWS)
@@ -251,6 +255,7 @@ class _Steps:
         stretches = run_offsets(run, positions - np.arange(len(positions)))
         starts, counts = positions[stretches[:-1]], np.diff(stretches)
         lengths, per_run = counts + self.width - 1, np.searchsorted(stretches, runs)
+        texts = pack(shard.data[ranges(starts, lengths)], offsets_of(lengths)[per_run])
         return pa.table(
             {
                 "bucket": buckets[runs[:-1]],
@@ -258,7 +263,7 @@ class _Steps:
                 "starts": pack(starts.astype(np.uint32), per_run),
                 "counts": pack(counts.astype(np.uint16), per_run),
                 "owners": pack(shard.ids[shard.documents_at(starts)], per_run),
-                "text": pack(shard.data[ranges(starts, lengths)], offsets_of(lengths)[per_run]),
+                "text": pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary()),
                 "order": pack((np.argsort(run << 32 | ranks) - runs[run]).astype(np.uint16), runs),
             }
         )
@@ -270,7 +275,8 @@ class _Steps:
         order, offsets = unpack(runs["order"], np.uint16)
         order = order + np.repeat(offsets[:-1], np.diff(offsets))
         in_text = ranges(offsets_of(counts + self.width - 1)[:-1], counts)
-        strings = words_at(unpack(runs["text"])[0], f"S{self.width}")[in_text[order]]
+        text = b"".join(map(zstandard.ZstdDecompressor().decompress, runs["text"].to_pylist()))
+        strings = words_at(np.frombuffer(text, np.uint8), f"S{self.width}")[in_text[order]]
         owners = np.repeat(unpack(runs["owners"], np.int64)[0], counts)
         places = ranges(np.repeat(runs["shard"].to_numpy(), np.diff(per_run)) << 32 | starts, counts)
         return _Windows(strings, owners[order], places[order]), offsets
