@@ -1,11 +1,14 @@
 """What the operators share on the Spark side: sizing shuffles and adding columns."""
 
 import math
+import sys
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from offblock.plans.checkpoints import materialize
 from offblock.plans.crowds import shuffle_tasks
+from offblock.plans.joins import Measured, lookup_join
 
 _GROUPS_PER_TASK = 64
 
@@ -25,6 +28,11 @@ def spread(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     return rows.repartition(group_count(rows, n_groups, _GROUPS_PER_TASK), *keys).groupBy(*keys)
 
 
+def shuffled_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join to a table that has a row per key and grows with the corpus. Only rows of hot keys are broadcast."""
+    return lookup_join(facts, Measured(materialize(lookup), sys.maxsize, sys.maxsize), [key])
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """``rows`` with a column for each field of ``struct``. Columns of those names are replaced."""
     return unnested(rows.select(F.struct("*").alias("row"), struct.alias("added")).select("row", "added.*"))

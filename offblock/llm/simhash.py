@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from offblock.llm.arrays import ranges, run_offsets
 from offblock.llm.components import connected_components
-from offblock.llm.frames import spread, unnested
+from offblock.llm.frames import shuffled_lookup, spread, unnested
 from offblock.plans.checkpoints import materialize
 from offblock.plans.crowds import shuffle_tasks
-from offblock.plans.joins import Measured, lookup_join
+from offblock.plans.joins import Measured
 
 _VARIANTS_PER_BUCKET = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 15
@@ -72,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     row_hash = F.xxhash64(F.struct("*").cast("string")).alias("row_hash")
     groups = _grouped(docs, shingle_words, max_distance, row_hash)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first")
-    keepers = Measured.of(groups.groupBy("root").agg(first).select(F.struct("first.doc_id", "first.row_hash").alias("key")))
+    keepers = groups.groupBy("root").agg(first).select(F.struct("first.doc_id", "first.row_hash").alias("key"))
     keyed = docs.select(F.struct("doc_id", row_hash).alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = keyed.join(keepers.join_side(), "key", "left_semi").withColumn("copy", copy).where("copy = 1")
-    return unnested(kept.select("row"))
+    # Spark drops the later copies of a repeated row before the shuffle as well, and the join reuses that shuffle.
+    once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
+    return unnested(once.join(keepers, "key").select("row"))
 
 
 def fingerprint_links(fingerprints: Measured, max_distance: int) -> DataFrame:
@@ -111,10 +111,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: C
     hashed = materialize(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"), *carried))
     distinct = Measured.of(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.rows.join(roots, "fingerprint", "left").withColumn("root", root))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(rooted, Measured.of(names), ["root"]).drop("first_id")
-    return lookup_join(hashed, Measured.of(named), ["fingerprint"])
+    return shuffled_lookup(hashed, shuffled_lookup(rooted, names, "root").drop("first_id"), "fingerprint")
 
 
 def _colliding_pairs(variants: np.ndarray, owners: np.ndarray) -> pa.Table:
