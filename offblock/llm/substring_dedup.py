@@ -45,9 +45,16 @@ from offblock.llm.arrays import (
 )
 from offblock.llm.frames import group_count, spread, text_bytes, unnested
 from offblock.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array, words_at
+from offblock.plans.joins import Measured, lookup_join
 
 _ALONE, _SHARED, _CROWDED = 0, 1, 2
+_OPENING_BYTES = 48
+_LANES_PER_SHARD = 16
+
+# The census counts an anchor's windows in units this large, so that most counts are zero and compress away.
 _LOAD_UNIT = 32
+
+# Windows that are hashed at once, which fit the processor's cache, and that are merged at once.
 _HASHED_AT_ONCE = 1 << 15
 _MERGED_AT_ONCE = 1 << 19
 
@@ -83,8 +90,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 8")
     n_shards = group_count(docs, text_bytes(docs), shard_bytes)
     steps = _Steps(min_bytes, whole_characters, n_shards, crowded_windows)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard")
-    shards = spread(docs.select(shard, F.struct("*").alias("row")), n_shards, "shard")
+    shards = spread(_dealt(docs, n_shards, shard_bytes // _LANES_PER_SHARD), n_shards, "shard")
 
     def by(key: str, blocks: DataFrame) -> GroupedData:
         return spread(blocks, n_shards, key)
@@ -101,6 +107,19 @@ def remove_repeats(
     return unnested(shards.cogroup(by("shard", lost)).applyInArrow(lambda rows, gone: steps.cut(rows, gone), schema))
 
 
+def _dealt(docs: DataFrame, n_shards: int, lane_bytes: int) -> DataFrame:
+    """Each ``row`` with its ``shard``. Texts that open alike go together, in lanes of bounded size.
+
+    Any dealing gives the same result. With this one, most copies meet in a shard and need no merge.
+    """
+    opening = F.xxhash64(F.substring(F.col("text").cast("binary"), 1, _OPENING_BYTES)).alias("opening")
+    lanes = F.ceil(F.sum(F.octet_length("text")) / lane_bytes).alias("lanes")
+    frequent = Measured.of(docs.groupBy(opening).agg(lanes).where("lanes > 1"))
+    rows = lookup_join(docs.select(opening, F.struct("*").alias("row")), frequent, ["opening"])
+    lane = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.col("lanes"))
+    return rows.select(F.pmod(F.xxhash64("opening", lane), F.lit(n_shards)).alias("shard"), "row")
+
+
 class _Shard:
     """A shard's texts end to end in the order of their ids, in *passages* of windows with one anchor."""
 
@@ -146,7 +165,7 @@ class _Steps:
     crowded_windows: int
 
     def list_anchors(self, docs: pa.Table) -> pa.Table:
-        """A shard's distinct anchors, in a block for each bucket. Within a bucket, 32 bits tell them apart well enough."""
+        """A shard's distinct anchors, in a block for each bucket. There, 32 bits tell them apart well enough."""
         shard = _Shard(docs)
         _, counts, anchors = shard.passages(self.width)
         distinct, which = np.unique(anchors, return_inverse=True)
@@ -167,15 +186,17 @@ class _Steps:
     def sort_shard(self, docs: pa.Table, census: pa.Table) -> pa.Table:
         """The runs of a shard's suffix array, and a row without text for the windows that have lost already."""
         shard = _Shard(docs)
-        positions, buckets = self._candidates(shard, unpack(census.sort_by("bucket")["kinds"])[0])
+        positions, anchors, kinds = self._candidates(shard, unpack(census.sort_by("bucket")["kinds"])[0])
         by_suffix, groups = self._group_equal(shard.data, positions)
-        owners = shard.ids[shard.documents_at(positions)]
-        lost, ranks = np.empty(len(positions), bool), np.empty(len(positions), np.int64)
+        owners = np.repeat(shard.ids, np.diff(np.searchsorted(positions, shard.offsets[: len(shard.ids) + 1])))
+        lost, ranks = np.empty(len(positions), bool), np.empty(len(positions), np.int32)
         lost[by_suffix], ranks[by_suffix] = _is_later(owners[by_suffix], groups), np.arange(len(positions))
 
         settled = _lost_rows(shard.number << 32 | positions[lost])
         settled = settled.add_column(0, "bucket", settled["shard"])
-        runs = self._runs(shard, positions[~lost], buckets[~lost], ranks[~lost])
+        sent = np.flatnonzero(~lost & (kinds != _ALONE))
+        buckets = self._route(shard.data, positions[sent], anchors[sent], kinds[sent])
+        runs = self._runs(shard, positions[sent], buckets, ranks[sent])
         return pa.concat_tables([runs, pa.table(settled)], promote_options="default")
 
     def merge_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,17 +237,19 @@ class _Steps:
         kept_offsets = shard.offsets - offsets_of(ends - starts)[first_span]
         return pa.table({"row": shard.rows, "removed": removed, "kept": pack(kept, kept_offsets)})
 
-    def _candidates(self, shard: _Shard, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the windows whose anchor occurs twice, and the bucket in which each is merged."""
+    def _candidates(self, shard: _Shard, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position, anchor and kind of anchor of each window whose anchor occurs twice, here or elsewhere."""
         starts, counts, anchors = shard.passages(self.width)
         _, which, repeats = np.unique(anchors, return_inverse=True, return_counts=True)
-        wanted = ((kinds != _ALONE) | (repeats > 1))[which]
-        positions, routes = ranges(starts[wanted], counts[wanted]), np.repeat(anchors[wanted], counts[wanted])
-        crowded = np.flatnonzero(np.repeat(kinds[which[wanted]] == _CROWDED, counts[wanted]))
-        words = words_at(shard.data, "<u8")
+        counts = counts * ((kinds != _ALONE) | (repeats > 1))[which]
+        return ranges(starts, counts), np.repeat(anchors, counts), np.repeat(kinds[which], counts)
+
+    def _route(self, data: np.ndarray, positions: np.ndarray, anchors: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """Where each window is merged: by its anchor, or by a hash of all its bytes if that is crowded."""
+        routes, crowded, words = anchors.copy(), np.flatnonzero(kinds == _CROWDED), words_at(data, "<u8")
         for offset in _word_offsets(self.width):
             routes[crowded] = scrambled(routes[crowded] + words[positions[crowded] + offset])
-        return positions, self._bucket_of(routes)
+        return self._bucket_of(routes)
 
     def _group_equal(self, data: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of these windows in the suffix array of their text, and the offsets of equal ones in it."""

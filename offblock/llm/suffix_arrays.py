@@ -2,10 +2,11 @@
 
 import numpy as np
 
-from offblock.llm.arrays import piece_numbers, run_offsets
+from offblock.llm.arrays import piece_numbers, ranges, run_offsets
 
 _FIRST_DEPTH = 7
-_KASAI_LANE = 32
+_PACKED_BITS = 63
+_KASAI_WALKERS = 4096
 
 
 def words_at(data: np.ndarray, dtype: str) -> np.ndarray:
@@ -22,49 +23,59 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     A suffix that stands alone is never touched again.
     """
     size = len(data)
-    order, places = np.arange(size), np.arange(size)
-    group = np.zeros(size + 1, np.int64)
+    bits = size.bit_length()
+    places, group = np.arange(size, dtype=np.int32), np.zeros(size + 1, np.int32)
     # The first key is seven bytes, then how many of them exist, so that a short suffix sorts first.
-    keys = words_at(data, ">u8")[:size] & ~np.uint64(0xFF) | np.minimum(size - order, _FIRST_DEPTH).astype(np.uint64)
-    sorted_to = _FIRST_DEPTH
-    while len(places):
-        by_key = np.argsort(keys)
-        suffixes = order[places] = order[places][by_key]
-        if sorted_to >= depth:
-            break
-        edges = run_offsets(keys[by_key])
+    keys = words_at(data, ">u8")[:size] & ~np.uint64(0xFF) | np.minimum(size - places, _FIRST_DEPTH).astype(np.uint8)
+    order = suffixes = np.argsort(keys).astype(np.int32)
+    keys, sorted_to = np.sort(keys), _FIRST_DEPTH
+    while len(places) and sorted_to < depth:
+        edges = run_offsets(keys)
         sizes = np.diff(edges)
-        group[suffixes] = np.repeat(places[edges[1:] - 1] + 1, sizes)
-        unsorted = np.repeat(sizes > 1, sizes)
+        group[suffixes] = numbers = np.repeat(places[edges[1:] - 1] + 1, sizes)
+        unsorted = ranges(edges[:-1][sizes > 1], sizes[sizes > 1])
         places, suffixes = places[unsorted], suffixes[unsorted]
-        keys = group[suffixes] << 32 | group[np.minimum(suffixes + sorted_to, size)]
-        sorted_to *= 2
+        keys = numbers[unsorted].astype(np.int64) << bits | group.take(suffixes + sorted_to, mode="clip")
+        keys, suffixes = _sorted_pairs(keys, suffixes, bits)
+        order[places], sorted_to = suffixes, 2 * sorted_to
     return order
 
 
+def _sorted_pairs(keys: np.ndarray, suffixes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of key, then suffix. Sorting is several times faster where a pair fits one number."""
+    if 3 * bits > _PACKED_BITS:
+        order = np.lexsort((suffixes, keys))
+        return keys[order], suffixes[order]
+    pairs = np.sort(keys << bits | suffixes)
+    return pairs >> bits, (pairs & ((1 << bits) - 1)).astype(np.int32)
+
+
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix of ``order`` shares with the one before it.
 
     Kasai et al. (2001) walk the text and carry each length, less one, to the next position. Here
-    many stretches of the text are walked side by side. A length of ``depth`` is not carried, because
-    suffixes that agree so far are in no particular order.
+    many stretches of the text are walked side by side. Suffixes that agree to ``depth`` need not be in
+    their true order, so that length is carried only where the same two suffixes stay neighbours.
     """
     size, words = len(data), words_at(data, "<u8")
-    previous, shared = np.empty(size, np.int64), np.empty(size, np.int32)
+    previous, shared = np.empty((2, size), np.int32)
     previous[order] = np.append(size, order)[:-1]
-    at = np.arange(0, size, _KASAI_LANE)
-    length = np.zeros(len(at), np.int64)
-    for _ in range(_KASAI_LANE):
-        at, length = at[at < size], length[at < size]
+    stretch = size // _KASAI_WALKERS + 1
+    at = np.arange(0, size, stretch)
+    length, other = np.zeros((2, len(at)), np.int64)
+    for _ in range(stretch):
+        at, length, expected = at[at < size], length[at < size], other[at < size] + 1
         other = previous[at]
+        length = np.maximum(length - 1, 0) * ((length < depth) | (other == expected))
         limit = np.minimum(size - np.maximum(at, other), depth)
         growing = np.flatnonzero(length < limit)
         while len(growing):
-            differing = words[at[growing] + length[growing]] ^ words[other[growing] + length[growing]]
-            length[growing] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
-            growing = growing[(differing == 0) & (length[growing] < limit[growing])]
+            known = length[growing]
+            differing = words[at[growing] + known] ^ words[other[growing] + known]
+            length[growing] = known = known + (np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3)
+            growing = growing[(differing == 0) & (known < limit[growing])]
         shared[at] = length = np.minimum(length, limit)
-        at, length = at + 1, np.where(length < depth, np.maximum(length - 1, 0), 0)
+        at = at + 1
     return shared[order]
 
 

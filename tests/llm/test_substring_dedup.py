@@ -105,7 +105,9 @@ def test_a_phrase_in_every_document_is_spread_over_the_buckets():
 
     def fullest_share(crowded_windows):
         steps = substring_dedup._Steps(50, False, 32, crowded_windows)
-        runs = steps.sort_shard(docs, steps.take_census(steps.list_anchors(docs))).drop_null()
+        anchors = steps.list_anchors(docs)
+        as_in_two_shards = steps.take_census(pa.concat_tables([anchors, anchors]))[: len(anchors)]
+        runs = steps.sort_shard(docs, as_in_two_shards).drop_null()
         sizes = sum((Counter({run["bucket"]: len(run["order"])}) for run in runs.to_pylist()), Counter())
         return max(sizes.values()) / sizes.total()
 
@@ -113,6 +115,13 @@ def test_a_phrase_in_every_document_is_spread_over_the_buckets():
     assert fullest_share(100) < 0.06
 
 
+def test_a_few_copies_share_a_shard_and_a_flood_of_them_does_not(spark):
+    rows = [(doc_id, prose(int(doc_id < 3))) for doc_id in range(1000)]
+    dealt = substring_dedup._dealt(documents(spark, rows), 8, lane_bytes=2000).select("shard", "row.doc_id").collect()
+    assert len({shard for shard, doc_id in dealt if doc_id < 3}) == 1
+    assert max(Counter(shard for shard, _ in dealt).values()) < 200
+
+
 def test_query_against_brute_force(spark, tiny_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_table(tiny_dir, "documents")]
     expected = [
