@@ -13,7 +13,6 @@ there is no lock, though a rewrite that finds itself overtaken gives up instead
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -114,8 +113,9 @@ class KeyedTable:
         # Each side is checked against only the keys and revisions of the other, so filters reach its scan.
         # A settled row wins a tie, so that a replay cannot undo a repair such as a filled-in label.
         rows = settled.read_batches(self._stored)
-        revised = rows.dropna(how="all", subset=self.revision.names)
-        return self._unbeaten(rows, changes, operator.gt).unionByName(self._unbeaten(changes, revised, operator.ge))
+        of_seed = F.expr(" AND ".join(f"{name} IS NULL" for name in self.revision.names))
+        unchanged = self._unbeaten(rows, changes, lambda new, old: of_seed | (new > old))
+        return unchanged.unionByName(self._unbeaten(changes, rows.where(~of_seed), lambda old, new: old >= new))
 
     def superseded(self) -> list[str]:
         """Paths that new readers no longer need, for the owner's retention job."""

@@ -89,6 +89,11 @@ def test_a_lookup_with_pending_upserts_scans_the_settled_rows_once_with_its_filt
     assert sorted(row.flight_id for row in lookup.collect()) == ["a", "c"]
 
 
+def test_even_a_change_without_a_revision_replaces_a_row_of_the_seed(spark, stored):
+    stored.upsert(frame(spark, [scored(flight_id="b", carrier="new")], SCORED), "first")
+    assert carriers(stored) == [("a", "seed"), ("b", "new")]
+
+
 def test_an_upsert_is_written_reduced_and_sorted(spark, stored):
     stored.upsert(changes(spark, *((key, at, "new") for at in range(9) for key in "dbc")), "first")
     written = pq.read_table(f"{stored.location.path}/v00000001/changes/first")
