@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
 from offblock.functions.flights import has_features
+from offblock.functions.literals import sql_literal
 from offblock.plans.checkpoints import materialize
 from offblock.plans.joins import Measured, lookup_join
 from offblock.plans.ordered import OrderedGroups
 from offblock.schemas import FLIGHT
 
+# A vocabulary up to this size is written into the query plan, which spares each batch four joins.
+_INLINE_BYTES = 64 * 1024
+
 
 def category_counts(
     flights: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, weight: str | None = None
@@ -57,6 +61,8 @@ class Vocabulary:
 
     def flag_unseen(self, flights: DataFrame) -> DataFrame:
         """Add ``unseen``: whether any of a flight's categories is null or unknown."""
+        if self.counts.is_small and self.counts.n_bytes <= _INLINE_BYTES:
+            return flights.withColumn("unseen", self._is_unlisted)
         unseen = F.expr(" OR ".join(f"_{name}_n IS NULL" for name in CATEGORY_FEATURES))
         return look_up_categories(flights, self.counts, "n").select(*flights.columns, unseen.alias("unseen"))
 
@@ -67,6 +73,14 @@ class Vocabulary:
     def lacks_a_feature(self) -> bool:
         return self.counts.rows.select("feature").distinct().count() < len(CATEGORY_FEATURES)
 
+    @cached_property
+    def _is_unlisted(self) -> Column:
+        listed = {name: ["NULL"] for name in CATEGORY_FEATURES}
+        for row in self.counts.rows.collect():
+            listed[row.feature].append(sql_literal(row.category))
+        known = " AND ".join(f"string({name}) IN ({', '.join(codes)})" for name, codes in listed.items())
+        return F.expr(f"({known}) IS NOT TRUE")
+
 
 @dataclass(frozen=True)
 class Slot:

@@ -64,7 +64,7 @@ def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eight prediction reports on each two-second batch of the scored topic, each alone."""
     topic, work = table_path(data_dir, "scored_messages"), scratch_folder(spark)
     monitors.start_reporting(spark, topic, work, CATCH_UP).awaitTermination()
-    return monitors.read_reports(spark, work)
+    return monitors.read_all_reports(spark, work)
 
 
 STREAM_BATCH_REPORTS_SQL = f"""

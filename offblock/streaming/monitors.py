@@ -68,6 +68,7 @@ _EPISODE_SLOTS = _Figures(
 
 # Starts are kept as microseconds, because Parquet filters do not reach Spark's default timestamps.
 _REPORT_COUNTS = revised(only(SCORED, *REPORT_GROUP[1:]), start_micros=LONG, report=TEXT, countp=LONG, countl=LONG)
+_REPORT_ORDER = ("batch_start", *REPORT_GROUP)
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 _DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
 
@@ -101,17 +102,23 @@ def start_reporting(spark: SparkSession, topics: str, folder: str, pace: Pace =
     return start(scored.select(batch_start, *reported), folder, pace, report)
 
 
+def read_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports of every batch so far, in no order. An unreadable message counts as a record of nulls."""
+    kept = _report_log(Location(spark, folder) / "reports")
+    return _summed_reports(kept.read(kept.days()))
+
+
 def read_reports(
     spark: SparkSession, folder: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
     """The sorted reports of each batch that starts from ``since`` to just before ``until``; by default, of all.
 
-    Other days are not opened. A time without a zone is in UTC. An unreadable message counts as a record of nulls.
+    Other days are not opened. A time without a zone is in UTC.
     """
     kept = _report_log(Location(spark, folder) / "reports")
     first, last = _micros(since or datetime.min), _micros(until or datetime.max) - 1
     days = [day for day in kept.days() if first // _DAY_MICROS <= day <= last // _DAY_MICROS]
-    return _summed_reports(kept.read(days).where(F.col("start_micros").between(first, last)))
+    return _summed_reports(kept.read(days).where(F.col("start_micros").between(first, last))).sort(*_REPORT_ORDER)
 
 
 def read_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +128,7 @@ def read_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     for day in reversed(kept.days()):
         parts = kept.read([day])
         if (latest := parts.agg(F.max("start_micros")).first()[0]) is not None:
-            return _summed_reports(parts.where(F.col("start_micros") == latest))
+            return _summed_reports(parts.where(F.col("start_micros") == latest)).sort(*_REPORT_ORDER)
     return _summed_reports(kept.read([]))
 
 
@@ -132,8 +139,7 @@ def _report_log(location: Location) -> DayLog:
 
 def _summed_reports(parts: DataFrame) -> DataFrame:
     groups = parts.groupBy(F.timestamp_micros("start_micros").alias("batch_start"), *REPORT_GROUP)
-    counts = groups.agg(F.sum("countp").alias("countp"), F.sum("countl").alias("countl"))
-    return counts.orderBy("batch_start", *REPORT_GROUP)
+    return groups.agg(F.sum("countp").alias("countp"), F.sum("countl").alias("countl"))
 
 
 def _micros(time: datetime) -> int:
