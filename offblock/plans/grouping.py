@@ -45,8 +45,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
     Nulls order first. The remaining columns break ties, so the winner never depends on arrival.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
+    # This aggregate sorts, which is fast only where first bytes differ. In keys they rarely do, so a hash leads.
     return (
-        rows.groupBy(*key)
+        rows.groupBy(F.xxhash64(*key), *key)
         .agg(
             F.max(F.struct(*order, *others)).alias("_latest"),
             *(aggregate.alias(name) for name, aggregate in extra.items()),

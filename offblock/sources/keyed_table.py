@@ -162,8 +162,11 @@ class KeyedTable:
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame, beats: Callable[[Column, Column], Column]) -> DataFrame:
         """The rows for which no rival has the same key and a revision that ``beats`` theirs."""
         revision = F.struct(*self.revision.names)
-        rivals = rivals.select(*(F.col(name).alias(f"_rival_{name}") for name in self.key), revision.alias("_rival"))
-        same_key = [F.col(name) == F.col(f"_rival_{name}") for name in self.key]
+        theirs = [f"_rival_{name}" for name in self.key]
+        rivals = rivals.select(*self.key, revision).toDF(*theirs, "_rival")
+        # As in ``latest_per_key``, a leading hash makes the sorts of a large join cheap.
+        same_key = [F.xxhash64(*self.key) == F.xxhash64(*theirs)]
+        same_key += [F.col(name) == F.col(rival) for name, rival in zip(self.key, theirs)]
         return rows.join(rivals, [*same_key, beats(F.col("_rival"), revision)], "left_anti")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

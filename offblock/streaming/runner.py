@@ -21,12 +21,14 @@ from offblock.sources.topics import BatchLimit
 
 log = logging.getLogger(__name__)
 
-# The streams accept messages however late they are, so their state never expires. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # The streams accept messages however late they are, so their state never expires. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is cached only for moments, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _STARTING = threading.Lock()
 
@@ -68,17 +70,17 @@ def start(stream: DataFrame, folder: str, pace: Pace, handle: Handler, output_mo
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_on_disk(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has not made. A stream copies its settings when it starts."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the user has not made. A stream copies its settings when it starts."""
     with _STARTING:
-        missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        missing = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, _STREAM_SETTINGS[name])
         try:
             yield
         finally:
