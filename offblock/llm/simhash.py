@@ -72,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     row_hash = F.xxhash64(F.struct("*").cast("string")).alias("row_hash")
     groups = _grouped(docs, shingle_words, max_distance, row_hash)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first")
-    keepers = groups.groupBy("root").agg(first).select(F.struct("first.doc_id", "first.row_hash").alias("key"))
-    keyed = docs.select(F.struct("doc_id", row_hash).alias("key"), F.struct("*").alias("row"))
+    keepers = groups.groupBy("root").agg(first).select(F.xxhash64("first.doc_id").alias("id_hash"), "first.row_hash")
+    keyed = docs.select(F.xxhash64("doc_id").alias("id_hash"), row_hash, F.struct("*").alias("row"))
     # Spark drops the later copies of a repeated row before the shuffle as well, and the join reuses that shuffle.
-    once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return unnested(once.join(keepers, "key").select("row"))
+    copy = F.row_number().over(Window.partitionBy(*keepers.columns).orderBy("row_hash"))
+    return unnested(keyed.withColumn("copy", copy).where("copy = 1").join(keepers, keepers.columns).select("row"))
 
 
 def fingerprint_links(fingerprints: Measured, max_distance: int) -> DataFrame:

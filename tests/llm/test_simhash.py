@@ -10,7 +10,7 @@ from offblock.llm.simhash import drop_near_duplicates, fingerprint_links, near_d
 from offblock.plans.joins import Measured
 from offblock.plans.small_tables import literal_table
 from tests.building import read_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_components import least_reachable
 
@@ -64,6 +64,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(3, prose(1)), (None, prose(2)), (3, prose(3)), (8, None)])
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_duplicates(queries.table(session, tiny_dir, "documents")), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*\brow\b", plan)) == 1
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
