@@ -70,19 +70,22 @@ class BlockMaxIndex:
         # A bound sums larger numbers than a score in the same order, so rounding cannot put it below.
         bounds = np.bincount(blocks, factors * self.segment_maxima[segments])
 
-        best, scores, at_once = np.empty(0, np.int64), np.empty(0), k
-        while len(pending := np.flatnonzero((bounds > 0) & (bounds >= (scores[-1] if len(best) == k else 0)))):
+        best, scores, to_beat, at_once = np.empty(0, np.int64), np.empty(0), 0.0, k
+        while len(pending := np.flatnonzero((bounds > 0) & (bounds >= to_beat))):
             chosen = np.zeros(len(bounds), bool)
             chosen[pending[np.argsort(-bounds[pending])[:at_once]]] = True
             found, products = self._score(segments[chosen[blocks]], factors[chosen[blocks]])
-            best, scores = np.concatenate([best, found]), np.concatenate([scores, products])
+            rivals = products >= to_beat
+            best, scores = np.concatenate([best, found[rivals]]), np.concatenate([scores, products[rivals]])
             top = np.lexsort((best, -scores))[:k]
             best, scores, bounds[chosen], at_once = best[top], scores[top], 0, 4 * at_once
+            to_beat = scores[-1] if len(best) == k else 0.0
         return best, scores
 
     def _score(self, segments: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = self.segment_offsets[segments]
         counts = self.segment_offsets[segments + 1] - first
         postings = ranges(first, counts)
-        examples, which = np.unique(self.examples[postings], return_inverse=True)
-        return examples, np.bincount(which, np.repeat(factors, counts) * self.weights[postings])
+        products = np.bincount(self.examples[postings], np.repeat(factors, counts) * self.weights[postings])
+        examples = np.flatnonzero(products > 0)
+        return examples, products[examples]

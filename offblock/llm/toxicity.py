@@ -2,9 +2,12 @@
 
 Abuse is a few words in a long text, so over all words a text's neighbours would merely share its
 language and topic. As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997),
-vectors therefore keep only the terms that a significance test ties to the label. The neighbours,
-found in a block-max index, vote with their cosines, and a logistic curve turns votes into a
-probability. That curve is fitted on examples that neither the terms nor the index had seen.
+vectors therefore keep only the terms that a significance test ties to the label, and one more that
+every word matches. By that one, a stray insult in a long text lies far from a dozen in a short one.
+
+The neighbours, found in a block-max index, vote with the inverse of their distance, and nothing but
+their votes makes the score. A logistic curve turns the votes into a probability. It is fitted on
+examples that neither the terms nor the index had seen.
 """
 
 from __future__ import annotations
@@ -34,9 +37,15 @@ _LIFT = 8.0
 _FEWEST_TEXTS = 3
 _MOST_PER_TEXT = 4
 
-# The calibration has an intercept for all texts, one for those with neighbours, and four measures of evidence.
-_INTERCEPTS, _CALIBRATION_INPUTS = 2, 6
+# Stands in for the inverse document frequency of the term that every word matches.
+_ANY_WORD_IDF = 2.0
+
+# A vote weighs 1 / (distance + this), so that an identical example does not silence the others.
+_NEAREST = 0.1
 _PRIOR_VOTE = 0.5
+
+# The calibration has an intercept for all texts, one for those with neighbours, and a slope for their votes.
+_CALIBRATION_INPUTS = 3
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 _TALLIED_BYTES = 1024 * 1024
@@ -72,10 +81,10 @@ class ToxicityModel:
         features = np.zeros((len(ids), _CALIBRATION_INPUTS))
         for fold in range(_FOLDS):
             held, rest = folds == fold, folds != fold
-            voters = _Voters.of(ids[rest], toxic[rest], frequencies.only(rest, chosen[:, fold]), idf, k)
+            voters = _Voters.of(ids[rest], toxic[rest], frequencies.only(rest, chosen[:, fold]), n_words[rest], idf, k)
             features[held] = voters.poll(frequencies.only(held, chosen[:, fold]), n_words[held])[0]
         everyone = frequencies.only(np.ones(len(ids), bool), chosen[:, _FOLDS])
-        voters = _Voters.of(ids, toxic, everyone, idf * chosen[:, _FOLDS], k)
+        voters = _Voters.of(ids, toxic, everyone, n_words, idf * chosen[:, _FOLDS], k)
         return cls(vocabulary, voters, _calibrate(features, toxic))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -119,38 +128,36 @@ class _Voters:
     k: int
 
     @classmethod
-    def of(cls, ids: np.ndarray, toxic: np.ndarray, frequencies: SparseRows, idf: np.ndarray, k: int) -> _Voters:
-        return cls(ids, toxic, BlockMaxIndex.of(unit_vectors(frequencies, idf)[0], len(idf)), idf, k)
+    def of(
+        cls, ids: np.ndarray, toxic: np.ndarray, frequencies: SparseRows, n_words: np.ndarray, idf: np.ndarray, k: int
+    ) -> _Voters:
+        return cls(ids, toxic, BlockMaxIndex.of(unit_vectors(frequencies, n_words, idf), len(idf) + 1), idf, k)
 
     def poll(self, frequencies: SparseRows, n_words: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        """For each text, the inputs of the calibration and its neighbours.
-
-        The margin of the vote lies between -1 and 1. A cosine cannot tell one stray term in a long text
-        from a dozen in a short one, so the length of the vector and the terms per hundred words enter too.
-        """
-        vectors, lengths = unit_vectors(frequencies, self.idf)
+        """For each text, the inputs of the calibration, which end in the log-odds of the vote, and its neighbours."""
+        vectors = unit_vectors(frequencies, n_words, self.idf)
         nearest, cosines = np.zeros((vectors.count, self.k), np.int64), np.zeros((vectors.count, self.k))
-        for row in np.flatnonzero(lengths):
+        for row in np.flatnonzero(np.diff(vectors.offsets)):
             found, products = self.index.search(*vectors.row(row), self.k)
             nearest[row, : len(found)], cosines[row, : len(found)] = found, products
 
         voted = cosines > 0
-        nearest, votes = nearest[voted], cosines.copy()
-        votes[voted] *= np.where(self.toxic[nearest], 1, -1)
-        margin = votes.sum(axis=1) / (cosines.sum(axis=1) + _PRIOR_VOTE)
-        n_terms = np.diff(offsets_of(frequencies.values)[frequencies.offsets])
-        strength, density = np.log1p(lengths), np.log1p(100 * n_terms / np.maximum(n_words, 1))
-        features = np.column_stack([np.ones(len(margin)), voted[:, 0], margin, margin * strength, strength, density])
-        columns = [self.ids[nearest], self.toxic[nearest], cosines[voted]]
-        evidence = pa.StructArray.from_arrays(columns, ["doc_id", "toxic", "cosine"])
+        texts, nearest, cosines = np.nonzero(voted)[0], nearest[voted], cosines[voted]
+        toxic, weights = self.toxic[nearest], 1 / (np.sqrt(np.maximum(2 - 2 * cosines, 0)) + _NEAREST)
+        ayes, noes = (np.bincount(texts, weights * side, vectors.count) + _PRIOR_VOTE for side in (toxic, ~toxic))
+        features = np.column_stack([np.ones(vectors.count), voted[:, 0], np.log(ayes / noes)])
+        evidence = pa.StructArray.from_arrays([self.ids[nearest], toxic, cosines], ["doc_id", "toxic", "cosine"])
         return features, to_lists(evidence, offsets_of(voted.sum(axis=1)))
 
 
-def unit_vectors(frequencies: SparseRows, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """Vectors of (1 + ln tf) idf, scaled to length 1, and their lengths before that."""
-    weights, owners = (1 + np.log(frequencies.values)) * idf[frequencies.terms], piece_numbers(frequencies.offsets)
-    lengths = np.sqrt(np.bincount(owners, weights**2, frequencies.count))
-    return frequencies._replace(values=weights / lengths[owners]), lengths
+def unit_vectors(frequencies: SparseRows, n_words: np.ndarray, idf: np.ndarray) -> SparseRows:
+    """Vectors of (1 + ln tf) idf, scaled to length 1. All but the empty ones end in the term for every word."""
+    sizes = np.diff(frequencies.offsets)
+    ends, offsets = frequencies.offsets[1:][sizes > 0], offsets_of(sizes + (sizes > 0))
+    terms = np.insert(frequencies.terms, ends, len(idf))
+    counts = np.insert(frequencies.values, ends, n_words[sizes > 0])
+    weights, owners = (1 + np.log(counts)) * np.append(idf, _ANY_WORD_IDF)[terms], piece_numbers(offsets)
+    return SparseRows(terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], offsets)
 
 
 def _valid_text() -> Column:
@@ -251,11 +258,9 @@ def _collect(examples: DataFrame, vocabulary: pa.StringArray) -> tuple:
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Fit the curve, leaving out any input by which more toxic votes or terms would lower a score."""
-    used = np.ones(features.shape[1], bool)
-    while (coefficients := _logistic_regression(features * used, toxic))[_INTERCEPTS:].min() < 0:
-        used[_INTERCEPTS + coefficients[_INTERCEPTS:].argmin()] = False
-    return coefficients
+    """Fit the curve. It is flat where the examples would have more toxic votes lower a score."""
+    coefficients = _logistic_regression(features, toxic)
+    return coefficients if coefficients[-1] >= 0 else np.append(_logistic_regression(features[:, :-1], toxic), 0)
 
 
 def _logistic_regression(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:

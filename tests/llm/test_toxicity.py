@@ -80,6 +80,8 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model):
 
     def unit(doc_id):
         weights = np.array([(1 + math.log(n)) * idf[term] if (n := counts[doc_id][term]) else 0 for term in chosen])
+        n_words = sum(n for term, n in counts[doc_id].items() if not term.endswith("-"))
+        weights = np.append(weights, 2 * (1 + math.log(n_words)) * weights.any())
         return weights / (np.linalg.norm(weights) or 1)
 
     examples = np.array([unit(doc_id) for doc_id in range(240)])
@@ -90,6 +92,23 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model):
         assert (row.score >= 0.7) == (row.doc_id % 4 == 0)
 
 
+def test_the_votes_alone_tell_a_stray_word_from_abuse(spark):
+    def stray(seed):
+        return f"{prose(seed)} {INSULTS[seed // 16 % len(INSULTS)]}"
+
+    rows = [(n, abusive(n) if n % 4 == 0 else stray(n) if n % 16 == 1 else prose(n)) for n in range(1000)]
+    model = ToxicityModel.fit(documents(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(800)]))
+    assert model.coefficients[-1] > 0
+    for row in model.score(documents(spark, rows[800:])).collect():
+        votes = Counter({True: 0.5, False: 0.5})
+        for found in row.evidence:
+            votes[found.toxic] += 1 / (math.sqrt(max(2 - 2 * found.cosine, 0)) + 0.1)
+        margin = model.coefficients @ [1, bool(row.evidence), math.log(votes[True] / votes[False])]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert bool(row.evidence) == (row.doc_id % 4 == 0 or row.doc_id % 16 == 1)
+        assert (row.score >= 0.7) == (row.doc_id % 4 == 0)
+
+
 def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark, model):
     clean = [(None, text) for text in ODD_TEXTS * 2]
     docs = with_clashing_columns(documents(spark, [*clean, (1, "word " * 1_000_000 + abusive(900).upper())]))
