@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.plans.checkpoints import materialize
+from offblock.llm.frames import shuffled_lookup
+from offblock.plans.joins import Measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,28 +14,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star,
     which takes a polylogarithmic number of passes and never adds to the links. No neighbourhood is
-    gathered: minima are partial aggregates, and a hub's side of a join is split by adaptive execution.
-    Each pass ends in a reliable checkpoint.
+    gathered: minima are partial aggregates, and a hub's minimum is sent to its links, which stay where
+    they are. Each step ends in a reliable checkpoint.
     """
     ends = links.toDF("one", "other").where("one != other")
-    links = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    graph = Measured.of(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    while not _is_forest_of_stars(graph.rows):
+        for step in (_large_star, _small_star):
+            graph = Measured.of(step(graph))
+    return graph.rows
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: Measured) -> DataFrame:
     """Every node hands its larger neighbours to its least neighbour."""
-    least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    joined = links.join(least, F.col("root") == F.col("via"), "left")
-    return joined.select("node", F.coalesce("least", "root").alias("root"))
+    return _with_least(links, "root").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: Measured) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return _with_least(links, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _with_least(links: Measured, end: str) -> DataFrame:
+    """The links with ``least``, the least of the smaller neighbours of one of their ends, or null."""
+    least = links.rows.groupBy("node").agg(F.min("root")).toDF(end, "least")
+    return shuffled_lookup(links.rows, least, end, most_per_key=links.n_rows)
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -7,6 +7,7 @@ multiply so that the chance of finding a pair stays the same.
 
 Equal vectors are hashed once. A vector is shipped only to buckets in which it is not alone. A large
 bucket is cut into tiles of bounded size, and a tile returns counts and a spanning forest, not pairs.
+Neither the members of a crowded bucket nor the copies of a common vector meet in one task.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import run_offsets, to_lists, to_matrix
 from offblock.llm.components import connected_components
-from offblock.llm.frames import group_count, is_finite_vector, spread
+from offblock.llm.frames import group_count, is_finite_vector, shuffled_lookup, spread
 from offblock.plans.checkpoints import materialize
 
 _FEWEST_BITS, _MOST_BITS = 8, 40
@@ -63,14 +65,14 @@ def similar_vector_groups(
             *(F.any_value(name).alias(name) for name in ("label", "embedding")),
         )
     )
-    n_distinct, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    n_distinct, width, most_copies = distinct.agg(F.count("*"), F.max(F.size("embedding")), F.max("copies")).first()
     planes = Hyperplanes.for_recall(n_distinct, width or 1, threshold, recall, seed)
 
     def compare(parcel: pa.Table) -> pa.Table:
         return _compare(parcel, planes, threshold)
 
     n_parcels = group_count(rows, n_distinct, _VECTORS_PER_PARCEL)
-    tiles = _tiles(distinct, planes, lane_rows, n_parcels)
+    tiles = _tiles(distinct, n_distinct, planes, lane_rows, n_parcels)
     found = materialize(spread(tiles, n_parcels, "parcel").applyInArrow(compare, "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "root"))
@@ -79,7 +81,8 @@ def similar_vector_groups(
         .join(roots, "node", "left")
         .selectExpr("content", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, node) AS component_id")
     )
-    linked = rows.join(groups, "content").select("vec_id", "n_links", "component_id")
+    compared = rows.where("content IS NOT NULL").select("vec_id", "content")
+    linked = shuffled_lookup(compared, groups, "content", most_copies or 0).select("vec_id", "n_links", "component_id")
     alone = rows.where("content IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -109,7 +112,7 @@ class Hyperplanes:
         return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(distinct: DataFrame, planes: Hyperplanes, lane_rows: int, n_parcels: int) -> DataFrame:
+def _tiles(distinct: DataFrame, n_distinct: int, planes: Hyperplanes, lane_rows: int, n_parcels: int) -> DataFrame:
     """Each vector once for every tile it is in. A bucket is dealt into lanes, and a tile is a pair of lanes.
 
     Small tiles are handled together, in parcels. Each tile of a large bucket is a parcel by itself.
@@ -120,34 +123,41 @@ def _tiles(distinct: DataFrame, planes: Hyperplanes, lane_rows: int, n_parcels:
         signed = planes.signatures(planes.scaled(embeddings))
         return to_lists(signed.ravel(), np.arange(len(signed) + 1) * signed.shape[1])
 
-    bucket = ["label", "table", "signature"]
     # Ids need not be unique, but an id together with a few bytes of the content is.
     member = F.xxhash64("content").alias("member")
-    hashed = distinct.select("node", member, "label", F.posexplode(signatures("embedding")).alias("table", "signature"))
-    shared = hashed.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
+    signed = distinct.select("node", member, "label", F.posexplode(signatures("embedding")).alias("table", "signature"))
+    hashed = signed.select("node", "member", "table", F.xxhash64("label", "table", "signature").alias("bucket"))
+    shared = hashed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     lanes = F.ceil(F.col("size") / lane_rows)
     members = (
-        hashed.join(shared, bucket)
-        .join(distinct.select("node", member, "copies", "embedding"), ["node", "member"])
+        shuffled_lookup(hashed, shared, "bucket", n_distinct)
+        .where("size IS NOT NULL")
+        .join(distinct.select("node", member, "label", "copies", "embedding"), ["node", "member"])
         .withColumn("lane", F.pmod("member", lanes))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .withColumns({"low": F.least("lane", "facing"), "high": F.greatest("lane", "facing")})
     )
-    tile = F.xxhash64(*bucket, "low", "high")
-    parcel = F.when(F.col("size") * 8 > lane_rows, tile).otherwise(F.pmod(tile, F.lit(n_parcels)))
-    return members.select(parcel.alias("parcel"), *bucket, "low", "high", "lane", "node", "copies", "embedding")
+    tile = F.xxhash64("bucket", "low", "high")
+    parcel = F.when(F.col("size") * 8 > lane_rows, tile).otherwise(F.pmod(tile, F.lit(n_parcels))).alias("parcel")
+    return members.select(parcel, "label", "table", "low", "high", "lane", "node", "copies", "embedding")
 
 
 def _compare(parcel: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Table:
-    """For each vector that has new links in a tile: how many rows they reach, and the least id they connect it to."""
+    """For each vector that has new links in a tile: how many rows they reach, and the least id they connect it to.
+
+    Buckets travel under a hash, but are told apart here by label, table and signature themselves.
+    """
+    points, rows = planes.scaled(parcel["embedding"]), np.arange(len(parcel))
+    signatures = planes.signatures(points)
+    parcel = parcel.drop_columns("embedding").append_column("signature", [signatures[rows, parcel["table"].to_numpy()]])
     tile_key = ["label", "table", "signature", "low", "high"]
-    parcel = parcel.sort_by([(name, "ascending") for name in [*tile_key, "lane"]])
+    order = pc.sort_indices(parcel, [(name, "ascending") for name in [*tile_key, "lane"]]).to_numpy()
+    parcel, points, signatures = parcel.take(order), points[order], signatures[order]
     tiles = run_offsets(*(parcel[name].to_numpy() for name in tile_key))
     tables, low, high, lanes, nodes, copies = (
         parcel[name].to_numpy() for name in ("table", "low", "high", "lane", "node", "copies")
     )
-    points = planes.scaled(parcel["embedding"])
-    norms, signatures = np.linalg.norm(points, axis=1), planes.signatures(points)
+    norms = np.linalg.norm(points, axis=1)
 
     links, parents = np.zeros(len(parcel), np.int64), np.arange(len(parcel))
     for start, end in pairwise(tiles.tolist()):

@@ -6,8 +6,8 @@ import sys
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from offblock.plans import crowds
 from offblock.plans.checkpoints import materialize
-from offblock.plans.crowds import shuffle_tasks
 from offblock.plans.joins import Measured, lookup_join
 
 _GROUPS_PER_TASK = 64
@@ -20,7 +20,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     """Enough groups to keep each at ``per_group``, and to give every shuffle task one."""
-    return max(shuffle_tasks(rows.sparkSession), math.ceil(amount / per_group))
+    return max(crowds.shuffle_tasks(rows.sparkSession), math.ceil(amount / per_group))
 
 
 def spread(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
@@ -28,8 +28,14 @@ def spread(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     return rows.repartition(group_count(rows, n_groups, _GROUPS_PER_TASK), *keys).groupBy(*keys)
 
 
-def shuffled_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left join to a table that has a row per key and grows with the corpus. Only rows of hot keys are broadcast."""
+def shuffled_lookup(facts: DataFrame, lookup: DataFrame, key: str, most_per_key: float = math.inf) -> DataFrame:
+    """Left join to a table that has a row per key and grows with the corpus. Only rows of hot keys are broadcast.
+
+    Adaptive execution cannot split a hot key where the other side is an aggregate, as lookups tend to be.
+    ``most_per_key`` is a known bound on the facts of one key; a low one saves the search for hot keys.
+    """
+    if most_per_key <= crowds.GROUP_ROWS:
+        return facts.join(lookup, key, "left")
     return lookup_join(facts, Measured(materialize(lookup), sys.maxsize, sys.maxsize), [key])
 
 

@@ -1,8 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from offblock.llm.components import connected_components
+from offblock.llm.components import _with_least, connected_components
+from offblock.plans import crowds
+from offblock.plans.joins import Measured
 from offblock.plans.small_tables import literal_table
 
 
@@ -36,3 +39,18 @@ def test_components_against_union_find(spark, links):
     links = [link for link in links if None not in link]
     roots = least_reachable({node for link in links for node in link}, links)
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+def test_hubs_are_split_without_changing_components(spark, tight_limits):
+    links = [(hub, hub + step) for hub in (100, 300) for step in range(-40, 40)] + [(139, 260), (700, 701)]
+    found = connected_components(literal_table(spark, links, "one long, other long")).collect()
+    roots = least_reachable({node for link in links for node in link}, links)
+    assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+@pytest.mark.parametrize(("end", "node", "root"), [("root", "id + 1", "0L"), ("node", "4000L", "id")])
+def test_the_links_of_a_hub_stay_in_their_tasks(spark, monkeypatch, end, node, root):
+    monkeypatch.setattr(crowds, "GROUP_ROWS", 100)
+    links = Measured.of(spark.range(4000, numPartitions=4).selectExpr(f"{node} AS node", f"{root} AS root"))
+    tasks = _with_least(links, end).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("least"))
+    assert [task.n for task in tasks.collect()] == [1000] * 4

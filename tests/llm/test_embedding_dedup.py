@@ -45,6 +45,14 @@ def test_a_dense_cluster_chains_and_copies(spark, lane_rows):
     assert_same_rows(found, by_brute_force(rows))
 
 
+def test_a_crowded_bucket_and_a_common_vector_are_split_without_loss(spark, tight_limits):
+    rng = np.random.default_rng(1)
+    near_copies = rng.standard_normal(16) + 0.01 * rng.standard_normal((40, 16))
+    points = [*near_copies.tolist(), *[rng.standard_normal(16).tolist()] * 40, *rng.standard_normal((40, 16)).tolist()]
+    rows = [(vec_id, point, 0) for vec_id, point in enumerate(points)]
+    assert_same_rows(similar_vector_groups(embeddings(spark, rows), lane_rows=7), by_brute_force(rows))
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rows = [(vec_id, point, 0) for vec_id, point in enumerate(pairs_at(0.9301, 500))]
     rows += [(vec_id, point, 1) for vec_id, point in enumerate(pairs_at(0.9299, 500), 1000)]
