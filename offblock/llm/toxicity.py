@@ -44,8 +44,9 @@ _ANY_WORD_IDF = 2.0
 _NEAREST = 0.1
 _PRIOR_VOTE = 0.5
 
-# The calibration has an intercept for all texts, one for those with neighbours, and a slope for their votes.
-_CALIBRATION_INPUTS = 3
+# The calibration has an intercept for texts without neighbours, one for the others, and a slope for their votes.
+# Where the examples say little it keeps these values, by which a score is just the toxic share of the votes.
+_UNCALIBRATED = (0.0, 0.0, 1.0)
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 _TALLIED_BYTES = 1024 * 1024
@@ -78,7 +79,7 @@ class ToxicityModel:
         idf = _inverse_document_frequencies(texts, vocabulary)
         ids, toxic, folds, n_words, frequencies = _collect(examples, vocabulary)
 
-        features = np.zeros((len(ids), _CALIBRATION_INPUTS))
+        features = np.zeros((len(ids), len(_UNCALIBRATED)))
         for fold in range(_FOLDS):
             held, rest = folds == fold, folds != fold
             voters = _Voters.of(ids[rest], toxic[rest], frequencies.only(rest, chosen[:, fold]), n_words[rest], idf, k)
@@ -145,7 +146,7 @@ class _Voters:
         texts, nearest, cosines = np.nonzero(voted)[0], nearest[voted], cosines[voted]
         toxic, weights = self.toxic[nearest], 1 / (np.sqrt(np.maximum(2 - 2 * cosines, 0)) + _NEAREST)
         ayes, noes = (np.bincount(texts, weights * side, vectors.count) + _PRIOR_VOTE for side in (toxic, ~toxic))
-        features = np.column_stack([np.ones(vectors.count), voted[:, 0], np.log(ayes / noes)])
+        features = np.column_stack([~voted[:, 0], voted[:, 0], np.log(ayes / noes)])
         evidence = pa.StructArray.from_arrays([self.ids[nearest], toxic, cosines], ["doc_id", "toxic", "cosine"])
         return features, to_lists(evidence, offsets_of(voted.sum(axis=1)))
 
@@ -265,10 +266,11 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def _logistic_regression(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Coefficients by Newton's method. A ridge keeps them finite where the votes separate the classes."""
-    coefficients = np.zeros(features.shape[1])
+    prior = np.array(_UNCALIBRATED[: features.shape[1]])
+    coefficients = prior.copy()
     for _ in range(_NEWTON_STEPS):
         scores = _logistic(features @ coefficients)
-        gradient = features.T @ (scores - toxic) + _RIDGE * coefficients
+        gradient = features.T @ (scores - toxic) + _RIDGE * (coefficients - prior)
         curvature = features.T * (scores * (1 - scores)) @ features + _RIDGE * np.eye(len(coefficients))
         step = np.linalg.solve(curvature, gradient)
         coefficients -= step / max(1, np.abs(step).max() / 2)

@@ -103,7 +103,7 @@ def test_the_votes_alone_tell_a_stray_word_from_abuse(spark):
         votes = Counter({True: 0.5, False: 0.5})
         for found in row.evidence:
             votes[found.toxic] += 1 / (math.sqrt(max(2 - 2 * found.cosine, 0)) + 0.1)
-        margin = model.coefficients @ [1, bool(row.evidence), math.log(votes[True] / votes[False])]
+        margin = model.coefficients @ [not row.evidence, bool(row.evidence), math.log(votes[True] / votes[False])]
         assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
         assert bool(row.evidence) == (row.doc_id % 4 == 0 or row.doc_id % 16 == 1)
         assert (row.score >= 0.7) == (row.doc_id % 4 == 0)
@@ -124,6 +124,12 @@ def test_nothing_to_learn_from(spark, n_docs, label, least, most):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_votes_count_even_where_examples_are_too_few_to_calibrate_them(spark, tiny_dir):
+    rows = queries.toxicity_scores(spark, tiny_dir).collect()
+    accused = [row.score for row in rows if row.evidence and all(found.toxic for found in row.evidence)]
+    assert min(accused) > 0.5 > max(row.score for row in rows if not row.evidence)
+
+
 def test_the_model_is_bounded(spark):
     marks = labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(300)])
     model = ToxicityModel.fit(documents(spark, CORPUS), marks, max_examples=150, max_terms=3)
