@@ -14,22 +14,26 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import run_offsets, to_lists, to_matrix
 from offblock.llm.components import connected_components
 from offblock.llm.frames import group_count, is_finite_vector, shuffled_lookup, spread
 from offblock.plans.checkpoints import materialize
+from offblock.plans.crowds import Crowds
 
 _FEWEST_BITS, _MOST_BITS = 8, 40
 _VECTORS_PER_PARCEL = 2048
 _SIGNED_AT_ONCE = 1024
+_ROUNDING = 1e-9
+
+# Bits beyond one bucket for each vector. They take more tables, but a signature is far smaller than a vector.
+_SPARE_BITS = 2
 
 # Vectors and planes are rounded to this many steps. Their products are then exact, on any machine.
 _GRID = 1 << 16
@@ -95,7 +99,7 @@ class Hyperplanes:
 
     @classmethod
     def for_recall(cls, n_vectors: int, width: int, threshold: float, recall: float, seed: int) -> Hyperplanes:
-        bits = min(max(n_vectors.bit_length(), _FEWEST_BITS), _MOST_BITS)
+        bits = min(max(n_vectors.bit_length() + _SPARE_BITS, _FEWEST_BITS), _MOST_BITS)
         in_one_table = (1 - math.acos(threshold) / math.pi) ** bits
         n_tables = math.ceil(math.log1p(-recall) / math.log1p(-in_one_table))
         return cls(np.rint(np.random.default_rng(seed).standard_normal((width, n_tables, bits)) * _GRID))
@@ -127,11 +131,10 @@ def _tiles(distinct: DataFrame, n_distinct: int, planes: Hyperplanes, lane_rows:
     member = F.xxhash64("content").alias("member")
     signed = distinct.select("node", member, "label", F.posexplode(signatures("embedding")).alias("table", "signature"))
     hashed = signed.select("node", "member", "table", F.xxhash64("label", "table", "signature").alias("bucket"))
-    shared = hashed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     lanes = F.ceil(F.col("size") / lane_rows)
     members = (
-        shuffled_lookup(hashed, shared, "bucket", n_distinct)
-        .where("size IS NOT NULL")
+        _with_bucket_size(hashed, n_distinct)
+        .where("size > 1")
         .join(distinct.select("node", member, "label", "copies", "embedding"), ["node", "member"])
         .withColumn("lane", F.pmod("member", lanes))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -142,6 +145,17 @@ def _tiles(distinct: DataFrame, n_distinct: int, planes: Hyperplanes, lane_rows:
     return members.select(parcel, "label", "table", "low", "high", "lane", "node", "copies", "embedding")
 
 
+def _with_bucket_size(hashed: DataFrame, n_distinct: int) -> DataFrame:
+    """Add ``size``. Ordinary buckets are counted in one sort, and crowded ones without moving their rows."""
+    crowds = Crowds.of(hashed, ["bucket"], at_most=n_distinct)
+    ordinary, crowded = crowds.separate(hashed)
+    sized = ordinary.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    if not crowds:
+        return sized
+    sizes = crowded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return sized.unionByName(shuffled_lookup(crowded, sizes, "bucket").fillna(1, ["size"]))
+
+
 def _compare(parcel: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Table:
     """For each vector that has new links in a tile: how many rows they reach, and the least id they connect it to.
 
@@ -159,8 +173,13 @@ def _compare(parcel: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Tabl
     )
     norms = np.linalg.norm(points, axis=1)
 
+    # Most tiles are two unrelated vectors, and those are dismissed all at once.
+    first, last = tiles[:-1], tiles[1:] - 1
+    cosines = np.einsum("ij,ij->i", points[first], points[last]) / (norms[first] * norms[last])
+    undecided = (last - first > 1) | (cosines >= threshold - _ROUNDING)
+
     links, parents = np.zeros(len(parcel), np.int64), np.arange(len(parcel))
-    for start, end in pairwise(tiles.tolist()):
+    for start, end in zip(first[undecided].tolist(), (last[undecided] + 1).tolist()):
         middle = start + np.searchsorted(lanes[start:end], high[start])
         left, right = slice(start, end if low[start] == high[start] else middle), slice(middle, end)
         one, other = np.nonzero(points[left] @ points[right].T / np.outer(norms[left], norms[right]) >= threshold)
