@@ -63,7 +63,7 @@ def condense(labelled_flights: DataFrame, *also: Column | str) -> DataFrame:
 
 def weight_where(condition: str) -> str:
     """A SQL aggregate: how many flights stand behind the examples that meet ``condition``."""
-    return f"coalesce(sum(weight) FILTER (WHERE {condition}), 0)"
+    return f"coalesce(sum(if({condition}, weight, 0)), 0)"
 
 
 def sole_label(examples: DataFrame) -> float | None:

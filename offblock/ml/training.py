@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from statistics import fmean
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import defaults
@@ -83,16 +84,17 @@ def tune(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Tuned:
 
     The categories are learned before sampling, so that a rare code stays scorable.
     """
-    census = materialize(_census(flights, settings))
-    vocabulary = Vocabulary.learn(census, weight="weight")
-    sizes = ("label = 0", "label = 1", "label = 0 AND fold IS NOT NULL")
-    log_class_counts(*census.selectExpr(*map(weight_where, sizes)).first())
-
-    sample = TrainingSet.of(census.where(F.col("fold").isNotNull()), vocabulary)
-    trials = _cross_validate(sample, settings)
+    sizes = Observation()
+    classes = {"on_time": "label = 0", "delayed": "label = 1", "on_time_kept": "label = 0 AND fold IS NOT NULL"}
+    weights = (F.expr(weight_where(condition)).alias(name) for name, condition in classes.items())
+    census = materialize(_census(flights, settings).observe(sizes, *weights))
+    log_class_counts(**sizes.get)
+
+    sample = TrainingSet.of(census.where(F.col("fold").isNotNull()), Vocabulary.learn(census, weight="weight"))
+    deepest, trials = _cross_validate(sample, settings)
     best = max(trials, key=lambda trial: (trial.mean_accuracy or 0, -trial.max_depth))
     log.info("chose depth %d from %s", best.max_depth, {t.max_depth: t.mean_accuracy for t in trials})
-    return Tuned(sample.fit(best.max_depth), best.max_depth, trials)
+    return Tuned(sample.model_of(deepest.cut(best.max_depth)), best.max_depth, trials)
 
 
 @dataclass(frozen=True)
@@ -113,23 +115,25 @@ class TrainingSet:
         return replace(self, examples=self.examples.where(condition))
 
     def fit(self, depth: int) -> DelayModel:
+        """The model of a Gini tree."""
+        return self.model_of(self.grow(depth))
+
+    def model_of(self, tree: Tree) -> DelayModel:
+        return DelayModel(tree, self.vocabulary, tree.importances())
+
+    def grow(self, depth: int) -> Tree:
         """Fit a Gini tree."""
-        importances = dict.fromkeys(defaults.FEATURES, 0.0)
         first_labels = [row.label for row in self.examples.select("label").take(2)]
         if len(first_labels) < 2:
             # There is nothing to split, which Spark ML treats as an error.
-            leaf = Node(node_class=max(first_labels, default=0.0))
-            return DelayModel(Tree({ROOT: leaf}), self.vocabulary, importances)
+            return Tree({ROOT: Node(node_class=max(first_labels, default=0.0))})
 
         estimator = DecisionTreeClassifier(
             maxDepth=depth, maxBins=defaults.MAX_BINS, impurity="gini", weightCol="weight", seed=defaults.SEED
         )
         fitted = estimator.fit(self.examples)
-        shares = {position: float(share) for position, share in enumerate(fitted.featureImportances.toArray()) if share}
-        slots = self.encoding.meanings(shares)
-        for position, share in shares.items():
-            importances[slots[position].feature] += share
-        return DelayModel(Tree.from_fitted(fitted, slots), self.vocabulary, importances)
+        tested = fitted.featureImportances.toArray().nonzero()[0].tolist()
+        return Tree.from_fitted(fitted, self.encoding.meanings(tested))
 
 
 def fit_weighted(
@@ -159,15 +163,16 @@ def _census(flights: DataFrame, settings: Settings) -> DataFrame:
     return condense(drawn.withColumns(numbers), "fold")
 
 
-def _cross_validate(sample: TrainingSet, settings: Settings) -> list[DepthTrial]:
-    """Try each depth on each fold of the sample.
+def _cross_validate(sample: TrainingSet, settings: Settings) -> tuple[Tree, list[DepthTrial]]:
+    """The deepest tree on the whole sample, and how each depth does on each of its folds.
 
     Trees grow greedily, so a shallow tree is the top of a deeper one. One fit per fold therefore
-    serves all depths, where a grid search would need one per fold and depth.
+    serves all depths, where a grid search would need one per fold and depth, and the fit on the
+    whole sample need not wait for the winner.
     """
 
     def hold_out(fold: int) -> Row:
-        deepest = sample.where(F.col("fold") != fold).fit(max(settings.depths)).tree
+        deepest = sample.where(F.col("fold") != fold).grow(max(settings.depths))
         held_out = sample.examples.where(F.col("fold") == fold)
         for depth in settings.depths:
             held_out = deepest.cut(depth).walk(held_out).withColumn(f"at_{depth}", F.col("prediction"))
@@ -175,8 +180,10 @@ def _cross_validate(sample: TrainingSet, settings: Settings) -> list[DepthTrial]
         hits = (f"at_{depth} = label" for depth in settings.depths)
         return held_out.selectExpr(*map(weight_where, ["true", *hits])).first()
 
-    sizes, *correct = zip(*map_concurrently(sample.examples.sparkSession, hold_out, range(settings.folds)))
-    return [
+    fits = [partial(sample.grow, max(settings.depths)), *(partial(hold_out, fold) for fold in range(settings.folds))]
+    on_whole_sample, *folds = map_concurrently(sample.examples.sparkSession, lambda fit: fit(), fits)
+    sizes, *correct = zip(*folds)
+    return on_whole_sample, [
         DepthTrial(depth, list(sizes), [n / size if size else None for n, size in zip(per_fold, sizes)])
         for depth, per_fold in zip(settings.depths, correct)
     ]

@@ -10,13 +10,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.defaults import CATEGORY_FEATURES, NUMBER_FEATURES
+from offblock.defaults import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from offblock.functions.flights import has_features
 from offblock.functions.literals import sql_literal
 from offblock.ml.categories import Slot
@@ -64,10 +64,12 @@ class Node:
 class Tree:
     """Nodes by path: ``T`` is the root and a child adds ``L`` or ``R``.
 
-    A flight stops at the node whose next child for it does not exist.
+    A flight stops at the node whose next child for it does not exist. A tree that was just fitted
+    also knows the ``gains`` of its splits: the fall in impurity times the weight that reaches the node.
     """
 
     nodes: Mapping[str, Node]
+    gains: Mapping[str, float] = field(default_factory=dict, compare=False)
 
     @classmethod
     def from_rows(cls, rows: Iterable[Sequence]) -> Tree:
@@ -76,7 +78,7 @@ class Tree:
     @classmethod
     def from_fitted(cls, model: DecisionTreeClassificationModel, slots: Mapping[int, Slot]) -> Tree:
         """Restate a Spark ML tree, given what the vector positions that it tests stand for."""
-        nodes = {}
+        nodes, gains = {}, {}
         # The nodes are public in Scala but have no Python wrapper.
         pending = [(ROOT, model._call_java("rootNode"))]
         while pending:
@@ -90,17 +92,30 @@ class Tree:
             if slot.category is not None and split.leftCategories()[0] == 0:
                 left, right = right, left
             nodes[path] = Node(slot.feature, slot.category, threshold, node.prediction())
+            gains[path] = node.gain() * node.impurityStats().count()
             pending += [(path + "L", left), (path + "R", right)]
-        return cls(nodes)
+        return cls(nodes, gains)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return literal_table(spark, [(path, *astuple(self.nodes[path])) for path in sorted(self.nodes)], TREE_NODE)
 
     def cut(self, depth: int) -> Tree:
-        """The top of the tree, down to ``depth`` splits."""
-        inner = {path: node for path, node in self.nodes.items() if len(path) <= depth}
-        ends = {path: node for path, node in self.nodes.items() if len(path) == depth + 1}
-        return Tree(inner | {path: Node(node_class=node.node_class) for path, node in ends.items()})
+        """The tree that a fit of ``depth`` splits gives: the top of this one, less the splits that decide nothing."""
+        nodes = {path: node for path, node in self.nodes.items() if len(path) <= depth}
+        nodes |= {path: Node(node_class=node.node_class) for path, node in self.nodes.items() if len(path) == depth + 1}
+        for path in sorted(nodes, key=len, reverse=True):
+            left, right = nodes.get(path + "L"), nodes.get(path + "R")
+            if left and left == right and left.feature is None:
+                nodes[path] = left
+                del nodes[path + "L"], nodes[path + "R"]
+        return Tree(nodes, {path: gain for path, gain in self.gains.items() if path + "L" in nodes})
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the ``gains``; all zero without a split."""
+        shares, total = dict.fromkeys(FEATURES, 0.0), math.fsum(self.gains.values())
+        for path, gain in sorted(self.gains.items()):
+            shares[self.nodes[path].feature] += gain / total
+        return shares
 
     def walk(self, flights: DataFrame) -> DataFrame:
         """Add the ``leaf_path`` at which each flight stops and its class as ``prediction``; null without features."""

@@ -91,6 +91,14 @@ def test_tuning_equals_a_full_grid_search_on_the_uncondensed_sample(train, tuned
     assert tuned.model.importances == pytest.approx(expected)
 
 
+def test_the_top_of_a_deep_tree_is_the_tree_of_a_shallow_fit(train):
+    deep = fit_weighted(train, depth=7)[0].tree
+    for depth in (1, 4):
+        shallow = fit_weighted(train, depth)[0]
+        assert deep.cut(depth) == shallow.tree
+        assert deep.cut(depth).importances() == pytest.approx(shallow.importances)
+
+
 def test_folds_are_even_and_the_best_depth_is_marked(spark, tuned):
     trials = tuned.trial_table(spark).collect()
     (chosen,) = [trial for trial in trials if trial.chosen]
