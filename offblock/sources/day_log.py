@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from offblock.plans.concurrent import map_concurrently
+from offblock.plans.settings import preferring
 from offblock.plans.small_tables import literal_table
 from offblock.sources.storage import Location, Versions
 
 PARTS_PER_FOLD = 16
 
+# A day costs a file however few its rows. Packed by the megabyte, the days of a backlog would queue in one task.
+_DAYS_SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 @dataclass(frozen=True)
 class DayLog:
@@ -36,7 +40,7 @@ class DayLog:
         arrived = self.location / "_arrived" / name
         if not arrived.exists():
             by_day = rows.select(*self.schema.names, self.day.alias("day")).hint("rebalance", "day")
-            with arrived.staged() as staging:
+            with preferring(rows.sparkSession, _DAYS_SIDE_BY_SIDE), arrived.staged() as staging:
                 by_day.sortWithinPartitions("day", *self.order).write.partitionBy("day").parquet(staging.path)
 
         def file(folder: str) -> None:

@@ -11,10 +11,11 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
 from urllib.parse import unquote
 
 from py4j.java_collections import JavaArray
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -30,8 +31,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -158,6 +157,15 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    @cached_property
+    def _handle(self) -> JavaObject:
+        """Made on first use, since most locations only lead to others and each call into the JVM is slow."""
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.defaults import BATCH_INTERVAL
 from offblock.operators.messages import accepted, rejected
 from offblock.plans.checkpoints import cached
+from offblock.plans.settings import preferring
 from offblock.schemas import MESSAGE, TEXT, revised
 from offblock.sources.storage import Location
 from offblock.sources.topics import BatchLimit
@@ -70,24 +71,11 @@ def start(stream: DataFrame, folder: str, pace: Pace, handle: Handler, output_mo
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _stream_settings(stream.sparkSession):
+    # A stream copies its settings when it starts.
+    with _STARTING, preferring(stream.sparkSession, _STREAM_SETTINGS):
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the user has not made. A stream copies its settings when it starts."""
-    with _STARTING:
-        missing = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, _STREAM_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)
-
-
 def buffered(handle: Handler) -> Handler:
     """Cache each batch for a handler that reads it repeatedly, log its size, and skip it if empty."""
 

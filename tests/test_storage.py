@@ -110,6 +110,16 @@ def test_a_day_log_folds_its_parts_and_keeps_every_row_once(spark, tmp_path, mon
     assert len(log.read([0]).inputFiles()) == 4
 
 
+def test_a_backlog_is_filed_by_several_tasks_in_one_file_a_day(spark, tmp_path):
+    log = DayLog(Location(spark, tmp_path), record(id=LONG), F.expr("pmod(id, 12)"), order=["id"])
+    settings = spark.conf.getAll
+    log.append(spark.range(40_000).select(F.xxhash64("id").alias("id")), "backlog")
+    tasks = [file.name.split("-")[1] for file in tmp_path.rglob("part-*.parquet")]
+    assert len(tasks) == 12 and len(set(tasks)) > 1
+    assert log.read(log.days()).count() == 40_000
+    assert spark.conf.getAll == settings
+
+
 def test_a_replay_does_not_undo_a_repair(spark, stored):
     stored.upsert(changes(spark, ("b", 5, "zz")), "first")
     with stored.rewriting() as write:
