@@ -198,7 +198,8 @@ class _Page:
                 self._close(other)
 
         parent = self._open[-1]
-        furniture = _is_furniture(tag, attributes, parent.in_article)
+        in_code = tag not in _BLOCKS and bool(self._depth_of("pre") or self._depth_of("code"))
+        furniture = _is_furniture(tag, attributes, parent.in_article, in_code)
         if tag in _BLOCKS or not attributes.endswith("/") or tag == "a":
             element = _Element(tag, parent, attributes, furniture)
             element.in_article = parent.in_article or tag in ("article", "main")
@@ -257,8 +258,11 @@ def _pass_points(container: _Element, points: float) -> None:
         container = container.parent.container
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is hidden, or furniture by its kind or name. A header inside the article is its own."""
+def _is_furniture(tag: str, attributes: str, in_article: bool, in_code: bool) -> bool:
+    """Whether an element is hidden, or furniture by its kind or name.
+
+    A header inside the article is its own, and a name inside code, such as "comment", only highlights syntax.
+    """
     if tag in _FURNITURE or tag in _WIDGETS or tag == "form" or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body"):
@@ -266,6 +270,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return True
+    if in_code:
+        return False
     # The id of a heading is made of its words.
     naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
     for name in " ".join(values.get(attribute, "") for attribute in naming).split():

@@ -99,3 +99,15 @@ def test_query_against_the_marked_up_articles(spark, small_dir):
         text = "\n".join(" ".join(words) for words in blocks if words)
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.page_texts(spark, small_dir), expected)
+
+
+def test_highlighted_code_keeps_its_comments_but_not_its_controls():
+    page = """<article><p>Call <code>total()<span class="token comment"> # once</span></code> after loading.</p>
+        <pre><button>Copy</button><span aria-hidden="true">1</span>n = 0 <span class="hljs-comment"># rows</span></pre>
+        <p>That is all. <span class="comment-count">3 comments</span></p></article>"""
+    assert main_text(page) == "Call total() # once after loading.\nn = 0 # rows\nThat is all."
+
+
+def test_unclosed_code_does_not_let_reader_comments_in():
+    page = '<article><p>An opening, with a comma.</p><code>x<div class="comments"><p>First!</p></div></article>'
+    assert main_text(page) == "An opening, with a comma.\nx"
