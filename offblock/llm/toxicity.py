@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from offblock.llm.arrays import chunks, from_lists, offsets_of, piece_numbers, text_chunks, to_lists, unpack, whole
 from offblock.llm.block_max import BlockMaxIndex, SparseRows
 from offblock.llm.frames import with_fields
+from offblock.llm.simhash import near_duplicate_groups
 from offblock.llm.terms import distinct_terms, term_frequencies
-from offblock.plans.checkpoints import scratch_folder
+from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.crowds import shuffle_tasks
 
 _FOLDS = 5
@@ -64,17 +65,20 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, k: int = 10, max_examples: int = 30_000, max_terms: int = 2048
+        cls, docs: DataFrame, labels: DataFrame, k: int = 10, max_examples: int = 30_000, max_terms: int | None = None
     ) -> ToxicityModel:
         """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-        At most ``max_examples`` labelled ids, drawn by a hash, and ``max_terms`` terms make up the
-        model, which bounds what is collected and broadcast. Document frequencies count all ``docs``.
+        At most ``max_examples`` labelled ids, drawn by a hash, make up the model, so what is collected
+        and broadcast grows with their texts and not with the corpus. Every term that passes the test is
+        kept, unless the caller asks for only the ``max_terms`` strongest. Document frequencies count all ``docs``.
+
         Null ids and other labels are ignored. Equal texts are one example, with their majority label,
-        and a tie is toxic. Without a telling term, every text scores about the share of toxic examples.
+        and a tie is toxic. Near copies with the same label are one example too. Without a telling term,
+        every text scores about the share of toxic examples.
         """
         texts = docs.select(F.col("doc_id").cast("long"), _valid_text())
-        examples = _examples(texts, labels, max_examples)
+        examples = _examples(_labelled_texts(texts, labels, max_examples))
         vocabulary, chosen = _telling_terms(examples, max_terms)
         idf = _inverse_document_frequencies(texts, vocabulary)
         ids, toxic, folds, n_words, frequencies = _collect(examples, vocabulary)
@@ -165,21 +169,36 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
-def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``doc_id``, ``text``, ``toxic`` and ``fold`` of the distinct texts of at most ``limit`` labelled ids."""
+def _labelled_texts(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the distinct texts of at most ``limit`` labelled ids."""
     marked = labels.select("doc_id", F.col("toxic").cast("double")).where("toxic IN (0, 1)")
     by_id = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     # Only about twice the limit reach the one task that picks the lowest draws.
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = by_id.where(draw * by_id.count() <= 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
     distinct = texts.join(F.broadcast(drawn), "doc_id").groupBy("text")
-    examples = distinct.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
+    labelled = distinct.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
     spark, location = texts.sparkSession, scratch_folder(texts.sparkSession)
-    examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))).write.parquet(location)
-    return spark.read.parquet(location).repartition(shuffle_tasks(spark), "doc_id")
+    labelled.write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def _examples(labelled: DataFrame) -> DataFrame:
+    """The first text of each label in each SimHash group, with a ``fold`` that the group shares.
+
+    Counted one by one, near copies of a toxic text would tie all its ordinary words to the label.
+    Labels stay apart because a few insults make a long clean text toxic, yet leave it a near copy.
+    """
+    # Different texts may share an id.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "toxic")
+    groups = near_duplicate_groups(labelled.select(key.alias("doc_id"), "text"))
+    firsts = groups.groupBy("component_id", "doc_id.toxic").agg(F.min("doc_id").alias("first"))
+    folds = materialize(firsts.select("first", F.pmod("component_id.text_hash", F.lit(_FOLDS)).alias("fold")))
+    examples = labelled.join(F.broadcast(folds), key == F.col("first")).drop("first")
+    return examples.repartition(shuffle_tasks(labelled.sparkSession), "doc_id")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.StringArray, np.ndarray]:
+def _telling_terms(examples: DataFrame, limit: int | None) -> tuple[pa.StringArray, np.ndarray]:
     """The terms that pass the test on some training set, and on which: without each fold, and last on all."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +224,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.StringArray, np.
         return _association(*found, *(sum(sizes.get((fold, toxic), 0) for fold in folds) for toxic in (True, False)))
 
     tested = counts.select("term", F.array(*map(statistic_without, range(_FOLDS + 1))).alias("statistics"))
-    strongest = F.array_max("statistics")
-    found = tested.where(strongest >= _SIGNIFICANCE).orderBy(strongest.desc(), "term").limit(limit).toArrow()
+    passed = tested.withColumn("strongest", F.array_max("statistics")).where(F.col("strongest") >= _SIGNIFICANCE)
+    found = passed.toArrow().sort_by([("strongest", "descending"), ("term", "ascending")])[:limit]
     return whole(found["term"]), from_lists(found["statistics"])[0].to_numpy().reshape(-1, _FOLDS + 1) >= _SIGNIFICANCE
 
 

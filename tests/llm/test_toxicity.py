@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -136,6 +137,35 @@ def test_the_model_is_bounded(spark):
     assert (len(model.voters.ids), len(model.vocabulary)) == (150, 3)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_lower_held_out_recall(spark, model):
+    def caught_by(fitted):
+        return {row.doc_id for row in fitted.score(documents(spark, CORPUS[240:])).collect() if row.score >= 0.7}
+
+    rant = f"{prose(1000, 4000)} zug zug zug zug".split()
+    copies = [(1000 + n, " ".join([*rant[: 13 * n], f"edit{n}", *rant[13 * n + 1 :]])) for n in range(300)]
+    marks = [(n, int(n % 4 == 0)) for n in range(240)] + [(doc_id, 1) for doc_id, _ in copies]
+    flooded = ToxicityModel.fit(documents(spark, CORPUS + copies), labels(spark, marks))
+    assert caught_by(flooded) == caught_by(model) == set(range(240, 300, 4))
+    assert sorted(flooded.voters.ids) == [*range(240), 1000]
+
+
+def test_every_telling_term_is_kept(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(2500)]
+    rows = [(n, " ".join(rng.sample(insults, 1200)) if n % 4 == 0 else prose(n)) for n in range(240)]
+    model = ToxicityModel.fit(documents(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(240)]))
+    assert model.keep_clean(documents(spark, list(enumerate(insults)))).count() == 0
+    ordinary = terms_of(" ".join(text for n, text in rows if n % 4))
+    assert set(terms_of(" ".join(insults))) - set(ordinary) <= set(model.vocabulary.to_pylist())
+
+
+def test_near_copies_of_another_label_and_other_texts_of_an_id_stay_examples(spark):
+    article = prose(1000, 4000)
+    rows = [(1, article), (2, f"{article} more"), (3, f"{article} zorbag"), (4, prose(4)), (4, prose(5))]
+    voters = ToxicityModel.fit(documents(spark, rows), labels(spark, [(1, 0), (2, 0), (3, 1), (4, 0)])).voters
+    assert sorted(zip(voters.ids, voters.toxic)) == [(1, False), (3, True), (4, False), (4, False)]
+
+
 def test_held_out_accuracy_and_calibration(spark, small_dir):
     scores = queries.toxicity_scores(spark, small_dir)
     held = scores.where("held_out").join(queries.table(spark, small_dir, "labels"), "doc_id").collect()
