conflicting_flight_keys: shuffle each record's key once

Symptom: Finding records that share a flight key shuffled 193 MB for a 0.03 GB archive.
Evidence: 187 MB went to the window that drops lone keys. Each of its 3.0 million rows held the key three times: as five columns, as flight_id and as a hash.
Fix: Send only flight_id, and hash it on both sides of the shuffle. The five columns travel only where a code contains the separator, so versions stay exact. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 264 -> 261 s, shuffle 1.96 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 269 -> 76 MB; at 6 GB of input CPU 835 -> 784 s, shuffle 11.56 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 202 MB; with hot keys, at 1 GB of input CPU 260 -> 221 s, shuffle 1.94 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 269 -> 76 MB.

@@ -82,7 +82,10 @@ def impossible_values(records: DataFrame) -> DataFrame:
 def conflicting_keys(records: DataFrame) -> DataFrame:
     """Flight keys that several records share, and in how many different versions."""
     keyed = records.dropna(subset=list(ONTIME_KEY)).withColumn("flight_id", flight_key(*ONTIME_KEY))
-    versions = without_lone_keys(keyed, "flight_id").groupBy(*keyed.columns).count()
+    # A key spells out its five columns. They can tell its versions apart only if a code contains the separator.
+    ambiguous = F.concat("carrier", "origin", "dest", "fl_num").contains(KEY_SEPARATOR)
+    narrow = keyed.withColumn("key_columns", F.when(ambiguous, F.struct(*ONTIME_KEY))).drop(*ONTIME_KEY)
+    versions = without_lone_keys(narrow, "flight_id").groupBy(*narrow.columns).count()
     delay = without_nan("dep_delay_new")
     return (
         versions.groupBy("flight_id")

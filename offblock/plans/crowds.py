@@ -58,7 +58,9 @@ def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
     combine nothing. Crowded keys skip the sort and are left for the caller to aggregate.
     """
     ordinary, crowded = Crowds.of(rows, [key]).separate(rows)
-    alike = ordinary.withColumn("_alike", F.count("*").over(Window.partitionBy(F.xxhash64(key))))
+    # The window's own shuffle would carry the hash as a column, and a hash does not compress.
+    dealt = ordinary.repartition(shuffle_tasks(rows.sparkSession), F.xxhash64(key))
+    alike = dealt.withColumn("_alike", F.count("*").over(Window.partitionBy(F.xxhash64(key))))
     return alike.where("_alike > 1").drop("_alike").union(crowded)
 
 

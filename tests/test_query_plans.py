@@ -1,8 +1,12 @@
 """Plans read no more than they need, and stay in the JVM."""
 
+import re
+
 import pytest
 
-from offblock.queries import cleaning, delays, lookups, models, predictions, tables
+from offblock.functions.flights import ONTIME_KEY
+from offblock.queries import cleaning, delays, lookups, models, predictions, quality, tables
+from offblock.schemas import ONTIME
 from tests.comparing import plan_of
 
 
@@ -53,3 +57,9 @@ def test_filters_do_not_multiply_the_parsing(spark, tiny_dir):
 
 def test_the_top_routes_are_cut_before_the_shuffle(spark, tiny_dir):
     assert "row_number(), 20, Partial" in plan_of(delays.worst_routes_per_carrier(spark, tiny_dir))
+
+
+def test_the_search_for_shared_keys_ships_each_key_once(spark, tiny_dir):
+    plan = plan_of(quality.conflicting_flight_keys(spark, tiny_dir), "formatted")
+    (shipped,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.partition(") Window\n")[0])
+    assert set(shipped.split(", ")) == {*ONTIME.names, "flight_id", "key_columns"} - set(ONTIME_KEY)

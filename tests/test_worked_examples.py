@@ -140,6 +140,25 @@ def test_versions_of_a_key_count_nan_and_null_as_equal_to_themselves(run):
     assert_same_rows(run(quality.conflicting_flight_keys, ontime_records=records), expected)
 
 
+@pytest.mark.parametrize("copies", [2, 6], ids=["ordinary", "crowded"])
+def test_different_codes_that_spell_one_key_are_versions_of_it(run, tight_limits, copies):
+    records = [
+        ontime(origin="BOS_X", dest="LGA"),
+        ontime(origin="BOS", dest="X_LGA"),
+        ontime(dest="_", fl_num=""),
+        ontime(dest="", fl_num="_"),
+        ontime(carrier="", dep_delay_new=None),
+        ontime(carrier=None),
+        ontime(fl_date=None),
+    ]
+    expected = [
+        ("DL_2024-06-02_BOS_X_LGA_1213", 2 * copies, 2, 0.0, 0.0),
+        ("DL_2024-06-02_BOS___", 2 * copies, 2, 0.0, 0.0),
+        ("_2024-06-02_BOS_LGA_1213", copies, 1, None, None),
+    ]
+    assert_same_rows(run(quality.conflicting_flight_keys, ontime_records=[*records * copies, ontime()]), expected)
+
+
 def test_a_key_has_the_first_problem_that_applies(run):
     problems = {
         "UA_2024-13-02_BOS_LGA_": "shape",
