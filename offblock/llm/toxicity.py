op10_toxicity: shuffle only clean counts that can matter

Symptom: Toxicity scoring, which is also the first stage of pipeline, shuffled 388 MB for 0.51 GB of documents and 153 MB for 0.10 GB.
Evidence: Choosing the vocabulary shipped counts for every term of every example (7.5 million rows, 171 MB), and all example texts were dealt out twice (129 MB). Nine examples in ten were clean, and a clean use can only weaken a term.
Fix: Deal out and tally the toxic examples first. Clean examples stay in place and ship counts only for the terms that can still pass. That list comes from the capped set of examples and is measured before it is sent. The model is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 515 -> 388 s, shuffle 0.41 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1515 -> 1210 s, shuffle 0.44 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 18.46 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 124 -> 124 MB; with hot keys, at 0.6 GB of input CPU 363 -> 341 s, shuffle 0.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from offblock.llm.simhash import near_duplicate_groups
 from offblock.llm.terms import distinct_terms, term_frequencies
 from offblock.plans.checkpoints import materialize, scratch_folder
 from offblock.plans.crowds import shuffle_tasks
+from offblock.plans.joins import Measured
 
 _FOLDS = 5
 
@@ -194,14 +197,17 @@ def _examples(labelled: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(labelled.select(key.alias("doc_id"), "text"))
     firsts = groups.groupBy("component_id", "doc_id.toxic").agg(F.min("doc_id").alias("first"))
     folds = materialize(firsts.select("first", F.pmod("component_id.text_hash", F.lit(_FOLDS)).alias("fold")))
-    examples = labelled.join(F.broadcast(folds), key == F.col("first")).drop("first")
-    return examples.repartition(shuffle_tasks(labelled.sparkSession), "doc_id")
+    return labelled.join(F.broadcast(folds), key == F.col("first")).drop("first")
 
 
 def _telling_terms(examples: DataFrame, limit: int | None) -> tuple[pa.StringArray, np.ndarray]:
-    """The terms that pass the test on some training set, and on which: without each fold, and last on all."""
+    """The terms that pass the test on some training set, and on which: without each fold, and last on all.
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A use in a clean text can only weaken a term. So the toxic examples are tallied first, and the clean
+    ones ship counts only for the candidates, the terms that pass as long as no such use is counted.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch], only: pa.StringArray | None = None) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _TALLIED_BYTES):
             terms, found = distinct_terms(chunk["text"])
             owners = piece_numbers(found.offsets)
@@ -210,21 +216,36 @@ def _telling_terms(examples: DataFrame, limit: int | None) -> tuple[pa.StringArr
             uses = np.minimum(found.values, _MOST_PER_TEXT)
             counts = [np.bincount(places, kind, _FOLDS * len(terms)) for kind in (toxic, uses * toxic, uses * ~toxic)]
             columns = np.concatenate(counts).astype(np.int64).reshape(len(cell_names), -1)
-            yield pa.record_batch([terms, *columns], ["term", *cell_names])
+            tallied = pa.record_batch([terms, *columns], ["term", *cell_names])
+            yield tallied if only is None else tallied.filter(pc.is_in(terms, only))
 
     kinds = ("toxic_texts", "toxic_uses", "clean_uses")
     cell_names = [f"{kind}_{fold}" for kind in kinds for fold in range(_FOLDS)]
     sizes = {(fold, toxic): size for fold, toxic, size in examples.groupBy("fold", "toxic").count().collect()}
-    tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{name} long" for name in cell_names)]))
-    counts = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in cell_names))
+    schema = ", ".join(["term string", *(f"{name} long" for name in cell_names)])
 
     def statistic_without(left_out: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
         found = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in kinds)
         return _association(*found, *(sum(sizes.get((fold, toxic), 0) for fold in folds) for toxic in (True, False)))
 
-    tested = counts.select("term", F.array(*map(statistic_without, range(_FOLDS + 1))).alias("statistics"))
-    passed = tested.withColumn("strongest", F.array_max("statistics")).where(F.col("strongest") >= _SIGNIFICANCE)
+    statistics = F.array(*map(statistic_without, range(_FOLDS + 1)))
+
+    def passing(tallies: DataFrame) -> DataFrame:
+        counts = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in cell_names))
+        tested = counts.withColumn("statistics", statistics)
+        return tested.withColumn("strongest", F.array_max("statistics")).where(F.col("strongest") >= _SIGNIFICANCE)
+
+    # A task holds every term of its toxic examples, so they are spread over their share of the shuffle tasks.
+    toxic_share = sum(size for (_, toxic), size in sizes.items() if toxic) / max(1, sum(sizes.values()))
+    n_tasks = 1 + int(toxic_share * shuffle_tasks(examples.sparkSession))
+    toxic_tallies = examples.where("toxic").repartition(n_tasks, "doc_id").mapInArrow(tally, schema)
+    candidates = materialize(passing(toxic_tallies).select("term", *cell_names))
+
+    wanted = Measured.of(candidates.select("term"))
+    only = whole(wanted.rows.toArrow()["term"]) if wanted.is_small else None
+    clean_tallies = examples.where("NOT toxic").mapInArrow(partial(tally, only=only), schema)
+    passed = passing(candidates.unionByName(clean_tallies)).select("term", "statistics", "strongest")
     found = passed.toArrow().sort_by([("strongest", "descending"), ("term", "ascending")])[:limit]
     return whole(found["term"]), from_lists(found["statistics"])[0].to_numpy().reshape(-1, _FOLDS + 1) >= _SIGNIFICANCE
 

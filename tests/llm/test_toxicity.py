@@ -14,8 +14,10 @@ from offblock.llm import queries
 from offblock.llm.arrays import offsets_of
 from offblock.llm.block_max import BlockMaxIndex, SparseRows
 from offblock.llm.terms import distinct_terms
-from offblock.llm.toxicity import ToxicityModel
+from offblock.llm.toxicity import ToxicityModel, _telling_terms
+from offblock.plans import joins
 from offblock.plans.small_tables import literal_table
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 INSULTS = ["zorbag", "wixnut", "yarpling", "vexwit", "zug"]
@@ -159,6 +161,46 @@ def test_every_telling_term_is_kept(spark):
     assert set(terms_of(" ".join(insults))) - set(ordinary) <= set(model.vocabulary.to_pylist())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few candidates", "too many"])
+def test_the_telling_terms_are_those_that_testing_every_term_finds(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(0)
+    rates = {f"w{n}": {True: rng.uniform(0, 0.3), False: rng.uniform(-0.01, 0.03)} for n in range(300)}
+
+    def text(toxic):
+        return "".join(f"{word} " * rng.randint(1, 6) for word, rate in rates.items() if rng.random() < rate[toxic])
+
+    texts = [text(n % 4 == 0) for n in range(200)] + [odd or "" for odd in ODD_TEXTS]
+    rows = [(n // 2, own, n % 4 == 0, n % 5) for n, own in enumerate(texts)]
+    counted = [(terms_of(own), toxic, fold) for _, own, toxic, fold in rows]
+
+    def passes(term, left_out):
+        sides = toxic, clean = [
+            [min(counts[term], 4) for counts, label, fold in counted if label == side and fold != left_out]
+            for side in (True, False)
+        ]
+        even = np.mean(toxic + clean)
+        statistic = 2 * sum(sum(uses) * math.log(np.mean(uses) / even) for uses in sides if any(uses))
+        return np.count_nonzero(toxic) >= 3 and np.mean(toxic) >= 8 * np.mean(clean) and statistic >= 20
+
+    tested = {term: [passes(term, left_out) for left_out in range(6)] for term in terms_of(" ".join(texts))}
+    examples = literal_table(spark, rows, "doc_id long, text string, toxic boolean, fold long")
+    terms, chosen = _telling_terms(examples, None)
+    assert dict(zip(terms.to_pylist(), chosen.tolist())) == {term: on for term, on in tested.items() if any(on)}
+    assert 0 < len(terms) < len(tested) and not chosen.all()
+
+
+def test_clean_examples_ship_neither_their_texts_nor_words_that_only_they_have(spark, monkeypatch):
+    docs = documents(spark, [(n, abusive(n) if n % 4 == 0 else f"{prose(n)} harmless") for n in range(240)])
+    tallies, map_in_arrow = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: tallies.append(map_in_arrow(*given)) or tallies[-1])
+    ToxicityModel.fit(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(240)]))
+    shipped = {row.term for tally in tallies for row in tally.collect()}
+    assert "zorbag" in shipped and "harmless" not in shipped
+    (of_clean,) = (plan for plan in map(plan_of, tallies) if "NOT toxic" in plan)
+    assert "hashpartitioning" not in of_clean
+
+
 def test_near_copies_of_another_label_and_other_texts_of_an_id_stay_examples(spark):
     article = prose(1000, 4000)
     rows = [(1, article), (2, f"{article} more"), (3, f"{article} zorbag"), (4, prose(4)), (4, prose(5))]
