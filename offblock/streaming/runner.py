@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.defaults import BATCH_INTERVAL
@@ -76,14 +77,18 @@ def start(stream: DataFrame, folder: str, pace: Pace, handle: Handler, output_mo
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-def buffered(handle: Handler) -> Handler:
-    """Cache each batch for a handler that reads it repeatedly, log its size, and skip it if empty."""
+def buffered(handle: Callable[..., None], *aggregates: Column) -> Handler:
+    """Cache each batch for a handler that reads it repeatedly, log its size, and skip it if empty.
+
+    The pass that counts a batch also computes ``aggregates``, whose values ``handle`` gets as further arguments.
+    """
 
     def handle_cached(batch: MicroBatch) -> None:
         with cached(batch.rows):
-            if size := batch.rows.count():
+            size, *values = batch.rows.agg(F.count("*"), *aggregates).first()
+            if size:
                 log.info("batch %s has %d messages", batch.name, size)
-                handle(batch)
+                handle(batch, *values)
 
     return handle_cached
 
@@ -119,13 +124,12 @@ class DeadLetters:
         """A handler that keeps a screened batch's rejects and gives the rest to ``deliver``."""
         self._location.make_folder()
 
-        def divert(batch: MicroBatch) -> None:
+        def divert(batch: MicroBatch, n_rejected: int) -> None:
             deliver(accepted(batch.rows), batch.name)
-            letters = rejected(batch.rows)
-            if not letters.isEmpty():
-                (self._location / batch.name).write_parquet_once(letters)
+            if n_rejected:
+                (self._location / batch.name).write_parquet_once(rejected(batch.rows))
 
-        return buffered(divert)
+        return buffered(divert, F.count("reason"))
 
     def read(self) -> DataFrame:
         return self._location.read_batches(revised(MESSAGE, reason=TEXT))

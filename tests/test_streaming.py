@@ -16,7 +16,7 @@ from offblock.ml.categories import Vocabulary
 from offblock.ml.model import DelayModel, ModelStore
 from offblock.ml.training import tune
 from offblock.ml.tree import Node, Tree
-from offblock.operators.messages import decode_messages
+from offblock.operators.messages import decode_messages, screen_scored
 from offblock.queries import named_queries, streams
 from offblock.schemas import FLIGHT, MESSAGE, SCORED, SCORED_BY_VERSION
 from offblock.sources import day_log, keyed_table
@@ -25,7 +25,7 @@ from offblock.sources.keyed_table import read_scored
 from offblock.sources.storage import Location
 from offblock.sources.topics import BatchLimit, create_topic, read_topics
 from offblock.streaming import confusion, ingest, monitors, outcomes, relays, scorers, serving
-from offblock.streaming.runner import CATCH_UP, DeadLetters, Pace
+from offblock.streaming.runner import CATCH_UP, DeadLetters, MicroBatch, Pace
 from tests.building import (
     CSV_HEADER,
     NOON,
@@ -123,6 +123,20 @@ def listed(monkeypatch):
     return paths
 
 
+@pytest.fixture
+def evaluated(spark, monkeypatch):
+    """All DataFrames that get counted, probed, collected or written."""
+    frames, kind = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda rows: frames.append(rows) or action(rows)
+
+    for name in ("count", "isEmpty", "collect"):
+        monkeypatch.setattr(kind, name, recording(getattr(kind, name)))
+    monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
+    return frames
+
+
 def spoil_days(log, days):
     """Overwrite the files of some days, counted from ``NOON``, so that opening them fails. Returns their folders."""
     folders = [log / str(int(NOON.timestamp()) // DAY + day) for day in days]
@@ -157,6 +171,29 @@ def test_stream_scores_equal_batch_scores(spark, awkward_dir):
     assert_same_rows(streams.stream_serve_trained_model(spark, awkward_dir), list(newest.values()))
 
 
+@pytest.mark.parametrize(
+    ("sound", "unsound", "passes"),
+    [
+        ([], [], 1),
+        ([scored(), scored()], [], 2),
+        # The cut-off payload is made up for the test.
+        ([scored()], [None, "", '{"_id": ', scored(flight_id=None), scored(flight_id="")], 3),
+        ([], [None, None], 3),
+    ],
+)
+def test_a_batch_is_read_once_for_its_counts_and_once_for_each_output(
+    spark, tmp_path, evaluated, sound, unsound, passes
+):
+    sound, unsound = ([message(1, content) for content in contents] for contents in (sound, unsound))
+    letters, topic = DeadLetters(spark, tmp_path), create_topic(spark, tmp_path / "out")
+    letters.diverting(topic.publish)(MicroBatch(screen_scored(frame(spark, sound + unsound, MESSAGE)), 0, "batch"))
+    assert len(evaluated) == passes
+    assert (tmp_path / "out/batch").exists() == bool(sound or unsound)
+    assert (tmp_path / "dead_letters/batch").exists() == bool(unsound)
+    assert topic.read().count() == len(sound)
+    assert_same_rows(letters.read().drop("reason"), frame(spark, unsound, MESSAGE))
+
+
 def test_every_screened_message_is_either_passed_on_or_a_dead_letter(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "scratch_folder", lambda _: str(tmp_path))
     streams.stream_screen_messages(spark, awkward_dir)
